@@ -8,11 +8,20 @@ from tests.support.odd_catalog import odd_catalog
 from tests.support.tables import PROTOBUF, ROADS, Tables, at, write_catalog
 from tests.support.wire import tile_of
 from tiletotals.session import build_session
-from tiletotals.settings import BROADCAST_BYTES, EDGES_PER_TASK, HOT_KEY_ROWS
+from tiletotals.settings import (
+    BROADCAST_BYTES,
+    EDGES_PER_TASK,
+    FILE_SKIPPING_BYTES,
+    HOT_KEY_ROWS,
+    SMALL_INPUT_BYTES,
+)
+from tiletotals.sources.storage import Folder
 
 # Limits so low that a tiny catalog gets the plans of a huge one, far from UTC.
 AS_IF_HUGE = {
     BROADCAST_BYTES.key: 0,
+    SMALL_INPUT_BYTES.key: 0,
+    FILE_SKIPPING_BYTES.key: 0,
     HOT_KEY_ROWS.key: 3,
     EDGES_PER_TASK.key: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -121,3 +130,28 @@ def fetches(monkeypatch):
         return calls
 
     return watch
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make a commit to a folder fail once, after its data is written, as a crash would."""
+
+    def arm(folder, number):
+        create, armed = Folder.create, [True]
+
+        def failing(self, name, text):
+            is_target = name == str(number) and self.address().endswith(f"{folder}/commits")
+            if is_target and armed:
+                armed.clear()
+                raise InterruptedError("stopped before the commit")
+            create(self, name, text)
+
+        monkeypatch.setattr(Folder, "create", failing)
+
+    return arm
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A path that does not exist yet."""
+    return str(tmp_path / "output")

@@ -5,7 +5,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta, timezone
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import duckdb
@@ -140,6 +140,7 @@ class Tables:
     def road_versions(self) -> list[int]:
         return sorted({version for layer, version, *_ in self.manifest if layer == ROADS})
 
+    @cache
     def handles(self, version: int | None = 4, layer: str | None = ROADS) -> dict[str, str]:
         return {row[2]: row[3] for row in self.manifest if row[:2] == (layer, version)}
 

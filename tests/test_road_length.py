@@ -5,11 +5,8 @@ import pytest
 from tests.support.compare import assert_plausible_count, assert_rows, close_to, rows_of, whole_metres
 from tests.support.tables import ROADS, road_catalog
 from tests.support.wire import tile_of
-from tiletotals.plans.road_length import (
-    estimate_road_length,
-    exact_road_length,
-    run_requested_totals,
-)
+from tiletotals.plans.requests import run_requested_totals
+from tiletotals.plans.road_length import estimate_road_length, exact_road_length
 
 
 def status_of(lengths):

@@ -23,9 +23,23 @@ def cell_at(level: int | Column, tile_id: str = "partition_id") -> Column:
     return F.substring(tile_id, 1, level)
 
 
-def curve_position(tile_id: str = "partition_id") -> Column:
-    """A tile's place on the Z-order curve, along which neighbours mostly stay close; else null."""
-    return F.when(is_well_formed(tile_id), F.conv(tile_id, 4, 10).cast("int"))
+def tile_number(tile_id: str = "partition_id") -> Column:
+    """A well-formed id as a number, which is cheaper to hash and sort; null for any other id.
+
+    It is the id read in base 4 behind a leading 1, so cells of different levels never share a
+    number. Tiles with close numbers are mostly close on the map.
+    """
+    return F.when(is_well_formed(tile_id), F.conv(tile_id, 4, 10).cast("int") + 4**TILE_LEVEL)
+
+
+def cell_number(tile: str, level: int | str) -> Column:
+    """The number of the cell of a level, given as a value or a column, above a tile's number."""
+    return F.expr(f"{tile} >> 2 * ({TILE_LEVEL} - {level})")
+
+
+def cell_name(number: str) -> Column:
+    """The id of a numbered cell or tile."""
+    return F.substring(F.conv(F.col(number).cast("string"), 10, 4), 2, TILE_LEVEL)
 
 
 def grid_row(cell: str) -> Column:

@@ -13,6 +13,7 @@ from tiletotals.plans import (
     publishing,
     quality,
     regions,
+    requests,
     road_length,
     sequential,
     statistics,
@@ -25,7 +26,7 @@ from tiletotals.streaming import uploads as upload_stream
 
 JOBS = (
     road_length.estimate_from_files,
-    road_length.run_requested_totals,
+    requests.run_requested_totals,
     incremental.save_tile_sums,
     incremental.resume_exact_total,
     incremental.merge_tile_lengths,

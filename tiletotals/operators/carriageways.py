@@ -3,7 +3,8 @@
 The map is ruled with scan lines: meridians for legs that run more east-west, parallels for the
 others. Each crossing stands for the stretch of its leg between two lines. Where m roads cross a
 line close together and in much the same direction, each keeps 1/m of that stretch. Roads that
-merely cross or meet are not affected, and a lone road never loses anything.
+merely cross or meet are not affected, and a lone road never loses anything. Where roads run
+together, the length of that run is right to about one line spacing.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from tiletotals.functions.geodesy import METRES_PER_UNIT, RADIANS_PER_UNIT, UNITS_PER_DEGREE
 from tiletotals.functions.totals import sum_or_zero
 
-# About 55 m between parallels. It divides 360 degrees, so meridians match across longitude 180.
-LINE_SPACING_UNITS = 500
+# About 110 m between parallels. It divides 360 degrees, so meridians match across longitude 180.
+LINE_SPACING_UNITS = 1000
 N_MERIDIANS = 360 * UNITS_PER_DEGREE // LINE_SPACING_UNITS
+# Lines keep off whole degrees, where many roads are cut and would be met at their very ends.
+LINE_PHASE_UNITS = LINE_SPACING_UNITS // 2
 
 # Crossings are counted per bin and compared within blocks of a line. A block therefore has a
 # fixed greatest number of rows, however many roads are drawn through it.
@@ -54,7 +57,7 @@ def parallel_surplus(legs: DataFrame, max_gap_m: float, max_angle_degrees: float
     return (
         bins.withColumn("block", F.explode(blocks))
         .withColumn("neighbours", neighbours.over(nearby.rangeBetween(-reach, reach)))
-        .where(F.col("block") == _block(offset))
+        .where((F.col("block") == _block(offset)) & F.expr("n > 1 OR size(neighbours) > 1"))
         .agg(sum_or_zero(F.col("metres") * (1 - 1 / side_by_side)).alias("parallel_m"))
     )
 
@@ -78,7 +81,7 @@ def _crossings(legs: DataFrame, max_angle_degrees: float) -> DataFrame:
         legs.withColumn("on_meridian", F.explode(F.lit([True, False])))
         .select(
             "on_meridian",
-            pick(longitude, latitude).alias("along"),
+            (pick(longitude, latitude) - LINE_PHASE_UNITS).alias("along"),
             pick(east, north).alias("advance"),
             pick(latitude, longitude).alias("across"),
             pick(north, east).alias("drift"),
@@ -95,7 +98,11 @@ def _crossings(legs: DataFrame, max_angle_degrees: float) -> DataFrame:
     last = F.ceil(F.greatest(along, along + advance) / LINE_SPACING_UNITS) - 1
     at = F.col("line") * LINE_SPACING_UNITS
     across = F.col("across") + F.col("drift") * ((at - along) / advance)
-    offset_m = across * METRES_PER_UNIT * pick(F.lit(1.0), F.cos(at * RADIANS_PER_UNIT))
+    narrowing = F.cos((at + LINE_PHASE_UNITS) * RADIANS_PER_UNIT)
+    offset_m = across * METRES_PER_UNIT * pick(F.lit(1.0), narrowing)
+    # A leg that is too short to be sure of a crossing also stands for those that miss.
+    n_lines = F.abs(advance) / LINE_SPACING_UNITS
+    stretch = F.col("metres") / F.when(n_lines < 1, n_lines).otherwise(last - first + 1)
     return (
         oriented.where(first <= last)
         .withColumn("line", F.explode(F.sequence(first, last)))
@@ -104,6 +111,6 @@ def _crossings(legs: DataFrame, max_angle_degrees: float) -> DataFrame:
             F.pmod("line", N_MERIDIANS).alias("line"),
             F.floor(offset_m / OFFSET_BIN_M).alias("offset"),
             F.rint(F.col("tilt") / TILT_BIN_DEGREES).cast("int").alias("tilt"),
-            (F.col("metres") * LINE_SPACING_UNITS / F.abs(advance)).alias("metres"),
+            stretch.alias("metres"),
         )
     )

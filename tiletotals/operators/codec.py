@@ -5,11 +5,12 @@ Spark's own `from_protobuf` needs a jar that PySpark does not ship, so the parsi
 a NaN or infinite length. It then gives nulls, never a part of its segments.
 """
 
+import itertools
 import math
+import random
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +54,8 @@ class TileFormat:
 
     def message_class(self) -> type:
         """Build the Python class of the message."""
-        pool = descriptor_pool.DescriptorPool()
-        for file in descriptor_pb2.FileDescriptorSet.FromString(self.descriptor_set).file:
-            pool.Add(file)
-        return message_factory.GetMessageClass(pool.FindMessageTypeByName(self.message_name))
+        files = descriptor_pb2.FileDescriptorSet.FromString(self.descriptor_set).file
+        return _message_class(files, self.message_name)
 
 
 def _road_tile_format() -> TileFormat:
@@ -90,8 +89,8 @@ def decode_segments(
     element = pa.struct({name: SEGMENT_FIELDS[name] for name in fields})
 
     def decode(tile_class: type, payloads: pa.Array) -> list[pa.Array]:
-        parts = [_decode_slice(tile_class, part, element) for part in _slices(payloads)]
-        return [pa.concat_arrays(parts)]
+        reader = _ColumnReader(tile_class, element)
+        return [pa.concat_arrays([reader.read(part) for part in _slices(payloads)])]
 
     return _replace_column(
         rows, "payload", pa.schema({"segment": pa.list_(element)}), tile_format, decode
@@ -112,11 +111,12 @@ def encode_segments(rows: DataFrame, tile_format: TileFormat = ROAD_TILE) -> Dat
 
 def measure_batch(tile_class: type, payloads: pa.Array) -> list[pa.Array]:
     """The columns of `MEASURES` for one batch of payloads."""
-    counts, totals = [], []
-    for payload in payloads.to_pylist():
-        segments, total = _parse(tile_class, payload)
-        counts.append(None if segments is None else len(segments))
-        totals.append(total)
+    counts, totals = [None] * len(payloads), [None] * len(payloads)
+    for row, tile in _well_formed(tile_class, payloads):
+        lengths = [segment.length for segment in tile.segment[:]]
+        total = sum(lengths, 0.0)
+        if math.isfinite(total) or all(map(math.isfinite, lengths)):
+            counts[row], totals[row] = len(lengths), total
     return [pa.array(counts, pa.int64()), pa.array(totals, pa.float64())]
 
 
@@ -138,19 +138,21 @@ def _replace_column(
     return rows.mapInArrow(convert_batches, StructType(kept + from_arrow_schema(added).fields))
 
 
-def _parse(tile_class: type, payload: bytes | None) -> tuple[list | None, float | None]:
-    """A payload's segments and their summed length, or two Nones if it is unreadable."""
-    if payload is None:
-        return None, None
-    try:
-        segments = tile_class.FromString(payload).segment[:]
-    except message.DecodeError:
-        return None, None
-    lengths = [segment.length for segment in segments]
-    total = sum(lengths, 0.0)
-    if math.isfinite(total) or all(map(math.isfinite, lengths)):
-        return segments, total
-    return None, None
+def _message_class(files: Iterable[descriptor_pb2.FileDescriptorProto], name: str) -> type:
+    pool = descriptor_pool.DescriptorPool()
+    for file in files:
+        pool.Add(file)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(name))
+
+
+def _well_formed(tile_class: type, payloads: pa.Array) -> Iterator[tuple[int, message.Message]]:
+    """The row and the message of each payload that is one."""
+    for row, payload in enumerate(payloads.to_numpy(zero_copy_only=False)):
+        if payload is not None:
+            try:
+                yield row, tile_class.FromString(payload)
+            except message.DecodeError:
+                continue
 
 
 def _slices(payloads: pa.Array) -> list[pa.Array]:
@@ -160,27 +162,70 @@ def _slices(payloads: pa.Array) -> list[pa.Array]:
     return [payloads[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
-def _decode_slice(tile_class: type, payloads: pa.Array, element: pa.StructType) -> pa.Array:
-    values: dict[str, list] = {field.name: [] for field in element}
-    scalars = [(attrgetter(name), found) for name, found in values.items() if name != "shape"]
-    tile_ends, shape_ends, unreadable = [0], [0], []
-    for payload in payloads.to_pylist():
-        segments, _ = _parse(tile_class, payload)
-        unreadable.append(segments is None)
-        segments = segments or []
-        tile_ends.append(tile_ends[-1] + len(segments))
-        for value_of, found in scalars:
-            found.extend(map(value_of, segments))
-        if "shape" in values:
-            points = values["shape"]
-            for segment in segments:
-                points += segment.shape[:]
-                shape_ends.append(len(points))
-    columns = [
-        pa.ListArray.from_arrays(shape_ends, pa.array(values["shape"], pa.int32()))
-        if field.name == "shape"
-        else pa.array(values[field.name], field.type)
-        for field in element
-    ]
-    structs = pa.StructArray.from_arrays(columns, fields=list(element))
-    return pa.ListArray.from_arrays(tile_ends, structs, mask=pa.array(unreadable, pa.bool_()))
+class _ColumnReader:
+    """Gets whole columns out of the parser, which is several times faster than field by field.
+
+    Segments laid end to end read as one message whose fields are all repeated. A made-up divider
+    segment after each real one shows which values belong together, and which were absent.
+    """
+
+    def __init__(self, tile_class: type, element: pa.StructType):
+        self.tile_class, self.element = tile_class, element
+        stored = tile_class.DESCRIPTOR.fields_by_name["segment"].message_type.fields_by_name
+        self.names = sorted({"length", *element.names})
+        file = descriptor_pb2.FileDescriptorProto(name="columns.proto", syntax="proto3")
+        number = tile_class.DESCRIPTOR.fields_by_name["segment"].number
+        bodies = file.message_type.add(name="Bodies").field
+        bodies.add(name="segment", number=number, type="TYPE_BYTES", label="LABEL_REPEATED")
+        columns = file.message_type.add(name="Columns").field
+        for name in self.names:
+            field = stored[name]
+            columns.add(name=name, number=field.number, type=field.type, label="LABEL_REPEATED")
+        self.bodies_class = _message_class([file], "Bodies")
+        self.columns_class = _message_class([file], "Columns")
+
+    def read(self, payloads: pa.Array) -> pa.ListArray:
+        """Each payload's list of segments, or null."""
+        unreadable = np.ones(len(payloads), bool)
+        counts = np.zeros(len(payloads), np.int32)
+        cleaned = []
+        for row, tile in _well_formed(self.tile_class, payloads):
+            unreadable[row], counts[row] = False, len(tile.segment)
+            tile.DiscardUnknownFields()
+            cleaned.append(tile.SerializePartialToString())
+        columns = self._columns(self.bodies_class.FromString(b"".join(cleaned)).segment[:])
+        row_of_segment = np.repeat(np.arange(len(payloads)), counts)
+        unreadable[row_of_segment[~np.isfinite(columns["length"])]] = True
+        segments = pa.StructArray.from_arrays(
+            [columns[name] for name in self.element.names], fields=list(self.element)
+        )
+        return pa.ListArray.from_arrays(_offsets(counts), segments, mask=pa.array(unreadable))
+
+    def _columns(self, bodies: list[bytes]) -> dict[str, pa.Array]:
+        """Each field's column. If the divider's value turns out to occur, another one is tried."""
+        for attempt in itertools.count():
+            mark = divider_value(attempt)
+            divider = self.columns_class(**dict.fromkeys(self.names, [mark])).SerializeToString()
+            parsed = self.columns_class.FromString(divider.join([*bodies, b""]))
+            found = {name: np.asarray(getattr(parsed, name)) for name in self.names}
+            if all(np.count_nonzero(values == mark) == len(bodies) for values in found.values()):
+                return {name: _split(found[name], mark, SEGMENT_FIELDS[name]) for name in found}
+
+
+def divider_value(attempt: int) -> int:
+    """An unlikely value that every numeric field type, 32-bit floats too, can hold exactly."""
+    return random.Random(attempt).randrange(2**30, 2**31, 2**7)
+
+
+def _split(values: np.ndarray, mark: int, kind: pa.DataType) -> pa.Array:
+    """Cut values at the marks: into lists, or to the last value before each mark, else 0."""
+    ends = np.flatnonzero(values == mark)
+    sizes = np.diff(ends, prepend=-1) - 1
+    if pa.types.is_list(kind):
+        items = pa.array(values[values != mark]).cast(kind.value_type)
+        return pa.ListArray.from_arrays(_offsets(sizes), items)
+    return pa.array(np.where(sizes > 0, values[ends - 1], 0)).cast(kind)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tiletotals.functions.draws import uniform
 from tiletotals.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from tiletotals.workspace import is_small
 
 # A key outside the 4096 most frequent has under 1/4096 of the rows, as has a slice of any other.
 MAX_HOT_KEYS = 4096
 MAX_SLICES = 4096
+PROBES_PER_SLICE = 100
 
-# 2^22 words of 64 bits let about one unwanted row in 400 through when ten million keys are wanted.
-FILTER_WORDS = 2**22
+# The filter lets under one unwanted row in 1000 through when ten million keys are wanted, and
+# about one in three when a hundred million are.
+FILTER_BLOCKS = 2**20
+WORDS_PER_BLOCK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,18 +38,11 @@ def salted_join(
 
     The rows of a hot key are spread over slices by a hash of `spread_by`, and its rows in `table`
     are copied to each slice. All other keys have one slice, so nothing else is copied. `rows` is
-    read twice: it should end in a shuffle, which Spark reuses, or be pinned.
+    read twice, so it should be cheap to scan or pinned.
     """
-    rows_per_slice = HOT_KEY_ROWS.of(rows.sparkSession)
-    wanted_slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, wanted_slices.alias("_slices"))
-    )
+    if is_small(rows):
+        return rows.join(table, keys, how)
+    hot_keys = F.broadcast(_hot_keys(rows, keys, spread_by))
     slices = F.coalesce("_slices", F.lit(1))
     one_slice = F.pmod(F.xxhash64(*spread_by), slices).alias("_slice")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
@@ -62,15 +60,41 @@ def lookup_join(
     return salted_join(rows, table, keys, spread_by, how)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Keep every row whose key is in `wanted`, and few others, without shuffling `rows`.
 
-    The wanted keys set bits in a Bloom filter of at most `FILTER_WORDS` rows, whatever their
-    number. An exact join has to follow wherever a false positive would matter.
+    The wanted keys set bits in a blocked Bloom filter, which has at most `FILTER_BLOCKS` rows
+    whatever their number. An exact join has to follow wherever a false positive would matter.
+    """
+    if is_small(rows):
+        return rows
+    hashed = f"xxhash64({', '.join(key)})"
+    block = f"({hashed} & {FILTER_BLOCKS - 1})"
+    bits = {
+        f"_word{word}": f"(1L << int(({hashed} >> {32 + 8 * word}) & 63))"
+        for word in range(WORDS_PER_BLOCK)
+    }
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    bloom = wanted.groupBy(F.expr(f"{block} AS _block")).agg(*words)
+    all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+    return rows.join(F.broadcast(bloom), F.expr(f"_block = {block} AND {all_set}"), "left_semi")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
+    """The most frequent keys, and the `_slices` that each needs.
+
+    A small probe tells the frequencies well enough, since they decide only where rows are joined
+    and never whether. It is deterministic, so both sides of the join see the same slices.
     """
-    hashed = f"xxhash64(`{key}`)"
-    word = F.expr(f"{hashed} & {FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (32, 40, 48)))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+    rows_per_slice = HOT_KEY_ROWS.of(rows.sparkSession)
+    probes = min(PROBES_PER_SLICE, rows_per_slice)
+    slices = F.least(F.ceil(F.col("count") / probes), F.lit(MAX_SLICES))
+    return (
+        rows.where(uniform(0, F.lit("probe"), *spread_by) < probes / rows_per_slice)
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") > probes)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, slices.alias("_slices"))
+    )

@@ -1,10 +1,12 @@
 """From listed tiles to their payloads.
 
-Payloads are nearly all of a catalog's bytes, so the choice of function is about moving few of them:
+Payloads are nearly all of a catalog's bytes. Every function here drops the unlisted ones in the
+task that reads them, and the choice between them is about moving few of the others:
 
 - `measure_handles` and `measure_tiles` serve whole layers. They sum each payload where it is
   read, and shuffle only the sums.
-- `measure_selected` serves samples and change sets. It decodes the wanted payloads and no others.
+- `measure_selected` serves samples and change sets. It skips the files that hold no wanted
+  payload, and decodes the wanted payloads and no others.
 - `segments_of` and `fetch_payloads` serve jobs that need the contents themselves.
 
 A tile whose payload is missing or corrupt stays in the result, with nulls.
@@ -15,9 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiletotals.functions.draws import uniform
 from tiletotals.operators.codec import ROAD_TILE, TileFormat, decode_segments, measure_payloads
 from tiletotals.operators.joins import fits_broadcast, prefilter, salted_join
-from tiletotals.workspace import pin
+from tiletotals.settings import FILE_SKIPPING_BYTES
+from tiletotals.workspace import input_bytes, pin, pin_unless_small
+
+# With more wanted files than this, the whole payload table is read.
+MAX_NAMED_FILES = 50_000
 
 
 def payload_size() -> Column:
@@ -42,7 +49,8 @@ def count_handles(tiles: DataFrame, *groups: str | Column) -> DataFrame:
 
 def fetch_payloads(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add each tile's `payload` and `n_bytes`."""
-    fetched = _attach(tiles, payloads.select("payload_ref", "payload"))
+    tiles = pin_unless_small(tiles)
+    fetched = _attach(tiles, _likely(tiles, payloads))
     return fetched.select("*", payload_size())
 
 
@@ -56,13 +64,15 @@ def measure_handles(
 
     `facts` are further columns to take from the payload table.
     """
-    sums = measure_payloads(payloads.select("payload_ref", "payload", *facts), tile_format)
+    handles = pin_unless_small(handles)
+    sums = measure_payloads(_likely(handles, payloads, *facts), tile_format)
     return handles.join(sums, "payload_ref", "left")
 
 
 def measure_tiles(tiles: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
     """Like `measure_handles`, for one row per tile, where any number may share a handle."""
-    return _attach(tiles, measure_payloads(payloads.select("payload_ref", "payload", *facts)))
+    tiles = pin_unless_small(tiles)
+    return _attach(tiles, measure_payloads(_likely(tiles, payloads, *facts)))
 
 
 def measure_selected(
@@ -76,30 +86,50 @@ def measure_selected(
 
 
 def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, bool]:
-    """The payloads that pinned `tiles` list, and whether their handles fit a broadcast.
-
-    Either way, unwanted payloads are dropped in the tasks that read them.
-    """
+    """Exactly the payloads that pinned `tiles` list, and whether their handles fit a broadcast."""
     handles = tiles.select("payload_ref")
-    stored = payloads.select("payload_ref", "payload")
-    if fits_broadcast(handles):
-        return stored.join(F.broadcast(handles), "payload_ref", "left_semi"), True
-    likely = prefilter(stored, handles, "payload_ref")
-    return likely.join(handles.distinct(), "payload_ref"), False
+    few = fits_broadcast(handles)
+
+    def thinned(stored: DataFrame) -> DataFrame:
+        if few:
+            return stored.join(F.broadcast(handles), "payload_ref", "left_semi")
+        return prefilter(stored, handles, "payload_ref")
+
+    if _worth_skipping_files(payloads):
+        # This pass reads the handle column alone.
+        files = thinned(payloads).select("file_id").distinct().take(MAX_NAMED_FILES + 1)
+        if len(files) <= MAX_NAMED_FILES:
+            named = ", ".join(str(file.file_id) for file in files)
+            payloads = payloads.where(f"file_id IN ({named})" if files else "false")
+    wanted = thinned(payloads.select("payload_ref", "payload"))
+    return (wanted if few else wanted.join(handles.distinct(), "payload_ref")), few
 
 
-def decode_handles(handles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the list `segment` to rows aggregated by `payload_ref`, dropping unreadable ones."""
-    fetched = payloads.select("payload_ref", "payload").join(handles, "payload_ref")
-    return decode_segments(fetched, fields).where("segment IS NOT NULL")
+def in_storage_order(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add a `place` such that `measure_selected` reads few files for tiles with nearby places."""
+    scatter = uniform(0, "partition_id")
+    if not _worth_skipping_files(payloads):
+        return tiles.withColumn("place", scatter)
+    located = _attach(tiles, payloads.select("payload_ref", "file_id")).fillna(0, ["file_id"])
+    return located.withColumn("place", F.col("file_id") + scatter).drop("file_id")
 
 
 def segments_of(handles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per segment of each readable handle: the handle's columns, `pos` and `fields`."""
-    decoded = decode_handles(handles, payloads, fields)
+    """One row per segment, with `pos` and `fields`, of rows aggregated by a readable `payload_ref`."""
+    handles = pin_unless_small(handles)
+    decoded = decode_segments(_likely(handles, payloads).join(handles, "payload_ref"), fields)
     numbered = decoded.select(*handles.columns, F.posexplode("segment").alias("pos", "segment"))
     return numbered.select(*handles.columns, "pos", "segment.*")
 
 
+def _worth_skipping_files(payloads: DataFrame) -> bool:
+    large = input_bytes(payloads) > FILE_SKIPPING_BYTES.of(payloads.sparkSession)
+    return large and "file_id" in payloads.columns
+
+
+def _likely(listed: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
+    return prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload", *facts)
+
+
 def _attach(tiles: DataFrame, by_handle: DataFrame) -> DataFrame:
     return salted_join(tiles, by_handle, ["payload_ref"], tiles.columns, "left")

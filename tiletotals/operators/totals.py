@@ -43,14 +43,14 @@ def global_sum(sample: DataFrame, *more: Column, by: Sequence[str] = ()) -> Data
     )
 
 
-def readable_sum(handles: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Add up measured rows that each stand for `n_tiles` tiles.
+def readable_sum(tiles: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add up measured rows. Each stands for `n_tiles` tiles if there is such a column, else for one.
 
     Gives `n_tiles`, `n_bad`, the `n_segments` and `readable_m` of the tiles that are not bad, and
     the aggregates in `more`.
     """
-    n_tiles = F.col("n_tiles")
-    return handles.groupBy(*by).agg(
+    n_tiles = F.col("n_tiles") if "n_tiles" in tiles.columns else F.lit(1)
+    return tiles.groupBy(*by).agg(
         sum_or_zero(n_tiles).alias("n_tiles"),
         sum_or_zero(F.when(F.isnull("length_m"), n_tiles)).alias("n_bad"),
         sum_or_zero(n_tiles * F.col("n_segments")).alias("n_segments"),
@@ -94,11 +94,9 @@ def estimate_total(
 def exact_total(tiles: DataFrame, measure: Measure) -> DataFrame:
     """Measure every tile once. This is not sampling at rate 1, which would miss a third of them.
 
-    A row of `tiles` stands for `n_tiles` tiles if it has that column. One row: `n_tiles`, `n_bad`,
-    `status`, and, if that is 'ok', `n_segments`, `total_m` and `report`.
+    One row: `n_tiles`, `n_bad`, `status`, and, if that is 'ok', `n_segments`, `total_m` and
+    `report`.
     """
-    if "n_tiles" not in tiles.columns:
-        tiles = tiles.withColumn("n_tiles", F.lit(1))
     status = run_status(F.col("n_tiles"), F.col("n_bad"))
     total = F.when(status == "ok", F.col("readable_m"))
     return readable_sum(measure(tiles)).select(

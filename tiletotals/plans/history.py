@@ -9,13 +9,8 @@ from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.changes import listed_sides, only_changed, pair_versions
 from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
 from tiletotals.operators.joins import lookup_join, prefilter
-from tiletotals.operators.payloads import (
-    count_handles,
-    measure_handles,
-    measure_tiles,
-    segments_of,
-    select_payloads,
-)
+from tiletotals.operators.payloads import measure_tiles, segments_of, select_payloads
+from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
@@ -31,14 +26,15 @@ def totals_by_version(spark: SparkSession, catalog: str) -> DataFrame:
     """
     source = Catalog(spark, catalog)
     committed = source.committed_versions
-    tiles = source.geometry_tiles().where(F.col("version").isin(committed))
-    handles = measure_handles(count_handles(tiles, "layer", "version"), source.payloads())
+    wanted = F.col("layer").isin(source.geometry_layers) & F.col("version").isin(committed)
+    spans = fold_versions(source.manifest().where(wanted), "layer")
+    tiles = unfold_versions(measure_tiles(spans, source.payloads()))
     expected = literal_table(
         spark, product(source.geometry_layers, committed), "layer string, version bigint"
     )
     previous = F.lag("readable_m").over(Window.partitionBy("layer").orderBy("version"))
     return (
-        expected.join(readable_sum(handles, by=expected.columns), expected.columns, "left")
+        expected.join(readable_sum(tiles, by=expected.columns), expected.columns, "left")
         .fillna(0)
         .withColumn("previous_m", previous)
     )
@@ -52,9 +48,10 @@ def totals_with_gaps_filled(
     `n_filled` counts the bad tiles that have such a past. The `n_unfilled` others add nothing.
     """
     source = Catalog(spark, catalog)
+    spans = measure_tiles(fold_versions(source.manifest(layer)), source.payloads())
     history = Window.partitionBy("partition_id").orderBy("version")
     return (
-        measure_tiles(source.tiles(layer), source.payloads())
+        unfold_versions(spans.repartition("partition_id"))
         .withColumn("known_m", F.last("length_m", ignorenulls=True).over(history))
         .groupBy("version")
         .agg(
@@ -149,29 +146,29 @@ def tile_history(spark: SparkSession, catalog: str) -> DataFrame:
         zip_longest(committed, range(len(committed)), times, times[1:]),
         "version bigint, step int, began bigint, ended bigint",
     )
-    tile = ["layer", "partition_id", "payload_ref"]
-    # Along an unbroken run, a version's step and its place in the tile's own list rise together.
-    run = F.col("step") - F.row_number().over(Window.partitionBy(*tile).orderBy("step"))
+    # A run is a stretch of a tile's steps, of which it has at most one per version, without a gap.
+    runs = F.arrays_zip(
+        F.expr("filter(steps, (step, i) -> NOT get(steps, i - 1) <=> step - 1) AS first_step"),
+        F.expr("filter(steps, (step, i) -> NOT get(steps, i + 1) <=> step + 1) AS last_step"),
+    )
+    opening = calendar.selectExpr("step AS first_step", "version AS first_version", "began")
+    closing = calendar.selectExpr("step AS last_step", "version AS last_version", "ended")
     return (
-        source.tiles()
-        .where(F.col("version").isin(committed))
+        source.manifest()
         .join(F.broadcast(calendar), "version")
-        .withColumn("run", run)
-        .groupBy(*tile, "run")
-        .agg(
-            F.min("version").alias("first_version"),
-            F.max("version").alias("last_version"),
-            F.timestamp_micros(F.min_by("began", "step")).alias("valid_from"),
-            F.timestamp_micros(F.max_by("ended", "step")).alias("valid_to"),
-        )
-        .select(
+        .groupBy("layer", "partition_id", "payload_ref")
+        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
+        .select("layer", "partition_id", "payload_ref", F.inline(runs))
+        .join(F.broadcast(opening), "first_step")
+        .join(F.broadcast(closing), "last_step")
+        .selectExpr(
             "layer",
             "partition_id",
             "first_version",
             "last_version",
             "payload_ref",
-            "valid_from",
-            "valid_to",
+            "timestamp_micros(began) AS valid_from",
+            "timestamp_micros(ended) AS valid_to",
         )
     )
 

@@ -1,15 +1,16 @@
 """Totals that keep their per-tile sums, so that a later run fetches only what it lacks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.functions.draws import uniform
 from tiletotals.functions.totals import strict_sum
 from tiletotals.operators.changes import only_changed
-from tiletotals.operators.payloads import measure_selected, measure_tiles
-from tiletotals.settings import ROAD_LAYER, SEED, VERSION
+from tiletotals.operators.payloads import in_storage_order, measure_selected, measure_tiles
+from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
 from tiletotals.sources.commits import Commit, CommitLog
 from tiletotals.sources.keyed_table import KeyedTable
@@ -62,16 +63,12 @@ def save_tile_sums(
     attempt = saves[-1].notes["attempt"] + 1 if saves else 1
 
     unsaved = source.tiles(layer, version).join(_saved(spark, saves), "partition_id", "left_anti")
-    pending = pin(unsaved.withColumn("place", uniform(SEED, "partition_id")))
-    first, last = pending.agg(F.min("place"), F.max("place")).first()
-    if first is not None:
-        progress = (F.col("place") - first) / (last - first or 1)
-        slice_no = F.least(F.floor(progress * n_slices), F.lit(n_slices - 1))
-        for index in range(n_slices)[:stop_after]:
-            sums = measure_selected(pending.where(slice_no == index), source.payloads())
-            with log.writing(len(saves) + index, attempt=attempt, subject=subject) as folder:
-                rows = sums.select("partition_id", "length_m", F.lit(attempt).alias("attempt"))
-                rows.write.parquet(folder)
+    payloads = source.payloads()
+    slices = _slices(pin(in_storage_order(unsaved, payloads)), n_slices)
+    for number, tiles in enumerate(islice(slices, stop_after), start=len(saves)):
+        sums = measure_selected(tiles, payloads).withColumn("attempt", F.lit(attempt))
+        with log.writing(number, attempt=attempt, subject=subject) as folder:
+            sums.select("partition_id", "length_m", "attempt").write.parquet(folder)
     return _saved(spark, log.live())
 
 
@@ -102,6 +99,14 @@ def merge_tile_lengths(
     return table.read()
 
 
+def _slices(tiles: DataFrame, n_slices: int) -> Iterator[DataFrame]:
+    """Ranges of `place` that hold about equally many tiles; none if there are no tiles."""
+    shares = [index / n_slices for index in range(1, n_slices + 1)]
+    ends = sorted(set(tiles.approxQuantile("place", shares, 0.001)))
+    for low, high in pairwise([-math.inf, *ends[:-1], math.inf] if ends else []):
+        yield tiles.where((F.col("place") > low) & (F.col("place") <= high))
+
+
 def _saved(spark: SparkSession, saves: list[Commit]) -> DataFrame:
     if not saves:
         return literal_table(spark, [], SAVED_SUMS)

@@ -1,11 +1,11 @@
 """Housekeeping. Each job writes a new catalog and leaves its input as it is."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiletotals.functions.quadtree import TILE_LEVEL, cell_at, is_well_formed
 from tiletotals.functions.totals import sum_or_zero
-from tiletotals.operators.joins import fits_broadcast, lookup_join
+from tiletotals.operators.joins import fits_broadcast, lookup_join, prefilter
 from tiletotals.operators.payloads import (
     count_handles,
     fault,
@@ -14,6 +14,7 @@ from tiletotals.operators.payloads import (
     measure_tiles,
     payload_size,
 )
+from tiletotals.operators.spans import fold_versions, merge_spans, unfold_versions
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources import schemas
 from tiletotals.sources.catalog import Catalog, Layer
@@ -23,6 +24,8 @@ from tiletotals.workspace import fresh_folder, pin
 # One run merges at most 4^4 tiles into one, which bounds the size of a merged payload.
 MAX_RETILE_LEVELS = 4
 
+LOWEST_VERSION = -(2**63)
+
 
 def layer_inventory(spark: SparkSession, catalog: str) -> DataFrame:
     """Size up every layer and version from the listing alone.
@@ -30,27 +33,25 @@ def layer_inventory(spark: SparkSession, catalog: str) -> DataFrame:
     `n_payloads` is what a full run would fetch, and `n_new_payloads` what no lower version of the
     layer lists. `declared_bytes` leaves out the `n_unsized` tiles that declare no size.
     """
-    handles = (
-        Catalog(spark, catalog)
-        .tiles(None, None, "data_size")
-        .groupBy("layer", "version", "payload_ref")
+    spans = fold_versions(Catalog(spark, catalog).manifest(), "layer", "data_size")
+    tiles = (
+        unfold_versions(spans)
+        .groupBy("layer", "version")
         .agg(
             F.count("*").alias("n_tiles"),
             F.count_if(F.isnull("data_size")).alias("n_unsized"),
-            F.sum("data_size").alias("declared_bytes"),
+            sum_or_zero("data_size").alias("declared_bytes"),
         )
     )
-    first_listed = F.min("version").over(Window.partitionBy("layer", "payload_ref"))
-    return (
-        handles.withColumn("is_new", F.col("version") == first_listed)
+    handle = ["layer", "payload_ref"]
+    debut = F.min("first_version").over(Window.partitionBy(*handle))
+    payloads = (
+        unfold_versions(merge_spans(spans, *handle).withColumn("debut", debut))
         .groupBy("layer", "version")
-        .agg(
-            F.sum("n_tiles").alias("n_tiles"),
-            F.count("*").alias("n_payloads"),
-            F.count_if("is_new").alias("n_new_payloads"),
-            F.sum("n_unsized").alias("n_unsized"),
-            sum_or_zero("declared_bytes").alias("declared_bytes"),
-        )
+        .agg(F.count("*").alias("n_payloads"), F.expr("count_if(version = debut) AS n_new_payloads"))
+    )
+    return tiles.join(payloads, ["layer", "version"]).select(
+        "layer", "version", "n_tiles", "n_payloads", "n_new_payloads", "n_unsized", "declared_bytes"
     )
 
 
@@ -103,21 +104,18 @@ def expire_old_versions(
         raise ValueError(f"at least one version must be kept, not {keep}")
     source = Catalog(spark, catalog)
     committed = source.committed_versions
-
-    def is_kept(version: str) -> Column:
-        if len(committed) < keep:
-            return F.isnotnull(version)
-        return F.isnotnull(version) & (F.col(version) >= committed[-keep])
-
+    cut_off = committed[-keep] if len(committed) >= keep else LOWEST_VERSION
     manifest, payloads = source.manifest(), source.payloads()
     last_use = manifest.groupBy("payload_ref").agg(F.max("version").alias("last_version"))
     sizes = payloads.select("payload_ref", payload_size())
-    expired = pin(sizes.join(last_use, "payload_ref", "left").where(~is_kept("last_version")))
+    unneeded = F.isnull("last_version") | (F.col("last_version") < cut_off)
+    expired = pin(sizes.join(last_use, "payload_ref", "left").where(unneeded))
     write_snapshot(
         source,
         output or fresh_folder(spark, "compacted-catalog"),
-        manifest=manifest.where(is_kept("version")).distinct(),
+        manifest=manifest.where(F.col("version") >= cut_off).distinct(),
         payloads=_without(payloads, expired),
+        from_version=cut_off,
     )
     return expired
 
@@ -151,7 +149,7 @@ def merge_identical_payloads(
         manifest=repointed.select(tiles.columns),
         payloads=_without(payloads, replaced),
     )
-    uses = count_handles(source.tiles())
+    uses = count_handles(prefilter(source.tiles(), replaced, "payload_ref"))
     return replaced.join(uses, "payload_ref", "left").fillna(0, ["n_tiles"])
 
 
@@ -200,4 +198,4 @@ def _without(payloads: DataFrame, dropped: DataFrame) -> DataFrame:
     handles = dropped.select("payload_ref")
     if fits_broadcast(handles):
         handles = F.broadcast(handles)
-    return payloads.join(handles, "payload_ref", "left_anti")
+    return payloads.drop("file_id").join(handles, "payload_ref", "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.functions.quadtree import curve_position
+from tiletotals.functions.quadtree import tile_number
 from tiletotals.operators.components import connected_components
 from tiletotals.operators.payloads import segments_of
 from tiletotals.settings import ROAD_LAYER, VERSION
@@ -56,7 +56,7 @@ def connected_road_networks(
 ) -> DataFrame:
     """Measure each connected road network, named by its smallest node, to show cut-off roads."""
     edges = road_graph(Catalog(spark, catalog), layer, version).drop("segment_id")
-    labelled = connected_components(edges.withColumn("place", curve_position()), "place")
+    labelled = connected_components(edges.withColumn("place", tile_number()), "place")
     nodes = (
         _segment_ends(labelled)
         .groupBy("component")
@@ -81,7 +81,7 @@ def continuous_road_stretches(
     segments = pin(road_graph(Catalog(spark, catalog), layer, version))
     # In this graph the segments are the nodes, and each through node is an edge between two.
     joints = (
-        _segment_ends(segments.withColumn("place", curve_position()))
+        _segment_ends(segments.withColumn("place", tile_number()))
         .groupBy("node")
         .agg(
             F.count("*").alias("degree"),

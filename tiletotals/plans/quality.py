@@ -8,9 +8,10 @@ from tiletotals.operators.changes import measure_pairs
 from tiletotals.operators.codec import SEGMENT_FIELDS
 from tiletotals.operators.joins import lookup_join, salted_join
 from tiletotals.operators.payloads import count_handles, measure_tiles, payload_size, segments_of
+from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
-from tiletotals.workspace import pin
+from tiletotals.workspace import pin, pin_unless_small
 
 
 def audit_payloads(spark: SparkSession, catalog: str) -> DataFrame:
@@ -21,7 +22,7 @@ def audit_payloads(spark: SparkSession, catalog: str) -> DataFrame:
     """
     source = Catalog(spark, catalog)
     checked = measure_tiles(
-        source.tiles(None, None, "data_size", "crc"),
+        fold_versions(source.manifest(), "layer", "data_size", "crc"),
         source.payloads(),
         payload_size(),
         F.crc32("payload").alias("actual_crc"),
@@ -32,9 +33,8 @@ def audit_payloads(spark: SparkSession, catalog: str) -> DataFrame:
         .when(F.col("data_size") != F.col("n_bytes"), "wrong_size")
         .when(F.col("crc") != F.col("actual_crc"), "wrong_crc")
     )
-    return checked.select(
-        "layer", "version", "partition_id", "payload_ref", problem.alias("problem"), "n_bytes"
-    ).where("problem IS NOT NULL")
+    faulty = unfold_versions(checked.withColumn("problem", problem).where("problem IS NOT NULL"))
+    return faulty.select("layer", "version", "partition_id", "payload_ref", "problem", "n_bytes")
 
 
 def check_segments(
@@ -46,7 +46,7 @@ def check_segments(
     points) and 'repeated_id', which is reported for every copy.
     """
     source = Catalog(spark, catalog)
-    tiles = pin(source.tiles(layer, version))
+    tiles = pin_unless_small(source.tiles(layer, version))
     rules = {
         "bad_length": F.expr("length <= 0"),
         "no_id": F.expr("segment_id = 0"),
@@ -83,8 +83,9 @@ def check_lengths_against_shapes(
     by more than both tolerances.
     """
     source = Catalog(spark, catalog)
-    tiles = source.tiles(layer, version)
-    segments = segments_of(tiles.select("payload_ref").distinct(), source.payloads(), ["length", "shape"])
+    tiles = pin_unless_small(source.tiles(layer, version))
+    handles = tiles.select("payload_ref").distinct()
+    segments = segments_of(handles, source.payloads(), ["length", "shape"])
     measured = segments.where(has_line(F.col("shape"))).select(
         "payload_ref", "length", shape_length_m(F.col("shape")).alias("measured")
     )

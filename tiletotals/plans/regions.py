@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiletotals.functions import quadtree
-from tiletotals.functions.quadtree import TILE_LEVEL, cell_at
+from tiletotals.functions.quadtree import TILE_LEVEL, cell_name, cell_number
 from tiletotals.operators.joins import lookup_join
 from tiletotals.operators.payloads import measure_tiles, readable
 from tiletotals.settings import ROAD_LAYER, VERSION
@@ -28,8 +28,9 @@ def length_pyramid(
     return (
         _located_tiles(spark, catalog, layer, version)
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TILE_LEVEL - 1))))
-        .groupBy("level", cell_at(F.col("level")).alias("cell"))
+        .groupBy("level", cell_number("tile", "level").alias("cell"))
         .agg(*_tile_totals())
+        .withColumn("cell", cell_name("cell"))
         .withColumn("metres_per_km2", F.col("length_m") / quadtree.area_km2("cell"))
     )
 
@@ -74,27 +75,31 @@ def balanced_length_cells(
     A tile ends up in the coarsest cell above it that is within the limit. That is looked for
     separately below and above `MIDDLE_LEVEL`, so no window or broadcast exceeds 4^7 rows.
     """
-    tiles = _located_tiles(spark, catalog, layer, version).select("partition_id", "length_m")
+    tiles = _located_tiles(spark, catalog, layer, version).select("tile", "length_m")
     below = _coarsest_within(tiles, range(MIDDLE_LEVEL, TILE_LEVEL), limit_m)
+    # From here on, each middle cell is stood for by its first tile.
+    corner = cell_number("tile", MIDDLE_LEVEL) * 4 ** (TILE_LEVEL - MIDDLE_LEVEL)
     fine = pin(
-        below.groupBy(
-            cell_at(MIDDLE_LEVEL).alias("partition_id"),
-            F.coalesce("cell", "partition_id").alias("fine_cell"),
-        ).agg(F.count("*").alias("n_tiles"), F.sum("length_m").alias("length_m"))
+        below.groupBy(corner.alias("tile"), F.coalesce("cell", "tile").alias("fine_cell")).agg(
+            F.count("*").alias("n_tiles"), F.sum("length_m").alias("length_m")
+        )
     )
-    middle = fine.groupBy("partition_id").agg(F.sum("length_m").alias("length_m"))
-    above = _coarsest_within(middle, range(MIDDLE_LEVEL), limit_m).select("partition_id", "cell")
+    middle = fine.groupBy("tile").agg(F.sum("length_m").alias("length_m"))
+    above = _coarsest_within(middle, range(MIDDLE_LEVEL), limit_m).select("tile", "cell")
     return (
-        fine.join(F.broadcast(above), "partition_id")
+        fine.join(F.broadcast(above), "tile")
         .groupBy(F.coalesce("cell", "fine_cell").alias("cell"))
         .agg(F.sum("n_tiles").alias("n_tiles"), F.sum("length_m").alias("length_m"))
+        .withColumn("cell", cell_name("cell"))
     )
 
 
 def _located_tiles(spark: SparkSession, catalog: str, layer: str, version: int) -> DataFrame:
+    """The readable, well-named tiles, measured and with their number as `tile`."""
     source = Catalog(spark, catalog)
     tiles = source.tiles(layer, version).where(quadtree.is_well_formed())
-    return readable(measure_tiles(tiles, source.payloads()))
+    measured = readable(measure_tiles(tiles, source.payloads()))
+    return measured.withColumn("tile", quadtree.tile_number())
 
 
 def _tile_totals() -> list[Column]:
@@ -116,7 +121,7 @@ def _coarsest_within(rows: DataFrame, levels: range, limit_m: float) -> DataFram
     for depth, name in enumerate(names, start=1):
         length = F.sum("length_m").over(Window.partitionBy(*names[:depth]))
         candidates.append(F.when(length <= limit_m, F.col(name)))
-    cells = rows.withColumns({name: cell_at(level) for name, level in zip(names, levels)})
+    cells = rows.withColumns(dict(zip(names, (cell_number("tile", level) for level in levels))))
     return cells.select(*rows.columns, F.coalesce(*candidates).alias("cell"))
 
 

@@ -1,21 +1,18 @@
-"""The total road length of one catalog version: estimated, exact, or as a list of runs asks."""
+"""The total road length of one catalog version, estimated or exact."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.functions.draws import poisson_quantile, uniform
-from tiletotals.functions.totals import run_status, scale_estimate
+from tiletotals.functions.totals import scale_estimate
 from tiletotals.operators.codec import ROAD_TILE, TileFormat
-from tiletotals.operators.joins import fits_broadcast, salted_join
 from tiletotals.operators.payloads import count_handles, measure_handles, measure_selected
 from tiletotals.operators.sampling import check_rate, sample_partitions
 from tiletotals.operators.totals import estimate_total, exact_total, global_sum
 from tiletotals.settings import ROAD_LAYER, SAMPLE_RATE, SEED, VERSION
-from tiletotals.sources.catalog import Catalog, read_table
+from tiletotals.sources.catalog import Catalog
 from tiletotals.sources.payload_files import measure_files
-from tiletotals.sources.schemas import RUN_REQUESTS
 from tiletotals.workspace import pin
 
 
@@ -78,62 +75,3 @@ def estimate_from_files(
     return measured.select(
         "partition_id", "draws", "n_bytes", "length_m", estimate.scalar().alias("estimate_m")
     )
-
-
-def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) -> DataFrame:
-    """Carry out every run in the catalog's `run_requests`, sharing one pass over the payloads.
-
-    A run without a `sample_fraction` is exact. One row per run: `n_tiles`, `status`, `n_draws` and
-    `total_m`. A run that lacks a layer or version, or whose rate is outside (0, 1], is 'invalid'
-    and draws nothing. Each run has its own draws, and none can fail another.
-    """
-    source = Catalog(spark, catalog)
-    valid = F.expr(
-        "layer IS NOT NULL AND version IS NOT NULL"
-        " AND (sample_fraction IS NULL OR sample_fraction > 0 AND sample_fraction <= 1)"
-    )
-    runs = read_table(spark, catalog, RUN_REQUESTS).withColumn("valid", valid)
-    rate = F.when(F.col("valid"), F.col("sample_fraction"))
-    draws = F.when(rate.isNull(), F.col("valid").cast("bigint")).otherwise(
-        poisson_quantile(F.col("chance"), rate)
-    )
-    # Undrawn tiles lose their handle and fold into one row per run, which is only counted.
-    demand = (
-        _tiles_of_runs(source.tiles(), runs)
-        .withColumn("chance", uniform(seed, "run_id", "partition_id"))
-        .withColumn("draws", draws)
-        .groupBy("run_id", F.expr("IF(draws > 0, payload_ref, NULL) AS payload_ref"))
-        .agg(F.count("*").alias("n_tiles"), F.sum("draws").alias("draws"))
-    )
-    sums = (
-        measure_selected(demand, source.payloads())
-        .groupBy("run_id")
-        .agg(
-            F.sum("n_tiles").alias("n_tiles"),
-            F.sum("draws").alias("n_draws"),
-            F.expr("count_if(draws > 0 AND length_m IS NULL) AS n_bad"),
-            F.expr("sum(draws * length_m) AS sum_m"),
-        )
-    )
-    outcome = run_status(F.col("n_draws"), F.col("n_bad"))
-    status = F.when(F.col("valid"), outcome).otherwise("invalid")
-    total = scale_estimate(F.col("sum_m"), F.coalesce(rate, F.lit(1.0)))
-    return (
-        runs.join(sums, "run_id", "left")
-        .fillna(0, ["n_tiles", "n_draws"])
-        .select(
-            "run_id",
-            "n_tiles",
-            status.alias("status"),
-            F.when(F.col("valid"), F.col("n_draws")).alias("n_draws"),
-            F.when(status == "ok", total).alias("total_m"),
-        )
-    )
-
-
-def _tiles_of_runs(tiles: DataFrame, runs: DataFrame) -> DataFrame:
-    keys = ["layer", "version"]
-    if not fits_broadcast(runs):
-        return salted_join(tiles, runs, keys, ["partition_id"])
-    # Catalyst moves the semi join below the shuffle that drops repeats, sparing other versions.
-    return tiles.join(F.broadcast(runs), keys, "left_semi").join(F.broadcast(runs), keys)

@@ -95,7 +95,7 @@ def estimate_until_precise(
                 return literal_table(spark, progress, PROGRESS)
         done = upto
 
-    exact = readable_sum(fetch(rates[-1], math.inf).withColumn("n_tiles", F.lit(1))).first()
+    exact = readable_sum(fetch(rates[-1], math.inf)).first()
     progress.append((len(rates), exact.n_tiles, exact.n_bad, exact.readable_m, 0.0))
     return literal_table(spark, progress, PROGRESS)
 

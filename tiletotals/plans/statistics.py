@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiletotals.operators.codec import decode_segments
 from tiletotals.operators.payloads import (
     count_handles,
-    decode_handles,
+    fetch_payloads,
     measure_handles,
     measure_tiles,
     readable,
     segments_of,
 )
 from tiletotals.operators.percentiles import weighted_percentiles
+from tiletotals.operators.spans import SPAN, fold_versions, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
@@ -74,9 +76,11 @@ def segment_length_histogram(
     Bucket k holds lengths from 2^(k-1) to under 2^k metres, and bucket 0 all below 1 metre.
     """
     source = Catalog(spark, catalog)
-    lengths = _weighted_lengths(source, source.geometry_tiles(version), "layer")
-    buckets = lengths.groupBy("layer", _octave(F.col("value")).alias("bucket")).agg(
-        F.sum("weight").alias("n_segments"), F.expr("sum(weight * value) AS length_m")
+    handles = count_handles(source.geometry_tiles(version), "layer")
+    buckets = (
+        segments_of(handles, source.payloads(), ["length"])
+        .groupBy("layer", _octave(F.col("length")).alias("bucket"))
+        .agg(F.sum("n_tiles").alias("n_segments"), F.expr("sum(n_tiles * length) AS length_m"))
     )
     layer = Window.partitionBy("layer")
     so_far = F.sum("n_segments").over(layer.orderBy("bucket"))
@@ -94,8 +98,10 @@ def segment_length_quantiles(
 
     Each is a length that occurs, off by at most `rank_error` of the version's segments.
     """
-    source = Catalog(spark, catalog)
-    lengths = _weighted_lengths(source, source.tiles(layer), "version")
+    decoded = _decode_all_versions(Catalog(spark, catalog), layer, ["length"])
+    lengths = unfold_versions(decoded).selectExpr(
+        "version", "n_tiles AS weight", "explode(segment.length) AS value"
+    )
     found = weighted_percentiles(lengths, "version", percentiles, rank_error)
     return found.selectExpr("version", "percentile", "n AS n_segments", "value AS length_m")
 
@@ -109,8 +115,7 @@ def distinct_segments_and_nodes(
     merged per version. An id of 0 is unknown and does not count.
     """
     source = Catalog(spark, catalog)
-    handles = _uses(source.tiles(layer), "version")
-    decoded = decode_handles(handles, source.payloads(), ["segment_id", "start_node", "end_node"])
+    decoded = _decode_all_versions(source, layer, ["segment_id", "start_node", "end_node"])
 
     def sketch(field: str) -> Column:
         return F.hll_sketch_agg(F.nullif(F.col("col")[field], F.lit(0)), SKETCH_BITS)
@@ -118,18 +123,20 @@ def distinct_segments_and_nodes(
     def count(sketches: str | Column) -> Column:
         return F.coalesce(F.hll_sketch_estimate(sketches), F.lit(0))
 
-    by_version = (
-        decoded.select("uses", F.posexplode_outer("segment"))
-        .groupBy("uses")
+    by_span = (
+        decoded.select(*SPAN, "n_tiles", F.posexplode_outer("segment"))
+        .groupBy(*SPAN)
         .agg(
-            F.expr("count_if(pos IS NULL OR pos = 0) AS n_payloads"),
+            F.expr("sum(n_tiles) FILTER (WHERE pos IS NULL OR pos = 0) AS n_readable"),
             sketch("segment_id").alias("segments"),
             F.hll_union(sketch("start_node"), sketch("end_node")).alias("nodes"),
         )
-        .select(F.inline("uses"), "n_payloads", "segments", "nodes")
+    )
+    by_version = (
+        unfold_versions(by_span)
         .groupBy("version")
         .agg(
-            F.expr("sum(n_tiles * n_payloads) AS n_readable"),
+            F.sum("n_readable").alias("n_readable"),
             F.hll_union_agg("segments").alias("segments"),
             F.hll_union_agg("nodes").alias("nodes"),
         )
@@ -149,17 +156,11 @@ def _total_length(rows: DataFrame) -> Column:
     return rows.agg(F.sum("length_m")).scalar()
 
 
-def _uses(tiles: DataFrame, group: str) -> DataFrame:
-    """One row per handle, whose `uses` hold one tile count for each layer or version."""
-    uses = F.sort_array(F.collect_list(F.struct(group, "n_tiles"))).alias("uses")
-    return count_handles(tiles, group).groupBy("payload_ref").agg(uses)
-
-
-def _weighted_lengths(source: Catalog, tiles: DataFrame, group: str) -> DataFrame:
-    """Every stored length as `value`, with the group's tiles that share it as `weight`."""
-    segments = segments_of(_uses(tiles, group), source.payloads(), ["length"])
-    used = segments.select("length", F.inline("uses"))
-    return used.selectExpr(group, "length AS value", "n_tiles AS weight")
+def _decode_all_versions(source: Catalog, layer: str, fields: list[str]) -> DataFrame:
+    """Each readable payload's `segment` list, with the `n_tiles` that use it over the same span."""
+    uses = count_handles(fold_versions(source.manifest(layer)), *SPAN)
+    fetched = fetch_payloads(uses, source.payloads()).drop("payload_ref", "n_bytes")
+    return decode_segments(fetched, fields).where("segment IS NOT NULL")
 
 
 def _octave(length: Column) -> Column:

@@ -33,5 +33,11 @@ BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 64 * 1024 * 1024)
 # A join key with more rows than this is cut into slices of about this many rows.
 HOT_KEY_ROWS = Limit("spark.tiletotals.hotKeyRows", 10_000)
 
+# Files of up to this size in all cost less to process plainly than to salt or prefilter.
+SMALL_INPUT_BYTES = Limit("spark.tiletotals.smallInputBytes", 8 * 1024 * 1024)
+
+# In a larger payload table, a selective fetch first looks up which files it has to read at all.
+FILE_SKIPPING_BYTES = Limit("spark.tiletotals.fileSkippingBytes", 4 * 1024**3)
+
 # The most graph edges that a task holds in memory at one time.
 EDGES_PER_TASK = Limit("spark.tiletotals.edgesPerTask", 1_000_000)

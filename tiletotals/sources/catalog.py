@@ -45,7 +45,9 @@ class Catalog:
 
     def manifest(self, layer: str | None = None, version: int | None = None) -> DataFrame:
         """The raw listing, repeated rows included, of one or all layers and versions."""
-        rows = self._union([commit.folder for commit in self.commits], schemas.MANIFEST)
+        folders = [commit.folder for commit in self.commits] or [self.root]
+        parts = [read_table(self.spark, folder, schemas.MANIFEST) for folder in folders]
+        rows = reduce(DataFrame.unionByName, parts)
         if layer is not None:
             rows = rows.where(F.col("layer") == layer)
         if version is not None:
@@ -66,14 +68,17 @@ class Catalog:
         return self.tiles(None, version).where(F.col("layer").isin(self.geometry_layers))
 
     def payloads(self) -> DataFrame:
-        """One row per handle, including those of catalogs that this one borrows payloads from."""
-        if not self.commits:
-            return read_table(self.spark, self.root, schemas.PAYLOADS)
+        """One row per handle, including those of catalogs that this one borrows payloads from.
+
+        The added `file_id` is a hash of the row's file. A filter on it skips whole files.
+        """
         own = [commit.folder for commit in self.commits if commit.notes["has_payloads"]]
         lenders = {commit.notes["borrows_from"] for commit in self.commits} - {None}
-        parts = [Catalog(self.spark, lender).payloads() for lender in sorted(lenders)]
-        if own:
-            parts.append(self._union(own, schemas.PAYLOADS))
+        file_id = F.hash("_metadata.file_path")
+        parts = [Catalog(self.spark, lender).payloads() for lender in sorted(lenders)] + [
+            read_table(self.spark, folder, schemas.PAYLOADS).withColumn("file_id", file_id)
+            for folder in (own if self.commits else [self.root])
+        ]
         return reduce(DataFrame.unionByName, parts)
 
     @cached_property
@@ -112,10 +117,6 @@ class Catalog:
             return self.tiles(layer, 0, *more).where(F.lit(False))
         return self.tiles(layer, self.committed_versions[-1], *more)
 
-    def _union(self, folders: list[str], table: str) -> DataFrame:
-        parts = [read_table(self.spark, folder, table) for folder in folders or [self.root]]
-        return reduce(DataFrame.unionByName, parts)
-
 
 def _descriptions(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_DESCRIPTIONS + 1)

@@ -1,9 +1,10 @@
 """Writing catalogs that `Catalog` can read."""
 
+import math
 from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.sources import schemas
@@ -36,7 +37,7 @@ def write_version(
         "has_payloads": True,
         "borrows_from": _lender(kept[0], output) if kept else None,
     }
-    with CommitLog(spark, output).writing(version, **notes) as folder:
+    with _log_of(spark, output).writing(version, **notes) as folder:
         listing = _write_payloads(new_tiles, folder)
         if kept:
             listing = listing.unionByName(kept[1])
@@ -57,18 +58,19 @@ def write_snapshot(
     payloads: DataFrame | None = None,
     quarantine: DataFrame | None = None,
     stored_by: tuple[str, ...] = ("version",),
+    from_version: float = -math.inf,
 ) -> str:
     """Commit a rewritten copy of a whole catalog in place of whatever `output` held before.
 
-    The copy has the layers and versions of `source`, and borrows its payloads unless `payloads`
-    is given. Returns the folder that holds the written tables.
+    The copy has the layers of `source` and its versions from `from_version` on. It borrows the
+    payloads unless `payloads` is given. Returns the folder that holds the written tables.
     """
-    log = CommitLog(source.spark, output)
+    log = _log_of(source.spark, output)
     if payloads is None and _lender(source, output) is None:
         raise ValueError(f"{output} cannot borrow payloads from the commits that it replaces")
     notes = {
         "layers": [asdict(layer) for layer in source.layers],
-        "versions": list(source.versions.items()),
+        "versions": [item for item in source.versions.items() if item[0] >= from_version],
         "has_payloads": payloads is not None,
         "borrows_from": _lender(source, output) if payloads is None else None,
     }
@@ -87,6 +89,12 @@ def read_quarantine(catalog: Catalog) -> DataFrame:
     return catalog.spark.read.parquet(schemas.table_path(catalog.commits[-1].folder, QUARANTINE))
 
 
+def _log_of(spark: SparkSession, output: str) -> CommitLog:
+    if Folder(spark, output).names(f"{schemas.MANIFEST}.*"):
+        raise ValueError(f"{output} holds plain tables, which a commit would hide from readers")
+    return CommitLog(spark, output)
+
+
 def _write_payloads(tiles: DataFrame, folder: str) -> DataFrame:
     """Store the payloads, and return their manifest columns without reading the bytes again."""
     source_id: Column = F.col("source_id") if "source_id" in tiles.columns else F.lit(None)

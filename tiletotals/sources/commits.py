@@ -56,7 +56,7 @@ class CommitLog:
         """The commits that a reader needs, oldest first: the newest snapshot and all after it."""
         commits = []
         for number in sorted(self._numbers(), reverse=True):
-            marker = json.loads(self._markers.read(f"{number}.json"))
+            marker = json.loads(self._markers.read(str(number)))
             commits.append(Commit(number, f"{self.root}/{marker.pop('folder')}", **marker))
             if commits[-1].snapshot:
                 break
@@ -77,9 +77,9 @@ class CommitLog:
             "notes": notes,
         }
         try:
-            self._markers.create(f"{number}.json", json.dumps(marker))
+            self._markers.create(str(number), json.dumps(marker))
         except FileExistsError as error:
             raise conflict from error
 
     def _numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._markers.names("*.json")]
+        return [int(name) for name in self._markers.names("{-,}[0-9]*")]

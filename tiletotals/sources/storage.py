@@ -1,20 +1,20 @@
-"""Small files on whatever storage the session's Hadoop configuration reaches."""
+"""Small records on whatever storage the session's Hadoop configuration reaches."""
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+RECORD_FILE = "record.json"
+
 
 class Folder:
-    """A folder of small text files."""
+    """A folder of named records, each of which is written once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop.fs
-        self._conf = self._context._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(path)
-        self._system = self._path.getFileSystem(self._conf)
+        context = spark.sparkContext
+        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def address(self) -> str:
         """The folder's full address, which means the same from any working directory."""
@@ -30,30 +30,28 @@ class Folder:
         return [status.getPath().getName() for status in found]
 
     def read(self, name: str) -> str:
-        """The text of a file."""
-        stream = self._system.open(self._child(name))
+        """The text of a record."""
+        stream = self._system.open(self._child(f"{name}/{RECORD_FILE}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises `FileExistsError` if it is there."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        """Make a record appear whole or not at all. Raises `FileExistsError` if it is there.
+
+        A record is a folder with one file. A renamed file would replace a rival's on a POSIX file
+        system, whereas a renamed folder lands inside the rival's, where it is easy to spot.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(f"{draft}/{RECORD_FILE}"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        files = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf)
-        never_overwrite = self._context._gateway.new_array(self._hadoop.Options.Rename, 0)
-        try:
-            files.rename(draft, self._child(name), never_overwrite)
-        except Py4JJavaError as error:
-            self._system.delete(draft, False)
-            if self.holds_file(name):
-                raise FileExistsError(f"{self.address()}/{name}") from error
-            raise
+        renamed = self._system.rename(self._child(draft), self._child(name))
+        if not renamed or self._system.exists(self._child(f"{name}/{draft}")):
+            raise FileExistsError(f"{self.address()}/{name}")
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._path, name)
+        return self._to_path(self._path, name)

@@ -1,7 +1,5 @@
 """Tables that follow the edit feed. Edits are summed where they are read, before any shuffle."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +67,7 @@ def stream_live_road_length(
 
     def apply(edits: DataFrame, step: int) -> None:
         changes = edits.withColumn("edited", F.lit(True))
-        likely = tiles.read(partial(prefilter, wanted=changes, key="partition_id"))
+        likely = tiles.read(lambda stored: prefilter(stored, changes, "partition_id"))
         gone = _share_of_cell(likely.join(changes, "partition_id", "left_semi"), -1)
         come = _share_of_cell(changes.where("NOT deleted"), 1)
         # The totals go first, as they need the tiles from before this step.

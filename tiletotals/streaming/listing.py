@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.payloads import measure_selected
 from tiletotals.operators.sampling import fixed_size_sample
+from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, SEED
 from tiletotals.sources.catalog import Catalog
@@ -34,16 +35,15 @@ def stream_version_totals(
     """
     store = store or fresh_folder(spark, "version-totals")
     totals = KeyedTable(spark, f"{store}/totals", VERSION_TOTALS, ["version"])
-    last_listed = F.max("last_listed_at").alias("last_listed_at")
 
     def add(tiles: DataFrame, step: int) -> None:
-        handles = tiles.groupBy("version", "payload_ref").agg(
-            F.count("*").alias("n_tiles"), F.max("listed_at").alias("last_listed_at")
+        measured = measure_selected(fold_versions(tiles), Catalog(spark, catalog).payloads())
+        added = readable_sum(unfold_versions(measured), by=["version"]).join(
+            tiles.groupBy("version").agg(F.max("listed_at").alias("last_listed_at")), "version"
         )
-        measured = measure_selected(handles, Catalog(spark, catalog).payloads())
-        added = readable_sum(measured, last_listed, by=["version"]).select(totals.columns)
+        both = totals.read().unionByName(added.select(totals.columns))
         sums = [F.sum(name).alias(name) for name in ("n_tiles", "n_bad", "readable_m")]
-        both = totals.read().unionByName(added)
+        last_listed = F.max("last_listed_at").alias("last_listed_at")
         totals.replace(both.groupBy("version").agg(*sums, last_listed), step)
 
     run_stream(_new_tiles(spark, catalog, layer, pace, "listed_at"), store, add, pace)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiletotals.sources import schemas
 from tiletotals.sources.storage import Folder
-from tiletotals.workspace import pin
+from tiletotals.workspace import is_single_machine, pin
 
 # Repeats may come any time later, so no state can expire, and it must not live on the heap.
 STATE_SETTINGS = {
@@ -88,7 +88,11 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(hand_over).trigger(**trigger)
-    with _unless_set(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Spark never merges state partitions, and by default opens 200 stores for each operator.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, settings):
         query = writer.option("checkpointLocation", f"{store}/checkpoint").start()
     try:
         query.awaitTermination()

@@ -1,7 +1,5 @@
 """Matching listed tiles with the uploads of their payloads."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def stream_overdue_payloads(
         listed = events.where("listed_at IS NOT NULL").select(*LISTING, F.lit(False).alias("flagged"))
         waiting = overdue.read().where("reason = 'absent'").select(*LISTING, F.lit(True))
         tiles = listed.union(waiting).groupBy(*LISTING).agg(F.max("flagged").alias("flagged"))
-        known = uploads.read(partial(prefilter, wanted=tiles, key="payload_ref"))
+        known = uploads.read(lambda stored: prefilter(stored, tiles, "payload_ref"))
         overdue.merge(_verdicts(tiles, known, late_after_s).where("flagged OR NOT deleted"), step)
 
     listings = read_stream(spark, catalog, MANIFEST, pace).where("listed_at IS NOT NULL")

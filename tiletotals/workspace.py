@@ -5,9 +5,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiletotals.settings import SMALL_INPUT_BYTES
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
@@ -16,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tiletotals-")
     if context.getCheckpointDir() is None:
@@ -33,3 +40,19 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and keep them in the shared folder with their lineage cut."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_unless_small(rows: DataFrame) -> DataFrame:
+    """Prepare deterministic `rows` for being read several times."""
+    return rows if is_small(rows) else pin(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` comes from so little input that the plainest plan is also the fastest."""
+    return input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` is computed from, as far as Spark knows it without a job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(each).stats().sizeInBytes())) for each in range(inputs.size()))
