@@ -1,4 +1,4 @@
-"""A small catalog with every kind of dirt. All of it, the damaged bytes too, is made up for tests."""
+"""A small catalog with every kind of dirt. All of it, damaged bytes too, is made up for tests."""
 
 import math
 import random
@@ -22,7 +22,7 @@ VERSIONS += [(7, None)]
 SOUND_VERSIONS = (0, 3)
 
 MALFORMED_IDS = ["", "3", "0" * 14 + "\n", "0" * 13 + " ", "0" * 15, "0" * 13 + "4", "😀é", "￮1"]
-ODD_LENGTHS = [0.0, -1.0, 0.5, 1.0, 8.0, math.nextafter(8, 0), 2.0**-40, 65536.0, -90000.0, 120000.0]
+ODD_LENGTHS = [0.0, -1.0, 0.5, 1.0, 8.0, math.nextafter(8, 0), 2.0**-40, 65536.0, -9e4, 1.2e5]
 RATES = [None, None, 1.0, 0.5, 0.5, 0.01, 0.0, -0.1, 1.5, math.nan, math.inf]
 
 
@@ -72,8 +72,8 @@ def odd_catalog(folder: Path, seed: int = 1) -> Tables:
         run_requests=[(run, *map(dice.choice, [layers, versions, RATES])) for run in range(60)],
         map_areas=_areas(dice, names[:60:6]),
     )
-    times = [None, at(0), at(1), at(2), at(2.0001), at(30)]
-    stored = [(*item, dice.choice([None, 1, 2, 3]), dice.choice(times)) for item in payloads.items()]
+    sources, times = [None, 1, 2, 3], [None, at(0), at(1), at(2), at(2.0001), at(30)]
+    stored = [(*item, dice.choice(sources), dice.choice(times)) for item in payloads.items()]
     for part in range(5):
         add_rows(folder, "tile_payloads", stored[part::5])
     return tables
@@ -87,8 +87,9 @@ def centre_of(cell: str) -> tuple[float, float]:
 def box_of(cell: str) -> tuple[float, float, float, float]:
     south, west, north, east = -90.0, -180.0, 90.0, 180.0
     for digit in cell:
-        south, north = ((south + north) / 2, north) if digit in "23" else (south, (south + north) / 2)
-        west, east = ((west + east) / 2, east) if digit in "13" else (west, (west + east) / 2)
+        latitude, longitude = (south + north) / 2, (west + east) / 2
+        south, north = (latitude, north) if digit in "23" else (south, latitude)
+        west, east = (longitude, east) if digit in "13" else (west, longitude)
     return south, west, north, east
 
 
@@ -104,7 +105,8 @@ def _segment(dice: random.Random) -> Segment:
     shape = [dice.randint(-80, 80) * 10**6, dice.randint(-179, 179) * 10**6]
     shape += [dice.randint(-9000, 9000) for _ in range(8)]
     identity = 0 if dice.random() < 0.1 else dice.randint(-50, 900)
-    return Segment(length, identity, start, end, tuple(shape[: dice.choice([0, 1, 3, 4, 5, 6, 10])]))
+    n_values = dice.choice([0, 1, 3, 4, 5, 6, 10])
+    return Segment(length, identity, start, end, tuple(shape[:n_values]))
 
 
 def _payload(dice: random.Random, n_segments: int) -> bytes:

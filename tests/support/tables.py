@@ -158,14 +158,14 @@ class Tables:
     def located(self) -> dict[str, list[Segment]]:
         return {name: tile for name, tile in self.readable().items() if is_well_formed(name)}
 
-    def lengths(self, version: int | None = 4, layer: str | None = ROADS) -> dict[str, float | None]:
+    def lengths(self, version: int | None = 4, layer: str | None = ROADS) -> dict:
         return {name: length_of(tile) for name, tile in self.tiles(version, layer).items()}
 
     def edited_tiles(self) -> dict[str, list[Segment] | None]:
         """Each tile's content after its latest edit, or None if that deletes it."""
         edits = sorted(self.rows("tile_updates"), key=lambda row: (bool(row[5]), row[5], row[0]))
         return {
-            name: None if deleted else [_stored(each) for each in segments or [] if each is not None]
+            name: None if deleted else list(map(_stored, filter(None, segments or [])))
             for _, name, deleted, segments, *_ in edits
         }
 

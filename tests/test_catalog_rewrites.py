@@ -36,7 +36,7 @@ def test_ingest_keeps_every_tile_once_and_can_be_repeated(spark, odd, output):
     reports = [rows_of(ingest_manifest(spark, odd.folder, output)) for _ in range(2)]
     assert_rows(*reports)
     clean, columns = Catalog(spark, output), Catalog(spark, odd.folder).manifest().columns
-    accepted, rejected = (rows.select(columns) for rows in (clean.manifest(), read_quarantine(clean)))
+    accepted, rejected = clean.manifest().select(columns), read_quarantine(clean).select(columns)
     assert_rows(accepted.union(rejected), odd.manifest)
     assert contents(spark, output).items() <= contents(spark, odd.folder).items()
 

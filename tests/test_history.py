@@ -1,9 +1,14 @@
 import math
 
 from tests.support.compare import assert_rows
-from tests.support.tables import ROADS, length_of, write_catalog
+from tests.support.tables import ROADS, grouped, length_of, write_catalog
 from tests.support.wire import Segment, encode
-from tiletotals.plans.history import changed_segments, totals_by_version, totals_with_gaps_filled
+from tiletotals.plans.history import (
+    changed_segments,
+    length_change_by_cell,
+    totals_by_version,
+    totals_with_gaps_filled,
+)
 
 
 def test_totals_by_version(spark, tables):
@@ -31,6 +36,18 @@ def test_gaps_are_filled_from_the_last_readable_version(spark, tables):
     assert_rows(totals_with_gaps_filled(spark, tables.folder), expected)
 
 
+def test_length_change_by_cell(spark, tables):
+    old, new = tables.lengths(4), tables.lengths(5)
+    changed = {name for name, _ in tables.handles(4).items() ^ tables.handles(5).items()}
+    expected = []
+    for cell, names in grouped(changed, lambda name: name[:2]).items():
+        pairs = [(old.get(name, 0.0), new.get(name, 0.0)) for name in names]
+        gains = [after - before for before, after in pairs if None not in (before, after)]
+        sums = [math.fsum(max(sign * gain, 0) for gain in gains) for sign in (1, -1)]
+        expected.append((cell, len(names), len(names) - len(gains), *sums))
+    assert_rows(length_change_by_cell(spark, tables.folder), expected)
+
+
 def test_changed_segments(spark, tables):
     spoilt = {name for v in (4, 5) for name, tile in tables.tiles(v).items() if tile is None}
     old, new = {}, {}

@@ -60,7 +60,8 @@ def test_rings_loops_and_a_lasso(spark, tmp_path):
     lone_loop = Segment(1.0, 1, 5, 5)
     ring = [Segment(2.0, 2, 10, 11), Segment(2.0, 3, 10, 11)]
     lasso = [Segment(4.0, 4, 20, 21), Segment(4.0, 5, 21, 22), Segment(4.0, 6, 22, 21)]
-    catalog = road_catalog(tmp_path, {"a": encode(lone_loop, ring[0], *lasso), "b": encode(ring[1])})
+    tiles = {"a": encode(lone_loop, ring[0], *lasso), "b": encode(ring[1])}
+    catalog = road_catalog(tmp_path, tiles)
     assert_rows(
         continuous_road_stretches(spark, catalog.folder),
         [(1, 1, 1, 1.0, True), (2, 2, 2, 4.0, True), (4, 1, 1, 4.0, False), (5, 2, 1, 8.0, False)],

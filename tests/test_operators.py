@@ -51,7 +51,9 @@ def test_a_tile_drawn_twice_counts_twice(spark):
     assert tuple(found.first()) == (4, 751.0, 1502.0)
 
 
-@pytest.mark.parametrize("empty_is_zero, expected", [(False, ("empty", None)), (True, ("ok", "0m"))])
+@pytest.mark.parametrize(
+    "empty_is_zero, expected", [(False, ("empty", None)), (True, ("ok", "0m"))]
+)
 def test_empty_sample(spark, empty_is_zero, expected):
     tiles = literal_table(spark, [("t1", None)], NESTED)
     estimate = estimate_total(tiles, partition_sum, 1e-9, empty_is_zero=empty_is_zero)
@@ -64,8 +66,8 @@ def test_poisson_quantile(spark, mean):
     cumulative = list(accumulate(masses))
     chances = [1e-12, *(step / 97 for step in range(1, 97)), 1 - 1e-9]
     expected = [(chance, sum(chance >= below for below in cumulative)) for chance in chances]
-    rows = literal_table(spark, [(chance,) for chance in chances], "chance double")
-    assert_rows(rows.withColumn("k", poisson_quantile(F.col("chance"), F.lit(mean))), expected)
+    rows = literal_table(spark, [(chance, mean) for chance in chances], "u double, mean double")
+    assert_rows(rows.select("u", poisson_quantile("u", "mean")), expected)
 
 
 @pytest.mark.parametrize("key", ["id", None])
@@ -85,7 +87,9 @@ def test_samples_depend_on_the_seed_and_not_on_partitioning(spark):
 
 
 def test_estimates_are_unbiased_with_honest_intervals(spark):
-    trials = spark.range(400 * 2000).selectExpr("id DIV 2000 AS trial", "id % 2000 + 0D AS length_m")
+    trials = spark.range(400 * 2000).selectExpr(
+        "id DIV 2000 AS trial", "double(id % 2000) AS length_m"
+    )
     sample = poisson_sample(trials, F.lit(0.1), uniform(7, "trial", "length_m"))
     rows, total = global_sum(sample, by=["trial"]).collect(), sum(range(2000))
     estimates = [row.sample_sum_m / 0.1 for row in rows]
@@ -136,7 +140,8 @@ def test_components_of_a_scrambled_chain_a_star_and_loops(spark):
     nodes = dice.sample(range(-5000, 5000), 3000)
     edges = [*pairwise(nodes[:2000]), *((nodes[2000], leaf) for leaf in nodes[2001:2900])]
     edges += [(node, node) for node in nodes[2900:]] * 2
-    frame = literal_table(spark, [(*e, dice.random()) for e in edges], "a long, b long, near double")
+    scattered = [(*edge, dice.random()) for edge in edges]
+    frame = literal_table(spark, scattered, "a long, b long, near double")
     small_runs = {EDGES_PER_TASK.key: 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 100}
     with settings(spark, small_runs):
         labelled = rows_of(connected_components(frame, "near"))

@@ -16,8 +16,9 @@ def readable_lengths(tables):
 
 
 def assert_near_total(estimate, lengths, rate):
-    slack = 4 * math.hypot(*lengths) / math.sqrt(rate) + 4 * max(map(abs, lengths), default=0) / rate
-    assert abs(estimate - sum(lengths)) <= slack
+    error = math.hypot(*lengths) / math.sqrt(rate)
+    largest_draw = max(map(abs, lengths), default=0) / rate
+    assert abs(estimate - sum(lengths)) <= 4 * (error + largest_draw)
 
 
 def test_rate_plan(spark, tables):
@@ -45,7 +46,8 @@ def test_replicates(spark, tables):
 
 def test_replicates_spread_as_theory_says(spark, large_map):
     lengths = readable_lengths(large_map)
-    _, counts, estimates, _ = zip(*rows_of(replicated_estimates(spark, large_map.folder, rate=0.01)))
+    rows = rows_of(replicated_estimates(spark, large_map.folder, rate=0.01))
+    _, counts, estimates, _ = zip(*rows)
     assert statistics.variance(counts) == pytest.approx(0.01 * len(lengths), rel=0.25)
     assert statistics.stdev(estimates) == pytest.approx(10 * math.hypot(*lengths), rel=0.2)
 

@@ -8,7 +8,7 @@ from tiletotals.sources.catalog import Catalog
 from tiletotals.sources.commits import CommitConflict
 from tiletotals.sources.published import read_published
 
-FOUR_TILES_BACKFILLED = [
+BACKFILLED = [
     (2, "empty", None, None),
     (3, "published", 0, "1.351"),
     (4, "published", 1, "1.401"),
@@ -24,7 +24,8 @@ def texts(spark, output):
 def test_total_is_published_only_if_it_is_whole(spark, tables):
     lengths, expected = list(tables.lengths().values()), []
     if lengths and None not in lengths:
-        expected = [(0, "road-length-km", "total", "generic", "text/plain", kilometres(sum(lengths)))]
+        value = kilometres(sum(lengths))
+        expected = [(0, "road-length-km", "total", "generic", "text/plain", value)]
     assert_rows(publish_road_length_km(spark, tables.folder), expected)
 
 
@@ -66,7 +67,7 @@ def test_backfill_resumes_and_publishes_nothing_twice(spark, four_tiles, output,
         backfill_published_totals(spark, four_tiles.folder, output)
     assert texts(spark, output) == [(0, "1.351")]
     for _ in range(2):
-        assert_rows(backfill_published_totals(spark, four_tiles.folder, output), FOUR_TILES_BACKFILLED)
+        assert_rows(backfill_published_totals(spark, four_tiles.folder, output), BACKFILLED)
     assert len(texts(spark, output)) == 3
 
 

@@ -6,11 +6,13 @@ from itertools import accumulate, pairwise
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
+from tests.support.odd_catalog import box_of
 from tests.support.tables import length_of
 from tiletotals.plans.quality import (
     audit_payloads,
     check_lengths_against_shapes,
     check_segments,
+    misplaced_segments,
     sudden_length_changes,
 )
 
@@ -75,6 +77,24 @@ def test_lengths_against_shapes(spark, tables):
     assert sorted(rows_of(check_lengths_against_shapes(spark, tables.folder))) == expected
 
 
+def test_misplaced_segments(spark, tables):
+    def tiles_away(name, latitude, longitude):
+        south, west, north, east = box_of(name)
+        beside = min(max(west - x, x - east) for x in (longitude - 360, longitude, longitude + 360))
+        above_or_below = max(south - latitude, latitude - north)
+        return max(above_or_below / (north - south), beside / (east - west))
+
+    expected = []
+    for name, tile in tables.located().items():
+        for pos, segment in enumerate(tile):
+            points = list(zip(accumulate(segment.shape[::2]), accumulate(segment.shape[1::2])))
+            if len(points) >= 2:
+                away = min(tiles_away(name, y / 1e6, x / 1e6) for y, x in (points[0], points[-1]))
+                if away > 0.1:
+                    expected.append((name, pos, segment.segment_id, segment.length, away))
+    assert_rows(misplaced_segments(spark, tables.folder), expected)
+
+
 def test_sudden_changes(spark, tables):
     expected = []
     for version in tables.road_versions:

@@ -3,6 +3,8 @@
 import pytest
 
 from tests.support.compare import plan_of, settings
+from tests.support.tables import ROADS
+from tiletotals.operators import sampling
 from tiletotals.operators.payloads import select_payloads
 from tiletotals.plans.edits import project_nested_lengths
 from tiletotals.plans.history import changed_tiles
@@ -36,15 +38,22 @@ def test_payloads_are_decoded_once_where_they_are_read(spark, huge_odd, job):
     assert "Exchange" not in below_decoding.split("FileScan")[0]
 
 
-def test_report_alone_neither_counts_the_listing_nor_collects_ids(spark, sample_map):
-    plan = plan_of(estimate_road_length(spark, sample_map.folder, rate=0.1).select("report"))
+def test_estimate_without_evidence_works_on_the_sample_alone(spark, huge_odd):
+    plan = plan_of(estimate_road_length(spark, huge_odd.folder, rate=0.1, evidence=False))
     assert "tile_manifest" not in plan and "collect_list" not in plan
 
 
+def test_tiles_are_drawn_before_the_listing_is_shuffled(spark, sample_map):
+    tiles = Catalog(spark, sample_map.folder).tiles(ROADS, 4)
+    [_, below_shuffle] = plan_of(sampling.sample_partitions(tiles, 0.1)).split("Exchange")
+    assert "xxhash64" in below_shuffle
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_selective_fetch_reads_only_the_files_that_it_needs(spark, huge_odd, broadcast_bytes):
     tiles = literal_table(spark, [("water",), ("water",), ("nowhere",)], "payload_ref string")
-    with settings(spark, {BROADCAST_BYTES.key: broadcast_bytes, "spark.sql.adaptive.enabled": False}):
+    fixed_plan = {BROADCAST_BYTES.key: broadcast_bytes, "spark.sql.adaptive.enabled": False}
+    with settings(spark, fixed_plan):
         wanted, few = select_payloads(tiles, Catalog(spark, huge_odd.folder).payloads())
         assert wanted.collect() == [("water", b"")] and few == bool(broadcast_bytes)
     scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()

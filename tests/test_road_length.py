@@ -2,9 +2,16 @@ import math
 
 import pytest
 
-from tests.support.compare import assert_plausible_count, assert_rows, close_to, rows_of, whole_metres
+from tests.support.compare import (
+    assert_plausible_count,
+    assert_rows,
+    close_to,
+    rows_of,
+    whole_metres,
+)
 from tests.support.tables import ROADS, road_catalog
-from tests.support.wire import tile_of
+from tests.support.wire import encode, tile_of
+from tiletotals.plans.pending import estimate_pending_length
 from tiletotals.plans.requests import run_requested_totals
 from tiletotals.plans.road_length import estimate_road_length, exact_road_length
 
@@ -64,7 +71,8 @@ def test_default_estimate_draws_one_tile_in_a_thousand(spark, large_map):
 
 def test_bad_tiles_that_are_not_drawn_do_no_harm(spark, tmp_path):
     sound = {f"t{number}": tile_of(number) for number in range(40)}
-    before = estimate_road_length(spark, road_catalog(tmp_path / "a", sound).folder, rate=0.2).first()
+    intact = road_catalog(tmp_path / "a", sound)
+    before = estimate_road_length(spark, intact.folder, rate=0.2).first()
     damaged = {name: data if name in before.drawn else data[:-1] for name, data in sound.items()}
     after = estimate_road_length(spark, road_catalog(tmp_path / "b", damaged).folder, rate=0.2)
     assert before.status == "ok" and after.first() == before
@@ -76,6 +84,14 @@ def test_bad_rate_is_refused_before_reading(spark, rate):
         estimate_road_length(spark, "no such folder", rate=rate)
 
 
+def test_nested_tiles_are_estimated_like_encoded_ones(spark, tables, tmp_path):
+    edited = tables.edited_tiles()
+    pending = {name: encode(*tile) for name, tile in edited.items() if tile is not None}
+    encoded = estimate_road_length(spark, road_catalog(tmp_path, pending).folder, rate=0.1)
+    expected = rows_of(encoded.selectExpr("size(drawn)", "status", "estimate_m", "report"))
+    assert_rows(estimate_pending_length(spark, tables.folder).drop("sample_sum_m"), expected)
+
+
 def test_requested_runs(spark, tables):
     results = {row.run_id: row for row in run_requested_totals(spark, tables.folder).collect()}
     requests = tables.rows("run_requests")

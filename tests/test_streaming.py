@@ -23,8 +23,8 @@ def test_version_totals(spark, tables):
     for version in tables.road_versions:
         lengths = list(tables.lengths(version).values())
         times = [row[-1] for row in tables.manifest if row[:2] == (ROADS, version) and row[-1]]
-        total = math.fsum(filter(None, lengths))
-        expected.append((version, len(lengths), lengths.count(None), total, max(times, default=None)))
+        total, last = math.fsum(filter(None, lengths)), max(times, default=None)
+        expected.append((version, len(lengths), lengths.count(None), total, last))
     assert_rows(stream_version_totals(spark, tables.folder), expected)
 
 

@@ -59,7 +59,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     published = _call(publish_road_length_km, spark, options).first()
     if published is None:
         raise RunFailed("nothing was published: the layer is empty or has a bad tile")
-    log.info("Published %s km as version %d of %s", published.value, published.version, options.output)
+    log.info("Published %s km as version %d", published.value, published.version)
 
 
 def _table(job: Job, spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,10 +72,11 @@ def _table(job: Job, spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(total: DataFrame) -> str:
-    status, report = total.select("status", "report").first()
-    if status != "ok":
-        raise RunFailed(f"there is no total: the run ended with status '{status}'")
-    return report
+    row = total.first()
+    log.info("Result: %s", row.asDict())
+    if row.status != "ok":
+        raise RunFailed(f"there is no total: the run ended with status '{row.status}'")
+    return row.report
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,6 +123,8 @@ def _add_option(
     elif kind is TileFormat:
         command.add_argument("--descriptor-set", type=Path, help="from protoc --descriptor_set_out")
         command.add_argument("--message", default=ROAD_TILE.message_name, help="the tile's type")
+    elif kind is bool:
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
     else:
         required = required or parameter.default is parameter.empty
         command.add_argument(

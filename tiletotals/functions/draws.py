@@ -19,32 +19,30 @@ def portable_uniform(seed: int, key: str) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint") / float(2**52)
 
 
-def poisson_quantile(chance: Column, mean: Column) -> Column:
+def poisson_quantile(chance: str, mean: str) -> Column:
     """The smallest k with chance < P(X <= k), X being Poisson; a draw if `chance` is uniform.
 
-    0 and 1, the usual outcomes, are decided in generated code. Higher counts walk up the
-    distribution in logarithms, so that a mean in the thousands does not underflow.
+    0 and 1, the usual outcomes, are decided at once. Higher counts walk up the distribution in
+    logarithms, so that a mean in the thousands does not underflow.
     """
-    none = F.exp(-mean)
-
-    def walk(state: Column, k: Column) -> Column:
-        log_mass = state["log_mass"] + F.log(mean / k)
-        return _walk_state(
-            F.when(chance >= state["below"], k).otherwise(state["count"]),
-            log_mass,
-            state["below"] + F.exp(log_mass),
-        )
-
-    plausible = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean) + 10))
-    tail = F.aggregate(plausible, _walk_state(F.lit(0).cast("bigint"), -mean, none), walk)
-    return F.when(chance < none, 0).when(chance < none * (1 + mean), 1).otherwise(tail["count"])
+    return F.expr(
+        f"""CASE
+            WHEN {chance} < exp(-{mean}) THEN 0
+            WHEN {chance} < exp(-{mean}) * (1 + {mean}) THEN 1
+            ELSE aggregate(
+                sequence(1, ceil({mean} + 10 * sqrt({mean}) + 10)),
+                struct(0L AS count, -{mean} AS log_mass, exp(-{mean}) AS below),
+                (walk, k) -> struct(
+                    IF({chance} >= walk.below, k, walk.count) AS count,
+                    walk.log_mass + ln({mean} / k) AS log_mass,
+                    walk.below + exp(walk.log_mass) * {mean} / k AS below
+                )
+            ).count
+        END"""
+    )
 
 
 def drawn_ids(key: str = "partition_id") -> Column:
     """Aggregate: the key of every draw of a sample, ascending. It is as long as the sample."""
     repeats = F.array_repeat(key, F.col("draws").cast("int"))
     return F.sort_array(F.flatten(F.collect_list(repeats))).alias("drawn")
-
-
-def _walk_state(count: Column, log_mass: Column, below: Column) -> Column:
-    return F.struct(count.alias("count"), log_mass.alias("log_mass"), below.alias("below"))

@@ -20,6 +20,20 @@ def has_line(shape: Column) -> Column:
     return F.size(shape) >= 4
 
 
+def shape_ends(shape: Column) -> tuple[tuple[Column, Column], tuple[Column, Column]]:
+    """The latitude and longitude, in degrees, of the first and the last point of a shape."""
+    pairs = F.sequence(F.lit(0), F.greatest(F.size(shape) - 2, F.lit(0)), F.lit(2))
+
+    def first(axis: int) -> Column:
+        return F.get(shape, axis) / UNITS_PER_DEGREE
+
+    def last(axis: int) -> Column:
+        total = F.aggregate(pairs, F.lit(0.0), lambda so_far, at: so_far + F.get(shape, at + axis))
+        return total / UNITS_PER_DEGREE
+
+    return (first(0), first(1)), (last(0), last(1))
+
+
 def great_circle_m(latitude: Column, north: Column, east: Column) -> Column:
     """The haversine length of a move by `north` and `east` from `latitude`, all in shape units."""
     half = RADIANS_PER_UNIT / 2

@@ -57,10 +57,15 @@ def centre_latitude(cell: str) -> Column:
     return (grid_row(cell) + 0.5) * 180 / _cells_across(cell) - 90
 
 
+def centre_longitude(cell: str) -> Column:
+    """The longitude of a cell's centre, in degrees. It is exact in floating point."""
+    return (grid_column(cell) + 0.5) * 360 / _cells_across(cell) - 180
+
+
 def first_centre_from(edge: Column, extent: int) -> Column:
     """The first tile row (`extent` 180) or column (`extent` 360) centred at or past `edge` degrees.
 
-    The last step compares the edge with an exact centre, so an edge on a centre is judged right.
+    The last step compares the edge with an exact centre, so an edge on a centre comes out right.
     """
     side, start = extent / 2**TILE_LEVEL, -extent / 2
     inside = F.least(F.greatest(edge, F.lit(start)), F.lit(-start))

@@ -50,15 +50,18 @@ JOBS = (
     quality.audit_payloads,
     quality.check_segments,
     quality.check_lengths_against_shapes,
+    quality.misplaced_segments,
     quality.sudden_length_changes,
     maintenance.layer_inventory,
     maintenance.ingest_manifest,
     maintenance.expire_old_versions,
     maintenance.merge_identical_payloads,
     maintenance.retile_layer,
+    maintenance.export_payload_files,
     history.totals_by_version,
     history.totals_with_gaps_filled,
     history.changed_tiles,
+    history.length_change_by_cell,
     history.changed_segments,
     history.tile_history,
     regions.length_pyramid,
@@ -80,11 +83,13 @@ JOBS = (
     estimators.estimate_by_cell,
     estimators.estimate_version_change,
     estimators.repeatable_estimates,
+    estimators.estimate_despite_bad_tiles,
     estimators.regression_estimate,
     sequential.estimate_until_precise,
     precision.plan_sampling_rate,
     precision.replicated_estimates,
     models.predict_tile_lengths,
+    models.predict_version_totals,
     models.cluster_tiles,
     listing_stream.stream_version_totals,
     listing_stream.stream_sampled_estimates,

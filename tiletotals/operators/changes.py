@@ -8,7 +8,7 @@ from tiletotals.operators.payloads import measure_selected
 
 
 def pair_versions(manifest: DataFrame, old: int, new: int, *key: str) -> DataFrame:
-    """`old_ref` and `new_ref` per key, null where it is unlisted. One shuffle also drops repeats."""
+    """`old_ref` and `new_ref` per key, null where unlisted. One shuffle also drops repeats."""
 
     def handle_in(version: int) -> Column:
         return F.max(F.when(F.col("version") == version, F.col("payload_ref")))

@@ -55,7 +55,7 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast `table` if it measures small, else use `salted_join`. `table` is read twice."""
-    if fits_broadcast(table):
+    if not is_small(rows) and fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, spread_by, how)
 

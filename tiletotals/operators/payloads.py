@@ -21,11 +21,18 @@ from tiletotals.functions.draws import uniform
 from tiletotals.operators.codec import ROAD_TILE, TileFormat, decode_segments, measure_payloads
 from tiletotals.operators.joins import fits_broadcast, prefilter, salted_join
 from tiletotals.settings import FILE_SKIPPING_BYTES
-from tiletotals.workspace import input_bytes, pin, pin_unless_small
+from tiletotals.workspace import input_bytes, is_small, pin_unless_small
 
 # With more wanted files than this, the whole payload table is read.
 MAX_NAMED_FILES = 50_000
 
+# Bytes are joined by shuffle. It spills safely, and hands the decoder even shares of them.
+BYTES_JOIN = "merge"
+
+# A table of up to this size may be one Parquet row group per file, which a single task must read.
+FEW_ROW_GROUPS_BYTES = 2 * 1024**3
+MIN_TASK_BYTES = 4 * 1024**2
+
 
 def payload_size() -> Column:
     """`n_bytes`, the actual size of `payload`."""
@@ -50,7 +57,7 @@ def count_handles(tiles: DataFrame, *groups: str | Column) -> DataFrame:
 def fetch_payloads(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add each tile's `payload` and `n_bytes`."""
     tiles = pin_unless_small(tiles)
-    fetched = _attach(tiles, _likely(tiles, payloads))
+    fetched = _attach(tiles, _likely(tiles, payloads).hint(BYTES_JOIN))
     return fetched.select("*", payload_size())
 
 
@@ -65,29 +72,34 @@ def measure_handles(
     `facts` are further columns to take from the payload table.
     """
     handles = pin_unless_small(handles)
-    sums = measure_payloads(_likely(handles, payloads, *facts), tile_format)
+    sums = _measure_in_place(handles, payloads, facts, tile_format)
     return handles.join(sums, "payload_ref", "left")
 
 
 def measure_tiles(tiles: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
     """Like `measure_handles`, for one row per tile, where any number may share a handle."""
     tiles = pin_unless_small(tiles)
-    return _attach(tiles, measure_payloads(_likely(tiles, payloads, *facts)))
+    return _attach(tiles, _measure_in_place(tiles, payloads, facts, ROAD_TILE))
 
 
 def measure_selected(
     tiles: DataFrame, payloads: DataFrame, tile_format: TileFormat = ROAD_TILE
 ) -> DataFrame:
     """Add `n_segments` and `length_m`, decoding only the payloads of `tiles`, each of them once."""
-    tiles = pin(tiles)
+    tiles = pin_unless_small(tiles)
     wanted, few = select_payloads(tiles, payloads)
     sums = measure_payloads(wanted, tile_format)
     return tiles.join(F.broadcast(sums), "payload_ref", "left") if few else _attach(tiles, sums)
 
 
 def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, bool]:
-    """Exactly the payloads that pinned `tiles` list, and whether their handles fit a broadcast."""
+    """Exactly the payloads that `tiles` list, and whether the handles proved to fit a broadcast.
+
+    `tiles` is read more than once.
+    """
     handles = tiles.select("payload_ref")
+    if is_small(payloads) and is_small(handles):
+        return payloads.select("payload_ref", "payload").join(handles, "payload_ref", "semi"), False
     few = fits_broadcast(handles)
 
     def thinned(stored: DataFrame) -> DataFrame:
@@ -115,9 +127,10 @@ def in_storage_order(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def segments_of(handles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per segment, with `pos` and `fields`, of rows aggregated by a readable `payload_ref`."""
+    """Repeat rows grouped by `payload_ref` for each readable segment, with `pos` and `fields`."""
     handles = pin_unless_small(handles)
-    decoded = decode_segments(_likely(handles, payloads).join(handles, "payload_ref"), fields)
+    fetched = _likely(handles, payloads).hint(BYTES_JOIN).join(handles, "payload_ref")
+    decoded = decode_segments(fetched, fields)
     numbered = decoded.select(*handles.columns, F.posexplode("segment").alias("pos", "segment"))
     return numbered.select(*handles.columns, "pos", "segment.*")
 
@@ -131,5 +144,16 @@ def _likely(listed: DataFrame, payloads: DataFrame, *facts: str | Column) -> Dat
     return prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload", *facts)
 
 
+def _measure_in_place(
+    listed: DataFrame, payloads: DataFrame, facts: Sequence[str | Column], tile_format: TileFormat
+) -> DataFrame:
+    """Sums of the likely payloads. Only a small table with too few files is dealt out first."""
+    likely, size = _likely(listed, payloads, *facts), input_bytes(payloads)
+    n_tasks = min(payloads.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if size <= FEW_ROW_GROUPS_BYTES and n_tasks > 2 * len(payloads.inputFiles()):
+        likely = likely.repartition(n_tasks, "payload_ref")
+    return measure_payloads(likely, tile_format)
+
+
 def _attach(tiles: DataFrame, by_handle: DataFrame) -> DataFrame:
     return salted_join(tiles, by_handle, ["payload_ref"], tiles.columns, "left")

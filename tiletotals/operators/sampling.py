@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.draws import poisson_quantile, uniform
 from tiletotals.settings import SAMPLE_RATE, SEED
+from tiletotals.workspace import pin
 
 RANKING_SLICES = 64
 
@@ -29,19 +30,19 @@ def sample_partitions(
     """Sample with replacement: every row is drawn an independent Poisson(rate) number of times.
 
     With a `key`, each drawn row comes once with its count in `draws`, and the sample depends only
-    on the seed. Rows without a key go through Spark's sampler, which repeats a row for each draw
-    and gives another sample when the partitioning changes.
+    on the seed. Rows without a key go through Spark's sampler, which repeats a row for each draw.
+    That sample depends on the partitioning, so it is pinned.
     """
     rate = check_rate(rate)
     if key is None:
-        return tiles.sample(True, rate, seed).withColumn("draws", F.lit(1).cast("bigint"))
+        return pin(tiles.sample(True, rate, seed)).withColumn("draws", F.lit(1).cast("bigint"))
     return poisson_sample(tiles, F.lit(rate), uniform(seed, key))
 
 
 def poisson_sample(rows: DataFrame, rate: Column, chance: Column) -> DataFrame:
     """The rows drawn at least once, with `draws`, for a rate and a uniform number of their own."""
-    drawn = rows.where(chance >= F.exp(-rate)).withColumn("_chance", chance)
-    return drawn.select(*rows.columns, poisson_quantile(F.col("_chance"), rate).alias("draws"))
+    drawn = rows.withColumns({"_chance": chance, "_rate": rate}).where("_chance >= exp(-_rate)")
+    return drawn.select(*rows.columns, poisson_quantile("_chance", "_rate").alias("draws"))
 
 
 def fixed_size_sample(

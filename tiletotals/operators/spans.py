@@ -12,7 +12,7 @@ SPAN = ["first_version", "last_version", "version_bits"]
 
 
 def fold_versions(manifest: DataFrame, *more: str) -> DataFrame:
-    """One row per `partition_id`, `payload_ref`, `more` and block of 64 versions, with its `SPAN`."""
+    """The `SPAN` of each `partition_id`, `payload_ref` and `more`, per block of 64 versions."""
     single = manifest.selectExpr(
         "*",
         "version AS first_version",

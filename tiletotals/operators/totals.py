@@ -44,7 +44,7 @@ def global_sum(sample: DataFrame, *more: Column, by: Sequence[str] = ()) -> Data
 
 
 def readable_sum(tiles: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Add up measured rows. Each stands for `n_tiles` tiles if there is such a column, else for one.
+    """Add up measured rows. Each is one tile, or `n_tiles` tiles if there is such a column.
 
     Gives `n_tiles`, `n_bad`, the `n_segments` and `readable_m` of the tiles that are not bad, and
     the aggregates in `more`.
@@ -64,26 +64,30 @@ def estimate_total(
     measure: Measure,
     rate: float = SAMPLE_RATE,
     seed: int = SEED,
+    evidence: bool = False,
     empty_is_zero: bool = False,
 ) -> DataFrame:
     """Draw tiles, measure only those, and divide their sum by the rate.
 
-    One row: `n_tiles`, `n_draws`, `drawn`, `status`, `sample_sum_m`, `estimate_m` and `report`.
-    Leave out `drawn` to spare collecting the sample's ids, and `n_tiles` to spare counting the
-    listing. An empty sample is a failed run, unless `empty_is_zero`; only that variant is exactly
-    unbiased.
+    One row: `n_draws`, `status`, `sample_sum_m`, `estimate_m` and `report`. With `evidence` it
+    also has `n_tiles`, which takes a shuffle of the whole listing, and the `drawn` ids, which have
+    to fit in that row. An empty sample is a failed run, unless `empty_is_zero`; only that variant
+    is exactly unbiased.
     """
-    sums = global_sum(measure(sample_partitions(tiles, rate, seed)), drawn_ids())
+    rows, extras = measure(sample_partitions(tiles, rate, seed)), {}
+    if evidence:
+        # The count joins the sample as a row without draws, so both are worked out side by side.
+        count = tiles.selectExpr("count(*) AS n_tiles", "0L AS draws", "0D AS length_m")
+        rows = rows.unionByName(count, allowMissingColumns=True)
+        extras = {"n_tiles": F.sum("n_tiles").alias("n_tiles"), "drawn": drawn_ids()}
     status = run_status(F.col("n_draws"), F.col("n_bad"))
-    sample_sum = F.col("sample_sum_m")
     if empty_is_zero:
-        sample_sum = F.when(status == "empty", 0.0).otherwise(sample_sum)
         status = F.when(status == "empty", "ok").otherwise(status)
+    sample_sum = F.when(status == "ok", F.coalesce("sample_sum_m", F.lit(0.0)))
     estimate = scale_estimate(sample_sum, rate)
-    return sums.select(
-        tiles.agg(F.count("*")).scalar().alias("n_tiles"),
+    return global_sum(rows, *extras.values()).select(
+        *extras,
         "n_draws",
-        "drawn",
         status.alias("status"),
         sample_sum.alias("sample_sum_m"),
         estimate.alias("estimate_m"),

@@ -1,7 +1,7 @@
 """Estimates that get more from each fetched tile than a plain sample does.
 
-All of them draw from the listing and decode only the drawn tiles. An estimate is null if a drawn
-payload is missing or corrupt, and `drawn` lists the ids so that it can be checked.
+All of them draw from the listing and decode only the drawn tiles. Unless a job says otherwise, its
+estimate is null if a drawn payload is missing or corrupt. `drawn` lists the ids behind it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,7 +110,8 @@ def estimate_stratified(
     return (
         _count_tiles(tiles, "size_class")
         .join(sums, "size_class")
-        .selectExpr("size_class", "n_tiles", "drawn", "n_tiles / n_draws * sample_sum_m AS estimate_m")
+        .withColumn("estimate_m", F.expr("n_tiles / n_draws * sample_sum_m"))
+        .select("size_class", "n_tiles", "drawn", "estimate_m")
     )
 
 
@@ -197,6 +198,45 @@ def repeatable_estimates(
     )
 
 
+def estimate_despite_bad_tiles(
+    spark: SparkSession, catalog: str, layer: str = ROAD_LAYER, rate: float = 0.1, seed: int = SEED
+) -> DataFrame:
+    """Estimate every version's road length even if some drawn payloads are missing or corrupt.
+
+    `readable_m` is what the readable draws stand for. `imputed_m` credits the `n_bad` other tiles
+    with as much road, per square root of declared size, as those draws have. `estimate_m` is the
+    sum of both, and null if no readable tile was drawn.
+    """
+    source = Catalog(spark, catalog)
+    sample = sample_partitions(source.tiles(layer, None, "data_size"), rate, seed)
+    is_bad, draws = F.isnull("length_m"), F.col("draws")
+    root_size = F.sqrt(F.expr("IF(data_size < 1, 1, data_size)"))
+
+    def weight_of(group: Column) -> Column:
+        """Aggregate: the group's summed root sizes, with the mean for tiles that declare none."""
+        n_unsized = sum_or_zero(F.when(group & root_size.isNull(), draws))
+        usual = F.coalesce(F.avg(root_size), F.lit(1.0))
+        return sum_or_zero(F.when(group, draws * root_size)) + n_unsized * usual
+
+    readable_m = scale_estimate(F.sum(draws * F.col("length_m")), rate)
+    sums = (
+        measure_selected(sample, source.payloads())
+        .groupBy("version")
+        .agg(
+            F.sum(draws).alias("n_draws"),
+            F.count_if(is_bad).alias("n_bad"),
+            readable_m.alias("readable_m"),
+            (readable_m * F.try_divide(weight_of(is_bad), weight_of(~is_bad))).alias("imputed_m"),
+        )
+    )
+    versions = source.manifest(layer).select("version").distinct()
+    return (
+        versions.join(sums, "version", "left")
+        .fillna(0, ["n_draws", "n_bad"])
+        .withColumn("estimate_m", F.col("readable_m") + F.col("imputed_m"))
+    )
+
+
 def regression_estimate(
     spark: SparkSession,
     catalog: str,
@@ -205,7 +245,7 @@ def regression_estimate(
     n_draws: int = 1000,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit length to x, the square root of declared size, on a sample, and sum the fit over all tiles.
+    """Fit length to x, the root of declared size, on a sample, and sum the fit over all tiles.
 
     The listing gives x for every tile, so only the scatter about the line is left as error.
     """

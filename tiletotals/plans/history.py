@@ -5,8 +5,9 @@ from itertools import product, zip_longest
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiletotals.functions.quadtree import REGION_LEVEL, cell_at
 from tiletotals.functions.totals import sum_or_zero
-from tiletotals.operators.changes import listed_sides, only_changed, pair_versions
+from tiletotals.operators.changes import listed_sides, measure_pairs, only_changed, pair_versions
 from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
 from tiletotals.operators.joins import lookup_join, prefilter
 from tiletotals.operators.payloads import measure_tiles, segments_of, select_payloads
@@ -75,6 +76,34 @@ def changed_tiles(
     return only_changed(pairs).select("layer", "partition_id", change, "old_ref", "new_ref")
 
 
+def length_change_by_cell(
+    spark: SparkSession,
+    catalog: str,
+    layer: str = ROAD_LAYER,
+    old: int = VERSION,
+    new: int = VERSION + 1,
+    level: int = REGION_LEVEL,
+) -> DataFrame:
+    """Sum the road that each region's tiles gained and lost between two versions.
+
+    The sums are exact, though only changed tiles are fetched. They leave out the `n_bad` of these
+    that are unreadable in either version.
+    """
+    source = Catalog(spark, catalog)
+    changed = only_changed(pair_versions(source.manifest(layer), old, new, "partition_id"))
+    growth = F.col("new_m") - F.col("old_m")
+    return (
+        measure_pairs(changed, source.payloads())
+        .groupBy(cell_at(level).alias("cell"))
+        .agg(
+            F.count("*").alias("n_changed"),
+            F.count_if(growth.isNull()).alias("n_bad"),
+            sum_or_zero(F.when(growth > 0, growth)).alias("gained_m"),
+            sum_or_zero(F.when(growth < 0, -growth)).alias("lost_m"),
+        )
+    )
+
+
 def changed_segments(
     spark: SparkSession,
     catalog: str,

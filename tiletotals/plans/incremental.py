@@ -117,4 +117,6 @@ def _differences(stored: DataFrame, tiles: DataFrame) -> DataFrame:
     old = stored.selectExpr("partition_id", "payload_ref AS old_ref")
     new = tiles.selectExpr("partition_id", "payload_ref AS new_ref")
     changed = only_changed(old.join(new, "partition_id", "full"))
-    return changed.selectExpr("partition_id", "new_ref AS payload_ref", "new_ref IS NULL AS deleted")
+    return changed.selectExpr(
+        "partition_id", "new_ref AS payload_ref", "new_ref IS NULL AS deleted"
+    )

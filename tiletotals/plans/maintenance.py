@@ -1,4 +1,4 @@
-"""Housekeeping. Each job writes a new catalog and leaves its input as it is."""
+"""Housekeeping. A job that writes does so to a new place, and leaves its input as it is."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources import schemas
 from tiletotals.sources.catalog import Catalog, Layer
 from tiletotals.sources.catalog_writer import QUARANTINE, write_snapshot, write_version
-from tiletotals.workspace import fresh_folder, pin
+from tiletotals.sources.literal import literal_table
+from tiletotals.sources.payload_files import write_payload_files
+from tiletotals.workspace import fresh_folder, is_small, pin
 
 # One run merges at most 4^4 tiles into one, which bounds the size of a merged payload.
 MAX_RETILE_LEVELS = 4
@@ -48,7 +50,10 @@ def layer_inventory(spark: SparkSession, catalog: str) -> DataFrame:
     payloads = (
         unfold_versions(merge_spans(spans, *handle).withColumn("debut", debut))
         .groupBy("layer", "version")
-        .agg(F.count("*").alias("n_payloads"), F.expr("count_if(version = debut) AS n_new_payloads"))
+        .agg(
+            F.count("*").alias("n_payloads"),
+            F.count_if(F.col("version") == F.col("debut")).alias("n_new_payloads"),
+        )
     )
     return tiles.join(payloads, ["layer", "version"]).select(
         "layer", "version", "n_tiles", "n_payloads", "n_new_payloads", "n_unsized", "declared_bytes"
@@ -131,7 +136,8 @@ def merge_identical_payloads(
     source = Catalog(spark, catalog)
     payloads = source.payloads()
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    digests = pin(payloads.where("payload IS NOT NULL").select("payload_ref", digest, payload_size()))
+    present = payloads.where("payload IS NOT NULL")
+    digests = pin(present.select("payload_ref", digest, payload_size()))
     groups = digests.groupBy("digest").agg(
         F.min("payload_ref").alias("kept_ref"), F.count("*").alias("n_copies")
     )
@@ -193,9 +199,18 @@ def retile_layer(
     )
 
 
+def export_payload_files(spark: SparkSession, catalog: str, store: str) -> DataFrame:
+    """Copy the payload table to a store of single files, from which samples are cheaper to read.
+
+    One row with the number of files written.
+    """
+    n_files = write_payload_files(Catalog(spark, catalog).payloads(), store)
+    return literal_table(spark, [(n_files,)], "n_files bigint")
+
+
 def _without(payloads: DataFrame, dropped: DataFrame) -> DataFrame:
     """The payloads whose handle is not in the pinned `dropped`. Both have a handle only once."""
     handles = dropped.select("payload_ref")
-    if fits_broadcast(handles):
+    if not is_small(payloads) and fits_broadcast(handles):
         handles = F.broadcast(handles)
     return payloads.drop("file_id").join(handles, "payload_ref", "left_anti")

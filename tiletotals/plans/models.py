@@ -1,22 +1,16 @@
 """Models learned from measured tiles. These jobs skip missing and corrupt tiles."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.functions import quadtree
-from tiletotals.functions.nested import is_finite
 from tiletotals.operators.kmeans import fit_centres, nearest_centre
+from tiletotals.operators.length_model import fit_length_model, predict_lengths, read_length_model
 from tiletotals.operators.payloads import measure_tiles, readable
+from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.settings import ROAD_LAYER, SEED, VERSION
 from tiletotals.sources.catalog import Catalog
 from tiletotals.workspace import fresh_folder, pin
 
-# The length model: per group of like tiles, the median length for each square root of a byte.
-# With 64 octaves of size and 10 bands of latitude it has under a thousand rows.
-MODEL = "tile_group string, metres_per_root_byte double"
-LATITUDE_BAND_DEGREES = 10
-MIN_GROUP_TILES = 8
-
 
 def predict_tile_lengths(
     spark: SparkSession,
@@ -36,11 +30,34 @@ def predict_tile_lengths(
     measured = readable(measure_tiles(source.tiles(layer, version, "data_size"), source.payloads()))
     tiles = pin(measured.select("partition_id", "data_size", "length_m"))
     held_out = F.col("partition_id").endswith(held_out_suffix)
-    _fit(tiles.where(~held_out)).write.parquet(model)
-    scored = _score(tiles.where(held_out), model)
+    fit_length_model(tiles.where(~held_out)).write.parquet(model)
+    scored = predict_lengths(tiles.where(held_out), read_length_model(spark, model))
     return scored.selectExpr("partition_id", "length_m AS actual_m", "predicted_m")
 
 
+def predict_version_totals(
+    spark: SparkSession, catalog: str, saved_model: str | None = None, layer: str = ROAD_LAYER
+) -> DataFrame:
+    """Approximate every version's road length from its listing, without fetching its payloads.
+
+    Uses a model that `predict_tile_lengths` saved, or else first learns one from the oldest
+    version. The figures are a quick check on a release, and carry no error bound.
+    """
+    source = Catalog(spark, catalog)
+    if saved_model:
+        model = read_length_model(spark, saved_model)
+    else:
+        oldest = source.manifest(layer).agg(F.min("version")).first()[0] or 0
+        examples = measure_tiles(source.tiles(layer, oldest, "data_size"), source.payloads())
+        model = pin(fit_length_model(readable(examples)))
+    spans = predict_lengths(fold_versions(source.manifest(layer), "data_size"), model)
+    return (
+        unfold_versions(spans)
+        .groupBy("version")
+        .agg(F.count("*").alias("n_tiles"), F.sum("predicted_m").alias("predicted_m"))
+    )
+
+
 def cluster_tiles(
     spark: SparkSession,
     catalog: str,
@@ -56,9 +73,8 @@ def cluster_tiles(
     source = Catalog(spark, catalog)
     measured = readable(measure_tiles(source.tiles(layer, version), source.payloads()))
     columns = ["partition_id", "n_segments", "length_m"]
-    points = pin(
-        measured.selectExpr(*columns, "ln(1 + n_segments) AS x", "ln(1 + greatest(length_m, 0)) AS y")
-    )
+    point = ["ln(1 + n_segments) AS x", "ln(1 + greatest(length_m, 0)) AS y"]
+    points = pin(measured.selectExpr(*columns, *point))
     centres = fit_centres(points, n_strata, seed)
     if not centres:
         return points.select(*columns, F.lit(0).alias("stratum"))
@@ -67,50 +83,3 @@ def cluster_tiles(
     ascending = [index for index, *_ in sorted(means, key=lambda row: row[1:])]
     stratum = F.array_position(F.lit(ascending), centre).cast("int") - 1
     return points.select(*columns, stratum.alias("stratum"))
-
-
-def _groups() -> list[Column]:
-    """The names of the groups that a tile is in, from the widest to the narrowest."""
-    latitude = F.when(quadtree.is_well_formed(), quadtree.centre_latitude("partition_id"))
-    traits = [
-        F.when(F.isnull("data_size"), "unsized").otherwise("sized"),
-        F.floor(F.log2(F.greatest("data_size", F.lit(1)))),
-        F.coalesce(F.floor(F.abs(latitude) / LATITUDE_BAND_DEGREES), F.lit(-1)),
-    ]
-    return [F.concat_ws("/", *traits[:depth]) for depth in (1, 2, 3)]
-
-
-def _root_bytes() -> Column:
-    """Roads get shorter as a tile gets denser, so length grows about with the root of size."""
-    return F.sqrt(F.greatest("data_size", F.lit(1)))
-
-
-def _fit(tiles: DataFrame) -> DataFrame:
-    """Medians suit absolute error, and shrug off wrong sizes and lengths in the wrong unit."""
-    # Every tile also serves as an example of one that declares no size.
-    sizes = F.array_distinct(F.array("data_size", F.lit(None)))
-    examples = tiles.withColumn("data_size", F.explode(sizes)).select(
-        (F.col("length_m") / _root_bytes()).alias("ratio"),
-        F.posexplode(F.array(*_groups())).alias("depth", "tile_group"),
-    )
-    median = F.percentile_approx("ratio", 0.5, 1000).alias("metres_per_root_byte")
-    return (
-        examples.where(is_finite(F.col("ratio")))
-        .groupBy("depth", "tile_group")
-        .agg(median, F.count("*").alias("n_tiles"))
-        .where(f"depth = 0 OR n_tiles >= {MIN_GROUP_TILES}")
-        .select("tile_group", "metres_per_root_byte")
-    )
-
-
-def _score(tiles: DataFrame, model: str) -> DataFrame:
-    """Add `predicted_m`, from the narrowest of a tile's groups that the saved model knows."""
-    medians = tiles.sparkSession.read.schema(MODEL).parquet(model)
-    scored, known = tiles, [F.lit(0.0)]
-    for depth, group in enumerate(_groups()):
-        name, median = f"group_{depth}", f"median_{depth}"
-        scored = scored.withColumn(name, group)
-        scored = scored.join(F.broadcast(medians.toDF(name, median)), name, "left")
-        known.insert(0, F.col(median))
-    predicted = F.greatest(F.coalesce(*known) * _root_bytes(), F.lit(0.0))
-    return scored.select(*tiles.columns, predicted.alias("predicted_m"))

@@ -69,12 +69,12 @@ def replicated_estimates(
     """
     source = Catalog(spark, catalog)
     tiles = readable(measure_tiles(source.tiles(layer, version), source.payloads()))
-    draws = poisson_quantile(F.col("chance"), F.lit(check_rate(rate) * replicates))
+    odds = {"chance": uniform(seed, "partition_id"), "rate": F.lit(check_rate(rate) * replicates)}
     dealt_to = F.floor(uniform(seed, "partition_id", "draw") * replicates).cast("int") + 1
     # Draw 0 of every tile goes to replicate 0, which thus sums the true total in the same pass.
     sums = pin(
-        tiles.withColumn("chance", uniform(seed, "partition_id"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(0), draws)))
+        tiles.withColumns(odds)
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), poisson_quantile("chance", "rate"))))
         .groupBy(F.when(F.col("draw") > 0, dealt_to).otherwise(0).alias("replicate"))
         .agg(F.count("*").alias("n_draws"), F.sum("length_m").alias("sum_m"))
     )

@@ -1,13 +1,20 @@
 """Checks that find bad data before it reaches a total."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiletotals.functions.geodesy import has_line, shape_length_m
+from tiletotals.functions import quadtree
+from tiletotals.functions.geodesy import has_line, shape_ends, shape_length_m
 from tiletotals.operators.changes import measure_pairs
-from tiletotals.operators.codec import SEGMENT_FIELDS
+from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
 from tiletotals.operators.joins import lookup_join, salted_join
-from tiletotals.operators.payloads import count_handles, measure_tiles, payload_size, segments_of
+from tiletotals.operators.payloads import (
+    count_handles,
+    fetch_payloads,
+    measure_tiles,
+    payload_size,
+    segments_of,
+)
 from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
@@ -99,6 +106,44 @@ def check_lengths_against_shapes(
     return salted_join(tiles, by_handle, ["payload_ref"], ["partition_id"]).drop("payload_ref")
 
 
+def misplaced_segments(
+    spark: SparkSession,
+    catalog: str,
+    layer: str = ROAD_LAYER,
+    version: int = VERSION,
+    margin_tiles: float = 0.1,
+) -> DataFrame:
+    """List the segments with both ends outside the tile that stores them.
+
+    Totals by place go by tile, so they credit such road to the wrong place. `tiles_away` is how
+    far the nearer end lies beyond the tile's edge, in tile widths or heights, and exceeds
+    `margin_tiles`. Bad tiles, badly named tiles and segments without a shape are skipped.
+    """
+    source = Catalog(spark, catalog)
+    tiles = source.tiles(layer, version).where(quadtree.is_well_formed())
+    fetched = fetch_payloads(tiles, source.payloads()).select(
+        "partition_id",
+        quadtree.centre_latitude("partition_id").alias("latitude"),
+        quadtree.centre_longitude("partition_id").alias("longitude"),
+        "payload",
+    )
+
+    def tiles_away(latitude: Column, longitude: Column) -> Column:
+        north = F.abs(latitude - F.col("latitude")) / 180
+        east = F.abs(F.pmod(longitude - F.col("longitude") + 180, 360) - 180) / 360
+        return F.greatest(north, east) * 2**quadtree.TILE_LEVEL - 0.5
+
+    shape = F.col("col.shape")
+    nearer = F.least(*[tiles_away(*end) for end in shape_ends(shape)]).alias("tiles_away")
+    return (
+        decode_segments(fetched, ["segment_id", "length", "shape"])
+        .select("partition_id", "latitude", "longitude", F.posexplode("segment"))
+        .where(has_line(shape))
+        .select("partition_id", "pos", "col.segment_id", F.expr("col.length AS length_m"), nearer)
+        .where(F.col("tiles_away") > margin_tiles)
+    )
+
+
 def sudden_length_changes(
     spark: SparkSession,
     catalog: str,
@@ -108,7 +153,7 @@ def sudden_length_changes(
 ) -> DataFrame:
     """Flag tiles whose road length moved by more than both tolerances since the version before.
 
-    Only tiles whose handle changed are fetched, and a step with a bad payload is not judged.
+    Only tiles whose handle changed are fetched, and a step with a bad payload is passed over.
     """
     source = Catalog(spark, catalog)
     history = Window.partitionBy("partition_id").orderBy("version")

@@ -126,7 +126,7 @@ def _coarsest_within(rows: DataFrame, levels: range, limit_m: float) -> DataFram
 
 
 def _area_cells(areas: DataFrame) -> DataFrame:
-    """Each area as ranges of tile rows and columns, repeated for every grid cell that it touches."""
+    """Each area as ranges of tile rows and columns, once for every grid cell that it touches."""
     spans = F.expr(
         "IF(west > east, array(array(west, 180D), array(-180D, east)), array(array(west, east)))"
     )

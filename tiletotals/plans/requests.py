@@ -30,7 +30,8 @@ def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) ->
     # Draws are cheaper to work out twice than to shuffle once for every run and tile.
     drawn = _draws(spans, runs, seed).where("draws > 0").select("payload_ref").distinct()
     wanted, _ = select_payloads(pin(drawn), source.payloads())
-    measured = salted_join(spans, measure_payloads(wanted), ["payload_ref"], ["partition_id"], "left")
+    lengths = measure_payloads(wanted)
+    measured = salted_join(spans, lengths, ["payload_ref"], ["partition_id"], "left")
     sums = (
         _draws(measured, runs, seed)
         .groupBy("run_id")
@@ -69,7 +70,7 @@ def _validated(requests: DataFrame) -> DataFrame:
 def _draws(spans: DataFrame, runs: DataFrame, seed: int) -> DataFrame:
     """One row for each run and tile of it, with how often the run `draws` the tile."""
     tiles = lookup_join(unfold_versions(spans), runs, ["layer", "version"], ["partition_id"])
-    sampled = poisson_quantile(F.col("chance"), F.col("rate"))
+    sampled = poisson_quantile("chance", "rate")
     draws = F.when(F.isnull("rate"), F.col("valid").cast("bigint")).otherwise(sampled)
     chance = uniform(seed, "run_id", "partition_id")
     return tiles.withColumn("chance", chance).withColumn("draws", draws)

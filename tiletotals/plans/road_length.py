@@ -24,17 +24,19 @@ def estimate_road_length(
     rate: float = SAMPLE_RATE,
     seed: int = SEED,
     tile_format: TileFormat = ROAD_TILE,
+    evidence: bool = True,
 ) -> DataFrame:
     """Estimate a layer's road length from a sample of its tiles, drawn with replacement.
 
-    One row: `n_tiles`, the `drawn` ids, `status` ('ok', 'empty' or 'bad_tile') and, if it is 'ok',
-    `estimate_m` and its text `report`. Tiles that were not drawn are never decoded.
+    One row: `status` ('ok', 'empty' or 'bad_tile') and, if it is 'ok', `estimate_m` and its text
+    `report`. Tiles that were not drawn are never decoded. `evidence` adds `n_tiles` and the `drawn`
+    ids; without it, nothing is shuffled but the sample and no row grows with the layer.
     """
     check_rate(rate)
     source = Catalog(spark, catalog)
     measure = partial(measure_selected, payloads=source.payloads(), tile_format=tile_format)
-    estimate = estimate_total(source.tiles(layer, version), measure, rate, seed)
-    return estimate.select("n_tiles", "drawn", "status", "estimate_m", "report")
+    estimate = estimate_total(source.tiles(layer, version), measure, rate, seed, evidence)
+    return estimate.drop("n_draws", "sample_sum_m")
 
 
 def exact_road_length(

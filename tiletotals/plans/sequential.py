@@ -105,7 +105,7 @@ def _draws(tiles: DataFrame, rates: list[float], first_step: int, seed: int) ->
     steps = F.lit(list(range(first_step, len(rates)))).cast("array<int>")
     low, high = F.lit(rates)[F.col("step") - 1], F.lit(rates)[F.col("step")]
     first_draw = F.col("first_draw")
-    further = poisson_quantile(F.col("chance"), F.col("mean"))
+    further = poisson_quantile("chance", "mean")
     return (
         tiles.where(first_draw < rates[-1])
         .withColumn("step", F.explode(steps))
@@ -121,6 +121,7 @@ def _draws(tiles: DataFrame, rates: list[float], first_step: int, seed: int) ->
 
 
 def _sums_by_step(draws: DataFrame) -> dict[int, _Sums]:
-    terms = ["draws", "IF(length_m IS NULL, draws, 0)", "draws * length_m", "draws * pow(length_m, 2)"]
-    sums = draws.groupBy("step").agg(*[sum_or_zero(F.expr(term)) for term in terms])
+    count, length = F.col("draws"), F.col("length_m")
+    terms = [count, F.when(length.isNull(), count), count * length, count * length * length]
+    sums = draws.groupBy("step").agg(*map(sum_or_zero, terms))
     return {step: _Sums(*values) for step, *values in sums.collect()}

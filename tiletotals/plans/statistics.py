@@ -164,7 +164,7 @@ def _decode_all_versions(source: Catalog, layer: str, fields: list[str]) -> Data
 
 
 def _octave(length: Column) -> Column:
-    """The bucket of a length. The logarithm only finds the nearest power, as it is inexact there."""
+    """The bucket of a length. The logarithm, being inexact, only finds the nearest power."""
     power = F.rint(F.log2(length))
     bucket = power.cast("int") + (length >= F.pow(F.lit(2.0), power)).cast("int")
     return F.when(length < 1, 0).otherwise(bucket)

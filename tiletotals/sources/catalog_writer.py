@@ -75,8 +75,9 @@ def write_snapshot(
         "borrows_from": _lender(source, output) if payloads is None else None,
     }
     with log.writing(log.next_number(), snapshot=True, **notes) as folder:
-        # Rebalancing gives each folder a few full files, and still splits a very large one.
-        arranged = manifest.hint("rebalance", *stored_by).sortWithinPartitions(*stored_by, "layer")
+        # Ranges give even tasks, few files per folder, and files that a filter on layer can skip.
+        order = ["version", "layer", "partition_id"]
+        arranged = manifest.repartitionByRange(*order).sortWithinPartitions(*stored_by, *order)
         arranged.write.partitionBy(*stored_by).parquet(schemas.table_path(folder, schemas.MANIFEST))
         for table, rows in [(schemas.PAYLOADS, payloads), (QUARANTINE, quarantine)]:
             if rows is not None:

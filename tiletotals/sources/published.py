@@ -51,4 +51,5 @@ def read_published(spark: SparkSession, output: str) -> DataFrame:
         return nothing
     layers = literal_table(spark, map(astuple, catalog.layers), schemas.SCHEMAS[schemas.LAYERS])
     texts = catalog.payloads().select("payload_ref", F.col("payload").cast("string").alias("value"))
-    return catalog.manifest().join(texts, "payload_ref").join(layers, "layer").select(nothing.columns)
+    listed = catalog.manifest().join(layers, "layer")
+    return listed.join(texts, "payload_ref").select(nothing.columns)

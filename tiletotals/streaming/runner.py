@@ -75,6 +75,7 @@ def run_stream(
 ) -> None:
     """Hand each batch and its number to `on_batch`, starting after the last one that finished."""
     spark = stream.sparkSession
+    shared_views = spark.conf.get("spark.sql.globalTempDatabase")
 
     def hand_over(batch: DataFrame, number: int) -> None:
         # Pinning advances the stream's state exactly once, however often the batch is then read.
@@ -82,7 +83,7 @@ def run_stream(
         view = f"batch_{uuid.uuid4().hex}"
         pin(batch).createGlobalTempView(view)
         try:
-            on_batch(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
+            on_batch(spark.table(f"{shared_views}.{view}"), number)
         finally:
             spark.catalog.dropGlobalTempView(view)
 

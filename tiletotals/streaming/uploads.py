@@ -38,9 +38,9 @@ def stream_overdue_payloads(
 
     def match(events: DataFrame, step: int) -> None:
         uploads.merge(events.where("listed_at IS NULL"), step)
-        listed = events.where("listed_at IS NOT NULL").select(*LISTING, F.lit(False).alias("flagged"))
-        waiting = overdue.read().where("reason = 'absent'").select(*LISTING, F.lit(True))
-        tiles = listed.union(waiting).groupBy(*LISTING).agg(F.max("flagged").alias("flagged"))
+        listed = events.where("listed_at IS NOT NULL").selectExpr(*LISTING, "false AS flagged")
+        waiting = overdue.read().where("reason = 'absent'").selectExpr(*LISTING, "true AS flagged")
+        tiles = listed.unionByName(waiting).groupBy(*LISTING).agg(F.max("flagged").alias("flagged"))
         known = uploads.read(lambda stored: prefilter(stored, tiles, "payload_ref"))
         overdue.merge(_verdicts(tiles, known, late_after_s).where("flagged OR NOT deleted"), step)
 

@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tiletotals-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
