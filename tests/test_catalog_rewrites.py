@@ -6,7 +6,15 @@ import pytest
 
 from tests.support import wire
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import ROADS, at, grouped, is_well_formed, measures_of, write_catalog
+from tests.support.tables import (
+    ROADS,
+    add_rows,
+    at,
+    grouped,
+    is_well_formed,
+    measures_of,
+    write_catalog,
+)
 from tiletotals.plans.edits import commit_tile_updates
 from tiletotals.plans.maintenance import (
     expire_old_versions,
@@ -77,6 +85,13 @@ def test_tiles_resolve_to_the_same_bytes_after_merging(spark, huge_odd, output):
     assert sorted(stored) == sorted(set(huge_odd.payloads.values()) - {None})
 
 
+def test_merging_needs_no_layer_or_version_table(spark, tmp_path, output):
+    add_rows(tmp_path, "tile_manifest", [(ROADS, 1, "t", "b")])
+    add_rows(tmp_path, "tile_payloads", [("a", b""), ("b", b"")])
+    assert_rows(merge_identical_payloads(spark, str(tmp_path), output), [("b", "a", 0, 1)])
+    assert_rows(Catalog(spark, output).tiles(), [(ROADS, 1, "t", "a")])
+
+
 def test_retiling(spark, tables, output):
     tiles = tables.located()
     merged = {

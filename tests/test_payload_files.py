@@ -5,15 +5,15 @@ import pytest
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import road_catalog
 from tests.support.wire import tile_of
+from tiletotals.plans.maintenance import export_payload_files
 from tiletotals.plans.road_length import estimate_from_files, estimate_road_length
-from tiletotals.sources.catalog import Catalog
-from tiletotals.sources.payload_files import file_name, write_payload_files
+from tiletotals.sources.payload_files import file_name
 
 
 @pytest.mark.parametrize("version", [3, 4])
 def test_files_give_the_same_estimate_as_the_table(spark, odd, output, version):
     stored = {handle: data for handle, data in odd.payloads.items() if data is not None}
-    assert write_payload_files(Catalog(spark, odd.folder).payloads(), output) == len(stored)
+    assert_rows(export_payload_files(spark, odd.folder, output), [(len(stored),)])
     files = {path: path.read_bytes() for path in Path(output).glob("*/*")}
     assert files == {Path(output, file_name(handle)): data for handle, data in stored.items()}
 
@@ -31,7 +31,7 @@ def test_files_give_the_same_estimate_as_the_table(spark, odd, output, version):
 def test_files_of_undrawn_tiles_are_not_opened(spark, tmp_path, output):
     tiles = {f"t{number}": tile_of(number) for number in range(30)}
     catalog = road_catalog(tmp_path / "input", tiles)
-    write_payload_files(Catalog(spark, catalog.folder).payloads(), output)
+    export_payload_files(spark, catalog.folder, output)
     expected = rows_of(estimate_from_files(spark, catalog.folder, output, rate=0.3))
     undrawn = tiles.keys() - {row[0] for row in expected}
     # Opening a folder as a file is an error, unlike finding no file.

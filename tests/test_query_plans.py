@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import plan_of, settings
 from tests.support.tables import ROADS
 from tiletotals.operators import sampling
-from tiletotals.operators.payloads import select_payloads
+from tiletotals.operators.selective import select_payloads
 from tiletotals.plans.edits import project_nested_lengths
 from tiletotals.plans.history import changed_tiles
 from tiletotals.plans.maintenance import layer_inventory

@@ -105,6 +105,18 @@ def test_late_older_edit_does_not_revive_a_deleted_tile(spark, tmp_path, output)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_superseded_lengths_leave_no_residue_in_live_totals(spark, tmp_path, output):
+    catalog = write_catalog(tmp_path / "input")
+    for hour, lengths in enumerate([[0.1, 1e9 + 0.7, 1e300], [0.25, 0.0, 0.0]]):
+        edits = [
+            (10 * hour + n, f"00{n}", False, [{"length": length}], 1, at(hour), at(hour))
+            for n, length in enumerate(lengths)
+        ]
+        add_rows(catalog.folder, "tile_updates", edits)
+        totals = stream_live_road_length(spark, catalog.folder, output)
+    assert rows_of(totals) == [("00", 3, 3, 0, 0.25)]
+
+
 def test_only_tiles_that_enter_the_sample_are_fetched(spark, tmp_path, output, fetches):
     catalog, fetched, samples = write_catalog(tmp_path / "input"), fetches(listing), []
     for count in (50, 100):

@@ -15,9 +15,9 @@ RADIANS_PER_UNIT = math.radians(1 / UNITS_PER_DEGREE)
 METRES_PER_UNIT = EARTH_RADIUS_M * RADIANS_PER_UNIT
 
 
-def has_line(shape: Column) -> Column:
-    """True for a shape of at least two points."""
-    return F.size(shape) >= 4
+def has_line(shape_size: Column) -> Column:
+    """True if so many values make at least two points."""
+    return shape_size >= 4
 
 
 def shape_ends(shape: Column) -> tuple[tuple[Column, Column], tuple[Column, Column]]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import strict_sum
-from tiletotals.operators.payloads import measure_selected
+from tiletotals.operators.selective import measure_selected
 
 
 def pair_versions(manifest: DataFrame, old: int, new: int, *key: str) -> DataFrame:

@@ -35,6 +35,8 @@ SEGMENT_FIELDS = {
     "end_node": pa.int64(),
     "shape": pa.list_(pa.int32()),
 }
+# May be asked for like a field, where the number of values in `shape` is all that matters.
+SHAPE_SIZE = "shape_size"
 MEASURES = pa.schema({"n_segments": pa.int64(), "length_m": pa.float64()})
 
 # Decoded values take many times the room of their bytes, so batches are decoded in slices.
@@ -86,7 +88,8 @@ def decode_segments(
     tile_format: TileFormat = ROAD_TILE,
 ) -> DataFrame:
     """Replace `payload` by `segment`, a list of structs with just the given fields."""
-    element = pa.struct({name: SEGMENT_FIELDS[name] for name in fields})
+    types = SEGMENT_FIELDS | {SHAPE_SIZE: pa.int32()}
+    element = pa.struct({name: types[name] for name in fields})
 
     def decode(tile_class: type, payloads: pa.Array) -> list[pa.Array]:
         reader = _ColumnReader(tile_class, element)
@@ -172,7 +175,8 @@ class _ColumnReader:
     def __init__(self, tile_class: type, element: pa.StructType):
         self.tile_class, self.element = tile_class, element
         stored = tile_class.DESCRIPTOR.fields_by_name["segment"].message_type.fields_by_name
-        self.names = sorted({"length", *element.names})
+        self.names = {"length"}
+        self.names |= {"shape" if name == SHAPE_SIZE else name for name in element.names}
         file = descriptor_pb2.FileDescriptorProto(name="columns.proto", syntax="proto3")
         number = tile_class.DESCRIPTOR.fields_by_name["segment"].number
         bodies = file.message_type.add(name="Bodies").field
@@ -194,6 +198,8 @@ class _ColumnReader:
             tile.DiscardUnknownFields()
             cleaned.append(tile.SerializePartialToString())
         columns = self._columns(self.bodies_class.FromString(b"".join(cleaned)).segment[:])
+        if "shape" in columns:
+            columns[SHAPE_SIZE] = columns["shape"].value_lengths()
         row_of_segment = np.repeat(np.arange(len(payloads)), counts)
         unreadable[row_of_segment[~np.isfinite(columns["length"])]] = True
         segments = pa.StructArray.from_arrays(

@@ -11,7 +11,7 @@ from tiletotals.workspace import is_small
 # A key outside the 4096 most frequent has under 1/4096 of the rows, as has a slice of any other.
 MAX_HOT_KEYS = 4096
 MAX_SLICES = 4096
-PROBES_PER_SLICE = 100
+PROBES_PER_SLICE = 20
 
 # The filter lets under one unwanted row in 1000 through when ten million keys are wanted, and
 # about one in three when a hundred million are.

@@ -1,37 +1,24 @@
-"""From listed tiles to their payloads.
+"""From the tiles of a whole layer to their payloads. For samples and change sets, see `selective`.
 
-Payloads are nearly all of a catalog's bytes. Every function here drops the unlisted ones in the
-task that reads them, and the choice between them is about moving few of the others:
-
-- `measure_handles` and `measure_tiles` serve whole layers. They sum each payload where it is
-  read, and shuffle only the sums.
-- `measure_selected` serves samples and change sets. It skips the files that hold no wanted
-  payload, and decodes the wanted payloads and no others.
-- `segments_of` and `fetch_payloads` serve jobs that need the contents themselves.
-
-A tile whose payload is missing or corrupt stays in the result, with nulls.
+Payloads are nearly all of a catalog's bytes. Unlisted ones are dropped in the task that reads
+them. Listed ones are summed or decoded there too, unless their bytes are needed or are smaller
+than the fields that are. A tile whose payload is missing or corrupt gets nulls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiletotals.functions.draws import uniform
 from tiletotals.operators.codec import ROAD_TILE, TileFormat, decode_segments, measure_payloads
-from tiletotals.operators.joins import fits_broadcast, prefilter, salted_join
-from tiletotals.settings import FILE_SKIPPING_BYTES
+from tiletotals.operators.joins import prefilter, salted_join
 from tiletotals.workspace import input_bytes, is_small, pin_unless_small
 
-# With more wanted files than this, the whole payload table is read.
-MAX_NAMED_FILES = 50_000
-
-# Bytes are joined by shuffle. It spills safely, and hands the decoder even shares of them.
-BYTES_JOIN = "merge"
-
 # A table of up to this size may be one Parquet row group per file, which a single task must read.
 FEW_ROW_GROUPS_BYTES = 2 * 1024**3
-MIN_TASK_BYTES = 4 * 1024**2
+# The least that is worth a task of its own, to sum and to decode.
+MEASURE_TASK_BYTES = 4 * 1024**2
+DECODE_TASK_BYTES = 1024**2
 
 
 def payload_size() -> Column:
@@ -54,11 +41,15 @@ def count_handles(tiles: DataFrame, *groups: str | Column) -> DataFrame:
     return tiles.groupBy(*groups, "payload_ref").agg(F.count("*").alias("n_tiles"))
 
 
+def join_by_handle(tiles: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    """Join on `payload_ref`, which any number of the tiles may share."""
+    return salted_join(tiles, table, ["payload_ref"], tiles.columns, how)
+
+
 def fetch_payloads(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add each tile's `payload` and `n_bytes`."""
     tiles = pin_unless_small(tiles)
-    fetched = _attach(tiles, _likely(tiles, payloads).hint(BYTES_JOIN))
-    return fetched.select("*", payload_size())
+    return join_by_handle(tiles, _to_join(tiles, payloads)).select("*", payload_size())
 
 
 def measure_handles(
@@ -67,93 +58,76 @@ def measure_handles(
     *facts: str | Column,
     tile_format: TileFormat = ROAD_TILE,
 ) -> DataFrame:
-    """Add `n_segments` and `length_m` to rows that are already aggregated by `payload_ref`.
+    """Add `n_segments` and `length_m` to rows that are already grouped by `payload_ref`.
 
     `facts` are further columns to take from the payload table.
     """
     handles = pin_unless_small(handles)
-    sums = _measure_in_place(handles, payloads, facts, tile_format)
-    return handles.join(sums, "payload_ref", "left")
+    stored = _to_decode(handles, payloads, MEASURE_TASK_BYTES, *facts)
+    return handles.join(measure_payloads(stored, tile_format), "payload_ref", "left")
 
 
 def measure_tiles(tiles: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
     """Like `measure_handles`, for one row per tile, where any number may share a handle."""
     tiles = pin_unless_small(tiles)
-    return _attach(tiles, _measure_in_place(tiles, payloads, facts, ROAD_TILE))
+    stored = _to_decode(tiles, payloads, MEASURE_TASK_BYTES, *facts)
+    return join_by_handle(tiles, measure_payloads(stored))
 
 
-def measure_selected(
-    tiles: DataFrame, payloads: DataFrame, tile_format: TileFormat = ROAD_TILE
-) -> DataFrame:
-    """Add `n_segments` and `length_m`, decoding only the payloads of `tiles`, each of them once."""
-    tiles = pin_unless_small(tiles)
-    wanted, few = select_payloads(tiles, payloads)
-    sums = measure_payloads(wanted, tile_format)
-    return tiles.join(F.broadcast(sums), "payload_ref", "left") if few else _attach(tiles, sums)
-
-
-def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, bool]:
-    """Exactly the payloads that `tiles` list, and whether the handles proved to fit a broadcast.
-
-    `tiles` is read more than once.
-    """
-    handles = tiles.select("payload_ref")
-    if is_small(payloads) and is_small(handles):
-        return payloads.select("payload_ref", "payload").join(handles, "payload_ref", "semi"), False
-    few = fits_broadcast(handles)
-
-    def thinned(stored: DataFrame) -> DataFrame:
-        if few:
-            return stored.join(F.broadcast(handles), "payload_ref", "left_semi")
-        return prefilter(stored, handles, "payload_ref")
-
-    if _worth_skipping_files(payloads):
-        # This pass reads the handle column alone.
-        files = thinned(payloads).select("file_id").distinct().take(MAX_NAMED_FILES + 1)
-        if len(files) <= MAX_NAMED_FILES:
-            named = ", ".join(str(file.file_id) for file in files)
-            payloads = payloads.where(f"file_id IN ({named})" if files else "false")
-    wanted = thinned(payloads.select("payload_ref", "payload"))
-    return (wanted if few else wanted.join(handles.distinct(), "payload_ref")), few
-
-
-def in_storage_order(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add a `place` such that `measure_selected` reads few files for tiles with nearby places."""
-    scatter = uniform(0, "partition_id")
-    if not _worth_skipping_files(payloads):
-        return tiles.withColumn("place", scatter)
-    located = _attach(tiles, payloads.select("payload_ref", "file_id")).fillna(0, ["file_id"])
-    return located.withColumn("place", F.col("file_id") + scatter).drop("file_id")
+def decode_tiles(tiles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add each tile's list `segment`, with the given fields."""
+    return _decode_and_join(tiles, payloads, fields, join_by_handle)
 
 
 def segments_of(handles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Repeat rows grouped by `payload_ref` for each readable segment, with `pos` and `fields`."""
-    handles = pin_unless_small(handles)
-    fetched = _likely(handles, payloads).hint(BYTES_JOIN).join(handles, "payload_ref")
-    decoded = decode_segments(fetched, fields)
-    numbered = decoded.select(*handles.columns, F.posexplode("segment").alias("pos", "segment"))
-    return numbered.select(*handles.columns, "pos", "segment.*")
 
+    def join(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table, "payload_ref")
+
+    return one_row_per_segment(_decode_and_join(handles, payloads, fields, join))
 
-def _worth_skipping_files(payloads: DataFrame) -> bool:
-    large = input_bytes(payloads) > FILE_SKIPPING_BYTES.of(payloads.sparkSession)
-    return large and "file_id" in payloads.columns
 
+def likely_segments(listed: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The segments of the listed payloads and of some others, to reduce and then join by handle."""
+    if is_small(payloads) and is_small(listed):
+        payloads = payloads.join(listed.select("payload_ref"), "payload_ref", "semi")
+    stored = _to_decode(listed, payloads, DECODE_TASK_BYTES)
+    return one_row_per_segment(decode_segments(stored, fields))
 
-def _likely(listed: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
-    return prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload", *facts)
 
+def one_row_per_segment(decoded: DataFrame) -> DataFrame:
+    """Replace the list `segment` by `pos` and the fields of each element."""
+    others = decoded.drop("segment").columns
+    numbered = decoded.select(*others, F.posexplode("segment").alias("pos", "segment"))
+    return numbered.select(*others, "pos", "segment.*")
 
-def _measure_in_place(
-    listed: DataFrame, payloads: DataFrame, facts: Sequence[str | Column], tile_format: TileFormat
+
+def _decode_and_join(
+    listed: DataFrame,
+    payloads: DataFrame,
+    fields: Sequence[str],
+    join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Sums of the likely payloads. Only a small table with too few files is dealt out first."""
-    likely, size = _likely(listed, payloads, *facts), input_bytes(payloads)
-    n_tasks = min(payloads.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    if size <= FEW_ROW_GROUPS_BYTES and n_tasks > 2 * len(payloads.inputFiles()):
-        likely = likely.repartition(n_tasks, "payload_ref")
-    return measure_payloads(likely, tile_format)
+    """Shapes are most of a payload and grow when decoded, so with them the join comes first."""
+    listed = pin_unless_small(listed)
+    if "shape" in fields or is_small(payloads):
+        return decode_segments(join(listed, _to_join(listed, payloads)), fields)
+    return join(listed, decode_segments(_to_decode(listed, payloads, DECODE_TASK_BYTES), fields))
+
+
+def _to_join(listed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The likely payloads, for a sort-merge join: it spills safely and deals out even shares."""
+    return prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload").hint("merge")
 
 
-def _attach(tiles: DataFrame, by_handle: DataFrame) -> DataFrame:
-    return salted_join(tiles, by_handle, ["payload_ref"], tiles.columns, "left")
+def _to_decode(
+    listed: DataFrame, payloads: DataFrame, task_bytes: int, *facts: str | Column
+) -> DataFrame:
+    """The likely payloads where they are read, unless a modest table has too few files for that."""
+    likely = prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload", *facts)
+    size = input_bytes(payloads)
+    n_tasks = min(payloads.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
+    if size <= FEW_ROW_GROUPS_BYTES and n_tasks > 2 * len(payloads.inputFiles()):
+        return likely.repartition(n_tasks, "payload_ref")
+    return likely

@@ -11,7 +11,6 @@ from tiletotals.functions.draws import drawn_ids, portable_uniform, uniform
 from tiletotals.functions.quadtree import REGION_LEVEL, cell_at
 from tiletotals.functions.totals import Z_95, format_total, scale_estimate, strict_sum, sum_or_zero
 from tiletotals.operators.changes import measure_pairs, only_changed, pair_versions
-from tiletotals.operators.payloads import measure_selected
 from tiletotals.operators.sampling import (
     check_rate,
     fixed_size_sample,
@@ -19,6 +18,7 @@ from tiletotals.operators.sampling import (
     rate_for,
     sample_partitions,
 )
+from tiletotals.operators.selective import measure_selected
 from tiletotals.operators.totals import global_sum
 from tiletotals.settings import ROAD_LAYER, SEED, VERSION
 from tiletotals.sources.catalog import Catalog

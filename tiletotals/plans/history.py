@@ -10,7 +10,8 @@ from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.changes import listed_sides, measure_pairs, only_changed, pair_versions
 from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
 from tiletotals.operators.joins import lookup_join, prefilter
-from tiletotals.operators.payloads import measure_tiles, segments_of, select_payloads
+from tiletotals.operators.payloads import likely_segments, measure_tiles
+from tiletotals.operators.selective import select_payloads
 from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, VERSION
@@ -136,11 +137,9 @@ def changed_segments(
         )
     )
     # Only an id found in a changed tile can differ, though its first copy may lie in any tile.
-    candidates = prefilter(
-        segments_of(handles, payloads, list(SEGMENT_FIELDS)).where("segment_id <> 0"),
-        touched.select(F.inline("segment")),
-        "segment_id",
-    )
+    stored = likely_segments(listed_sides(pairs), payloads, list(SEGMENT_FIELDS))
+    suspects = prefilter(stored, touched.select(F.inline("segment")), "segment_id")
+    candidates = suspects.where("segment_id <> 0").join(handles, "payload_ref")
     change = (
         _added_or_removed("old", "new")
         .when(F.col("old.content") != F.col("new.content"), "modified")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import strict_sum
 from tiletotals.operators.changes import only_changed
-from tiletotals.operators.payloads import in_storage_order, measure_selected, measure_tiles
+from tiletotals.operators.payloads import measure_tiles
+from tiletotals.operators.selective import in_storage_order, measure_selected
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
 from tiletotals.sources.commits import Commit, CommitLog
@@ -95,7 +96,7 @@ def merge_tile_lengths(
             changes = measure_tiles(tiles, source.payloads())
         else:
             changes = measure_selected(_differences(table.read(), tiles), source.payloads())
-        table.merge(changes.withColumn("since_version", F.lit(version).cast("bigint")), version)
+        table.merge(changes.withColumn("since_version", F.lit(version)), version)
     return table.read()
 
 

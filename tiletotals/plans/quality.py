@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tiletotals.functions import quadtree
 from tiletotals.functions.geodesy import has_line, shape_ends, shape_length_m
 from tiletotals.operators.changes import measure_pairs
-from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
-from tiletotals.operators.joins import lookup_join, salted_join
+from tiletotals.operators.codec import SHAPE_SIZE
+from tiletotals.operators.joins import lookup_join
 from tiletotals.operators.payloads import (
     count_handles,
-    fetch_payloads,
+    decode_tiles,
+    join_by_handle,
+    likely_segments,
     measure_tiles,
+    one_row_per_segment,
     payload_size,
     segments_of,
 )
@@ -58,11 +61,12 @@ def check_segments(
         "bad_length": F.expr("length <= 0"),
         "no_id": F.expr("segment_id = 0"),
         "no_node": F.expr("start_node = 0 OR end_node = 0"),
-        "short_shape": ~has_line(F.col("shape")),
+        "short_shape": ~has_line(F.col(SHAPE_SIZE)),
     }
     broken = F.array_compact(F.array(*[F.when(rule, name) for name, rule in rules.items()]))
     place = ["payload_ref", "pos", "segment_id"]
-    stored = segments_of(count_handles(tiles), source.payloads(), list(SEGMENT_FIELDS))
+    fields = ["length", "segment_id", "start_node", "end_node", SHAPE_SIZE]
+    stored = segments_of(count_handles(tiles), source.payloads(), fields)
     segments = pin(stored.select(*place, "n_tiles", broken.alias("problems")))
 
     identified = segments.where("segment_id <> 0")
@@ -72,7 +76,7 @@ def check_segments(
     findings = segments.select(*place, F.explode("problems").alias("problem")).unionByName(
         repeats.withColumn("problem", F.lit("repeated_id"))
     )
-    by_tile = salted_join(tiles, findings, ["payload_ref"], ["partition_id"])
+    by_tile = join_by_handle(tiles, findings, "inner")
     return by_tile.select("partition_id", "pos", "problem", "segment_id")
 
 
@@ -91,9 +95,8 @@ def check_lengths_against_shapes(
     """
     source = Catalog(spark, catalog)
     tiles = pin_unless_small(source.tiles(layer, version))
-    handles = tiles.select("payload_ref").distinct()
-    segments = segments_of(handles, source.payloads(), ["length", "shape"])
-    measured = segments.where(has_line(F.col("shape"))).select(
+    segments = likely_segments(tiles, source.payloads(), ["length", "shape"])
+    measured = segments.where(has_line(F.size("shape"))).select(
         "payload_ref", "length", shape_length_m(F.col("shape")).alias("measured")
     )
     allowed = F.greatest(F.lit(tolerance_m), tolerance_share * F.col("measured"))
@@ -103,7 +106,7 @@ def check_lengths_against_shapes(
         F.sum("measured").alias("measured_m"),
         F.count_if(F.abs(F.col("length") - F.col("measured")) > allowed).alias("n_off"),
     )
-    return salted_join(tiles, by_handle, ["payload_ref"], ["partition_id"]).drop("payload_ref")
+    return join_by_handle(tiles, by_handle, "inner").drop("payload_ref")
 
 
 def misplaced_segments(
@@ -120,26 +123,23 @@ def misplaced_segments(
     `margin_tiles`. Bad tiles, badly named tiles and segments without a shape are skipped.
     """
     source = Catalog(spark, catalog)
+    centre = {
+        "latitude": quadtree.centre_latitude("partition_id"),
+        "longitude": quadtree.centre_longitude("partition_id"),
+    }
     tiles = source.tiles(layer, version).where(quadtree.is_well_formed())
-    fetched = fetch_payloads(tiles, source.payloads()).select(
-        "partition_id",
-        quadtree.centre_latitude("partition_id").alias("latitude"),
-        quadtree.centre_longitude("partition_id").alias("longitude"),
-        "payload",
-    )
+    decoded = decode_tiles(tiles, source.payloads(), ["segment_id", "length", "shape"])
 
     def tiles_away(latitude: Column, longitude: Column) -> Column:
         north = F.abs(latitude - F.col("latitude")) / 180
         east = F.abs(F.pmod(longitude - F.col("longitude") + 180, 360) - 180) / 360
         return F.greatest(north, east) * 2**quadtree.TILE_LEVEL - 0.5
 
-    shape = F.col("col.shape")
-    nearer = F.least(*[tiles_away(*end) for end in shape_ends(shape)]).alias("tiles_away")
+    nearer = F.least(*[tiles_away(*end) for end in shape_ends(F.col("shape"))]).alias("tiles_away")
     return (
-        decode_segments(fetched, ["segment_id", "length", "shape"])
-        .select("partition_id", "latitude", "longitude", F.posexplode("segment"))
-        .where(has_line(shape))
-        .select("partition_id", "pos", "col.segment_id", F.expr("col.length AS length_m"), nearer)
+        one_row_per_segment(decoded.withColumns(centre))
+        .where(has_line(F.size("shape")))
+        .select("partition_id", "pos", "segment_id", F.col("length").alias("length_m"), nearer)
         .where(F.col("tiles_away") > margin_tiles)
     )
 

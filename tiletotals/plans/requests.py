@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tiletotals.functions.draws import poisson_quantile, uniform
 from tiletotals.functions.totals import run_status, scale_estimate
 from tiletotals.operators.codec import measure_payloads
-from tiletotals.operators.joins import lookup_join, prefilter, salted_join
-from tiletotals.operators.payloads import select_payloads
+from tiletotals.operators.joins import lookup_join, prefilter
+from tiletotals.operators.payloads import join_by_handle
+from tiletotals.operators.selective import select_payloads
 from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.settings import SEED
 from tiletotals.sources.catalog import Catalog, read_table
@@ -30,8 +31,7 @@ def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) ->
     # Draws are cheaper to work out twice than to shuffle once for every run and tile.
     drawn = _draws(spans, runs, seed).where("draws > 0").select("payload_ref").distinct()
     wanted, _ = select_payloads(pin(drawn), source.payloads())
-    lengths = measure_payloads(wanted)
-    measured = salted_join(spans, lengths, ["payload_ref"], ["partition_id"], "left")
+    measured = join_by_handle(spans, measure_payloads(wanted))
     sums = (
         _draws(measured, runs, seed)
         .groupBy("run_id")

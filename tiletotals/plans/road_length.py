@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import scale_estimate
 from tiletotals.operators.codec import ROAD_TILE, TileFormat
-from tiletotals.operators.payloads import count_handles, measure_handles, measure_selected
+from tiletotals.operators.payloads import count_handles, measure_handles
 from tiletotals.operators.sampling import check_rate, sample_partitions
+from tiletotals.operators.selective import measure_selected
 from tiletotals.operators.totals import estimate_total, exact_total, global_sum
 from tiletotals.settings import ROAD_LAYER, SAMPLE_RATE, SEED, VERSION
 from tiletotals.sources.catalog import Catalog

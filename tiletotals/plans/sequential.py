@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.draws import poisson_quantile, uniform
 from tiletotals.functions.totals import Z_95, sum_or_zero
-from tiletotals.operators.payloads import measure_selected
 from tiletotals.operators.sampling import check_rate
+from tiletotals.operators.selective import measure_selected
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, SAMPLE_RATE, SEED, VERSION
 from tiletotals.sources.catalog import Catalog

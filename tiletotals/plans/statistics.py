@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiletotals.operators.codec import decode_segments
 from tiletotals.operators.payloads import (
     count_handles,
-    fetch_payloads,
+    decode_tiles,
     measure_handles,
     measure_tiles,
     readable,
@@ -53,6 +52,7 @@ def longest_tiles(
     measured = readable(measure_tiles(source.tiles(layer, version), source.payloads()))
     tiles = pin(measured.drop("payload_ref"))
     order = [F.round("length_m", 3).desc(), "partition_id"]
+    # The window sees only the `top` rows that the limit leaves.
     ranking = Window.orderBy(*order)
     so_far = F.sum("length_m").over(ranking)
     return (
@@ -142,6 +142,7 @@ def distinct_segments_and_nodes(
         )
     )
     versions = source.manifest(layer).select("version").distinct()
+    # The window sees one row for each version.
     ever = F.hll_union_agg("segments").over(Window.orderBy("version"))
     return versions.join(by_version, "version", "left").select(
         "version",
@@ -159,8 +160,7 @@ def _total_length(rows: DataFrame) -> Column:
 def _decode_all_versions(source: Catalog, layer: str, fields: list[str]) -> DataFrame:
     """Each readable payload's `segment` list, with the `n_tiles` that use it over the same span."""
     uses = count_handles(fold_versions(source.manifest(layer)), *SPAN)
-    fetched = fetch_payloads(uses, source.payloads()).drop("payload_ref", "n_bytes")
-    return decode_segments(fetched, fields).where("segment IS NOT NULL")
+    return decode_tiles(uses, source.payloads(), fields).where("segment IS NOT NULL")
 
 
 def _octave(length: Column) -> Column:

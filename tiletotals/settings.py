@@ -31,7 +31,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 64 * 1024 * 1024)
 
 # A join key with more rows than this is cut into slices of about this many rows.
-HOT_KEY_ROWS = Limit("spark.tiletotals.hotKeyRows", 10_000)
+HOT_KEY_ROWS = Limit("spark.tiletotals.hotKeyRows", 2_000)
 
 # Files of up to this size in all cost less to process plainly than to salt or prefilter.
 SMALL_INPUT_BYTES = Limit("spark.tiletotals.smallInputBytes", 8 * 1024 * 1024)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiletotals.sources import schemas
 from tiletotals.sources.commits import Commit, CommitLog
+from tiletotals.sources.storage import Folder
 
 # Layer and version descriptions become query predicates, so there must be few of them.
 MAX_DESCRIPTIONS = 100_000
@@ -81,6 +82,10 @@ class Catalog:
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def has(self, table: str) -> bool:
+        """Whether the catalog has its layer or version table. A written catalog always does."""
+        return bool(self.commits or Folder(self.spark, self.root).names(f"{table}.parquet"))
+
     @cached_property
     def layers(self) -> list[Layer]:
         """The declared layers."""

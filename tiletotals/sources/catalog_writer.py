@@ -66,13 +66,16 @@ def write_snapshot(
     payloads unless `payloads` is given. Returns the folder that holds the written tables.
     """
     log = _log_of(source.spark, output)
-    if payloads is None and _lender(source, output) is None:
+    lender = _lender(source, output) if payloads is None else None
+    if payloads is None and lender is None:
         raise ValueError(f"{output} cannot borrow payloads from the commits that it replaces")
+    layers = source.layers if source.has(schemas.LAYERS) else []
+    versions = source.versions if source.has(schemas.VERSIONS) else {}
     notes = {
-        "layers": [asdict(layer) for layer in source.layers],
-        "versions": [item for item in source.versions.items() if item[0] >= from_version],
+        "layers": [asdict(layer) for layer in layers],
+        "versions": [item for item in versions.items() if item[0] >= from_version],
         "has_payloads": payloads is not None,
-        "borrows_from": _lender(source, output) if payloads is None else None,
+        "borrows_from": lender,
     }
     with log.writing(log.next_number(), snapshot=True, **notes) as folder:
         # Ranges give even tasks, few files per folder, and files that a filter on layer can skip.

@@ -60,7 +60,8 @@ class KeyedTable:
 
     def _stamped(self, step: int, rows: DataFrame) -> DataFrame:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
-        return rows.select(*self.columns, deleted, F.lit(step).cast("bigint").alias("step"))
+        stamped = rows.select(*self.columns, deleted, F.lit(step).alias("step"))
+        return stamped.to(StructType.fromDDL(self._stored_schema))
 
     def _stored(self, commits: list[Commit]) -> DataFrame:
         if not commits:

@@ -6,25 +6,30 @@ which are valid empty tiles.
 """
 
 import hashlib
-import os
+import re
 import sys
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.operators.codec import ROAD_TILE, TileFormat, measure_batch
-from tiletotals.operators.joins import salted_join
+from tiletotals.operators.payloads import join_by_handle
+from tiletotals.sources.storage import Folder
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_IN_MEMORY = 256
+# A small read is mostly waiting, so each task has several under way.
+CONCURRENT_READS = 16
 
 
 def file_name(payload_ref: str) -> str:
@@ -38,7 +43,7 @@ def write_payload_files(payloads: DataFrame, store: str) -> int:
 
     A file appears only when it is complete, so a lost or repeated task does no harm.
     """
-    address = _address(store)
+    address = _address(payloads.sparkSession, store)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(address)
@@ -65,7 +70,7 @@ def measure_files(tiles: DataFrame, store: str, tile_format: TileFormat = ROAD_T
 
     A file is read and summed in the same task, so its bytes never enter the JVM.
     """
-    address = _address(store)
+    address = _address(tiles.sparkSession, store)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(address)
@@ -74,7 +79,8 @@ def measure_files(tiles: DataFrame, store: str, tile_format: TileFormat = ROAD_T
             for start in range(0, batch.num_rows, FILES_IN_MEMORY):
                 handles = batch["payload_ref"].slice(start, FILES_IN_MEMORY)
                 paths = [f"{root}/{file_name(handle)}" for handle in handles.to_pylist()]
-                payloads = pa.array([_read(system, path) for path in paths], pa.large_binary())
+                with ThreadPoolExecutor(CONCURRENT_READS) as pool:
+                    payloads = pa.array(pool.map(partial(_read, system), paths), pa.large_binary())
                 yield pa.record_batch(
                     [handles, pc.binary_length(payloads), *measure_batch(tile_class, payloads)],
                     names=["payload_ref", "n_bytes", "n_segments", "length_m"],
@@ -85,11 +91,13 @@ def measure_files(tiles: DataFrame, store: str, tile_format: TileFormat = ROAD_T
     handles = tiles.select("payload_ref").distinct().repartition(n_tasks)
     schema = "payload_ref string, n_bytes bigint, n_segments bigint, length_m double"
     sums = handles.mapInArrow(measure, schema)
-    return salted_join(tiles, sums, ["payload_ref"], tiles.columns, "left")
+    return join_by_handle(tiles, sums)
 
 
-def _address(store: str) -> str:
-    return store if ":/" in store else os.path.abspath(store)
+def _address(spark: SparkSession, store: str) -> str:
+    """The place that Spark would take `store` to mean, spelt as `pyarrow.fs` expects."""
+    address = Folder(spark, store).address()
+    return re.sub("^s3a:", "s3:", address.removeprefix("file:"))
 
 
 def _read(system: fs.FileSystem, path: str) -> bytes | None:

@@ -21,7 +21,14 @@ EDITED_TILES = (
     "partition_id string, update_id bigint, edited_at timestamp, n_segments bigint, length_m double"
 )
 LIVE_TILES = "partition_id string, edited boolean, length_m double"
-LIVE_TOTALS = "cell string, n_tiles bigint, n_edited bigint, n_bad bigint, length_m double"
+# Lengths are added and taken away again, which in doubles would leave a residue that depends on
+# the batches. So they are kept as decimals, except those that are too absurd to fit one.
+FIXED_POINT = "decimal(38, 12)"
+MAX_FIXED_POINT_M = 1e12
+LIVE_TOTALS = (
+    "cell string, n_tiles bigint, n_edited bigint, n_bad bigint,"
+    f" fixed_m {FIXED_POINT}, outsize_m double"
+)
 DAILY_REPORT = (
     "edit_day date, source_id bigint, n_updates bigint, n_deletes bigint, n_tiles bigint,"
     " n_late bigint, submitted_m double"
@@ -75,7 +82,8 @@ def stream_live_road_length(
         tiles.merge(changes, step)
 
     run_stream(_winning_edits(spark, catalog, pace), store, apply, pace, "update")
-    return totals.read()
+    length = F.col("fixed_m").cast("double") + F.col("outsize_m")
+    return totals.read().withColumn("length_m", length).drop("fixed_m", "outsize_m")
 
 
 def stream_daily_updates(
@@ -127,12 +135,15 @@ def _winning_edits(spark: SparkSession, catalog: str, pace: Pace) -> DataFrame:
 
 def _share_of_cell(tiles: DataFrame, sign: int) -> DataFrame:
     """What each tile adds to its cell's row of `LIVE_TOTALS`, or takes away with a sign of -1."""
+    length = sign * F.col("length_m")
+    fits = F.abs(length) < MAX_FIXED_POINT_M
     return tiles.select(
         cell_at(REGION_LEVEL).alias("cell"),
         F.lit(sign).alias("n_tiles"),
         (sign * F.col("edited").cast("int")).alias("n_edited"),
         (sign * F.isnull("length_m").cast("int")).alias("n_bad"),
-        (sign * F.col("length_m")).alias("length_m"),
+        F.when(fits, length).cast(FIXED_POINT).alias("fixed_m"),
+        F.when(~fits, length).alias("outsize_m"),
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import sum_or_zero
-from tiletotals.operators.payloads import measure_selected
 from tiletotals.operators.sampling import fixed_size_sample
+from tiletotals.operators.selective import measure_selected
 from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, SEED
