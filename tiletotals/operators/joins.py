@@ -13,10 +13,10 @@ MAX_HOT_KEYS = 4096
 MAX_SLICES = 4096
 PROBES_PER_SLICE = 20
 
-# The filter lets under one unwanted row in 1000 through when ten million keys are wanted, and
-# about one in three when a hundred million are.
-FILTER_BLOCKS = 2**20
-WORDS_PER_BLOCK = 4
+# With 40 wanted keys to a block, or two bytes to a key, about one unwanted row in 300 gets through.
+WORDS_PER_BLOCK = 8
+BLOCK_BYTES = 8 * WORDS_PER_BLOCK + 16
+MIN_BLOCKS = 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -48,7 +48,7 @@ def salted_join(
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     spread = rows.join(hot_keys, keys, "left").select(*rows.columns, one_slice)
     copied = table.join(hot_keys, keys, "left").select(*table.columns, every_slice)
-    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return spread.join(copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def lookup_join(
@@ -63,21 +63,19 @@ def lookup_join(
 def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Keep every row whose key is in `wanted`, and few others, without shuffling `rows`.
 
-    The wanted keys set bits in a blocked Bloom filter, which has at most `FILTER_BLOCKS` rows
+    The wanted keys set bits in a blocked Bloom filter, which stays within `BROADCAST_BYTES`
     whatever their number. An exact join has to follow wherever a false positive would matter.
     """
     if is_small(rows):
         return rows
-    hashed = f"xxhash64({', '.join(key)})"
-    block = f"({hashed} & {FILTER_BLOCKS - 1})"
-    bits = {
-        f"_word{word}": f"(1L << int(({hashed} >> {32 + 8 * word}) & 63))"
-        for word in range(WORDS_PER_BLOCK)
-    }
+    n_blocks = max(BROADCAST_BYTES.of(rows.sparkSession) // BLOCK_BYTES, MIN_BLOCKS)
+    block, hashed = F.pmod(F.hash(*key), n_blocks), F.xxhash64(*key).alias("_hash")
+    bits = {f"_word{n}": f"(1L << int((_hash >> {8 * n}) & 63))" for n in range(WORDS_PER_BLOCK)}
     words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
-    bloom = wanted.groupBy(F.expr(f"{block} AS _block")).agg(*words)
-    all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
-    return rows.join(F.broadcast(bloom), F.expr(f"_block = {block} AND {all_set}"), "left_semi")
+    bloom = wanted.select(block.alias("_block"), hashed).groupBy("_block").agg(*words)
+    all_set = F.expr(" AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items()))
+    matches = (block == F.col("_block")) & all_set
+    return rows.select("*", hashed).join(F.broadcast(bloom), matches, "semi").drop("_hash")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:

@@ -7,8 +7,7 @@ from tiletotals.functions.draws import uniform
 from tiletotals.operators.codec import ROAD_TILE, TileFormat, measure_payloads
 from tiletotals.operators.joins import fits_broadcast, prefilter
 from tiletotals.operators.payloads import join_by_handle
-from tiletotals.settings import FILE_SKIPPING_BYTES
-from tiletotals.workspace import input_bytes, is_small, pin_unless_small
+from tiletotals.workspace import is_small, pin_unless_small
 
 # With more wanted files than this, the whole payload table is read.
 MAX_NAMED_FILES = 50_000
@@ -29,8 +28,8 @@ def measure_selected(
 def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, bool]:
     """Exactly the payloads that `tiles` list, and whether the handles proved to fit a broadcast.
 
-    Either way, the other payloads are dropped before any shuffle, and in a large table the files
-    that hold nothing wanted are skipped. `tiles` is read more than once.
+    Either way, the other payloads are dropped before any shuffle. If the table has a `file_id`,
+    files that hold nothing wanted are skipped. `tiles` is read more than once.
     """
     handles = tiles.select("payload_ref")
     if is_small(payloads) and is_small(handles):
@@ -42,7 +41,7 @@ def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, b
             return stored.join(F.broadcast(handles), "payload_ref", "semi")
         return prefilter(stored, handles, "payload_ref")
 
-    if _worth_skipping_files(payloads):
+    if "file_id" in payloads.columns:
         # This pass reads the handle column alone.
         files = thinned(payloads).select("file_id").distinct().take(MAX_NAMED_FILES + 1)
         if len(files) <= MAX_NAMED_FILES:
@@ -55,12 +54,7 @@ def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, b
 def in_storage_order(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add a `place` such that `measure_selected` reads few files for tiles with nearby places."""
     scatter = uniform(0, "partition_id")
-    if not _worth_skipping_files(payloads):
+    if "file_id" not in payloads.columns:
         return tiles.withColumn("place", scatter)
     located = join_by_handle(pin_unless_small(tiles), payloads.select("payload_ref", "file_id"))
     return located.withColumn("place", F.coalesce("file_id", F.lit(0)) + scatter).drop("file_id")
-
-
-def _worth_skipping_files(payloads: DataFrame) -> bool:
-    large = input_bytes(payloads) > FILE_SKIPPING_BYTES.of(payloads.sparkSession)
-    return large and "file_id" in payloads.columns

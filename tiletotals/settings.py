@@ -27,8 +27,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest measured size of a table that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 64 * 1024 * 1024)
+# The largest measured size of a table that is sent to every executor, and the size of a Bloom
+# filter. Building a broadcast takes several times as much memory.
+BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 16 * 1024 * 1024)
 
 # A join key with more rows than this is cut into slices of about this many rows.
 HOT_KEY_ROWS = Limit("spark.tiletotals.hotKeyRows", 2_000)

@@ -6,9 +6,11 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tiletotals.settings import FILE_SKIPPING_BYTES
 from tiletotals.sources import schemas
 from tiletotals.sources.commits import Commit, CommitLog
 from tiletotals.sources.storage import Folder
+from tiletotals.workspace import input_bytes
 
 # Layer and version descriptions become query predicates, so there must be few of them.
 MAX_DESCRIPTIONS = 100_000
@@ -71,15 +73,11 @@ class Catalog:
     def payloads(self) -> DataFrame:
         """One row per handle, including those of catalogs that this one borrows payloads from.
 
-        The added `file_id` is a hash of the row's file. A filter on it skips whole files.
+        A large table gets a column `file_id`, a hash of the row's file. A filter on it skips files.
         """
-        own = [commit.folder for commit in self.commits if commit.notes["has_payloads"]]
-        lenders = {commit.notes["borrows_from"] for commit in self.commits} - {None}
-        file_id = F.hash("_metadata.file_path")
-        parts = [Catalog(self.spark, lender).payloads() for lender in sorted(lenders)] + [
-            read_table(self.spark, folder, schemas.PAYLOADS).withColumn("file_id", file_id)
-            for folder in (own if self.commits else [self.root])
-        ]
+        parts = [read_table(self.spark, each, schemas.PAYLOADS) for each in self._payload_folders()]
+        if sum(map(input_bytes, parts)) > FILE_SKIPPING_BYTES.of(self.spark):
+            parts = [part.withColumn("file_id", F.hash("_metadata.file_path")) for part in parts]
         return reduce(DataFrame.unionByName, parts)
 
     def has(self, table: str) -> bool:
@@ -122,6 +120,12 @@ class Catalog:
             return self.tiles(layer, 0, *more).where(F.lit(False))
         return self.tiles(layer, self.committed_versions[-1], *more)
 
+    def _payload_folders(self) -> list[str]:
+        folders = {commit.folder for commit in self.commits if commit.notes["has_payloads"]}
+        for lender in {commit.notes["borrows_from"] for commit in self.commits} - {None}:
+            folders.update(Catalog(self.spark, lender)._payload_folders())
+        return sorted(folders) or [self.root]
+
 
 def _descriptions(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_DESCRIPTIONS + 1)
