@@ -57,7 +57,9 @@ def add_rows(folder: str | Path, table: str, rows: Iterable[tuple]) -> None:
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     written = pa.Table.from_pylist(records, pa.schema(COLUMNS[table]))
-    pq.write_table(written, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(written, path / "_draft")
+    (path / "_draft").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_catalog(folder: Path, **rows: Iterable[tuple]) -> "Tables":

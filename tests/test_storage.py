@@ -30,28 +30,32 @@ def test_of_racing_writers_exactly_one_wins(spark, output):
             assert winners == [CommitLog(spark, output).live()[-1].folder]
 
 
-def test_snapshot_hides_earlier_commits(spark, output):
+def test_replaced_commits_are_hidden(spark, output):
     log = CommitLog(spark, output)
-    for number in (-1, 2, 9, 10):
-        with log.writing(number, snapshot=number == 2, label=f"é{number}"):
+    for number, kept in [(-1, 0), (2, 1), (3, 2), (9, 1), (10, 1), (11, 2)]:
+        with log.writing(number, replacing=log.live()[kept:], label=f"é{number}"):
             pass
-    assert [commit.notes["label"] for commit in log.live()] == ["é2", "é9", "é10"]
+    assert [commit.notes["label"] for commit in log.live()] == ["é-1", "é10", "é11"]
     with pytest.raises(CommitConflict), log.writing(5):
         pass
 
 
-def test_keyed_table_through_merges_replays_and_a_snapshot(spark, output, monkeypatch):
-    monkeypatch.setattr(keyed_table, "STEPS_PER_SNAPSHOT", 3)
+@pytest.mark.parametrize("n_untouched, live", [(0, [3, 4]), (2000, [0, 3, 4])])
+def test_keyed_table_through_merges_replays_and_folding(
+    spark, output, monkeypatch, n_untouched, live
+):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 3)
     table, expected = KeyedTable(spark, output, "name string, value int", ["name"]), {}
-    steps = [{"a": 1, None: 2, "x": None}, {"a": None, "b": 3}, {None: 4}, {"b": None}, {"a": 5}]
+    first = {"a": 1, "c": 1, None: 2, "x": None} | {str(n): n for n in range(n_untouched)}
+    steps = [first, {"a": None, "b": 3, "c": None}, {None: 4}, {"b": None}, {"a": 5}]
     for step, changes in enumerate(steps):
         rows = [(name, value, value is None) for name, value in changes.items()]
-        frame = literal_table(spark, rows, "name string, value int, deleted boolean")
+        frame = literal_table(spark, rows, "name string, value int, deleted boolean").coalesce(1)
         table.merge(frame, step)
         table.merge(frame.selectExpr("name", "0 AS value"), step)
         expected |= changes
         assert_rows(table.read(), [item for item in expected.items() if item[1] is not None])
-    assert [commit.number for commit in table.log.live()] == [3, 4]
+    assert [commit.number for commit in table.log.live()] == live
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

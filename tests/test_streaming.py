@@ -1,12 +1,15 @@
 import math
 import random
 import statistics
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_rows, close_to, rows_of
 from tests.support.tables import COLUMNS, ROADS, add_rows, at, grouped, length_of, write_catalog
+from tiletotals.sources.commits import CommitLog
 from tiletotals.streaming import listing
 from tiletotals.streaming.edits import (
     stream_daily_updates,
@@ -96,6 +99,28 @@ def test_batch_that_is_replayed_after_its_commit_counts_once(spark, four_tiles,
     assert_rows(stream_version_totals(spark, four_tiles.folder, str(tmp_path)), expected)
 
 
+def test_stream_with_an_interval_picks_up_new_files_until_stopped(spark, tmp_path, output):
+    catalog, log = write_catalog(tmp_path / "input"), CommitLog(spark, f"{output}/tiles")
+    pace = Pace(interval="100 milliseconds")
+
+    def wait_for(step):
+        deadline = time.monotonic() + 120
+        while not log.has_reached(step):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_tile_length_upserts, spark, catalog.folder, output, pace)
+        try:
+            wait_for(0)
+            add_rows(catalog.folder, "tile_updates", [(1, "a", False, [], 1, None, at(0))])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result(), [("a", 1, None, 0, 0.0)])
+
+
 def test_late_older_edit_does_not_revive_a_deleted_tile(spark, tmp_path, output):
     deletion, older = (2, "a", True, None, 1, at(5), at(5)), (3, "a", False, [], 1, at(4), at(900))
     catalog = write_catalog(tmp_path / "input", tile_updates=[deletion])

@@ -169,6 +169,7 @@ def tile_history(spark: SparkSession, catalog: str) -> DataFrame:
     source = Catalog(spark, catalog)
     committed = source.committed_versions
     times = [source.versions[version] for version in committed]
+    # One row per version, and a catalog has a bounded number of those.
     calendar = literal_table(
         spark,
         zip_longest(committed, range(len(committed)), times, times[1:]),

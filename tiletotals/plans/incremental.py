@@ -92,7 +92,7 @@ def merge_tile_lengths(
         if table.log.has_reached(version):
             continue
         tiles = source.tiles(layer, version)
-        if table.log.last_number() is None:
+        if table.log.is_empty():
             changes = measure_tiles(tiles, source.payloads())
         else:
             changes = measure_selected(_differences(table.read(), tiles), source.payloads())

@@ -77,7 +77,7 @@ def write_snapshot(
         "has_payloads": payloads is not None,
         "borrows_from": lender,
     }
-    with log.writing(log.next_number(), snapshot=True, **notes) as folder:
+    with log.writing(log.next_number(), replacing=log.live(), **notes) as folder:
         # Ranges give even tasks, few files per folder, and files that a filter on layer can skip.
         order = ["version", "layer", "partition_id"]
         arranged = manifest.repartitionByRange(*order).sortWithinPartitions(*stored_by, *order)

@@ -8,7 +8,7 @@ overwritten or deleted, and a commit takes the same time whatever its size.
 import json
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -24,11 +24,11 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A snapshot stands in for all commits before it."""
+    """One finished write. It stands in for all commits from `covers_from` up to itself."""
 
     number: int
     folder: str
-    snapshot: bool
+    covers_from: int
     committed_micros: int
     notes: dict[str, Any]
 
@@ -40,9 +40,9 @@ class CommitLog:
         self.root = root
         self._markers = Folder(spark, f"{root}/commits")
 
-    def last_number(self) -> int | None:
-        """The number of the newest commit, if there is one."""
-        return max(self._numbers(), default=None)
+    def is_empty(self) -> bool:
+        """Whether nothing has been committed."""
+        return not self._numbers()
 
     def next_number(self) -> int:
         """The number after the newest, starting from 0."""
@@ -53,18 +53,20 @@ class CommitLog:
         return any(made >= number for made in self._numbers())
 
     def live(self) -> list[Commit]:
-        """The commits that a reader needs, oldest first: the newest snapshot and all after it."""
-        commits = []
+        """The commits that no later one has replaced, oldest first."""
+        commits: list[Commit] = []
         for number in sorted(self._numbers(), reverse=True):
-            marker = json.loads(self._markers.read(str(number)))
-            commits.append(Commit(number, f"{self.root}/{marker.pop('folder')}", **marker))
-            if commits[-1].snapshot:
-                break
+            if not commits or number < commits[-1].covers_from:
+                marker = json.loads(self._markers.read(str(number)))
+                commits.append(Commit(number, f"{self.root}/{marker.pop('folder')}", **marker))
         return commits[::-1]
 
     @contextmanager
-    def writing(self, number: int, snapshot: bool = False, **notes: Any) -> Iterator[str]:
-        """Yield a new folder to write to, and commit it if the block ends without an error."""
+    def writing(self, number: int, replacing: Sequence[Commit] = (), **notes: Any) -> Iterator[str]:
+        """Yield a new folder to write to, and commit it if the block ends without an error.
+
+        `replacing` are the newest live commits, if the folder is to take their place.
+        """
         conflict = CommitConflict(f"{self.root} has already reached commit {number}")
         if self.has_reached(number):
             raise conflict
@@ -72,7 +74,7 @@ class CommitLog:
         yield f"{self.root}/{folder}"
         marker = {
             "folder": folder,
-            "snapshot": snapshot,
+            "covers_from": min((commit.covers_from for commit in replacing), default=number),
             "committed_micros": time.time_ns() // 1000,
             "notes": notes,
         }

@@ -8,14 +8,16 @@ from pyspark.sql.types import StructType
 
 from tiletotals.sources.commits import Commit, CommitLog
 from tiletotals.sources.literal import literal_table
+from tiletotals.workspace import input_bytes
 
-STEPS_PER_SNAPSHOT = 16
+MAX_LIVE_COMMITS = 16
 
 
 class KeyedTable:
     """One row per key. A step writes only its changes, and readers take each key's newest row.
 
-    Every `STEPS_PER_SNAPSHOT` steps the table is written whole, which keeps reads short.
+    When there are `MAX_LIVE_COMMITS`, the changes are folded into one. The table as a whole is
+    rewritten only once they outweigh it, so a trickle of changes never costs a full rewrite.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: list[str]):
@@ -31,7 +33,9 @@ class KeyedTable:
         rows = self._stored(commits)
         if narrow:
             rows = narrow(rows)
-        return (self._newest(rows) if len(commits) > 1 else rows).select(*self.columns)
+        if len(commits) > 1:
+            rows = self._newest(rows)
+        return rows.where("NOT deleted").select(*self.columns)
 
     def merge(self, changes: DataFrame, step: int) -> None:
         """Apply changes, at most one per key, unless the table has already reached `step`.
@@ -41,24 +45,30 @@ class KeyedTable:
         commits = self.log.live()
         if commits and commits[-1].number >= step:
             return
-        rows = self._stamped(step, changes)
-        if not commits:
-            self._commit(step, rows.where("NOT deleted"), snapshot=True)
-        elif len(commits) >= STEPS_PER_SNAPSHOT:
-            self._commit(step, self._newest(self._stored(commits).unionByName(rows)), snapshot=True)
-        else:
-            self._commit(step, rows, snapshot=False)
+        rows, folded = self._stamped(changes, step), self._due_for_folding(commits)
+        if folded:
+            rows = self._newest(self._stored(folded).unionByName(rows))
+        if folded == commits:
+            rows = rows.where("NOT deleted")
+        self._commit(rows, step, folded)
 
     def replace(self, rows: DataFrame, step: int) -> None:
         """Make `rows` the whole table, unless it has already reached `step`."""
         if not self.log.has_reached(step):
-            self._commit(step, self._stamped(step, rows), snapshot=True)
+            self._commit(self._stamped(rows, step), step, self.log.live())
+
+    def _due_for_folding(self, commits: list[Commit]) -> list[Commit]:
+        if len(commits) < MAX_LIVE_COMMITS:
+            return []
+        base, changes = commits[:1], commits[1:]
+        outweighed = input_bytes(self._stored(changes)) >= input_bytes(self._stored(base))
+        return commits if outweighed else changes
 
-    def _commit(self, step: int, rows: DataFrame, snapshot: bool) -> None:
-        with self.log.writing(step, snapshot) as folder:
+    def _commit(self, rows: DataFrame, step: int, replacing: list[Commit]) -> None:
+        with self.log.writing(step, replacing) as folder:
             rows.write.parquet(folder)
 
-    def _stamped(self, step: int, rows: DataFrame) -> DataFrame:
+    def _stamped(self, rows: DataFrame, step: int) -> DataFrame:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
         stamped = rows.select(*self.columns, deleted, F.lit(step).alias("step"))
         return stamped.to(StructType.fromDDL(self._stored_schema))
@@ -72,4 +82,4 @@ class KeyedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self.key])
         newest = rows.groupBy(*self.key).agg(F.max_by(values, "step").alias("newest"))
-        return newest.select(*self.key, "newest.*").where("NOT deleted")
+        return newest.select(*self.key, "newest.*")

@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._to_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = context._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -26,8 +27,14 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern; none if the folder does not exist."""
-        found = self._system.globStatus(self._child(pattern)) or []
-        return [status.getPath().getName() for status in found]
+        found = self._system.globStatus(self._child(pattern))
+        if not found:
+            return []
+        # A stream leaves a record for every batch, so the names leave the JVM in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        # The text reads '{folder/name,folder/name}'.
+        return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]]
 
     def read(self, name: str) -> str:
         """The text of a record."""

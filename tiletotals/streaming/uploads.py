@@ -42,7 +42,8 @@ def stream_overdue_payloads(
         waiting = overdue.read().where("reason = 'absent'").selectExpr(*LISTING, "true AS flagged")
         tiles = listed.unionByName(waiting).groupBy(*LISTING).agg(F.max("flagged").alias("flagged"))
         known = uploads.read(lambda stored: prefilter(stored, tiles, "payload_ref"))
-        overdue.merge(_verdicts(tiles, known, late_after_s).where("flagged OR NOT deleted"), step)
+        is_news = "IF(flagged, uploaded, NOT deleted)"
+        overdue.merge(_assess(tiles, known, late_after_s).where(is_news), step)
 
     listings = read_stream(spark, catalog, MANIFEST, pace).where("listed_at IS NOT NULL")
     arrivals = read_stream(spark, catalog, PAYLOADS, pace).where("payload IS NOT NULL")
@@ -53,8 +54,8 @@ def stream_overdue_payloads(
     return overdue.read().drop("listed_at")
 
 
-def _verdicts(tiles: DataFrame, uploads: DataFrame, late_after_s: int) -> DataFrame:
-    """Add `reason` and `delay_s` to tiles, and `deleted` for those that are in order."""
+def _assess(tiles: DataFrame, uploads: DataFrame, late_after_s: int) -> DataFrame:
+    """Add `uploaded`, `reason` and `delay_s` to tiles, and `deleted` for those in good order."""
     uploaded = uploads.withColumn("uploaded", F.lit(True))
     matched = salted_join(tiles, uploaded, ["payload_ref"], TILE, "left").withColumn(
         "delay_us", F.unix_micros("stored_at") - F.unix_micros("listed_at")
