@@ -13,6 +13,7 @@ from tiletotals.settings import (
     EDGES_PER_TASK,
     FILE_SKIPPING_BYTES,
     HOT_KEY_ROWS,
+    PREFILTER_BYTES,
     SMALL_INPUT_BYTES,
 )
 from tiletotals.sources.storage import Folder
@@ -21,6 +22,7 @@ from tiletotals.sources.storage import Folder
 AS_IF_HUGE = {
     BROADCAST_BYTES.key: 0,
     SMALL_INPUT_BYTES.key: 0,
+    PREFILTER_BYTES.key: 0,
     FILE_SKIPPING_BYTES.key: 0,
     HOT_KEY_ROWS.key: 3,
     EDGES_PER_TASK.key: 20,

@@ -1,10 +1,11 @@
 """What the jobs read, and what they leave unread."""
 
 import pytest
+from pyspark import SparkContext
 
-from tests.support.compare import plan_of, settings
+from tests.support.compare import assert_rows, plan_of, rows_of, settings
 from tests.support.tables import ROADS
-from tiletotals.operators import sampling
+from tiletotals.operators import payloads, sampling
 from tiletotals.operators.selective import select_payloads
 from tiletotals.plans.edits import project_nested_lengths
 from tiletotals.plans.history import changed_tiles
@@ -38,6 +39,15 @@ def test_payloads_are_decoded_once_where_they_are_read(spark, huge_odd, job):
     assert "Exchange" not in below_decoding.split("FileScan")[0]
 
 
+def test_payloads_in_a_single_file_are_dealt_out_to_be_decoded(spark, sample_map, monkeypatch):
+    expected = rows_of(tile_lengths(spark, sample_map.folder))
+    monkeypatch.setattr(payloads, "MIN_TASK_BYTES", 1000)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    dealt_out = tile_lengths(spark, sample_map.folder)
+    assert "REPARTITION_BY_NUM" in plan_of(dealt_out).split("MapInArrow")[1]
+    assert_rows(dealt_out, expected)
+
+
 def test_estimate_without_evidence_works_on_the_sample_alone(spark, huge_odd):
     plan = plan_of(estimate_road_length(spark, huge_odd.folder, rate=0.1, evidence=False))
     assert "tile_manifest" not in plan and "collect_list" not in plan

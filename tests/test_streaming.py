@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import statistics
 import time
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_rows, close_to, rows_of
+from tests.support.compare import assert_rows, close_to, rows_of, settings
 from tests.support.tables import COLUMNS, ROADS, add_rows, at, grouped, length_of, write_catalog
 from tiletotals.sources.commits import CommitLog
 from tiletotals.streaming import listing
@@ -21,6 +22,12 @@ from tiletotals.streaming.runner import STATE_SETTINGS, Pace
 from tiletotals.streaming.uploads import stream_overdue_payloads
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 def test_version_totals(spark, tables):
     expected = []
     for version in tables.road_versions:
@@ -121,6 +128,16 @@ def test_stream_with_an_interval_picks_up_new_files_until_stopped(spark, tmp_pat
     assert_rows(running.result(), [("a", 1, None, 0, 0.0)])
 
 
+def test_file_that_arrives_with_an_old_date_is_read(spark, tmp_path, output):
+    catalog = write_catalog(tmp_path / "input")
+    earlier_files = set(tmp_path.glob("input/*/*"))
+    stream_tile_length_upserts(spark, catalog.folder, output)
+    add_rows(catalog.folder, "tile_updates", [(1, "a", False, [], 1, None, at(0))])
+    [restored] = set(tmp_path.glob("input/*/*")) - earlier_files
+    os.utime(restored, (1e9, 1e9))
+    assert stream_tile_length_upserts(spark, catalog.folder, output).count() == 1
+
+
 def test_late_older_edit_does_not_revive_a_deleted_tile(spark, tmp_path, output):
     deletion, older = (2, "a", True, None, 1, at(5), at(5)), (3, "a", False, [], 1, at(4), at(900))
     catalog = write_catalog(tmp_path / "input", tile_updates=[deletion])

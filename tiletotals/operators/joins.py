@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tiletotals.functions.draws import uniform
-from tiletotals.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from tiletotals.settings import BROADCAST_BYTES, FILTER_BYTES, HOT_KEY_ROWS
 from tiletotals.workspace import is_small
 
 # A key outside the 4096 most frequent has under 1/4096 of the rows, as has a slice of any other.
@@ -16,7 +16,6 @@ PROBES_PER_SLICE = 20
 # With 40 wanted keys to a block, or two bytes to a key, about one unwanted row in 300 gets through.
 WORDS_PER_BLOCK = 8
 BLOCK_BYTES = 8 * WORDS_PER_BLOCK + 16
-MIN_BLOCKS = 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -40,7 +39,7 @@ def salted_join(
     are copied to each slice. All other keys have one slice, so nothing else is copied. `rows` is
     read twice, so it should be cheap to scan or pinned.
     """
-    if is_small(rows):
+    if is_small(rows, table):
         return rows.join(table, keys, how)
     hot_keys = F.broadcast(_hot_keys(rows, keys, spread_by))
     slices = F.coalesce("_slices", F.lit(1))
@@ -55,7 +54,7 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast `table` if it measures small, else use `salted_join`. `table` is read twice."""
-    if not is_small(rows) and fits_broadcast(table):
+    if not is_small(rows, table) and fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, spread_by, how)
 
@@ -63,12 +62,14 @@ def lookup_join(
 def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Keep every row whose key is in `wanted`, and few others, without shuffling `rows`.
 
-    The wanted keys set bits in a blocked Bloom filter, which stays within `BROADCAST_BYTES`
+    The wanted keys set bits in a blocked Bloom filter, which stays within `FILTER_BYTES`
     whatever their number. An exact join has to follow wherever a false positive would matter.
     """
+    if rows.select(*key).dtypes != wanted.select(*key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides, or equal keys hash apart")
     if is_small(rows):
         return rows
-    n_blocks = max(BROADCAST_BYTES.of(rows.sparkSession) // BLOCK_BYTES, MIN_BLOCKS)
+    n_blocks = max(FILTER_BYTES.of(rows.sparkSession) // BLOCK_BYTES, 1)
     block, hashed = F.pmod(F.hash(*key), n_blocks), F.xxhash64(*key).alias("_hash")
     bits = {f"_word{n}": f"(1L << int((_hash >> {8 * n}) & 63))" for n in range(WORDS_PER_BLOCK)}
     words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]

@@ -1,8 +1,8 @@
 """From the tiles of a whole layer to their payloads. For samples and change sets, see `selective`.
 
-Payloads are nearly all of a catalog's bytes. Unlisted ones are dropped in the task that reads
-them. Listed ones are summed or decoded there too, unless their bytes are needed or are smaller
-than the fields that are. A tile whose payload is missing or corrupt gets nulls.
+Payloads are nearly all of a catalog's bytes. In a large table, unlisted ones are dropped in the
+task that reads them. Listed ones are summed or decoded there too, unless their bytes are needed or
+are smaller than the fields that are. A tile whose payload is missing or corrupt gets nulls.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tiletotals.operators.codec import ROAD_TILE, TileFormat, decode_segments, measure_payloads
 from tiletotals.operators.joins import prefilter, salted_join
-from tiletotals.workspace import input_bytes, is_small, pin_unless_small
+from tiletotals.settings import PREFILTER_BYTES
+from tiletotals.workspace import input_bytes, pin
 
 # A table of up to this size may be one Parquet row group per file, which a single task must read.
 FEW_ROW_GROUPS_BYTES = 2 * 1024**3
-# The least that is worth a task of its own, to sum and to decode.
-MEASURE_TASK_BYTES = 4 * 1024**2
-DECODE_TASK_BYTES = 1024**2
+MIN_TASK_BYTES = 4 * 1024**2
 
 
 def payload_size() -> Column:
@@ -48,8 +47,8 @@ def join_by_handle(tiles: DataFrame, table: DataFrame, how: str = "left") -> Dat
 
 def fetch_payloads(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add each tile's `payload` and `n_bytes`."""
-    tiles = pin_unless_small(tiles)
-    return join_by_handle(tiles, _to_join(tiles, payloads)).select("*", payload_size())
+    tiles, payloads = _narrow(tiles, payloads)
+    return join_by_handle(tiles, _to_join(payloads)).select("*", payload_size())
 
 
 def measure_handles(
@@ -62,15 +61,15 @@ def measure_handles(
 
     `facts` are further columns to take from the payload table.
     """
-    handles = pin_unless_small(handles)
-    stored = _to_decode(handles, payloads, MEASURE_TASK_BYTES, *facts)
+    handles, payloads = _narrow(handles, payloads)
+    stored = _to_measure(payloads, *facts)
     return handles.join(measure_payloads(stored, tile_format), "payload_ref", "left")
 
 
 def measure_tiles(tiles: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
     """Like `measure_handles`, for one row per tile, where any number may share a handle."""
-    tiles = pin_unless_small(tiles)
-    stored = _to_decode(tiles, payloads, MEASURE_TASK_BYTES, *facts)
+    tiles, payloads = _narrow(tiles, payloads)
+    stored = _to_measure(payloads, *facts)
     return join_by_handle(tiles, measure_payloads(stored))
 
 
@@ -89,11 +88,11 @@ def segments_of(handles: DataFrame, payloads: DataFrame, fields: Sequence[str])
 
 
 def likely_segments(listed: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The segments of the listed payloads and of some others, to reduce and then join by handle."""
-    if is_small(payloads) and is_small(listed):
-        payloads = payloads.join(listed.select("payload_ref"), "payload_ref", "semi")
-    stored = _to_decode(listed, payloads, DECODE_TASK_BYTES)
-    return one_row_per_segment(decode_segments(stored, fields))
+    """The segments of the listed payloads and maybe others, to reduce and then join by handle."""
+    if not _is_large(payloads):
+        return segments_of(listed.select("payload_ref").distinct(), payloads, fields)
+    likely = prefilter(payloads.select("payload_ref", "payload"), listed, "payload_ref")
+    return one_row_per_segment(decode_segments(likely, fields))
 
 
 def one_row_per_segment(decoded: DataFrame) -> DataFrame:
@@ -110,24 +109,34 @@ def _decode_and_join(
     join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Shapes are most of a payload and grow when decoded, so with them the join comes first."""
-    listed = pin_unless_small(listed)
-    if "shape" in fields or is_small(payloads):
-        return decode_segments(join(listed, _to_join(listed, payloads)), fields)
-    return join(listed, decode_segments(_to_decode(listed, payloads, DECODE_TASK_BYTES), fields))
+    join_first = "shape" in fields or not _is_large(payloads)
+    listed, payloads = _narrow(listed, payloads)
+    if join_first:
+        return decode_segments(join(listed, _to_join(payloads)), fields)
+    return join(listed, decode_segments(payloads.select("payload_ref", "payload"), fields))
 
 
-def _to_join(listed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The likely payloads, for a sort-merge join: it spills safely and deals out even shares."""
-    return prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload").hint("merge")
+def _is_large(payloads: DataFrame) -> bool:
+    return input_bytes(payloads) >= PREFILTER_BYTES.of(payloads.sparkSession)
 
 
-def _to_decode(
-    listed: DataFrame, payloads: DataFrame, task_bytes: int, *facts: str | Column
-) -> DataFrame:
-    """The likely payloads where they are read, unless a modest table has too few files for that."""
-    likely = prefilter(payloads, listed, "payload_ref").select("payload_ref", "payload", *facts)
-    size = input_bytes(payloads)
-    n_tasks = min(payloads.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
+def _narrow(listed: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listing, ready to be read again, and a large table without most unlisted payloads."""
+    if not _is_large(payloads):
+        return listed, payloads
+    listed = pin(listed)
+    return listed, prefilter(payloads, listed, "payload_ref")
+
+
+def _to_join(payloads: DataFrame) -> DataFrame:
+    """Bytes go through a sort-merge join, which spills safely and deals out even shares."""
+    return payloads.select("payload_ref", "payload").hint("merge")
+
+
+def _to_measure(payloads: DataFrame, *facts: str | Column) -> DataFrame:
+    """Bytes stay where they are read, unless a modest table has too few files to fill the cores."""
+    stored, size = payloads.select("payload_ref", "payload", *facts), input_bytes(payloads)
+    n_tasks = min(payloads.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
     if size <= FEW_ROW_GROUPS_BYTES and n_tasks > 2 * len(payloads.inputFiles()):
-        return likely.repartition(n_tasks, "payload_ref")
-    return likely
+        return stored.repartition(n_tasks, "payload_ref")
+    return stored

@@ -32,7 +32,7 @@ def select_payloads(tiles: DataFrame, payloads: DataFrame) -> tuple[DataFrame, b
     files that hold nothing wanted are skipped. `tiles` is read more than once.
     """
     handles = tiles.select("payload_ref")
-    if is_small(payloads) and is_small(handles):
+    if is_small(payloads, handles):
         return payloads.select("payload_ref", "payload").join(handles, "payload_ref", "semi"), False
     few = fits_broadcast(handles)
 

@@ -5,9 +5,14 @@ same shuffle as dropping repeats, and every later shuffle then grows with the nu
 instead of the number of versions.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiletotals.operators.payloads import measure_tiles
+from tiletotals.workspace import pin_unless_small
+
 SPAN = ["first_version", "last_version", "version_bits"]
 
 
@@ -22,6 +27,13 @@ def fold_versions(manifest: DataFrame, *more: str) -> DataFrame:
     return merge_spans(single, "partition_id", "payload_ref", *more)
 
 
+def measure_spans(
+    manifest: DataFrame, payloads: DataFrame, *more: str, facts: Sequence[Column] = ()
+) -> DataFrame:
+    """`fold_versions`, followed by `measure_tiles`."""
+    return measure_tiles(pin_unless_small(fold_versions(manifest, *more)), payloads, *facts)
+
+
 def merge_spans(spans: DataFrame, *key: str) -> DataFrame:
     """The union of the spans of each key, block by block."""
     merged = spans.groupBy(*key, F.expr("first_version >> 6")).agg(

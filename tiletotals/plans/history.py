@@ -10,9 +10,9 @@ from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.changes import listed_sides, measure_pairs, only_changed, pair_versions
 from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
 from tiletotals.operators.joins import lookup_join, prefilter
-from tiletotals.operators.payloads import likely_segments, measure_tiles
+from tiletotals.operators.payloads import likely_segments
 from tiletotals.operators.selective import select_payloads
-from tiletotals.operators.spans import fold_versions, unfold_versions
+from tiletotals.operators.spans import measure_spans, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
@@ -29,8 +29,8 @@ def totals_by_version(spark: SparkSession, catalog: str) -> DataFrame:
     source = Catalog(spark, catalog)
     committed = source.committed_versions
     wanted = F.col("layer").isin(source.geometry_layers) & F.col("version").isin(committed)
-    spans = fold_versions(source.manifest().where(wanted), "layer")
-    tiles = unfold_versions(measure_tiles(spans, source.payloads()))
+    spans = measure_spans(source.manifest().where(wanted), source.payloads(), "layer")
+    tiles = unfold_versions(spans)
     expected = literal_table(
         spark, product(source.geometry_layers, committed), "layer string, version bigint"
     )
@@ -50,7 +50,7 @@ def totals_with_gaps_filled(
     `n_filled` counts the bad tiles that have such a past. The `n_unfilled` others add nothing.
     """
     source = Catalog(spark, catalog)
-    spans = measure_tiles(fold_versions(source.manifest(layer)), source.payloads())
+    spans = measure_spans(source.manifest(layer), source.payloads())
     history = Window.partitionBy("partition_id").orderBy("version")
     return (
         unfold_versions(spans.repartition("partition_id"))

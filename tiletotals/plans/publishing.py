@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import run_status
-from tiletotals.operators.payloads import measure_tiles
-from tiletotals.operators.spans import fold_versions, unfold_versions
+from tiletotals.operators.spans import measure_spans, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.plans.road_length import exact_road_length
 from tiletotals.settings import EMPTY_CATALOG, ROAD_LAYER, VERSION
@@ -70,7 +69,7 @@ def backfill_published_totals(
 
 def _version_totals(source: Catalog, layer: str, versions: list[int]) -> DataFrame:
     """One row for each of `versions` that has tiles. A payload is decoded once for all of them."""
-    spans = fold_versions(source.manifest(layer).where(F.col("version").isin(versions)))
-    tiles = unfold_versions(measure_tiles(spans, source.payloads()))
+    manifest = source.manifest(layer).where(F.col("version").isin(versions))
+    tiles = unfold_versions(measure_spans(manifest, source.payloads()))
     status = run_status(F.col("n_tiles"), F.col("n_bad"), "published")
     return readable_sum(tiles, by=["version"]).select("version", status, "readable_m")

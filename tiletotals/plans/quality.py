@@ -13,12 +13,11 @@ from tiletotals.operators.payloads import (
     decode_tiles,
     join_by_handle,
     likely_segments,
-    measure_tiles,
     one_row_per_segment,
     payload_size,
     segments_of,
 )
-from tiletotals.operators.spans import fold_versions, unfold_versions
+from tiletotals.operators.spans import measure_spans, unfold_versions
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
 from tiletotals.workspace import pin, pin_unless_small
@@ -31,12 +30,9 @@ def audit_payloads(spark: SparkSession, catalog: str) -> DataFrame:
     'wrong_size' and 'wrong_crc'. A size or checksum that was not declared passes.
     """
     source = Catalog(spark, catalog)
-    checked = measure_tiles(
-        fold_versions(source.manifest(), "layer", "data_size", "crc"),
-        source.payloads(),
-        payload_size(),
-        F.crc32("payload").alias("actual_crc"),
-    )
+    declared = ["layer", "data_size", "crc"]
+    actual = [payload_size(), F.crc32("payload").alias("actual_crc")]
+    checked = measure_spans(source.manifest(), source.payloads(), *declared, facts=actual)
     problem = (
         F.when(F.isnull("n_bytes"), "missing")
         .when(F.col("layer").isin(source.geometry_layers) & F.isnull("length_m"), "corrupt")

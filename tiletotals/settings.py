@@ -27,15 +27,21 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest measured size of a table that is sent to every executor, and the size of a Bloom
-# filter. Building a broadcast takes several times as much memory.
-BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 16 * 1024 * 1024)
+# The largest measured size of a table that is sent to every executor. Building the broadcast takes
+# several times as much memory.
+BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 16 * 1024**2)
+
+# The greatest size of a Bloom filter. It works well with two bytes or more for each wanted key.
+FILTER_BYTES = Limit("spark.tiletotals.filterBytes", 16 * 1024**2)
 
 # A join key with more rows than this is cut into slices of about this many rows.
 HOT_KEY_ROWS = Limit("spark.tiletotals.hotKeyRows", 2_000)
 
-# Files of up to this size in all cost less to process plainly than to salt or prefilter.
-SMALL_INPUT_BYTES = Limit("spark.tiletotals.smallInputBytes", 8 * 1024 * 1024)
+# Input of up to this size costs less to process plainly than to pin, measure or salt.
+SMALL_INPUT_BYTES = Limit("spark.tiletotals.smallInputBytes", 8 * 1024**2)
+
+# In a smaller payload table, a whole layer is read faster without first filtering out the others.
+PREFILTER_BYTES = Limit("spark.tiletotals.prefilterBytes", 1024**3)
 
 # In a larger payload table, a selective fetch first looks up which files it has to read at all.
 FILE_SKIPPING_BYTES = Limit("spark.tiletotals.fileSkippingBytes", 4 * 1024**3)

@@ -31,7 +31,8 @@ def stream_version_totals(
 ) -> DataFrame:
     """Keep each version's road length current as its tiles are listed, and return the totals.
 
-    A batch decodes only the payloads of its new tiles. `readable_m` leaves out the `n_bad` tiles.
+    A batch decodes only the payloads of its new tiles. `readable_m` leaves out the `n_bad` tiles,
+    whose payload was missing or corrupt when their batch ran.
     """
     store = store or fresh_folder(spark, "version-totals")
     totals = KeyedTable(spark, f"{store}/totals", VERSION_TOTALS, ["version"])

@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark ignores a file dated a week before the newest, such as one from a backup.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -47,7 +50,7 @@ def read_stream(spark: SparkSession, catalog: str, table: str, pace: Pace) -> Da
     if Folder(spark, catalog).holds_file(name):
         # The file source takes a folder or a pattern, but not the path of a single file.
         path = f"{catalog}/{{{name}}}"
-    reader = spark.readStream.schema(schemas.SCHEMAS[table])
+    reader = spark.readStream.schema(schemas.SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 

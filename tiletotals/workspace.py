@@ -47,9 +47,9 @@ def pin_unless_small(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else pin(rows)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` comes from so little input that the plainest plan is also the fastest."""
-    return input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
+def is_small(*tables: DataFrame) -> bool:
+    """Whether all of these come from so little input that the plainest plan is the fastest."""
+    return all(input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession) for rows in tables)
 
 
 def input_bytes(rows: DataFrame) -> int:
