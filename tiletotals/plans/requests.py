@@ -13,7 +13,7 @@ from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.settings import SEED
 from tiletotals.sources.catalog import Catalog, read_table
 from tiletotals.sources.schemas import RUN_REQUESTS
-from tiletotals.workspace import pin
+from tiletotals.workspace import pin, pin_unless_small
 
 
 def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) -> DataFrame:
@@ -30,7 +30,7 @@ def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) ->
 
     # Draws are cheaper to work out twice than to shuffle once for every run and tile.
     drawn = _draws(spans, runs, seed).where("draws > 0").select("payload_ref").distinct()
-    wanted, _ = select_payloads(pin(drawn), source.payloads())
+    wanted, _ = select_payloads(pin_unless_small(drawn), source.payloads())
     measured = join_by_handle(spans, measure_payloads(wanted))
     sums = (
         _draws(measured, runs, seed)

@@ -7,6 +7,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # There is one session, so generated code need not look for classes of its own session first.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column costs more than running a small job.
