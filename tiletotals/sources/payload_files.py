@@ -6,7 +6,6 @@ which are valid empty tiles.
 """
 
 import hashlib
-import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -43,7 +42,7 @@ def write_payload_files(payloads: DataFrame, store: str) -> int:
 
     A file appears only when it is complete, so a lost or repeated task does no harm.
     """
-    address = _address(payloads.sparkSession, store)
+    address = Folder(payloads.sparkSession, store).arrow_address()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(address)
@@ -70,7 +69,7 @@ def measure_files(tiles: DataFrame, store: str, tile_format: TileFormat = ROAD_T
 
     A file is read and summed in the same task, so its bytes never enter the JVM.
     """
-    address = _address(tiles.sparkSession, store)
+    address = Folder(tiles.sparkSession, store).arrow_address()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(address)
@@ -94,12 +93,6 @@ def measure_files(tiles: DataFrame, store: str, tile_format: TileFormat = ROAD_T
     return join_by_handle(tiles, sums)
 
 
-def _address(spark: SparkSession, store: str) -> str:
-    """The place that Spark would take `store` to mean, spelt as `pyarrow.fs` expects."""
-    address = Folder(spark, store).address()
-    return re.sub("^s3a:", "s3:", address.removeprefix("file:"))
-
-
 def _read(system: fs.FileSystem, path: str) -> bytes | None:
     try:
         with system.open_input_stream(path, compression=None) as file:

@@ -1,5 +1,6 @@
 """Small records on whatever storage the session's Hadoop configuration reaches."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ class Folder:
         """The folder's full address, which means the same from any working directory."""
         return self._system.makeQualified(self._path).toString()
 
+    def arrow_address(self) -> str:
+        """The same place, spelt as `pyarrow.fs` expects."""
+        return re.sub("^s3a:", "s3:", self.address().removeprefix("file:"))
+
     def holds_file(self, name: str) -> bool:
         """Whether a file, and not a folder, of this name lies here."""
         return self._system.isFile(self._child(name))

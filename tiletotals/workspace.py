@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiletotals.settings import SMALL_INPUT_BYTES
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -39,7 +42,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and keep them in the shared folder with their lineage cut."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with releasing_shuffles(rows.sparkSession):
+        # A DataFrame reads the setting when it is made.
+        return rows.select("*").checkpoint()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle space of a query when it ends, not at a later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def pin_unless_small(rows: DataFrame) -> DataFrame:
