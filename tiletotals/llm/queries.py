@@ -1,20 +1,38 @@
-"""The operators applied to a corpus folder, each as a report with one row per input row.
+"""The operators applied to a corpus folder, each as a flat report.
 
 The folder holds the Parquet tables `documents`, `benchmark` and `pages`. Bulky outputs, such as
 ids and cleaned texts, are given as digests, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.llm import bpe
 from tiletotals.llm.decontamination import find_contamination
+from tiletotals.llm.license_texts import NAME
+from tiletotals.llm.licenses import scan_licenses
 from tiletotals.llm.quality import judge_quality
 from tiletotals.llm.repeats import find_repeats
+from tiletotals.llm.shards import write_shards
 from tiletotals.llm.simhash import near_duplicate_groups
+from tiletotals.llm.url_filter import RULE_SCHEMA, judge_urls
 from tiletotals.llm.vocabulary import tokenizer_file
+from tiletotals.sources.literal import literal_table
+from tiletotals.workspace import fresh_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+# The host, path and verdict of the URL rules that apply unless others are given.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read_corpus(spark: SparkSession, corpus: str, table: str = "documents") -> DataFrame:
@@ -60,3 +78,39 @@ def contaminated_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Whether each document gives away a benchmark item, and which."""
     found = find_contamination(read_corpus(spark, corpus), read_corpus(spark, corpus, "benchmark"))
     return found.withColumn("n_tiles", F.coalesce(F.array_size("tiles"), F.lit(0))).drop("tiles")
+
+
+def url_verdicts(
+    spark: SparkSession, corpus: str, rules: Iterable[tuple[str, str, str]] = URL_RULES
+) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    return judge_urls(read_corpus(spark, corpus, "pages"), literal_table(spark, rules, RULE_SCHEMA))
+
+
+def document_licenses(spark: SparkSession, corpus: str) -> DataFrame:
+    """The licenses in each document, with the score of the best match.
+
+    `labels` counts all matches. The `base` columns and the word positions count only those in
+    which a license is named outright.
+    """
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = scan_licenses(read_corpus(spark, corpus))
+    return scanned.withColumn("named", F.filter("matches", lambda each: each.kind == NAME)).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("bigint").alias("n_base"),
+        F.array_min("named.start").cast("bigint").alias("first_word"),
+        F.array_max("named.start").cast("bigint").alias("last_word"),
+        labels("named").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def training_shards(spark: SparkSession, corpus: str, output: str | None = None) -> DataFrame:
+    """Write the documents as shuffled token shards, and list what each slot holds."""
+    output = output or fresh_folder(spark, "shards")
+    return write_shards(read_corpus(spark, corpus), tokenizer_file(BYTE_RANKS), output)
