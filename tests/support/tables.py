@@ -40,6 +40,9 @@ COLUMNS = {
         edited_at=TIME,
         received_at=TIME,
     ),
+    "highway_segments": dict(
+        segment_id=LONG, length=REAL, start_node=LONG, end_node=LONG, shape=pa.list_(pa.int32())
+    ),
     "catalog_layers": dict(layer=TEXT, partitioning=TEXT, content_type=TEXT),
     "catalog_versions": dict(version=LONG, committed_at=TIME),
     "run_requests": dict(run_id=LONG, layer=TEXT, version=LONG, sample_fraction=REAL),

@@ -1,12 +1,17 @@
 import math
+import random
 from itertools import pairwise
 
 import pytest
 
 from tests.support.compare import assert_rows, close_to
-from tests.support.tables import grouped, length_of, road_catalog
+from tests.support.tables import grouped, length_of, road_catalog, write_catalog
 from tests.support.wire import Segment, encode
-from tiletotals.plans.unique_length import centre_line_length, length_without_double_counts
+from tiletotals.plans.unique_length import (
+    centre_line_length,
+    highway_centre_line_length,
+    length_without_double_counts,
+)
 
 METRES_PER_UNIT = 6371008.8 * math.pi / 180e6
 
@@ -92,3 +97,36 @@ def test_copies_count_once_and_unshaped_roads_by_their_stored_length(measure):
     off_the_globe = Segment(7.0, 3, shape=(2**31 - 1, 0, 2**31 - 1, 0))
     row = measure(named, named, drawn_backwards, off_the_globe, Segment(100.0), Segment(-1.0))
     assert tuple(row) == pytest.approx((5, 187, 40, 0, 147), abs=0.3)
+
+
+@pytest.mark.parametrize(
+    "start, bearing",
+    [((48.0, 11.0), 90), ((48.0003, 11.0004), 0), ((-33.3, 179.9998), 45), ((78.2, -15.6), 152.5)],
+)
+def test_short_dual_carriageway_counts_once_wherever_it_lies(measure, start, bearing):
+    row = measure(road(start, bearing, 50), road(start, bearing, 50, aside=10, n_legs=3))
+    assert row.centre_line_m == pytest.approx(50, rel=0.02)
+
+
+def test_lone_hairpin_keeps_its_length(measure):
+    row = measure(Segment(2020.0, 1, shape=(46_000_000, 8_000_000, 0, 12_946, 180, 0, 0, -12_946)))
+    assert row.parallel_m == 0 and row.centre_line_m == pytest.approx(2020, abs=1)
+
+
+def test_place_with_very_many_roads_is_not_compared_pair_by_pair(spark, tmp_path):
+    draw = random.Random(0)
+    places = [(60 + draw.random(), 100, 12 * draw.random(), draw.random()) for _ in range(60_000)]
+    rows = [(n, 100.0, 1, 2, road((5.0, 5.0), *place).shape) for n, place in enumerate(places)]
+    catalog = write_catalog(tmp_path, highway_segments=rows)
+    [row] = highway_centre_line_length(spark, catalog.folder).collect()
+    assert row.carriageway_m == pytest.approx(6e6, rel=0.01) and 95 < row.centre_line_m < 110
+
+
+def test_highways_with_repeated_rows_and_unusable_shapes(spark, tmp_path):
+    one, other = (road((1.0, 2.0), 30, 500, aside=aside).shape for aside in (0, 15))
+    shapes = [one, (*other, 7), None, [], [5, 5], [5, 5, None, 9], [5, 5, 0, 0]]
+    lengths = [math.nan, -1.0, 20.0, math.inf, None, 3.0, 99.0]
+    rows = [(n, length, None, None, shape) for n, (length, shape) in enumerate(zip(lengths, shapes))]
+    catalog = write_catalog(tmp_path, highway_segments=rows * 2)
+    [row] = highway_centre_line_length(spark, catalog.folder).collect()
+    assert tuple(row) == pytest.approx((7, 1023, 0, 500, 523), abs=1)

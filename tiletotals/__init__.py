@@ -1,3 +1,10 @@
 """Exact and sampled totals over tiled, versioned map catalogs, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they need with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

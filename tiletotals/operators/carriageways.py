@@ -1,116 +1,173 @@
-"""Finding road that runs alongside other road, without pairing up segments.
+"""Finding road that runs alongside other road.
 
-The map is ruled with scan lines: meridians for legs that run more east-west, parallels for the
-others. Each crossing stands for the stretch of its leg between two lines. Where m roads cross a
-line close together and in much the same direction, each keeps 1/m of that stretch. Roads that
-merely cross or meet are not affected, and a lone road never loses anything. Where roads run
-together, the length of that run is right to about one line spacing.
+Legs are cut into short pieces, placed in earth-centred coordinates so that no meridian or pole is
+special. Pieces in one small cube and with much the same heading are merged into a bundle, which
+puts a fixed bound on the rows of any place, however many roads are drawn through it. Nearby
+bundles are then projected onto each other. Where m roads run together, each keeps 1/m of that
+stretch. Roads that merely cross or meet are not affected, and no road is matched with itself.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiletotals.functions.geodesy import METRES_PER_UNIT, RADIANS_PER_UNIT, UNITS_PER_DEGREE
+from tiletotals.functions.geodesy import EARTH_RADIUS_M, RADIANS_PER_UNIT
 from tiletotals.functions.totals import sum_or_zero
+from tiletotals.operators.batches import whole_groups
+
+PIECE_M = 48
+BUNDLE_M = 8
+BUNDLE_DEGREES = 5
+# A task gets whole cubes of this size, each with the bundles just beyond its faces.
+CELL_M = 2048
+MAX_GAP_M = 200
+# Less than this is the rounding of coordinates where two roads meet end to end.
+MIN_OVERLAP_M = 0.25
 
-# About 110 m between parallels. It divides 360 degrees, so meridians match across longitude 180.
-LINE_SPACING_UNITS = 1000
-N_MERIDIANS = 360 * UNITS_PER_DEGREE // LINE_SPACING_UNITS
-# Lines keep off whole degrees, where many roads are cut and would be met at their very ends.
-LINE_PHASE_UNITS = LINE_SPACING_UNITS // 2
+BUNDLES_IN_MEMORY = 10_000
+PAIRS_IN_MEMORY = 500_000
 
-# Crossings are counted per bin and compared within blocks of a line. A block therefore has a
-# fixed greatest number of rows, however many roads are drawn through it.
-OFFSET_BIN_M = 2.0
-TILT_BIN_DEGREES = 4.0
-BLOCK_BINS = 2048
+AXES = "xyz"
 
 
 def parallel_surplus(legs: DataFrame, max_gap_m: float, max_angle_degrees: float) -> DataFrame:
     """One row with `parallel_m`: the length to take off so that side-by-side roads count once.
 
-    `legs` are straight and distinct, with `latitude`, `longitude`, `north` and `east` in shape
-    units, and their length in `metres`.
+    `legs` are distinct arcs, with `latitude`, `longitude`, `north` and `east` in shape units, their
+    positive length in `metres`, and the number of their `road`.
     """
-    if not 0 <= max_angle_degrees <= 30:
-        raise ValueError("carriageways can differ in direction by 0 to 30 degrees")
-    # A leg meets its own lines at 45 degrees or more, which stretches a gap by at most root 2.
-    reach = int(max_gap_m * 2**0.5 / OFFSET_BIN_M) + 1
-    bins = (
-        _crossings(legs, max_angle_degrees)
-        .groupBy("on_meridian", "line", "offset", "tilt")
-        .agg(F.count("*").alias("n"), F.sum("metres").alias("metres"))
-    )
-    offset = F.col("offset")
-    blocks = F.sequence(_block(offset - reach), _block(offset + reach))
-    nearby = Window.partitionBy("on_meridian", "line", "block").orderBy("offset")
-    neighbours = F.collect_list(F.struct("offset", "tilt", "n"))
-
-    def add_if_alongside(so_far: Column, other: Column) -> Column:
-        across = F.cos(F.radians(F.col("tilt") * TILT_BIN_DEGREES))
-        gap = F.abs(other["offset"] - offset) * OFFSET_BIN_M * across
-        angle = F.abs(other["tilt"] - F.col("tilt")) * TILT_BIN_DEGREES
-        alongside = (gap <= max_gap_m) & (angle <= max_angle_degrees)
-        return so_far + F.when(alongside, other["n"]).otherwise(0)
-
-    side_by_side = F.aggregate("neighbours", F.lit(0).cast("bigint"), add_if_alongside)
-    return (
-        bins.withColumn("block", F.explode(blocks))
-        .withColumn("neighbours", neighbours.over(nearby.rangeBetween(-reach, reach)))
-        .where((F.col("block") == _block(offset)) & F.expr("n > 1 OR size(neighbours) > 1"))
-        .agg(sum_or_zero(F.col("metres") * (1 - 1 / side_by_side)).alias("parallel_m"))
+    if not (0 <= max_angle_degrees <= 30 and 0 <= max_gap_m <= MAX_GAP_M):
+        raise ValueError(f"carriageways can be 0 to 30 degrees and 0 to {MAX_GAP_M} metres apart")
+    reach = PIECE_M + 2 * BUNDLE_M + max_gap_m
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "cell", BUNDLES_IN_MEMORY):
+            bundles = _Bundles(block, max_gap_m, max_angle_degrees)
+            surpluses = [bundles.surplus(*pairs) for pairs in bundles.neighbours(reach)]
+            yield pa.record_batch({"surplus_m": [math.fsum(surpluses)]})
+
+    placed = _bundles(_pieces(legs))
+    for a in AXES:
+        ends = [f"floor(({a} {sign} {reach}D) / {CELL_M})" for sign in "-+"]
+        placed = placed.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS cell_{a}")
+    at_home = " AND ".join(f"cell_{a} = floor({a} / {CELL_M})" for a in AXES)
+    cells = placed.selectExpr(
+        "*", "(cell_x << 40) + (cell_y << 20) + cell_z AS cell", f"{at_home} AS at_home"
+    ).drop("cell_x", "cell_y", "cell_z")
+    found = cells.repartition("cell").sortWithinPartitions("cell")
+    return found.mapInArrow(compare, "surplus_m double").agg(
+        sum_or_zero("surplus_m").alias("parallel_m")
     )
 
 
-def _block(offset: Column) -> Column:
-    return F.floor(offset / BLOCK_BINS)
-
-
-def _crossings(legs: DataFrame, max_angle_degrees: float) -> DataFrame:
-    """Where legs cross scan lines. Near the diagonal, a leg also shows on the other set of lines,
-    with no length of its own, so that a partner just across the diagonal finds it."""
-    on_meridian = F.col("on_meridian")
-
-    def pick(for_meridians: Column, for_parallels: Column) -> Column:
-        return F.when(on_meridian, for_meridians).otherwise(for_parallels)
-
-    latitude, longitude, north, east = map(F.col, ["latitude", "longitude", "north", "east"])
-    ground_east = east * F.cos((latitude + north / 2) * RADIANS_PER_UNIT)
-    slope = F.try_divide(pick(north, ground_east), pick(ground_east, north))
-    oriented = (
-        legs.withColumn("on_meridian", F.explode(F.lit([True, False])))
-        .select(
-            "on_meridian",
-            (pick(longitude, latitude) - LINE_PHASE_UNITS).alias("along"),
-            pick(east, north).alias("advance"),
-            pick(latitude, longitude).alias("across"),
-            pick(north, east).alias("drift"),
-            F.degrees(F.atan(slope)).alias("tilt"),
-            F.when(on_meridian == (F.abs(ground_east) >= F.abs(north)), F.col("metres"))
-            .otherwise(0.0)
-            .alias("metres"),
-        )
-        .where(F.abs("tilt") <= 45 + max_angle_degrees + TILT_BIN_DEGREES)
+def _pieces(legs: DataFrame) -> DataFrame:
+    """Equal parts of each leg: the middle `x`, `y`, `z`, the direction `t*` and its `bearing`."""
+
+    def unit_vector(latitude: str, longitude: str, name: str) -> list[str]:
+        up, around = (f"({angle}) * {RADIANS_PER_UNIT}D" for angle in (latitude, longitude))
+        terms = [f"cos({up}) * cos({around})", f"cos({up}) * sin({around})", f"sin({up})"]
+        return [f"{term} AS {name}{a}" for term, a in zip(terms, AXES)]
+
+    # Between opposite points there is no one shortest way.
+    arcs = legs.where(F.col("metres") < math.pi * EARTH_RADIUS_M - 1).selectExpr(
+        "road",
+        f"metres / {EARTH_RADIUS_M}D AS arc",
+        f"ceil(metres / {PIECE_M}) AS n",
+        *unit_vector("latitude", "longitude", "from_"),
+        *unit_vector("latitude + north", "longitude + east", "to_"),
+    )
+    return arcs.selectExpr("*", "explode(sequence(1, n)) AS k").selectExpr(
+        "road",
+        f"arc / n * {EARTH_RADIUS_M}D AS metres",
+        "(k - 0.5D) / n * arc AS gone",
+        "arc - gone AS ahead",
+        f"{EARTH_RADIUS_M}D / sin(arc) AS scale",
+        *[f"(sin(ahead) * from_{a} + sin(gone) * to_{a}) * scale AS {a}" for a in AXES],
+        *[f"(cos(gone) * to_{a} - cos(ahead) * from_{a}) / sin(arc) AS t{a}" for a in AXES],
+        f"pmod(degrees(atan2(x * ty - y * tx, tz * {EARTH_RADIUS_M}D)), 360) AS bearing",
     )
-    along, advance = F.col("along"), F.col("advance")
-    # The range is half open, so two legs that join on a line cross it once between them.
-    first = F.ceil(F.least(along, along + advance) / LINE_SPACING_UNITS)
-    last = F.ceil(F.greatest(along, along + advance) / LINE_SPACING_UNITS) - 1
-    at = F.col("line") * LINE_SPACING_UNITS
-    across = F.col("across") + F.col("drift") * ((at - along) / advance)
-    narrowing = F.cos((at + LINE_PHASE_UNITS) * RADIANS_PER_UNIT)
-    offset_m = across * METRES_PER_UNIT * pick(F.lit(1.0), narrowing)
-    # A leg that is too short to be sure of a crossing also stands for those that miss.
-    n_lines = F.abs(advance) / LINE_SPACING_UNITS
-    stretch = F.col("metres") / F.when(n_lines < 1, n_lines).otherwise(last - first + 1)
-    return (
-        oriented.where(first <= last)
-        .withColumn("line", F.explode(F.sequence(first, last)))
-        .select(
-            "on_meridian",
-            F.pmod("line", N_MERIDIANS).alias("line"),
-            F.floor(offset_m / OFFSET_BIN_M).alias("offset"),
-            F.rint(F.col("tilt") / TILT_BIN_DEGREES).cast("int").alias("tilt"),
-            stretch.alias("metres"),
-        )
+
+
+def _bundles(pieces: DataFrame) -> DataFrame:
+    """Per bundle: its middle, direction and `extent`, its `metres`, and its `road` if only one."""
+    along = " + ".join(f"pmod({a}, {BUNDLE_M}) * t{a}" for a in AXES)
+    turned = pieces.selectExpr("*", "IF(bearing < 180, 1, -1) AS way", f"way * ({along}) AS along")
+    cube = [F.floor(F.col(a) / BUNDLE_M) for a in AXES]
+    merged = turned.groupBy(*cube, F.floor(F.col("bearing") % 180 / BUNDLE_DEGREES)).agg(
+        *[F.avg(a).alias(f"mean_{a}") for a in [*AXES, "along"]],
+        *[F.expr(f"avg(way * t{a}) AS t{a}") for a in AXES],
+        F.expr("max(along + metres / 2) AS front"),
+        F.expr("min(along - metres / 2) AS back"),
+        F.expr("IF(min(road) = max(road), min(road), NULL) AS road"),
+        F.sum("metres").alias("metres"),
     )
+    middle = [f"mean_{a} + ((front + back) / 2 - mean_along) * t{a} AS {a}" for a in AXES]
+    return merged.selectExpr(*middle, "tx", "ty", "tz", "front - back AS extent", "metres", "road")
+
+
+class _Bundles:
+    """The bundles of some whole cells. Those that are not `at_home` only serve as neighbours."""
+
+    def __init__(self, block: pa.RecordBatch, max_gap_m: float, max_angle_degrees: float):
+        self.max_gap_m, self.min_cosine = max_gap_m, math.cos(math.radians(max_angle_degrees))
+        self.cell = np.unique(block["cell"], return_inverse=True)[1]
+        self.at_home = np.flatnonzero(block["at_home"])
+        self.middle = np.column_stack([block[a] for a in AXES])
+        direction = np.column_stack([block[f"t{a}"] for a in AXES])
+        self.direction = direction / np.linalg.norm(direction, axis=1, keepdims=True)
+        self.half = block["extent"].to_numpy() / 2
+        # How many roads lie side by side in the bundle, on average.
+        self.depth = block["metres"].to_numpy() / (2 * self.half)
+        self.road = block["road"].fill_null(0).to_numpy()
+        self.is_single = block["road"].is_valid().to_numpy(zero_copy_only=False)
+
+    def neighbours(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each bundle at home, paired with those in the 27 grid boxes around it, itself included."""
+        side = int(CELL_M / reach) + 8
+        strides = side ** np.arange(3)
+        box = self.cell * side**3 + (self.middle // reach).astype(np.int64) @ strides % side**3
+        order = np.argsort(box)
+        steps = np.array(list(itertools.product([-1, 0, 1], repeat=3))) @ strides
+        own = box[self.at_home, None]
+        around = own - own % side**3 + (own + steps) % side**3
+        first = np.searchsorted(box[order], around)
+        counts = np.searchsorted(box[order], around, "right") - first
+        portion = counts.sum(axis=1).cumsum() // PAIRS_IN_MEMORY
+        for some in np.split(np.arange(len(own)), np.flatnonzero(np.diff(portion)) + 1):
+            sizes = counts[some].ravel()
+            places = np.repeat(first[some].ravel() - sizes.cumsum() + sizes, sizes)
+            partners = order[places + np.arange(len(places))]
+            yield np.repeat(self.at_home[some], counts[some].sum(axis=1)), partners
+
+    def surplus(self, a: np.ndarray, b: np.ndarray) -> float:
+        """What the bundles `a` give up, found by sweeping along each over its partners' overlaps."""
+        a, b, start, stop = self._overlaps(a, b)
+        same_road = self.is_single[a] & self.is_single[b] & (self.road[a] == self.road[b])
+        own = np.where(same_road, self.depth[b], np.minimum(self.depth[b], a == b))
+        # Whole thousandths come back to exactly zero at the end of each bundle.
+        depths = np.rint(1000 * np.column_stack([self.depth[b] - own, self.depth[b]]))
+        bundle, place = np.tile(a, 2), np.concatenate([start, stop])
+        order = np.lexsort([place, bundle])
+        foreign, total = np.vstack([depths, -depths])[order].cumsum(axis=0)[:-1].T
+        metres = np.diff(place[order]) * self.depth[bundle[order][:-1]]
+        return float(metres @ (foreign / np.maximum(total, 1)))
+
+    def _overlaps(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs that run together, and from where to where along `a` they do."""
+        cosine = np.vecdot(self.direction[a], self.direction[b])
+        alike = (np.abs(cosine) >= self.min_cosine) | (a == b)
+        a, b, cosine = a[alike], b[alike], cosine[alike]
+        apart = self.middle[b] - self.middle[a]
+        ahead, shadow = np.vecdot(apart, self.direction[a]), self.half[b] * np.abs(cosine)
+        start = np.maximum(ahead - shadow, -self.half[a])
+        stop = np.minimum(ahead + shadow, self.half[a])
+        centre = (start + stop) / 2
+        apart += ((centre - ahead) / cosine)[:, None] * self.direction[b]
+        gap = np.linalg.norm(apart - centre[:, None] * self.direction[a], axis=1)
+        together = ((stop - start > MIN_OVERLAP_M) & (gap <= self.max_gap_m)) | (a == b)
+        return a[together], b[together], start[together], stop[together]

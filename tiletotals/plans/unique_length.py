@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.functions.geodesy import great_circle_m
+from tiletotals.functions.nested import finite_or_zero
 from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.carriageways import parallel_surplus
 from tiletotals.operators.legs import straight_legs
 from tiletotals.operators.payloads import count_handles, segments_of
 from tiletotals.settings import ROAD_LAYER, VERSION
-from tiletotals.sources.catalog import Catalog
+from tiletotals.sources.catalog import Catalog, read_table
+from tiletotals.sources.schemas import HIGHWAYS
 from tiletotals.workspace import pin
 
 
@@ -56,13 +58,31 @@ def centre_line_length(
     """
     source = Catalog(spark, catalog)
     handles = source.manifest(layer, version).select("payload_ref").distinct()
-    unnamed = F.expr("IF(segment_id = 0, struct(payload_ref, pos), NULL)")
+    unnamed = F.expr("IF(segment_id = 0, struct(payload_ref, pos), NULL) AS unnamed")
     roads = (
         segments_of(handles, source.payloads(), ["segment_id", "length", "shape"])
         .groupBy("segment_id", unnamed)
         .agg(F.expr("max(struct(size(shape), length, shape)) AS fullest"))
-        .select("fullest.length", "fullest.shape")
+        .selectExpr("xxhash64(segment_id, unnamed) AS road", "fullest.length", "fullest.shape")
     )
+    return _centre_line(roads, max_gap_m, max_angle_degrees)
+
+
+def highway_centre_line_length(
+    spark: SparkSession, catalog: str, max_gap_m: float = 30.0, max_angle_degrees: float = 20.0
+) -> DataFrame:
+    """Measure `centre_line_length` for the table of main roads, whose rows are plain segments.
+
+    A shape that is null or holds a null is unusable, and a length that is not finite counts as 0.
+    """
+    usable = F.expr("IF(forall(shape, value -> value IS NOT NULL), shape, array()) AS shape")
+    length = finite_or_zero(F.col("length")).alias("length")
+    segments = read_table(spark, catalog, HIGHWAYS)
+    roads = segments.select(F.col("segment_id").alias("road"), length, usable).distinct()
+    return _centre_line(roads, max_gap_m, max_angle_degrees)
+
+
+def _centre_line(roads: DataFrame, max_gap_m: float, max_angle_degrees: float) -> DataFrame:
     # Roads without a usable shape fall into the one group whose coordinates are null.
     course = ["latitude", "longitude", "north", "east"]
     legs = pin(
@@ -70,6 +90,7 @@ def centre_line_length(
         .groupBy(*course)
         .agg(
             F.count("*").alias("n_copies"),
+            F.min("road").alias("road"),
             F.count_if("is_first").alias("n_roads"),
             F.expr("sum(IF(latitude IS NULL, greatest(length, 0), 0)) AS unshaped_m"),
         )
@@ -81,7 +102,6 @@ def centre_line_length(
         sum_or_zero(F.expr("coalesce(n_copies * metres, unshaped_m)")).alias("carriageway_m"),
         sum_or_zero(F.expr("(n_copies - 1) * metres")).alias("overlap_m"),
     )
-    distinct = F.col("carriageway_m") - F.col("overlap_m")
-    return sums.withColumn("parallel_m", F.least(parallel.scalar(), distinct)).withColumn(
-        "centre_line_m", distinct - F.col("parallel_m")
+    return sums.withColumn("parallel_m", parallel.scalar()).selectExpr(
+        "*", "carriageway_m - overlap_m - parallel_m AS centre_line_m"
     )

@@ -7,6 +7,7 @@ LAYERS = "catalog_layers"
 VERSIONS = "catalog_versions"
 RUN_REQUESTS = "run_requests"
 AREAS = "map_areas"
+HIGHWAYS = "highway_segments"
 
 SEGMENT = (
     "struct<length: double, segment_id: bigint, start_node: bigint, end_node: bigint,"
@@ -27,8 +28,12 @@ SCHEMAS = {
     VERSIONS: "version bigint, committed_at timestamp",
     RUN_REQUESTS: "run_id bigint, layer string, version bigint, sample_fraction double",
     AREAS: "area_id bigint, area_name string, south double, west double, north double, east double",
+    HIGHWAYS: "segment_id bigint, length double, start_node bigint, end_node bigint, shape array<int>",
 }
 
+# The feed as totals read it. Counting a list's elements would otherwise read all of their fields.
+UPDATE_LENGTHS = SCHEMAS[UPDATES].replace(SEGMENT, "struct<length: double>")
+
 # The values of `partitioning` and `content_type` in a layer's description.
 QUADTREE = "quadtree"
 GENERIC = "generic"
