@@ -4,6 +4,8 @@ Many starts are tried on a grid summary of fixed size. Spark then runs Lloyd's i
 best of them over all points, which seldom takes more than two passes.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ Point = tuple[float, float]
 
 GRID_CELLS_ACROSS = 64
 STARTS = 16
-MAX_PASSES = 30
 # Iteration ends when moving the centres would save less than this share of the squared distances.
 MIN_GAIN = 1e-3
 
@@ -28,7 +29,6 @@ def nearest_centre(centres: list[Point]) -> Column:
 def fit_centres(points: DataFrame, k: int, seed: int = SEED) -> list[Point]:
     """Centres of `k` non-empty groups of pinned points, or of every distinct point if fewer."""
     centres = _best_start(points, k, np.random.default_rng(seed))
-    passes = 0
     while centres:
         groups = _assign(points, centres)
         means = [tuple(g.low) if g.low == g.high else (g.x, g.y) for g in groups]
@@ -40,9 +40,9 @@ def fit_centres(points: DataFrame, k: int, seed: int = SEED) -> list[Point]:
             used = [centres[g.centre] for g in groups]
             moves = np.square(np.subtract(means, used)).sum(axis=1)
             gain = np.dot(moves, [g.n for g in groups])
-            if gain <= MIN_GAIN * sum(g.cost for g in groups) or passes >= MAX_PASSES:
+            if gain <= MIN_GAIN * sum(g.cost for g in groups):
                 return used
-        centres, passes = means, passes + 1
+        centres = means
     return []
 
 
@@ -89,11 +89,10 @@ def _weighted_kmeans(
     while len(centres) < k and odds.any():
         centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
         odds = weights * distances().min(axis=1)
-    for _ in range(MAX_PASSES):
-        nearest, before = distances().argmin(axis=1), centres.copy()
+    before = math.inf
+    while (cost := float(weights @ distances().min(axis=1))) < before:
+        nearest, before = distances().argmin(axis=1), cost
         for index in np.unique(nearest):
             members = nearest == index
             centres[index] = np.average(places[members], axis=0, weights=weights[members])
-        if np.array_equal(centres, before):
-            break
-    return float(weights @ distances().min(axis=1)), centres.tolist()
+    return cost, centres.tolist()
