@@ -8,22 +8,12 @@ from tests.support.odd_catalog import odd_catalog
 from tests.support.tables import PROTOBUF, ROADS, Tables, at, write_catalog
 from tests.support.wire import tile_of
 from tiletotals.session import build_session
-from tiletotals.settings import (
-    BROADCAST_BYTES,
-    EDGES_PER_TASK,
-    FILE_SKIPPING_BYTES,
-    HOT_KEY_ROWS,
-    PREFILTER_BYTES,
-    SMALL_INPUT_BYTES,
-)
+from tiletotals.settings import BROADCAST_BYTES, EDGES_PER_TASK, HOT_KEY_ROWS
 from tiletotals.sources.storage import Folder
 
 # Limits so low that a tiny catalog gets the plans of a huge one, far from UTC.
 AS_IF_HUGE = {
     BROADCAST_BYTES.key: 0,
-    SMALL_INPUT_BYTES.key: 0,
-    PREFILTER_BYTES.key: 0,
-    FILE_SKIPPING_BYTES.key: 0,
     HOT_KEY_ROWS.key: 3,
     EDGES_PER_TASK.key: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -31,6 +21,9 @@ AS_IF_HUGE = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 
+# Tests run much code a few times, which the optimising compiler would only slow down.
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,13 +34,14 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
-            "spark.ui.retainedJobs": "10",
-            "spark.ui.retainedStages": "10",
-            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "300",
+            "spark.ui.retainedStages": "2000",
+            "spark.sql.ui.retainedExecutions": "100",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -32,7 +32,7 @@ from tiletotals.sources.commits import CommitConflict
 def contents(spark, folder):
     """The bytes of every tile of a catalog, by layer, version and id."""
     catalog = Catalog(spark, folder)
-    payloads = dict(rows_of(catalog.payloads().select("payload_ref", "payload")))
+    payloads = dict(rows_of(catalog.payloads().rows().select("payload_ref", "payload")))
     return {row[:3]: payloads.get(row[3]) for row in rows_of(catalog.tiles())}
 
 
@@ -67,7 +67,7 @@ def test_kept_versions_read_as_before_expiry(spark, odd, output):
     kept = {tile: data for tile, data in contents(spark, odd.folder).items() if tile[1] >= 4}
     compacted = Catalog(spark, output)
     assert contents(spark, output) == kept
-    assert {row[0] for row in rows_of(compacted.payloads())} == odd.payloads.keys() - expired
+    assert {row[0] for row in rows_of(compacted.payloads().rows())} == odd.payloads.keys() - expired
     assert compacted.committed_versions == [4, 5, 6]
     assert files_in(odd.folder) == before
 
@@ -81,7 +81,7 @@ def test_with_few_versions_only_unlisted_payloads_expire(spark, odd):
 def test_tiles_resolve_to_the_same_bytes_after_merging(spark, huge_odd, output):
     merge_identical_payloads(spark, huge_odd.folder, output)
     assert contents(spark, output) == contents(spark, huge_odd.folder)
-    stored = [row[1] for row in rows_of(Catalog(spark, output).payloads()) if row[1] is not None]
+    stored = [row[1] for row in rows_of(Catalog(spark, output).payloads().rows()) if row[1] is not None]
     assert sorted(stored) == sorted(set(huge_odd.payloads.values()) - {None})
 
 

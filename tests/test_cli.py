@@ -1,8 +1,15 @@
+import re
+from pathlib import Path
+
 import pytest
+from google.protobuf import descriptor_pb2
 
 from tests.support.compare import assert_rows
+from tests.support.tables import ROADS, add_rows
+from tests.support.wire import DELIMITED, VARINT, field, varint
 from tiletotals.cli import main
 from tiletotals.jobs import JOBS
+from tiletotals.sources.payload_files import file_name
 
 
 @pytest.fixture
@@ -69,3 +76,52 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             main([*arguments, "--help"])
         assert "catalog" in capsys.readouterr().out
+
+
+@pytest.fixture
+def run_on_files(spark, tmp_path, output):
+    """Commands on a file store with its own message type. Only version 4 is whole."""
+    files = descriptor_pb2.FileDescriptorSet()
+    file = files.file.add(name="net.proto", syntax="proto3")
+    file.message_type.add(name="Pipe").field.add(name="metres", number=2, type="TYPE_INT32")
+    net = file.message_type.add(name="Net")
+    net.field.add(name="pipes", number=7, type_name="Pipe", label="LABEL_REPEATED")
+    (tmp_path / "net.pb").write_bytes(files.SerializeToString())
+    pipe = field(7, DELIMITED, field(2, VARINT, varint(700)))
+    # The last payload is cut short for the test.
+    for handle, payload in {"two": pipe * 2, "none": b"", "cut": pipe[:-1]}.items():
+        path = Path(tmp_path, "store", file_name(handle))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(payload)
+    listed = [(4, "two"), (4, "none"), (5, "two"), (5, "absent"), (6, "cut")]
+    add_rows(tmp_path, "tile_manifest", [(ROADS, version, name, name) for version, name in listed])
+    common = f"--catalog {tmp_path} --store {tmp_path}/store --descriptor-set {tmp_path}/net.pb"
+    common += " --message Net --list-field pipes --length-field metres"
+
+    def command(name, *options):
+        own = {"exact": [], "publish": ["--output", output]}.get(name, ["--rate", "1e4", "--seed", "1"])
+        return main([name, *common.split(), *own, *options], spark)
+
+    return command
+
+
+@pytest.mark.parametrize(
+    "name, report",
+    [
+        ("estimate", r"Estimated road length: 1[34]\d\dm"),
+        ("estimate-from-files", r"Estimated road length: 1[34]\d\dm"),
+        ("exact", "Road length: 1400m"),
+        ("publish", "Published 1.400 km as version 0"),
+    ],
+)
+def test_main_jobs_on_a_file_store(run_on_files, caplog, tmp_path, name, report):
+    failures = {
+        "--version=5": "status 'bad_tile'",
+        "--version=6": "status 'bad_tile'",
+        "--version=7": "status 'empty'",
+        f"--store={tmp_path}/nowhere": "no payload store",
+        "--length-field=miles": "no number Net.pipes[].miles",
+    }
+    for option, complaint in failures.items():
+        assert run_on_files(name, option) == 1 and complaint in caplog.messages[-1]
+    assert run_on_files(name) == 0 and re.match(report, caplog.messages[-1])

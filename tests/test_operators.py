@@ -13,11 +13,11 @@ from tests.support.tables import grouped
 from tiletotals.functions.draws import poisson_quantile, uniform
 from tiletotals.functions.totals import format_kilometres, format_total, scale_estimate
 from tiletotals.operators.components import connected_components
-from tiletotals.operators.joins import fits_broadcast, lookup_join, prefilter, salted_join
+from tiletotals.operators.joins import fits_broadcast, lookup_join, salted_join
 from tiletotals.operators.percentiles import weighted_percentiles
 from tiletotals.operators.sampling import fixed_size_sample, poisson_sample, sample_partitions
 from tiletotals.operators.totals import estimate_total, global_sum, partition_sum
-from tiletotals.settings import BROADCAST_BYTES, EDGES_PER_TASK, FILTER_BYTES, HOT_KEY_ROWS
+from tiletotals.settings import BROADCAST_BYTES, EDGES_PER_TASK, HOT_KEY_ROWS
 from tiletotals.sources.literal import literal_table
 
 NESTED = "partition_id string, segment array<struct<length: double>>"
@@ -129,23 +129,6 @@ def test_broadcast_depends_on_measured_bytes(spark, as_if_huge):
         assert "SortMergeJoin" in plan_of(lookup_join(rows, wide, ["key"], ["id"]))
 
 
-def test_prefilter_keeps_all_wanted_keys_and_few_others(spark, as_if_huge):
-    kept = prefilter(spark.range(1_000_000), spark.range(200_000), "id")
-    n_wanted, n_other = kept.selectExpr("count_if(id < 200000)", "count_if(id >= 200000)").first()
-    assert n_wanted == 200_000 and n_other < 100
-
-
-def test_overfull_prefilter_loses_nothing(spark, as_if_huge):
-    with settings(spark, {FILTER_BYTES.key: 0}):
-        kept = prefilter(spark.range(50_000), spark.range(20_000), "id")
-    assert kept.where("id < 20000").count() == 20_000
-
-
-def test_prefilter_refuses_keys_of_different_types(spark):
-    with pytest.raises(TypeError, match="same types"):
-        prefilter(spark.range(5), spark.range(5).selectExpr("int(id) AS id"), "id")
-
-
 def test_components_of_a_scrambled_chain_a_star_and_loops(spark):
     dice = random.Random(3)
     nodes = dice.sample(range(-5000, 5000), 3000)

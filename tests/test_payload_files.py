@@ -6,7 +6,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import road_catalog
 from tests.support.wire import tile_of
 from tiletotals.plans.maintenance import export_payload_files
-from tiletotals.plans.road_length import estimate_from_files, estimate_road_length
+from tiletotals.plans.road_length import estimate_from_files, estimate_with_evidence
 from tiletotals.sources.payload_files import file_name
 
 
@@ -17,7 +17,7 @@ def test_files_give_the_same_estimate_as_the_table(spark, odd, output, version):
     files = {path: path.read_bytes() for path in Path(output).glob("*/*")}
     assert files == {Path(output, file_name(handle)): data for handle, data in stored.items()}
 
-    from_table = estimate_road_length(spark, odd.folder, version=version, rate=3).first()
+    from_table = estimate_with_evidence(spark, odd.folder, version=version, rate=3).first()
     handles, lengths = odd.handles(version), odd.lengths(version)
     sizes = {handle: len(data) for handle, data in stored.items()}
     expected = [

@@ -1,11 +1,11 @@
 import pytest
 
 from tests.support.compare import assert_rows, kilometres, rows_of
-from tests.support.tables import ROADS, at, write_catalog
+from tests.support.tables import ROADS, add_rows, at, write_catalog
 from tests.support.wire import tile_of
 from tiletotals.plans.publishing import backfill_published_totals, publish_road_length_km
 from tiletotals.sources.catalog import Catalog
-from tiletotals.sources.commits import CommitConflict
+from tiletotals.sources.commits import CommitConflict, WrongStore
 from tiletotals.sources.published import read_published
 
 BACKFILLED = [
@@ -81,3 +81,24 @@ def test_backfill_spans_many_blocks_of_versions(spark, tmp_path):
     )
     expected = [(v, "published", n, f"{n + 1}.000") for n, v in enumerate(versions)]
     assert_rows(backfill_published_totals(spark, catalog.folder), expected)
+
+
+def test_backfill_refuses_the_totals_of_another_layer_or_catalog(spark, four_tiles, odd, output):
+    publish_road_length_km(spark, four_tiles.folder, output)
+    for catalog, layer in [(four_tiles, "other"), (odd, ROADS)]:
+        with pytest.raises(WrongStore):
+            backfill_published_totals(spark, catalog.folder, output, layer)
+
+
+def test_late_payload_cannot_put_an_older_total_on_top(spark, tmp_path, output):
+    catalog = write_catalog(
+        tmp_path / "input",
+        tile_manifest=[(ROADS, version, "tile", str(version)) for version in (1, 2, 3)],
+        tile_payloads=[("2", tile_of(2000.0))],
+        catalog_versions=[(version, at(version)) for version in (1, 2, 3)],
+    )
+    backfill_published_totals(spark, catalog.folder, output)
+    add_rows(catalog.folder, "tile_payloads", [("1", tile_of(1000.0)), ("3", tile_of(3000.0))])
+    with pytest.raises(CommitConflict, match=r"versions \[1\] cannot follow 3"):
+        backfill_published_totals(spark, catalog.folder, output)
+    assert texts(spark, output) == [(0, "2.000"), (1, "3.000")]

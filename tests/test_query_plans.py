@@ -1,20 +1,21 @@
 """What the jobs read, and what they leave unread."""
 
+import re
+
 import pytest
-from pyspark import SparkContext
 
-from tests.support.compare import assert_rows, plan_of, rows_of, settings
+from tests.support.compare import plan_of
+from tests.support.history import executions
 from tests.support.tables import ROADS
-from tiletotals.operators import payloads, sampling
-from tiletotals.operators.selective import select_payloads
-from tiletotals.plans.edits import project_nested_lengths
+from tiletotals.operators import sampling
+from tiletotals.plans import pending
+from tiletotals.plans.edits import project_nested_lengths, sum_nested_tiles
 from tiletotals.plans.history import changed_tiles
 from tiletotals.plans.maintenance import layer_inventory
-from tiletotals.plans.road_length import estimate_road_length, exact_road_length
-from tiletotals.plans.tiles import sample_partitions, scan_layer, tile_lengths
-from tiletotals.settings import BROADCAST_BYTES
+from tiletotals.plans.road_length import estimate_road_length
+from tiletotals.plans.tiles import sample_partitions, scan_layer
 from tiletotals.sources.catalog import Catalog
-from tiletotals.sources.literal import literal_table
+from tiletotals.streaming.edits import stream_live_road_length, stream_tile_length_upserts
 
 
 def test_layer_and_version_reach_the_scan(spark, sample_map):
@@ -28,43 +29,35 @@ def test_listing_jobs_read_no_payload(spark, sample_map, job):
     assert "tile_payloads" not in plan_of(job(spark, sample_map.folder))
 
 
-def test_projection_reads_one_nested_field(spark, sample_map):
-    plan = plan_of(project_nested_lengths(spark, sample_map.folder))
-    assert "segment:array<struct<length:double>>" in plan
-
-
-@pytest.mark.parametrize("job", [exact_road_length, tile_lengths])
-def test_payloads_are_decoded_once_where_they_are_read(spark, huge_odd, job):
-    [_, below_decoding] = plan_of(job(spark, huge_odd.folder)).split("MapInArrow")
-    assert "Exchange" not in below_decoding.split("FileScan")[0]
-
-
-def test_payloads_in_a_single_file_are_dealt_out_to_be_decoded(spark, sample_map, monkeypatch):
-    expected = rows_of(tile_lengths(spark, sample_map.folder))
-    monkeypatch.setattr(payloads, "MIN_TASK_BYTES", 1000)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-    dealt_out = tile_lengths(spark, sample_map.folder)
-    assert "REPARTITION_BY_NUM" in plan_of(dealt_out).split("MapInArrow")[1]
-    assert_rows(dealt_out, expected)
-
-
-def test_estimate_without_evidence_works_on_the_sample_alone(spark, huge_odd):
-    plan = plan_of(estimate_road_length(spark, huge_odd.folder, rate=0.1, evidence=False))
-    assert "tile_manifest" not in plan and "collect_list" not in plan
+@pytest.mark.parametrize(
+    "job",
+    [
+        project_nested_lengths,
+        sum_nested_tiles,
+        pending.pending_tile_sums,
+        pending.pending_sample_sum,
+        pending.pending_scaled_sum,
+        pending.pending_report,
+        pending.estimate_pending_length,
+        pending.exact_pending_length,
+        pending.publish_pending_length,
+        stream_tile_length_upserts,
+        stream_live_road_length,
+    ],
+)
+def test_feed_is_read_with_one_nested_field(spark, odd, job):
+    with executions(spark) as seen:
+        job(spark, odd.folder).collect()
+    read = re.findall(r"ReadSchema: .*segment:array<struct<(.*?)>", "".join(each.plan for each in seen))
+    assert set(read) == {"length:double"}
+
+
+def test_estimate_gathers_no_ids_and_leaves_payloads_out_of_the_scan(spark, huge_odd):
+    plan = plan_of(estimate_road_length(spark, huge_odd.folder, rate=0.1))
+    assert "collect_list" not in plan and "payload:binary" not in plan
 
 
 def test_tiles_are_drawn_before_the_listing_is_shuffled(spark, sample_map):
     tiles = Catalog(spark, sample_map.folder).tiles(ROADS, 4)
     [_, below_shuffle] = plan_of(sampling.sample_partitions(tiles, 0.1)).split("Exchange")
     assert "xxhash64" in below_shuffle
-
-
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_selective_fetch_reads_only_the_files_that_it_needs(spark, huge_odd, broadcast_bytes):
-    tiles = literal_table(spark, [("water",), ("water",), ("nowhere",)], "payload_ref string")
-    fixed_plan = {BROADCAST_BYTES.key: broadcast_bytes, "spark.sql.adaptive.enabled": False}
-    with settings(spark, fixed_plan):
-        wanted, few = select_payloads(tiles, Catalog(spark, huge_odd.folder).payloads())
-        assert wanted.collect() == [("water", b"")] and few == bool(broadcast_bytes)
-    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 1 < len(wanted.inputFiles())

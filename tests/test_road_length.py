@@ -11,9 +11,10 @@ from tests.support.compare import (
 )
 from tests.support.tables import ROADS, road_catalog
 from tests.support.wire import encode, tile_of
-from tiletotals.plans.pending import estimate_pending_length
+from tiletotals.operators.totals import estimate_total
+from tiletotals.plans.pending import estimate_pending_length, pending_report, pending_tile_sums
 from tiletotals.plans.requests import run_requested_totals
-from tiletotals.plans.road_length import estimate_road_length, exact_road_length
+from tiletotals.plans.road_length import estimate_with_evidence, exact_road_length
 
 
 def status_of(lengths):
@@ -50,7 +51,7 @@ def test_layers_and_versions_stay_apart(spark, four_tiles, layer, version, expec
 @pytest.mark.parametrize("version, rate", [(3, 0.3), (4, 2.5)])
 def test_estimate_follows_from_its_draws(spark, tables, version, rate):
     lengths = tables.lengths(version)
-    [row] = estimate_road_length(spark, tables.folder, version=version, rate=rate).collect()
+    [row] = estimate_with_evidence(spark, tables.folder, version=version, rate=rate).collect()
     drawn = [lengths[name] for name in row.drawn]
     assert (row.n_tiles, row.status) == (len(lengths), status_of(drawn))
     assert row.drawn == sorted(row.drawn)
@@ -63,7 +64,7 @@ def test_estimate_follows_from_its_draws(spark, tables, version, rate):
 
 
 def test_default_estimate_draws_one_tile_in_a_thousand(spark, large_map):
-    [row] = estimate_road_length(spark, large_map.folder).collect()
+    [row] = estimate_with_evidence(spark, large_map.folder).collect()
     lengths = large_map.lengths()
     assert_plausible_count(len(row.drawn), len(lengths) / 1000)
     assert row.estimate_m == close_to(sum(lengths[name] for name in row.drawn) / 0.001)
@@ -72,24 +73,30 @@ def test_default_estimate_draws_one_tile_in_a_thousand(spark, large_map):
 def test_bad_tiles_that_are_not_drawn_do_no_harm(spark, tmp_path):
     sound = {f"t{number}": tile_of(number) for number in range(40)}
     intact = road_catalog(tmp_path / "a", sound)
-    before = estimate_road_length(spark, intact.folder, rate=0.2).first()
+    before = estimate_with_evidence(spark, intact.folder, rate=0.2).first()
     damaged = {name: data if name in before.drawn else data[:-1] for name, data in sound.items()}
-    after = estimate_road_length(spark, road_catalog(tmp_path / "b", damaged).folder, rate=0.2)
+    after = estimate_with_evidence(spark, road_catalog(tmp_path / "b", damaged).folder, rate=0.2)
     assert before.status == "ok" and after.first() == before
 
 
 @pytest.mark.parametrize("rate", [0, -0.1, math.nan, math.inf])
 def test_bad_rate_is_refused_before_reading(spark, rate):
     with pytest.raises(ValueError, match="finite and positive"):
-        estimate_road_length(spark, "no such folder", rate=rate)
+        estimate_with_evidence(spark, "no such folder", rate=rate)
 
 
 def test_nested_tiles_are_estimated_like_encoded_ones(spark, tables, tmp_path):
     edited = tables.edited_tiles()
     pending = {name: encode(*tile) for name, tile in edited.items() if tile is not None}
-    encoded = estimate_road_length(spark, road_catalog(tmp_path, pending).folder, rate=0.1)
+    encoded = estimate_with_evidence(spark, road_catalog(tmp_path, pending).folder, rate=0.1)
     expected = rows_of(encoded.selectExpr("size(drawn)", "status", "estimate_m", "report"))
-    assert_rows(estimate_pending_length(spark, tables.folder).drop("sample_sum_m"), expected)
+    nested = estimate_total(pending_tile_sums(spark, tables.folder), lambda tiles: tiles, 0.1)
+    assert_rows(nested.drop("sample_sum_m"), expected)
+
+
+def test_pending_report_is_that_of_the_whole_estimate(spark, sample_map):
+    [report] = pending_report(spark, sample_map.folder).first()
+    assert report and report == estimate_pending_length(spark, sample_map.folder).first().report
 
 
 def test_requested_runs(spark, tables):

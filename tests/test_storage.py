@@ -55,6 +55,9 @@ def test_keyed_table_through_merges_replays_and_folding(
         table.merge(frame.selectExpr("name", "0 AS value"), step)
         expected |= changes
         assert_rows(table.read(), [item for item in expected.items() if item[1] is not None])
+    wanted = literal_table(spark, [("a",), ("a",), ("b",), ("y",)], "name string")
+    assert_rows(table.look_up(wanted), [("a", 5)])
+    assert table.log.live() == CommitLog(spark, output).live()
     assert [commit.number for commit in table.log.live()] == live
 
 

@@ -9,16 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_rows, close_to, rows_of, settings
+from tests.support.history import executions
 from tests.support.tables import COLUMNS, ROADS, add_rows, at, grouped, length_of, write_catalog
-from tiletotals.sources.commits import CommitLog
-from tiletotals.streaming import listing
+from tiletotals.sources.commits import CommitLog, WrongStore
+from tiletotals.sources.storage import Folder
+from tiletotals.streaming import edits as edit_stream
+from tiletotals.streaming import listing, uploads
 from tiletotals.streaming.edits import (
     stream_daily_updates,
     stream_live_road_length,
     stream_tile_length_upserts,
 )
 from tiletotals.streaming.listing import stream_sampled_estimates, stream_version_totals
-from tiletotals.streaming.runner import STATE_SETTINGS, Pace
+from tiletotals.streaming.runner import STATE_SETTINGS, Pace, run_stream
 from tiletotals.streaming.uploads import stream_overdue_payloads
 
 
@@ -149,14 +152,16 @@ def test_late_older_edit_does_not_revive_a_deleted_tile(spark, tmp_path, output)
 
 def test_superseded_lengths_leave_no_residue_in_live_totals(spark, tmp_path, output):
     catalog = write_catalog(tmp_path / "input")
-    for hour, lengths in enumerate([[0.1, 1e9 + 0.7, 1e300], [0.25, 0.0, 0.0]]):
+    batches = [[0.1, 1e9 + 0.7, 1e300, 3e13 + 1], [1.7e308, -7e40, 0.0], [0.25, 0.0, 0.0, 0.0]]
+    for hour, lengths in enumerate(batches):
         edits = [
             (10 * hour + n, f"00{n}", False, [{"length": length}], 1, at(hour), at(hour))
             for n, length in enumerate(lengths)
         ]
         add_rows(catalog.folder, "tile_updates", edits)
         totals = stream_live_road_length(spark, catalog.folder, output)
-    assert rows_of(totals) == [("00", 3, 3, 0, 0.25)]
+        assert totals.first().length_m == close_to(max(lengths))
+    assert rows_of(totals) == [("00", 4, 4, 0, 0.25)]
 
 
 def test_only_tiles_that_enter_the_sample_are_fetched(spark, tmp_path, output, fetches):
@@ -167,3 +172,42 @@ def test_only_tiles_that_enter_the_sample_are_fetched(spark, tmp_path, output, f
         samples.append(set(estimate.drawn))
     assert list(map(set, fetched)) == [samples[0], samples[1] - samples[0]]
     assert 0 < len(fetched[1]) < 10
+
+
+def test_store_of_other_settings_is_refused(spark, four_tiles, odd, output):
+    stream_sampled_estimates(spark, four_tiles.folder, output)
+    for name, value in {"catalog": odd.folder, "layer": "other", "seed": 1, "size": 2}.items():
+        with pytest.raises(WrongStore, match=f"another {name}"):
+            stream_sampled_estimates(spark, store=output, **{"catalog": four_tiles.folder, name: value})
+    with pytest.raises(WrongStore, match="another job"):
+        stream_version_totals(spark, four_tiles.folder, output)
+
+
+@pytest.mark.parametrize(
+    "module, job", [(uploads, stream_overdue_payloads), (edit_stream, stream_live_road_length)]
+)
+def test_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, monkeypatch, module, job):
+    for table in ("catalog_layers", "catalog_versions"):
+        add_rows(tmp_path, table, [])
+    for batch in range(6):
+        names = {n: f"00{n}" for n in range(50 * batch, 50 * batch + 50)}
+        listed = [(ROADS, 0, name, name, None, None, at(0)) for name in names.values()]
+        add_rows(tmp_path, "tile_manifest", listed)
+        add_rows(tmp_path, "tile_payloads", [(f"unlisted {n}", b"") for n in names])
+        add_rows(tmp_path, "tile_updates", [(*each, False, [], 1, at(0), at(0)) for each in names.items()])
+    costs, listings, list_names = [], [], Folder.names
+
+    def watched_run(stream, store, on_batch, *more):
+        def watched(batch, step):
+            listings.clear()
+            with executions(spark) as seen:
+                on_batch(batch, step)
+            costs.append((sum(each.shuffled_rows for each in seen), len(listings)))
+
+        run_stream(stream, store, watched, *more)
+
+    monkeypatch.setattr(module, "run_stream", watched_run)
+    monkeypatch.setattr(Folder, "names", lambda *args: listings.append(args) or list_names(*args))
+    job(spark, str(tmp_path), pace=Pace(files_per_batch=1))
+    shuffled, listed = zip(*costs)
+    assert listed == (0,) * 6 and 0 < shuffled[5] <= shuffled[2]

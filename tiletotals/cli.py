@@ -10,12 +10,21 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tiletotals.functions.totals import format_total, run_status
 from tiletotals.jobs import JOBS
 from tiletotals.operators.codec import ROAD_TILE, TileFormat
 from tiletotals.operators.sampling import check_rate
+from tiletotals.operators.totals import global_sum
 from tiletotals.plans.publishing import publish_road_length_km
-from tiletotals.plans.road_length import estimate_road_length, exact_road_length
+from tiletotals.plans.road_length import (
+    estimate_from_files,
+    estimate_road_length,
+    estimate_with_evidence,
+    exact_road_length,
+)
+from tiletotals.runs import Outcome, RunFailed, log, report, run_estimate, run_exact, run_publish
 from tiletotals.session import build_session
 from tiletotals.sources.commits import CommitConflict
 from tiletotals.streaming.runner import CATCH_UP, Pace
@@ -25,12 +34,6 @@ Job = Callable[..., DataFrame]
 # From Python these default to scratch space. From a shell, nobody would find the output there.
 KEPT_OUTPUTS = ("output", "store", "model")
 
-log = logging.getLogger("tiletotals")
-
-
-class RunFailed(RuntimeError):
-    """A job ran to its end but has no total to give."""
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status. Options are checked before Spark starts."""
@@ -39,7 +42,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         options.run(spark or build_session(f"tiletotals {options.command}"), options)
-    except (RunFailed, CommitConflict) as error:
+    except (RunFailed, CommitConflict, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -48,35 +51,39 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _estimate(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("Drawing tiles at rate %g with seed %d", options.rate, options.seed)
     log.info("Output catalog, to which an estimate writes nothing: %s", options.output)
-    log.info("Estimated road length: %s", _report(_call(estimate_road_length, spark, options)))
+    arguments = _arguments(estimate_road_length, options)
+    if not options.evidence:
+        run_estimate(spark, **arguments)
+        return
+    n_tiles, drawn, *result = estimate_with_evidence(spark, **arguments).first()
+    log.info("Drawn from %d tiles: %s", n_tiles, drawn)
+    report("Estimated road length", Outcome(len(drawn), *result))
 
 
 def _exact(spark: SparkSession, options: argparse.Namespace) -> None:
-    log.info("Road length: %s", _report(_call(exact_road_length, spark, options)))
+    run_exact(spark, **_arguments(exact_road_length, options))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    published = _call(publish_road_length_km, spark, options).first()
-    if published is None:
-        raise RunFailed("nothing was published: the layer is empty or has a bad tile")
-    log.info("Published %s km as version %d", published.value, published.version)
+    run_publish(spark, **_arguments(publish_road_length_km, options))
+
 
+def _estimate_from_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    drawn = _table(estimate_from_files, spark, options)
+    total = global_sum(drawn, F.max("estimate_m").alias("total_m"))
+    status = run_status(F.col("n_draws"), F.col("n_bad"))
+    outcome = total.select("n_draws", status, "total_m", format_total(F.col("total_m"))).first()
+    report("Estimated road length", Outcome(*outcome))
 
-def _table(job: Job, spark: SparkSession, options: argparse.Namespace) -> None:
-    result = _call(job, spark, options)
+
+def _table(job: Job, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    result = job(spark, **_arguments(job, options))
     if options.save:
         result.write.parquet(options.save)
         log.info("Saved the result to %s", options.save)
     else:
         result.show(truncate=40)
-
-
-def _report(total: DataFrame) -> str:
-    row = total.first()
-    log.info("Result: %s", row.asDict())
-    if row.status != "ok":
-        raise RunFailed(f"there is no total: the run ended with status '{row.status}'")
-    return row.report
+    return result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,11 +106,13 @@ def _parser() -> argparse.ArgumentParser:
 
     estimate = add("estimate", estimate_road_length, _estimate)
     estimate.add_argument("--output", help="the run's output catalog, which is only logged")
+    estimate.add_argument("--evidence", action="store_true", help="also log the drawn tile ids")
     estimate.set_defaults(seed=secrets.randbits(63))
     add("exact", exact_road_length, _exact)
     add("publish", publish_road_length_km, _publish, "output")
-    for job in JOBS:
-        command = add(job.__name__.replace("_", "-"), job, partial(_table, job), *KEPT_OUTPUTS)
+    tables = {estimate_from_files: _estimate_from_files} | {job: partial(_table, job) for job in JOBS}
+    for job, run in tables.items():
+        command = add(job.__name__.replace("_", "-"), job, run, *KEPT_OUTPUTS)
         command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 
@@ -123,6 +132,8 @@ def _add_option(
     elif kind is TileFormat:
         command.add_argument("--descriptor-set", type=Path, help="from protoc --descriptor_set_out")
         command.add_argument("--message", default=ROAD_TILE.message_name, help="the tile's type")
+        command.add_argument("--list-field", default=ROAD_TILE.list_field, help="its segments")
+        command.add_argument("--length-field", default=ROAD_TILE.length_field, help="their metres")
     elif kind is bool:
         command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
     else:
@@ -137,16 +148,17 @@ def _add_option(
         )
 
 
-def _call(job: Job, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _arguments(job: Job, options: argparse.Namespace) -> dict[str, object]:
     def value_of(parameter: inspect.Parameter) -> object:
         if parameter.annotation is Pace:
             return Pace(options.files_per_batch, options.interval)
         if parameter.annotation is TileFormat:
             file = options.descriptor_set
-            return TileFormat(file.read_bytes(), options.message) if file else ROAD_TILE
+            described = file.read_bytes() if file else ROAD_TILE.descriptor_set
+            return TileFormat(described, options.message, options.list_field, options.length_field)
         return getattr(options, parameter.name)
 
-    return job(spark, *map(value_of, _parameters(job)))
+    return {parameter.name: value_of(parameter) for parameter in _parameters(job)}
 
 
 def _rate(text: str) -> float:

@@ -14,7 +14,6 @@ from tiletotals.plans import (
     quality,
     regions,
     requests,
-    road_length,
     sequential,
     statistics,
     tiles,
@@ -25,7 +24,6 @@ from tiletotals.streaming import listing as listing_stream
 from tiletotals.streaming import uploads as upload_stream
 
 JOBS = (
-    road_length.estimate_from_files,
     requests.run_requested_totals,
     incremental.save_tile_sums,
     incremental.resume_exact_total,
@@ -74,6 +72,7 @@ JOBS = (
     statistics.distinct_segments_and_nodes,
     unique_length.length_without_double_counts,
     unique_length.centre_line_length,
+    unique_length.highway_centre_line_length,
     network.junction_degrees,
     network.connected_road_networks,
     network.continuous_road_stretches,

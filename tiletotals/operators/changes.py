@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import strict_sum
-from tiletotals.operators.selective import measure_selected
+from tiletotals.operators.payloads import Payloads, measure_selected
 
 
 def pair_versions(manifest: DataFrame, old: int, new: int, *key: str) -> DataFrame:
@@ -29,7 +29,7 @@ def listed_sides(pairs: DataFrame) -> DataFrame:
     return pairs.select(*others, sides).where("payload_ref IS NOT NULL")
 
 
-def measure_pairs(pairs: DataFrame, payloads: DataFrame) -> DataFrame:
+def measure_pairs(pairs: DataFrame, payloads: Payloads) -> DataFrame:
     """Replace the handles by `old_m` and `new_m`: 0 where unlisted, null where unreadable."""
     others = pairs.drop("old_ref", "new_ref").columns
     is_new, length = F.col("is_new"), F.col("length_m")

@@ -8,26 +8,23 @@ a NaN or infinite length. It then gives nulls, never a part of its segments.
 import itertools
 import math
 import random
-import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 try:
     from google.protobuf import descriptor_pb2, descriptor_pool, message, message_factory
 except ImportError as error:
     raise ImportError("reading tile payloads needs the 'protobuf' package") from error
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SEGMENT_FIELDS = {
     "length": pa.float64(),
     "segment_id": pa.int64(),
@@ -37,7 +34,8 @@ SEGMENT_FIELDS = {
 }
 # May be asked for like a field, where the number of values in `shape` is all that matters.
 SHAPE_SIZE = "shape_size"
-MEASURES = pa.schema({"n_segments": pa.int64(), "length_m": pa.float64()})
+# What can be told of a payload's bytes, whether or not they are readable.
+BYTE_FACTS = {"n_bytes": len, "actual_crc": zlib.crc32}
 
 # Decoded values take many times the room of their bytes, so batches are decoded in slices.
 DECODE_SLICE_BYTES = 4 * 1024 * 1024
@@ -47,17 +45,40 @@ DECODE_SLICE_BYTES = 4 * 1024 * 1024
 class TileFormat:
     """A tile's message type: a serialised `FileDescriptorSet` and a full message name in it.
 
-    The message needs a repeated `segment` with a `length`. Fields are found by name, so their
-    numbers and any further fields are free.
+    Totals add up the number `length_field` over the repeated message `list_field`. Fields are found
+    by name, so their numbers and any further fields are free.
     """
 
     descriptor_set: bytes
     message_name: str
+    list_field: str = "segment"
+    length_field: str = "length"
 
     def message_class(self) -> type:
-        """Build the Python class of the message."""
-        files = descriptor_pb2.FileDescriptorSet.FromString(self.descriptor_set).file
-        return _message_class(files, self.message_name)
+        """Build the Python class of the message. Raises `ValueError` if a name does not fit."""
+        try:
+            files = descriptor_pb2.FileDescriptorSet.FromString(self.descriptor_set).file
+            tile_class = _message_class(files, self.message_name)
+            math.isfinite(getattr(getattr(tile_class(), self.list_field).add(), self.length_field))
+        except (message.DecodeError, KeyError, AttributeError, TypeError) as error:
+            path = f"{self.message_name}.{self.list_field}[].{self.length_field}"
+            raise ValueError(f"the descriptor set describes no number {path}") from error
+        return tile_class
+
+
+@dataclass(frozen=True)
+class Conversion:
+    """How one column becomes the columns `added`. A task calls `start` once for its converter."""
+
+    added: pa.Schema
+    start: Callable[[], Callable[[pa.Array], list[pa.Array]]]
+
+    def schema_after(self, kept: Iterable[StructField]) -> StructType:
+        """Some fields, followed by the added ones."""
+        return StructType([*kept, *from_arrow_schema(self.added)])
+
+
+UNCHANGED = Conversion(pa.schema({"payload": pa.binary()}), lambda: lambda payloads: [payloads])
 
 
 def _road_tile_format() -> TileFormat:
@@ -77,9 +98,44 @@ def _road_tile_format() -> TileFormat:
 ROAD_TILE = _road_tile_format()
 
 
+def measuring(tile_format: TileFormat = ROAD_TILE, facts: Sequence[str] = ()) -> Conversion:
+    """Payloads to some `BYTE_FACTS`, `n_segments` and `length_m`. Only numbers leave Python."""
+    tile_format.message_class()
+    added = pa.schema(dict.fromkeys([*facts, "n_segments"], pa.int64()) | {"length_m": pa.float64()})
+
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
+        tile_class, length_of = tile_format.message_class(), attrgetter(tile_format.length_field)
+
+        def measure(payloads: pa.Array) -> list[pa.Array]:
+            counts, totals = [None] * len(payloads), [None] * len(payloads)
+            for row, tile in _well_formed(tile_class, payloads):
+                lengths = list(map(length_of, getattr(tile, tile_format.list_field)[:]))
+                total = sum(lengths, 0.0)
+                if math.isfinite(total) or all(map(math.isfinite, lengths)):
+                    counts[row], totals[row] = len(lengths), total
+            told = [_tell(BYTE_FACTS[name], payloads) for name in facts]
+            return list(map(pa.array, [*told, counts, totals], added.types))
+
+        return measure
+
+    return Conversion(added, start)
+
+
+def decoding(fields: Sequence[str], tile_format: TileFormat = ROAD_TILE) -> Conversion:
+    """Payloads to `segment`, a list of structs with just the given fields."""
+    types = SEGMENT_FIELDS | {SHAPE_SIZE: pa.int32()}
+    element = pa.struct({name: types[name] for name in fields})
+
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
+        reader = _ColumnReader(tile_format, element)
+        return lambda payloads: [reader.read(payloads)]
+
+    return Conversion(pa.schema({"segment": pa.list_(element)}), start)
+
+
 def measure_payloads(rows: DataFrame, tile_format: TileFormat = ROAD_TILE) -> DataFrame:
-    """Replace `payload` by `n_segments` and `length_m`. Only these two numbers leave Python."""
-    return _replace_column(rows, "payload", MEASURES, tile_format, measure_batch)
+    """Replace `payload` by `n_segments` and `length_m`."""
+    return convert_column(rows, measuring(tile_format))
 
 
 def decode_segments(
@@ -88,57 +144,43 @@ def decode_segments(
     tile_format: TileFormat = ROAD_TILE,
 ) -> DataFrame:
     """Replace `payload` by `segment`, a list of structs with just the given fields."""
-    types = SEGMENT_FIELDS | {SHAPE_SIZE: pa.int32()}
-    element = pa.struct({name: types[name] for name in fields})
+    return convert_column(rows, decoding(fields, tile_format))
 
-    def decode(tile_class: type, payloads: pa.Array) -> list[pa.Array]:
-        reader = _ColumnReader(tile_class, element)
-        return [pa.concat_arrays([reader.read(part) for part in _slices(payloads)])]
 
-    return _replace_column(
-        rows, "payload", pa.schema({"segment": pa.list_(element)}), tile_format, decode
-    )
+def encode_segments(rows: DataFrame, tile_format: TileFormat = ROAD_TILE) -> DataFrame:
+    """Replace `segment`, whose fields are named as in the message, by the encoded `payload`.
 
+    Null lists and fields are left out.
+    """
 
-def encode_segments(rows: DataFrame, tile_format: TileFormat = ROAD_TILE) -> DataFrame:
-    """Replace `segment` by the encoded `payload`. Null lists and fields are left out."""
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
+        tile_class = tile_format.message_class()
 
-    def encode(tile_class: type, lists: pa.Array) -> list[pa.Array]:
-        tiles = (tile_class(segment=segments.as_py()) for segments in lists)
-        return [pa.array([tile.SerializeToString() for tile in tiles], pa.binary())]
+        def encode(lists: pa.Array) -> list[pa.Array]:
+            tiles = (tile_class(**{tile_format.list_field: each.as_py()}) for each in lists)
+            return [pa.array([tile.SerializeToString() for tile in tiles], pa.binary())]
 
-    return _replace_column(
-        rows, "segment", pa.schema({"payload": pa.binary()}), tile_format, encode
-    )
+        return encode
 
+    return convert_column(rows, Conversion(UNCHANGED.added, start), "segment")
 
-def measure_batch(tile_class: type, payloads: pa.Array) -> list[pa.Array]:
-    """The columns of `MEASURES` for one batch of payloads."""
-    counts, totals = [None] * len(payloads), [None] * len(payloads)
-    for row, tile in _well_formed(tile_class, payloads):
-        lengths = [segment.length for segment in tile.segment[:]]
-        total = sum(lengths, 0.0)
-        if math.isfinite(total) or all(map(math.isfinite, lengths)):
-            counts[row], totals[row] = len(lengths), total
-    return [pa.array(counts, pa.int64()), pa.array(totals, pa.float64())]
 
+def convert_column(rows: DataFrame, conversion: Conversion, column: str = "payload") -> DataFrame:
+    """Replace a column by what a conversion makes of it."""
+    schema = conversion.schema_after(rows.drop(column).schema)
 
-def _replace_column(
-    rows: DataFrame,
-    column: str,
-    added: pa.Schema,
-    tile_format: TileFormat,
-    convert: Callable[[type, pa.Array], list[pa.Array]],
-) -> DataFrame:
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile_class = tile_format.message_class()
+        convert = conversion.start()
         for batch in batches:
-            result = batch.drop_columns(column)
-            columns = result.columns + convert(tile_class, batch[column])
-            yield pa.record_batch(columns, names=result.schema.names + added.names)
+            for part in _slices(batch, column):
+                kept = part.drop_columns(column).columns
+                yield pa.record_batch(kept + convert(part[column]), schema.names)
+
+    return rows.mapInArrow(convert_batches, schema)
+
 
-    kept = [field for field in rows.schema if field.name != column]
-    return rows.mapInArrow(convert_batches, StructType(kept + from_arrow_schema(added).fields))
+def _tell(fact: Callable[[bytes], int], payloads: pa.Array) -> list[int | None]:
+    return [None if each is None else fact(each) for each in payloads.to_numpy(zero_copy_only=False)]
 
 
 def _message_class(files: Iterable[descriptor_pb2.FileDescriptorProto], name: str) -> type:
@@ -158,11 +200,13 @@ def _well_formed(tile_class: type, payloads: pa.Array) -> Iterator[tuple[int, me
                 continue
 
 
-def _slices(payloads: pa.Array) -> list[pa.Array]:
-    sizes = pc.binary_length(payloads).fill_null(0).to_numpy()
+def _slices(batch: pa.RecordBatch, column: str) -> list[pa.RecordBatch]:
+    if pa.types.is_nested(batch[column].type):
+        return [batch]
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
     slice_of = np.cumsum(sizes, dtype=np.int64) // DECODE_SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(payloads)]
-    return [payloads[start:end] for start, end in zip(cuts, cuts[1:])]
+    cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), batch.num_rows]
+    return [batch[start:end] for start, end in itertools.pairwise(cuts)]
 
 
 class _ColumnReader:
@@ -172,15 +216,16 @@ class _ColumnReader:
     segment after each real one shows which values belong together, and which were absent.
     """
 
-    def __init__(self, tile_class: type, element: pa.StructType):
-        self.tile_class, self.element = tile_class, element
-        stored = tile_class.DESCRIPTOR.fields_by_name["segment"].message_type.fields_by_name
+    def __init__(self, tile_format: TileFormat, element: pa.StructType):
+        self.tile_class, self.element = tile_format.message_class(), element
+        segments = self.tile_class.DESCRIPTOR.fields_by_name[tile_format.list_field]
+        stored = dict(segments.message_type.fields_by_name)
+        stored["length"] = stored[tile_format.length_field]
         self.names = {"length"}
         self.names |= {"shape" if name == SHAPE_SIZE else name for name in element.names}
         file = descriptor_pb2.FileDescriptorProto(name="columns.proto", syntax="proto3")
-        number = tile_class.DESCRIPTOR.fields_by_name["segment"].number
         bodies = file.message_type.add(name="Bodies").field
-        bodies.add(name="segment", number=number, type="TYPE_BYTES", label="LABEL_REPEATED")
+        bodies.add(name="segment", number=segments.number, type="TYPE_BYTES", label="LABEL_REPEATED")
         columns = file.message_type.add(name="Columns").field
         for name in self.names:
             field = stored[name]

@@ -6,12 +6,10 @@ contraction (Bögeholz, Brand and Todor, 2020), which is expected to take a loga
 passes on any graph, long chains included, until it is within the bound of one run.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,9 +18,6 @@ from tiletotals.operators.joins import lookup_join
 from tiletotals.settings import EDGES_PER_TASK
 from tiletotals.workspace import pin
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame, nearness: str) -> DataFrame:
     """Add `component`, the id of some node of its component, to each edge between `a` and `b`.

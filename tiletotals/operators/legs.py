@@ -4,20 +4,15 @@ A shape stores differences, and Spark's array functions can only give their runn
 quadratic time. NumPy does it in one sweep over each Arrow batch.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tiletotals.functions.geodesy import UNITS_PER_DEGREE
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LEG_COLUMNS = "is_first boolean, latitude bigint, longitude bigint, north bigint, east bigint"
 HALF_TURN = 180 * UNITS_PER_DEGREE
 

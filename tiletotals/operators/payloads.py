@@ -1,23 +1,24 @@
-"""From the tiles of a whole layer to their payloads. For samples and change sets, see `selective`.
+"""From listed tiles to their payloads.
 
-Payloads are nearly all of a catalog's bytes. In a large table, unlisted ones are dropped in the
-task that reads them. Listed ones are summed or decoded there too, unless their bytes are needed or
-are smaller than the fields that are. A tile whose payload is missing or corrupt gets nulls.
+Payloads are nearly all of a catalog's bytes. Exactly the listed ones are read, each once, and they
+are summed or decoded in the task that reads them, unless the bytes themselves are wanted or are
+smaller than the fields that are. A tile whose payload is missing or corrupt gets nulls.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiletotals.operators.codec import ROAD_TILE, TileFormat, decode_segments, measure_payloads
-from tiletotals.operators.joins import prefilter, salted_join
-from tiletotals.settings import PREFILTER_BYTES
-from tiletotals.workspace import input_bytes, pin
+from tiletotals.functions.draws import uniform
+from tiletotals.operators import codec
+from tiletotals.operators.codec import ROAD_TILE, TileFormat
+from tiletotals.operators.joins import salted_join
+from tiletotals.sources.payload_files import PayloadFiles
+from tiletotals.sources.payload_table import PayloadTable
+from tiletotals.workspace import pin
 
-# A table of up to this size may be one Parquet row group per file, which a single task must read.
-FEW_ROW_GROUPS_BYTES = 2 * 1024**3
-MIN_TASK_BYTES = 4 * 1024**2
+Payloads = PayloadTable | PayloadFiles
 
 
 def payload_size() -> Column:
@@ -45,54 +46,50 @@ def join_by_handle(tiles: DataFrame, table: DataFrame, how: str = "left") -> Dat
     return salted_join(tiles, table, ["payload_ref"], tiles.columns, how)
 
 
-def fetch_payloads(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add each tile's `payload` and `n_bytes`."""
-    tiles, payloads = _narrow(tiles, payloads)
-    return join_by_handle(tiles, _to_join(payloads)).select("*", payload_size())
+def fetch_payloads(tiles: DataFrame, payloads: Payloads) -> DataFrame:
+    """Add each tile's `payload` and `n_bytes`. Bringing bytes to their tiles takes a shuffle."""
+    fetched = payloads.attach(_handles(tiles), codec.UNCHANGED)
+    return join_by_handle(tiles, fetched).select("*", payload_size())
 
 
 def measure_handles(
-    handles: DataFrame,
-    payloads: DataFrame,
-    *facts: str | Column,
-    tile_format: TileFormat = ROAD_TILE,
+    handles: DataFrame, payloads: Payloads, *facts: str, tile_format: TileFormat = ROAD_TILE
 ) -> DataFrame:
     """Add `n_segments` and `length_m` to rows that are already grouped by `payload_ref`.
 
-    `facts` are further columns to take from the payload table.
+    `facts` name further columns to add, from `codec.BYTE_FACTS` or from the payload table.
     """
-    handles, payloads = _narrow(handles, payloads)
-    stored = _to_measure(payloads, *facts)
-    return handles.join(measure_payloads(stored, tile_format), "payload_ref", "left")
+    of_bytes = [name for name in facts if name in codec.BYTE_FACTS]
+    stored = [name for name in facts if name not in of_bytes]
+    return payloads.attach(handles, codec.measuring(tile_format, of_bytes), *stored)
 
 
-def measure_tiles(tiles: DataFrame, payloads: DataFrame, *facts: str | Column) -> DataFrame:
-    """Like `measure_handles`, for one row per tile, where any number may share a handle."""
-    tiles, payloads = _narrow(tiles, payloads)
-    stored = _to_measure(payloads, *facts)
-    return join_by_handle(tiles, measure_payloads(stored))
-
-
-def decode_tiles(tiles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add each tile's list `segment`, with the given fields."""
-    return _decode_and_join(tiles, payloads, fields, join_by_handle)
+def measure_tiles(
+    tiles: DataFrame, payloads: Payloads, *facts: str, tile_format: TileFormat = ROAD_TILE
+) -> DataFrame:
+    """Like `measure_handles`, where any number of rows may share a handle. Reads `tiles` again."""
+    sums = measure_handles(_handles(tiles), payloads, *facts, tile_format=tile_format)
+    return join_by_handle(tiles, sums)
 
 
-def segments_of(handles: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Repeat rows grouped by `payload_ref` for each readable segment, with `pos` and `fields`."""
+def measure_selected(
+    tiles: DataFrame, payloads: Payloads, *facts: str, tile_format: TileFormat = ROAD_TILE
+) -> DataFrame:
+    """`measure_tiles` for a sample or a change set, which costs more to work out than to keep."""
+    return measure_tiles(pin(tiles), payloads, *facts, tile_format=tile_format)
 
-    def join(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return rows.join(table, "payload_ref")
 
-    return one_row_per_segment(_decode_and_join(handles, payloads, fields, join))
+def decode_tiles(tiles: DataFrame, payloads: Payloads, fields: Sequence[str]) -> DataFrame:
+    """Add each tile's list `segment`, with the given fields."""
+    if "shape" in fields:
+        # Shapes are most of a payload and grow when decoded, so with them the join comes first.
+        return codec.decode_segments(fetch_payloads(tiles, payloads).drop("n_bytes"), fields)
+    return join_by_handle(tiles, payloads.attach(_handles(tiles), codec.decoding(fields)))
 
 
-def likely_segments(listed: DataFrame, payloads: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The segments of the listed payloads and maybe others, to reduce and then join by handle."""
-    if not _is_large(payloads):
-        return segments_of(listed.select("payload_ref").distinct(), payloads, fields)
-    likely = prefilter(payloads.select("payload_ref", "payload"), listed, "payload_ref")
-    return one_row_per_segment(decode_segments(likely, fields))
+def segments_of(handles: DataFrame, payloads: Payloads, fields: Sequence[str]) -> DataFrame:
+    """Repeat rows grouped by `payload_ref` for each readable segment, with `pos` and `fields`."""
+    return one_row_per_segment(payloads.attach(handles, codec.decoding(fields)))
 
 
 def one_row_per_segment(decoded: DataFrame) -> DataFrame:
@@ -102,41 +99,12 @@ def one_row_per_segment(decoded: DataFrame) -> DataFrame:
     return numbered.select(*others, "pos", "segment.*")
 
 
-def _decode_and_join(
-    listed: DataFrame,
-    payloads: DataFrame,
-    fields: Sequence[str],
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Shapes are most of a payload and grow when decoded, so with them the join comes first."""
-    join_first = "shape" in fields or not _is_large(payloads)
-    listed, payloads = _narrow(listed, payloads)
-    if join_first:
-        return decode_segments(join(listed, _to_join(payloads)), fields)
-    return join(listed, decode_segments(payloads.select("payload_ref", "payload"), fields))
-
-
-def _is_large(payloads: DataFrame) -> bool:
-    return input_bytes(payloads) >= PREFILTER_BYTES.of(payloads.sparkSession)
-
-
-def _narrow(listed: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The listing, ready to be read again, and a large table without most unlisted payloads."""
-    if not _is_large(payloads):
-        return listed, payloads
-    listed = pin(listed)
-    return listed, prefilter(payloads, listed, "payload_ref")
-
-
-def _to_join(payloads: DataFrame) -> DataFrame:
-    """Bytes go through a sort-merge join, which spills safely and deals out even shares."""
-    return payloads.select("payload_ref", "payload").hint("merge")
+def in_storage_order(tiles: DataFrame, payloads: PayloadTable) -> DataFrame:
+    """Add a `place` such that tiles with nearby places need few parts of the payload table."""
+    parts = payloads.places().select("payload_ref", F.hash("_file", "_part").alias("place"))
+    place = F.coalesce("place", F.lit(0)) + uniform(0, "partition_id")
+    return join_by_handle(pin(tiles), parts).withColumn("place", place)
 
 
-def _to_measure(payloads: DataFrame, *facts: str | Column) -> DataFrame:
-    """Bytes stay where they are read, unless a modest table has too few files to fill the cores."""
-    stored, size = payloads.select("payload_ref", "payload", *facts), input_bytes(payloads)
-    n_tasks = min(payloads.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    if size <= FEW_ROW_GROUPS_BYTES and n_tasks > 2 * len(payloads.inputFiles()):
-        return stored.repartition(n_tasks, "payload_ref")
-    return stored
+def _handles(tiles: DataFrame) -> DataFrame:
+    return tiles.select("payload_ref").distinct()

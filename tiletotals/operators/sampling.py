@@ -1,6 +1,7 @@
 """Drawing tiles from a listing, before any payload is read."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from tiletotals.workspace import pin
 
 RANKING_SLICES = 64
 
+# Makes a number in [0, 1) from a seed and the name of a key column.
+Chance = Callable[[int, str], Column]
+
 
 def check_rate(rate: float) -> float:
     """Return a sampling rate, or raise `ValueError` unless it is finite and positive."""
@@ -25,7 +29,11 @@ def rate_for(n_draws: int, n_tiles: int) -> float:
 
 
 def sample_partitions(
-    tiles: DataFrame, rate: float = SAMPLE_RATE, seed: int = SEED, key: str | None = "partition_id"
+    tiles: DataFrame,
+    rate: float = SAMPLE_RATE,
+    seed: int = SEED,
+    key: str | None = "partition_id",
+    chance: Chance = uniform,
 ) -> DataFrame:
     """Sample with replacement: every row is drawn an independent Poisson(rate) number of times.
 
@@ -36,7 +44,7 @@ def sample_partitions(
     rate = check_rate(rate)
     if key is None:
         return pin(tiles.sample(True, rate, seed)).withColumn("draws", F.lit(1).cast("bigint"))
-    return poisson_sample(tiles, F.lit(rate), uniform(seed, key))
+    return poisson_sample(tiles, F.lit(rate), chance(seed, key))
 
 
 def poisson_sample(rows: DataFrame, rate: Column, chance: Column) -> DataFrame:

@@ -7,11 +7,11 @@ instead of the number of versions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiletotals.operators.payloads import measure_tiles
-from tiletotals.workspace import pin_unless_small
+from tiletotals.operators.payloads import Payloads, measure_tiles
+from tiletotals.workspace import pin
 
 SPAN = ["first_version", "last_version", "version_bits"]
 
@@ -28,10 +28,10 @@ def fold_versions(manifest: DataFrame, *more: str) -> DataFrame:
 
 
 def measure_spans(
-    manifest: DataFrame, payloads: DataFrame, *more: str, facts: Sequence[Column] = ()
+    manifest: DataFrame, payloads: Payloads, *more: str, facts: Sequence[str] = ()
 ) -> DataFrame:
     """`fold_versions`, followed by `measure_tiles`."""
-    return measure_tiles(pin_unless_small(fold_versions(manifest, *more)), payloads, *facts)
+    return measure_tiles(pin(fold_versions(manifest, *more)), payloads, *facts)
 
 
 def merge_spans(spans: DataFrame, *key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiletotals.functions.draws import drawn_ids
+from tiletotals.functions.draws import uniform
 from tiletotals.functions.nested import count_elements, sum_nested
 from tiletotals.functions.totals import (
     format_total,
@@ -14,7 +14,7 @@ from tiletotals.functions.totals import (
     strict_sum,
     sum_or_zero,
 )
-from tiletotals.operators.sampling import sample_partitions
+from tiletotals.operators.sampling import Chance, sample_partitions
 from tiletotals.settings import SAMPLE_RATE, SEED
 
 # Adds `n_segments` and `length_m` to a listing, with nulls for an unreadable tile.
@@ -64,29 +64,20 @@ def estimate_total(
     measure: Measure,
     rate: float = SAMPLE_RATE,
     seed: int = SEED,
-    evidence: bool = False,
     empty_is_zero: bool = False,
+    chance: Chance = uniform,
 ) -> DataFrame:
     """Draw tiles, measure only those, and divide their sum by the rate.
 
-    One row: `n_draws`, `status`, `sample_sum_m`, `estimate_m` and `report`. With `evidence` it
-    also has `n_tiles`, which takes a shuffle of the whole listing, and the `drawn` ids, which have
-    to fit in that row. An empty sample is a failed run, unless `empty_is_zero`; only that variant
-    is exactly unbiased.
+    One row: `n_draws`, `status`, `sample_sum_m`, `estimate_m` and `report`. An empty sample is a
+    failed run, unless `empty_is_zero`; only that variant is exactly unbiased.
     """
-    rows, extras = measure(sample_partitions(tiles, rate, seed)), {}
-    if evidence:
-        # The count joins the sample as a row without draws, so both are worked out side by side.
-        count = tiles.selectExpr("count(*) AS n_tiles", "0L AS draws", "0D AS length_m")
-        rows = rows.unionByName(count, allowMissingColumns=True)
-        extras = {"n_tiles": F.sum("n_tiles").alias("n_tiles"), "drawn": drawn_ids()}
     status = run_status(F.col("n_draws"), F.col("n_bad"))
     if empty_is_zero:
         status = F.when(status == "empty", "ok").otherwise(status)
     sample_sum = F.when(status == "ok", F.coalesce("sample_sum_m", F.lit(0.0)))
     estimate = scale_estimate(sample_sum, rate)
-    return global_sum(rows, *extras.values()).select(
-        *extras,
+    return global_sum(measure(sample_partitions(tiles, rate, seed, chance=chance))).select(
         "n_draws",
         status.alias("status"),
         sample_sum.alias("sample_sum_m"),

@@ -9,7 +9,7 @@ from tiletotals.operators.edits import latest_edits
 from tiletotals.operators.payloads import measure_tiles
 from tiletotals.settings import EMPTY_CATALOG, ROAD_LAYER
 from tiletotals.sources import schemas
-from tiletotals.sources.catalog import Catalog, Layer, read_table
+from tiletotals.sources.catalog import Catalog, Layer, read_table, read_update_lengths
 from tiletotals.sources.catalog_writer import write_version
 from tiletotals.workspace import fresh_folder
 
@@ -76,7 +76,7 @@ def commit_tile_updates(
 
 
 def _replacements(spark: SparkSession, catalog: str) -> DataFrame:
-    return read_table(spark, catalog, schemas.UPDATES).where("NOT deleted")
+    return read_update_lengths(spark, catalog).where("NOT deleted")
 
 
 def _storable_segments() -> Column:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tiletotals.functions.quadtree import REGION_LEVEL, cell_at
 from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.changes import listed_sides, measure_pairs, only_changed, pair_versions
-from tiletotals.operators.codec import SEGMENT_FIELDS, decode_segments
-from tiletotals.operators.joins import lookup_join, prefilter
-from tiletotals.operators.payloads import likely_segments
-from tiletotals.operators.selective import select_payloads
+from tiletotals.operators.codec import SEGMENT_FIELDS, decoding
+from tiletotals.operators.joins import fits_broadcast, lookup_join
+from tiletotals.operators.payloads import segments_of
 from tiletotals.operators.spans import measure_spans, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, VERSION
@@ -122,7 +121,7 @@ def changed_segments(
     pairs = pin(pair_versions(source.manifest(layer), old, new, "partition_id"))
 
     changed = listed_sides(only_changed(pairs))
-    decoded = decode_segments(select_payloads(changed, payloads)[0], ["segment_id"])
+    decoded = payloads.attach(changed.select("payload_ref").distinct(), decoding(["segment_id"]))
     touched = pin(decoded.where("segment IS NOT NULL"))
     sound = touched.select("payload_ref", F.lit(True).alias("sound"))
     spoilt = lookup_join(changed, sound, ["payload_ref"], ["partition_id"], "left")
@@ -137,9 +136,10 @@ def changed_segments(
         )
     )
     # Only an id found in a changed tile can differ, though its first copy may lie in any tile.
-    stored = likely_segments(listed_sides(pairs), payloads, list(SEGMENT_FIELDS))
-    suspects = prefilter(stored, touched.select(F.inline("segment")), "segment_id")
-    candidates = suspects.where("segment_id <> 0").join(handles, "payload_ref")
+    suspects = pin(touched.select(F.inline("segment")).distinct())
+    candidates = segments_of(handles, payloads, list(SEGMENT_FIELDS)).where("segment_id <> 0")
+    if fits_broadcast(suspects):
+        candidates = candidates.join(F.broadcast(suspects), "segment_id", "semi")
     change = (
         _added_or_removed("old", "new")
         .when(F.col("old.content") != F.col("new.content"), "modified")

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import strict_sum
 from tiletotals.operators.changes import only_changed
-from tiletotals.operators.payloads import measure_tiles
-from tiletotals.operators.selective import in_storage_order, measure_selected
+from tiletotals.operators.payloads import in_storage_order, measure_selected
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
-from tiletotals.sources.commits import Commit, CommitLog
+from tiletotals.sources.commits import Commit, CommitLog, claim_store
 from tiletotals.sources.keyed_table import KeyedTable
 from tiletotals.sources.literal import literal_table
 from tiletotals.workspace import fresh_folder, pin
@@ -56,11 +55,9 @@ def save_tile_sums(
     """
     if n_slices < 1:
         raise ValueError(f"n_slices must be at least 1, not {n_slices}")
+    claim_store(spark, store, "tile-sums", catalog, layer=layer, version=version)
     source, log = Catalog(spark, catalog), CommitLog(spark, store)
     saves = log.live()
-    subject = [layer, version]
-    if any(save.notes["subject"] != subject for save in saves):
-        raise ValueError(f"{store} holds the sums of another layer or version")
     attempt = saves[-1].notes["attempt"] + 1 if saves else 1
 
     unsaved = source.tiles(layer, version).join(_saved(spark, saves), "partition_id", "left_anti")
@@ -68,7 +65,7 @@ def save_tile_sums(
     slices = _slices(pin(in_storage_order(unsaved, payloads)), n_slices)
     for number, tiles in enumerate(islice(slices, stop_after), start=len(saves)):
         sums = measure_selected(tiles, payloads).withColumn("attempt", F.lit(attempt))
-        with log.writing(number, attempt=attempt, subject=subject) as folder:
+        with log.writing(number, attempt=attempt) as folder:
             sums.select("partition_id", "length_m", "attempt").write.parquet(folder)
     return _saved(spark, log.live())
 
@@ -86,16 +83,14 @@ def merge_tile_lengths(
     repeated or restarted. Returns it: `since_version` is the step that last wrote a tile's row.
     """
     source = Catalog(spark, catalog)
-    store = store or fresh_folder(spark, "tile-lengths")
+    store = claim_store(spark, store, "tile-lengths", catalog, layer=layer)
     table = KeyedTable(spark, store, TILE_LENGTHS, ["partition_id"])
     for version in sorted(versions):
         if table.log.has_reached(version):
             continue
         tiles = source.tiles(layer, version)
-        if table.log.is_empty():
-            changes = measure_tiles(tiles, source.payloads())
-        else:
-            changes = measure_selected(_differences(table.read(), tiles), source.payloads())
+        changed = tiles if table.log.is_empty() else _differences(table.read(), tiles)
+        changes = measure_selected(changed, source.payloads())
         table.merge(changes.withColumn("since_version", F.lit(version)), version)
     return table.read()
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.quadtree import TILE_LEVEL, cell_at, is_well_formed
 from tiletotals.functions.totals import sum_or_zero
-from tiletotals.operators.joins import fits_broadcast, lookup_join, prefilter
+from tiletotals.operators.codec import UNCHANGED
+from tiletotals.operators.joins import lookup_join
 from tiletotals.operators.payloads import (
     count_handles,
     fault,
@@ -21,7 +22,8 @@ from tiletotals.sources.catalog import Catalog, Layer
 from tiletotals.sources.catalog_writer import QUARANTINE, write_snapshot, write_version
 from tiletotals.sources.literal import literal_table
 from tiletotals.sources.payload_files import write_payload_files
-from tiletotals.workspace import fresh_folder, is_small, pin
+from tiletotals.sources.payload_table import PayloadTable
+from tiletotals.workspace import fresh_folder, pin
 
 # One run merges at most 4^4 tiles into one, which bounds the size of a merged payload.
 MAX_RETILE_LEVELS = 4
@@ -112,7 +114,7 @@ def expire_old_versions(
     cut_off = committed[-keep] if len(committed) >= keep else LOWEST_VERSION
     manifest, payloads = source.manifest(), source.payloads()
     last_use = manifest.groupBy("payload_ref").agg(F.max("version").alias("last_version"))
-    sizes = payloads.select("payload_ref", payload_size())
+    sizes = payloads.rows().select("payload_ref", payload_size())
     unneeded = F.isnull("last_version") | (F.col("last_version") < cut_off)
     expired = pin(sizes.join(last_use, "payload_ref", "left").where(unneeded))
     write_snapshot(
@@ -136,7 +138,7 @@ def merge_identical_payloads(
     source = Catalog(spark, catalog)
     payloads = source.payloads()
     digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    present = payloads.where("payload IS NOT NULL")
+    present = payloads.rows().where("payload IS NOT NULL")
     digests = pin(present.select("payload_ref", digest, payload_size()))
     groups = digests.groupBy("digest").agg(
         F.min("payload_ref").alias("kept_ref"), F.count("*").alias("n_copies")
@@ -155,7 +157,7 @@ def merge_identical_payloads(
         manifest=repointed.select(tiles.columns),
         payloads=_without(payloads, replaced),
     )
-    uses = count_handles(prefilter(source.tiles(), replaced, "payload_ref"))
+    uses = count_handles(source.tiles())
     return replaced.join(uses, "payload_ref", "left").fillna(0, ["n_tiles"])
 
 
@@ -177,7 +179,7 @@ def retile_layer(
     source = Catalog(spark, catalog)
     output = output or fresh_folder(spark, "retiled-catalog")
     reason = F.coalesce(fault(), F.when(~is_well_formed(), "bad_partition_id")).alias("reason")
-    measured = measure_tiles(source.tiles(layer, version), source.payloads(), payload_size())
+    measured = measure_tiles(source.tiles(layer, version), source.payloads(), "n_bytes")
     checked = pin(measured.select("partition_id", "payload_ref", reason))
     sound = checked.where("reason IS NULL").select(
         cell_at(level).alias("partition_id"), F.col("partition_id").alias("part"), "payload_ref"
@@ -204,13 +206,11 @@ def export_payload_files(spark: SparkSession, catalog: str, store: str) -> DataF
 
     One row with the number of files written.
     """
-    n_files = write_payload_files(Catalog(spark, catalog).payloads(), store)
+    n_files = write_payload_files(Catalog(spark, catalog).payloads().rows(), store)
     return literal_table(spark, [(n_files,)], "n_files bigint")
 
 
-def _without(payloads: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The payloads whose handle is not in the pinned `dropped`. Both have a handle only once."""
-    handles = dropped.select("payload_ref")
-    if not is_small(payloads) and fits_broadcast(handles):
-        handles = F.broadcast(handles)
-    return payloads.drop("file_id").join(handles, "payload_ref", "left_anti")
+def _without(payloads: PayloadTable, dropped: DataFrame) -> DataFrame:
+    """The stored rows whose handle is not in `dropped`. Only handles are shuffled to find them."""
+    kept = payloads.rows().select("payload_ref").join(dropped, "payload_ref", "left_anti")
+    return payloads.attach(kept, UNCHANGED, "source_id", "stored_at").select(payloads.rows().columns)

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.draws import portable_uniform
 from tiletotals.functions.nested import project_nested
-from tiletotals.functions.totals import format_total, scale_estimate
 from tiletotals.operators.edits import latest_edits
-from tiletotals.operators.sampling import check_rate, poisson_sample
-from tiletotals.operators.totals import estimate_total, exact_total, global_sum, partition_sum
+from tiletotals.operators.totals import estimate_total, exact_total, partition_sum
 from tiletotals.settings import EMPTY_CATALOG, SEED
-from tiletotals.sources.catalog import read_table
+from tiletotals.sources.catalog import read_update_lengths
 from tiletotals.sources.published import publish_total, read_published
-from tiletotals.sources.schemas import UPDATES
 from tiletotals.workspace import fresh_folder
 
 # A feed is far smaller than a layer, so it is sampled more densely.
@@ -28,13 +25,13 @@ EDIT_COLUMNS = ["partition_id", "edited_at", "update_id", "deleted"]
 def pending_segment_lengths(spark: SparkSession, catalog: str) -> DataFrame:
     """List the `length` at each `pos` of every pending tile; an unusable one is 0."""
     lengths = project_nested("segment", "length").alias("lengths")
-    tiles = _surviving(read_table(spark, catalog, UPDATES).select(*EDIT_COLUMNS, lengths))
+    tiles = _surviving(read_update_lengths(spark, catalog).select(*EDIT_COLUMNS, lengths))
     return tiles.select("partition_id", F.posexplode("lengths").alias("pos", "length"))
 
 
 def pending_tile_sums(spark: SparkSession, catalog: str) -> DataFrame:
     """Count and sum the segments of every pending tile, as its latest edit leaves it."""
-    edits = read_table(spark, catalog, UPDATES).select(*EDIT_COLUMNS, "segment")
+    edits = read_update_lengths(spark, catalog).select(*EDIT_COLUMNS, "segment")
     return _surviving(partition_sum(edits))
 
 
@@ -42,33 +39,29 @@ def pending_sample_sum(
     spark: SparkSession, catalog: str, rate: float = FEED_RATE, seed: int = SEED
 ) -> DataFrame:
     """Sum a sample of the pending tiles that any SQL tool can draw again, counting every draw."""
-    chance = portable_uniform(seed, "partition_id")
-    sample = poisson_sample(pending_tile_sums(spark, catalog), F.lit(check_rate(rate)), chance)
-    return global_sum(sample).select("n_draws", "sample_sum_m")
+    return estimate_pending_length(spark, catalog, rate, seed).select("n_draws", "sample_sum_m")
 
 
 def pending_scaled_sum(
     spark: SparkSession, catalog: str, rate: float = FEED_RATE, seed: int = SEED
 ) -> DataFrame:
     """Scale `pending_sample_sum` up to all pending tiles."""
-    estimate = scale_estimate(F.col("sample_sum_m"), rate).alias("estimate_m")
-    return pending_sample_sum(spark, catalog, rate, seed).select("sample_sum_m", estimate)
+    return estimate_pending_length(spark, catalog, rate, seed).select("sample_sum_m", "estimate_m")
 
 
 def pending_report(
     spark: SparkSession, catalog: str, rate: float = FEED_RATE, seed: int = SEED
 ) -> DataFrame:
     """Put `pending_scaled_sum` as text, in whole metres."""
-    report = format_total(F.col("estimate_m")).alias("report")
-    return pending_scaled_sum(spark, catalog, rate, seed).select(report)
+    return estimate_pending_length(spark, catalog, rate, seed).select("report")
 
 
 def estimate_pending_length(
     spark: SparkSession, catalog: str, rate: float = FEED_RATE, seed: int = SEED
 ) -> DataFrame:
     """Estimate the road length of the pending tiles. Only edits of drawn tiles are shuffled."""
-    estimate = estimate_total(pending_tile_sums(spark, catalog), _already_measured, rate, seed)
-    return estimate.select("n_draws", "status", "sample_sum_m", "estimate_m", "report")
+    tiles = pending_tile_sums(spark, catalog)
+    return estimate_total(tiles, _already_measured, rate, seed, chance=portable_uniform)
 
 
 def exact_pending_length(spark: SparkSession, catalog: str) -> DataFrame:

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.draws import poisson_quantile, uniform
 from tiletotals.functions.totals import Z_95, scale_estimate, sum_or_zero
-from tiletotals.operators.payloads import (
-    count_handles,
-    measure_handles,
-    measure_tiles,
-    payload_size,
-    readable,
-)
+from tiletotals.operators.payloads import count_handles, measure_handles, measure_tiles, readable
 from tiletotals.operators.sampling import check_rate
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, SAMPLE_RATE, SEED, VERSION
@@ -36,7 +30,7 @@ def plan_sampling_rate(
     source = Catalog(spark, catalog)
     handles = count_handles(source.tiles(layer, version))
     moments = readable_sum(
-        readable(measure_handles(handles, source.payloads(), payload_size())),
+        readable(measure_handles(handles, source.payloads(), "n_bytes")),
         sum_or_zero(F.expr("n_tiles * length_m * length_m")).alias("squares"),
         sum_or_zero(F.expr("double(n_tiles) * n_bytes")).alias("n_bytes"),
     )

@@ -1,14 +1,16 @@
 """Publishing road lengths to an output catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import run_status
+from tiletotals.operators.codec import ROAD_TILE, TileFormat
 from tiletotals.operators.spans import measure_spans, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.plans.road_length import exact_road_length
 from tiletotals.settings import EMPTY_CATALOG, ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
+from tiletotals.sources.commits import CommitConflict, WrongStore
 from tiletotals.sources.literal import literal_table
 from tiletotals.sources.published import check_base_version, publish_total, read_published
 from tiletotals.workspace import fresh_folder
@@ -21,6 +23,8 @@ def publish_road_length_km(
     layer: str = ROAD_LAYER,
     version: int = VERSION,
     base_version: int = EMPTY_CATALOG,
+    tile_format: TileFormat = ROAD_TILE,
+    store: str | None = None,
 ) -> DataFrame:
     """Publish the exact road length, in kilometres, as the one text partition of a new version.
 
@@ -28,11 +32,29 @@ def publish_road_length_km(
     was published. Raises `CommitConflict` unless the output is at `base_version`.
     """
     output = output or fresh_folder(spark, "published")
+    _, published = total_and_publish(
+        spark, catalog, output, layer, version, base_version, tile_format, store
+    )
+    return published
+
+
+def total_and_publish(
+    spark: SparkSession,
+    catalog: str,
+    output: str,
+    layer: str = ROAD_LAYER,
+    version: int = VERSION,
+    base_version: int = EMPTY_CATALOG,
+    tile_format: TileFormat = ROAD_TILE,
+    store: str | None = None,
+) -> tuple[Row, DataFrame]:
+    """The row of `exact_road_length`, and what `publish_road_length_km` makes of it."""
     check_base_version(spark, output, base_version)
-    total = exact_road_length(spark, catalog, layer, version).first()
+    total = exact_road_length(spark, catalog, layer, version, tile_format, store).first()
     if total.status == "ok":
-        publish_total(spark, total.total_m, output, base_version, input_version=version)
-    return read_published(spark, output).where(F.col("version") == base_version + 1)
+        origin = [Catalog(spark, catalog).address, layer]
+        publish_total(spark, total.total_m, output, base_version, input=origin, input_version=version)
+    return total, read_published(spark, output).where(F.col("version") == base_version + 1)
 
 
 def backfill_published_totals(
@@ -43,20 +65,31 @@ def backfill_published_totals(
     Each commit records the input version behind it, so a restart publishes only what is still
     lacking. One row per committed version: `status` ('published', 'empty' or 'bad_tile'), and
     the `output_version` and `value` read back.
+
+    An output with totals of another catalog or layer raises `WrongStore`. The newest output always
+    holds the newest input: a version that becomes whole only after a later one was published is
+    left out, and raises `CommitConflict` once all others are done.
     """
     source = Catalog(spark, catalog)
     output = output or fresh_folder(spark, "published")
     commits = Catalog(spark, output).commits
-    published = {commit.notes.get("input_version"): commit.number for commit in commits}
+    origin = [source.address, layer]
+    if any(commit.notes.get("input") != origin for commit in commits):
+        raise WrongStore(f"{output} holds totals of another catalog or layer")
+    published = {commit.notes["input_version"]: commit.number for commit in commits}
     newest = commits[-1].number if commits else EMPTY_CATALOG
 
     statuses = dict.fromkeys(published, "published")
     lacking = [version for version in source.committed_versions if version not in published]
     for version, status, metres in sorted(_version_totals(source, layer, lacking).collect()):
         statuses[version] = status
-        if status == "published":
-            newest = publish_total(spark, metres, output, newest, input_version=version)
+        if status == "published" and version >= max(published, default=version):
+            newest = publish_total(spark, metres, output, newest, input=origin, input_version=version)
             published[version] = newest
+    if late := [v for v, status in statuses.items() if status == "published" and v not in published]:
+        raise CommitConflict(
+            f"input versions {late} cannot follow {max(published)} in {output}; backfill a new output"
+        )
 
     outcomes = literal_table(
         spark,

@@ -12,15 +12,13 @@ from tiletotals.operators.payloads import (
     count_handles,
     decode_tiles,
     join_by_handle,
-    likely_segments,
     one_row_per_segment,
-    payload_size,
     segments_of,
 )
 from tiletotals.operators.spans import measure_spans, unfold_versions
 from tiletotals.settings import ROAD_LAYER, VERSION
 from tiletotals.sources.catalog import Catalog
-from tiletotals.workspace import pin, pin_unless_small
+from tiletotals.workspace import pin
 
 
 def audit_payloads(spark: SparkSession, catalog: str) -> DataFrame:
@@ -31,7 +29,7 @@ def audit_payloads(spark: SparkSession, catalog: str) -> DataFrame:
     """
     source = Catalog(spark, catalog)
     declared = ["layer", "data_size", "crc"]
-    actual = [payload_size(), F.crc32("payload").alias("actual_crc")]
+    actual = ["n_bytes", "actual_crc"]
     checked = measure_spans(source.manifest(), source.payloads(), *declared, facts=actual)
     problem = (
         F.when(F.isnull("n_bytes"), "missing")
@@ -52,7 +50,7 @@ def check_segments(
     points) and 'repeated_id', which is reported for every copy.
     """
     source = Catalog(spark, catalog)
-    tiles = pin_unless_small(source.tiles(layer, version))
+    tiles = pin(source.tiles(layer, version))
     rules = {
         "bad_length": F.expr("length <= 0"),
         "no_id": F.expr("segment_id = 0"),
@@ -90,8 +88,8 @@ def check_lengths_against_shapes(
     by more than both tolerances.
     """
     source = Catalog(spark, catalog)
-    tiles = pin_unless_small(source.tiles(layer, version))
-    segments = likely_segments(tiles, source.payloads(), ["length", "shape"])
+    tiles = pin(source.tiles(layer, version))
+    segments = segments_of(count_handles(tiles), source.payloads(), ["length", "shape"])
     measured = segments.where(has_line(F.size("shape"))).select(
         "payload_ref", "length", shape_length_m(F.col("shape")).alias("measured")
     )

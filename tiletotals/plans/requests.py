@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from tiletotals.functions.draws import poisson_quantile, uniform
 from tiletotals.functions.totals import run_status, scale_estimate
-from tiletotals.operators.codec import measure_payloads
-from tiletotals.operators.joins import lookup_join, prefilter
-from tiletotals.operators.payloads import join_by_handle
-from tiletotals.operators.selective import select_payloads
+from tiletotals.operators.joins import lookup_join
+from tiletotals.operators.payloads import join_by_handle, measure_handles
 from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.settings import SEED
 from tiletotals.sources.catalog import Catalog, read_table
 from tiletotals.sources.schemas import RUN_REQUESTS
-from tiletotals.workspace import pin, pin_unless_small
+from tiletotals.workspace import pin
 
 
 def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) -> DataFrame:
@@ -25,13 +23,13 @@ def run_requested_totals(spark: SparkSession, catalog: str, seed: int = SEED) ->
     """
     source = Catalog(spark, catalog)
     runs = _validated(read_table(spark, catalog, RUN_REQUESTS))
-    requested = prefilter(source.manifest(), runs, "layer", "version")
+    subjects = runs.select("layer", "version").distinct()
+    requested = lookup_join(source.manifest(), subjects, subjects.columns, ["partition_id"])
     spans = pin(fold_versions(requested, "layer"))
 
     # Draws are cheaper to work out twice than to shuffle once for every run and tile.
     drawn = _draws(spans, runs, seed).where("draws > 0").select("payload_ref").distinct()
-    wanted, _ = select_payloads(pin_unless_small(drawn), source.payloads())
-    measured = join_by_handle(spans, measure_payloads(wanted))
+    measured = join_by_handle(spans, measure_handles(drawn, source.payloads()))
     sums = (
         _draws(measured, runs, seed)
         .groupBy("run_id")

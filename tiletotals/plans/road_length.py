@@ -1,19 +1,22 @@
-"""The total road length of one catalog version, estimated or exact."""
+"""The total road length of one catalog version, estimated or exact.
+
+Payloads come from the catalog's table, or from `store`, a folder with one file for each. They may
+be of any message type that `tile_format` describes.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiletotals.functions.draws import drawn_ids
 from tiletotals.functions.totals import scale_estimate
 from tiletotals.operators.codec import ROAD_TILE, TileFormat
-from tiletotals.operators.payloads import count_handles, measure_handles
+from tiletotals.operators.payloads import count_handles, measure_handles, measure_selected
 from tiletotals.operators.sampling import check_rate, sample_partitions
-from tiletotals.operators.selective import measure_selected
 from tiletotals.operators.totals import estimate_total, exact_total, global_sum
 from tiletotals.settings import ROAD_LAYER, SAMPLE_RATE, SEED, VERSION
 from tiletotals.sources.catalog import Catalog
-from tiletotals.sources.payload_files import measure_files
 from tiletotals.workspace import pin
 
 
@@ -25,19 +28,44 @@ def estimate_road_length(
     rate: float = SAMPLE_RATE,
     seed: int = SEED,
     tile_format: TileFormat = ROAD_TILE,
-    evidence: bool = True,
+    store: str | None = None,
 ) -> DataFrame:
     """Estimate a layer's road length from a sample of its tiles, drawn with replacement.
 
-    One row: `status` ('ok', 'empty' or 'bad_tile') and, if it is 'ok', `estimate_m` and its text
-    `report`. Tiles that were not drawn are never decoded. `evidence` adds `n_tiles` and the `drawn`
-    ids; without it, nothing is shuffled but the sample and no row grows with the layer.
+    One row: `n_draws`, `status` ('ok', 'empty' or 'bad_tile') and, if it is 'ok', `estimate_m` and
+    its text `report`. Tiles that were not drawn are never decoded.
     """
     check_rate(rate)
-    source = Catalog(spark, catalog)
-    measure = partial(measure_selected, payloads=source.payloads(), tile_format=tile_format)
-    estimate = estimate_total(source.tiles(layer, version), measure, rate, seed, evidence)
-    return estimate.drop("n_draws", "sample_sum_m")
+    source = Catalog(spark, catalog, store)
+
+    def measure(sample: DataFrame) -> DataFrame:
+        handles = sample.groupBy("payload_ref").agg(F.sum("draws").alias("draws"))
+        return measure_handles(handles, source.payloads(), tile_format=tile_format)
+
+    return estimate_total(source.tiles(layer, version), measure, rate, seed).drop("sample_sum_m")
+
+
+def estimate_with_evidence(
+    spark: SparkSession,
+    catalog: str,
+    layer: str = ROAD_LAYER,
+    version: int = VERSION,
+    rate: float = SAMPLE_RATE,
+    seed: int = SEED,
+    tile_format: TileFormat = ROAD_TILE,
+    store: str | None = None,
+) -> DataFrame:
+    """Give `estimate_road_length` with what it takes to check it: `n_tiles` and the `drawn` ids.
+
+    The count takes a shuffle of the whole listing, and the ids have to fit in the one row.
+    """
+    estimate = estimate_road_length(spark, catalog, layer, version, rate, seed, tile_format, store)
+    tiles = Catalog(spark, catalog).tiles(layer, version)
+    counted = tiles.selectExpr("count(*) AS n_tiles")
+    drawn = sample_partitions(tiles, rate, seed).agg(drawn_ids())
+    # As parts of a union, the three single rows are worked out side by side.
+    parts = counted.unionByName(drawn, True).unionByName(estimate.drop("n_draws"), True)
+    return parts.agg(*[F.first(name, ignorenulls=True).alias(name) for name in parts.columns])
 
 
 def exact_road_length(
@@ -46,13 +74,14 @@ def exact_road_length(
     layer: str = ROAD_LAYER,
     version: int = VERSION,
     tile_format: TileFormat = ROAD_TILE,
+    store: str | None = None,
 ) -> DataFrame:
     """Sum the stored length of every segment of a layer.
 
     One row: `n_tiles`, `n_bad`, `status` and, if that is 'ok', `n_segments`, `total_m` and
     `report`. One missing or corrupt payload fails the run, as leaving it out would go unnoticed.
     """
-    source = Catalog(spark, catalog)
+    source = Catalog(spark, catalog, store)
     measure = partial(measure_handles, payloads=source.payloads(), tile_format=tile_format)
     return exact_total(count_handles(source.tiles(layer, version)), measure)
 
@@ -65,15 +94,17 @@ def estimate_from_files(
     version: int = VERSION,
     rate: float = SAMPLE_RATE,
     seed: int = SEED,
+    tile_format: TileFormat = ROAD_TILE,
 ) -> DataFrame:
-    """Estimate road length from a store of payload files, opening only those of drawn tiles.
+    """Estimate road length from a store of payload files, and list the tiles that were drawn.
 
     One row per drawn tile with its `draws`, `n_bytes` and `length_m`, and the layer's `estimate_m`,
-    which is null if any drawn file is absent or corrupt.
+    which is null if any drawn file is absent or corrupt. No other file is opened.
     """
     check_rate(rate)
-    sample = pin(sample_partitions(Catalog(spark, catalog).tiles(layer, version), rate, seed))
-    measured = pin(measure_files(sample, store))
+    source = Catalog(spark, catalog, store)
+    sample = sample_partitions(source.tiles(layer, version), rate, seed)
+    measured = pin(measure_selected(sample, source.payloads(), "n_bytes", tile_format=tile_format))
     estimate = global_sum(measured).select(scale_estimate(F.col("sample_sum_m"), rate))
     return measured.select(
         "partition_id", "draws", "n_bytes", "length_m", estimate.scalar().alias("estimate_m")

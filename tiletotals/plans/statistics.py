@@ -98,7 +98,7 @@ def segment_length_quantiles(
 
     Each is a length that occurs, off by at most `rank_error` of the version's segments.
     """
-    decoded = _decode_all_versions(Catalog(spark, catalog), layer, ["length"])
+    decoded = pin(_decode_all_versions(Catalog(spark, catalog), layer, ["length"]))
     lengths = unfold_versions(decoded).selectExpr(
         "version", "n_tiles AS weight", "explode(segment.length) AS value"
     )
@@ -159,7 +159,7 @@ def _total_length(rows: DataFrame) -> Column:
 
 def _decode_all_versions(source: Catalog, layer: str, fields: list[str]) -> DataFrame:
     """Each readable payload's `segment` list, with the `n_tiles` that use it over the same span."""
-    uses = count_handles(fold_versions(source.manifest(layer)), *SPAN)
+    uses = pin(count_handles(fold_versions(source.manifest(layer)), *SPAN))
     return decode_tiles(uses, source.payloads(), fields).where("segment IS NOT NULL")
 
 

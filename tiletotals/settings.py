@@ -17,7 +17,7 @@ SEED = 42
 
 @dataclass(frozen=True)
 class Limit:
-    """A whole-number Spark setting. Limits choose between plans and never change a result."""
+    """A whole-number Spark setting. Limits decide where work is done, never its result."""
 
     key: str
     default: int
@@ -31,20 +31,8 @@ class Limit:
 # several times as much memory.
 BROADCAST_BYTES = Limit("spark.tiletotals.broadcastBytes", 16 * 1024**2)
 
-# The greatest size of a Bloom filter. It works well with two bytes or more for each wanted key.
-FILTER_BYTES = Limit("spark.tiletotals.filterBytes", 16 * 1024**2)
-
 # A join key with more rows than this is cut into slices of about this many rows.
 HOT_KEY_ROWS = Limit("spark.tiletotals.hotKeyRows", 2_000)
 
-# Input of up to this size costs less to process plainly than to pin, measure or salt.
-SMALL_INPUT_BYTES = Limit("spark.tiletotals.smallInputBytes", 8 * 1024**2)
-
-# In a smaller payload table, a whole layer is read faster without first filtering out the others.
-PREFILTER_BYTES = Limit("spark.tiletotals.prefilterBytes", 1024**3)
-
-# In a larger payload table, a selective fetch first looks up which files it has to read at all.
-FILE_SKIPPING_BYTES = Limit("spark.tiletotals.fileSkippingBytes", 4 * 1024**3)
-
 # The most graph edges that a task holds in memory at one time.
 EDGES_PER_TASK = Limit("spark.tiletotals.edgesPerTask", 1_000_000)

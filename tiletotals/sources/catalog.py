@@ -6,11 +6,11 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.settings import FILE_SKIPPING_BYTES
 from tiletotals.sources import schemas
 from tiletotals.sources.commits import Commit, CommitLog
+from tiletotals.sources.payload_files import PayloadFiles
+from tiletotals.sources.payload_table import PayloadTable
 from tiletotals.sources.storage import Folder
-from tiletotals.workspace import input_bytes
 
 # Layer and version descriptions become query predicates, so there must be few of them.
 MAX_DESCRIPTIONS = 100_000
@@ -30,15 +30,23 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.SCHEMAS[table]).parquet(schemas.table_path(folder, table))
 
 
+def read_update_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """The edit feed, with no field of a segment but its `length`."""
+    path = schemas.table_path(folder, schemas.UPDATES)
+    return spark.read.schema(schemas.UPDATE_LENGTHS).parquet(path)
+
+
 class Catalog:
     """A manifest that lists every tile of every version, and the payloads that it points to.
 
     `root` holds either plain Parquet tables or the commits of `catalog_writer`. Both read alike,
-    so one job's output catalog can be the next job's input.
+    so one job's output catalog can be the next job's input. With a `store`, the payloads are the
+    files of that folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         self.spark = spark
+        self.store = store
         self.root = str(root).rstrip("/")
 
     @cached_property
@@ -70,15 +78,16 @@ class Catalog:
         """`tiles` of all the layers that hold encoded segments."""
         return self.tiles(None, version).where(F.col("layer").isin(self.geometry_layers))
 
-    def payloads(self) -> DataFrame:
-        """One row per handle, including those of catalogs that this one borrows payloads from.
+    def payloads(self) -> PayloadTable | PayloadFiles:
+        """The file store, or else the table, with those of catalogs that this one borrows from."""
+        if self.store:
+            return PayloadFiles(self.spark, self.store)
+        return PayloadTable(self.spark, self._payload_folders())
 
-        A large table gets a column `file_id`, a hash of the row's file. A filter on it skips files.
-        """
-        parts = [read_table(self.spark, each, schemas.PAYLOADS) for each in self._payload_folders()]
-        if sum(map(input_bytes, parts)) > FILE_SKIPPING_BYTES.of(self.spark):
-            parts = [part.withColumn("file_id", F.hash("_metadata.file_path")) for part in parts]
-        return reduce(DataFrame.unionByName, parts)
+    @property
+    def address(self) -> str:
+        """The catalog's full address, by which outputs record where they came from."""
+        return Folder(self.spark, self.root).address()
 
     def has(self, table: str) -> bool:
         """Whether the catalog has its layer or version table. A written catalog always does."""

@@ -120,5 +120,4 @@ def _write_payloads(tiles: DataFrame, folder: str) -> DataFrame:
 
 def _lender(catalog: Catalog, output: str) -> str | None:
     """The address to borrow payloads from, or None if the catalog is the output itself."""
-    address = Folder(catalog.spark, catalog.root).address()
-    return None if address == Folder(catalog.spark, output).address() else address
+    return None if catalog.address == Folder(catalog.spark, output).address() else catalog.address

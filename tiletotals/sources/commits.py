@@ -9,19 +9,44 @@ import json
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tiletotals.sources.storage import Folder
+from tiletotals.workspace import fresh_folder
+
+SUBJECT = "subject"
 
 
 class CommitConflict(RuntimeError):
     """The output has moved on since the state that the writer started from."""
 
 
+class WrongStore(ValueError):
+    """The output holds the results of another job, input or setting."""
+
+
+def claim_store(spark: SparkSession, store: str | None, job: str, catalog: str, **settings: Any) -> str:
+    """The folder in which a job keeps its state: `store`, or else a new one in the shared folder.
+
+    The first run records what the state is about. A run about anything else raises `WrongStore`,
+    as it would take the stored figures for its own.
+    """
+    store = store or fresh_folder(spark, job)
+    subject = {"job": job, "catalog": Folder(spark, catalog).address(), **settings}
+    folder = Folder(spark, store)
+    if not folder.names(SUBJECT):
+        with suppress(FileExistsError):
+            folder.create(SUBJECT, json.dumps(subject))
+    if (recorded := json.loads(folder.read(SUBJECT))) != subject:
+        differing = [name for name in subject if recorded.get(name) != subject[name]]
+        raise WrongStore(f"{store} was made for another {' and '.join(differing)}: {recorded}")
+    return store
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write. It stands in for all commits from `covers_from` up to itself."""
@@ -34,11 +59,18 @@ class Commit:
 
 
 class CommitLog:
-    """The numbered commits of one output folder."""
+    """The numbered commits of one output folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A `sole_writer` lists the markers once and then keeps track of its own commits, so that a step
+    costs the same however many came before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sole_writer: bool = False):
         self.root = root
         self._markers = Folder(spark, f"{root}/commits")
+        self._tracked: list[Commit] | None = None
+        if sole_writer:
+            self._tracked = self.live()
 
     def is_empty(self) -> bool:
         """Whether nothing has been committed."""
@@ -54,11 +86,12 @@ class CommitLog:
 
     def live(self) -> list[Commit]:
         """The commits that no later one has replaced, oldest first."""
+        if self._tracked is not None:
+            return list(self._tracked)
         commits: list[Commit] = []
         for number in sorted(self._numbers(), reverse=True):
             if not commits or number < commits[-1].covers_from:
-                marker = json.loads(self._markers.read(str(number)))
-                commits.append(Commit(number, f"{self.root}/{marker.pop('folder')}", **marker))
+                commits.append(self._commit(number, json.loads(self._markers.read(str(number)))))
         return commits[::-1]
 
     @contextmanager
@@ -82,6 +115,14 @@ class CommitLog:
             self._markers.create(str(number), json.dumps(marker))
         except FileExistsError as error:
             raise conflict from error
+        if self._tracked is not None:
+            kept = [commit for commit in self._tracked if commit.number < marker["covers_from"]]
+            self._tracked = [*kept, self._commit(number, marker)]
+
+    def _commit(self, number: int, marker: dict[str, Any]) -> Commit:
+        return Commit(number, **marker | {"folder": f"{self.root}/{marker['folder']}"})
 
     def _numbers(self) -> list[int]:
+        if self._tracked is not None:
+            return [commit.number for commit in self._tracked]
         return [int(name) for name in self._markers.names("{-,}[0-9]*")]

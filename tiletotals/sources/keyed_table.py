@@ -1,41 +1,46 @@
 """A stored Parquet table that takes inserts, updates and deletes in numbered steps."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiletotals.operators.joins import fits_broadcast
 from tiletotals.sources.commits import Commit, CommitLog
 from tiletotals.sources.literal import literal_table
 from tiletotals.workspace import input_bytes
 
 MAX_LIVE_COMMITS = 16
+N_KEY_RANGES = 4096
 
 
 class KeyedTable:
     """One row per key. A step writes only its changes, and readers take each key's newest row.
 
     When there are `MAX_LIVE_COMMITS`, the changes are folded into one. The table as a whole is
-    rewritten only once they outweigh it, so a trickle of changes never costs a full rewrite.
+    rewritten only once they outweigh it, so a trickle of changes never costs a full rewrite. Files
+    are laid out by a hash of the first key column, so that a look-up skips most of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: list[str]):
         self.spark = spark
         self.key = key
         self.columns = StructType.fromDDL(schema).names
-        self.log = CommitLog(spark, root)
-        self._stored_schema = f"{schema}, deleted boolean, step bigint"
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `narrow` may drop unwanted keys before anything is shuffled."""
-        commits = self.log.live()
-        rows = self._stored(commits)
-        if narrow:
-            rows = narrow(rows)
-        if len(commits) > 1:
-            rows = self._newest(rows)
-        return rows.where("NOT deleted").select(*self.columns)
+        self.log = CommitLog(spark, root, sole_writer=True)
+        self._stored_schema = f"{schema}, deleted boolean, step bigint, key_range int"
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._stored(self.log.live()))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in the first key column."""
+        keys = wanted.select(self.key[0]).distinct()
+        stored = self._stored(self.log.live())
+        if not self.log.is_empty():
+            [ranges] = wanted.select(self._key_range()).agg(F.collect_set("key_range")).first()
+            stored = stored.where(f"key_range IN ({', '.join(map(str, ranges or [-1]))})")
+            keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        return self._current(stored.join(keys, self.key[0], "semi"))
 
     def merge(self, changes: DataFrame, step: int) -> None:
         """Apply changes, at most one per key, unless the table has already reached `step`.
@@ -57,6 +62,13 @@ class KeyedTable:
         if not self.log.has_reached(step):
             self._commit(self._stamped(rows, step), step, self.log.live())
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        rows = self._newest(stored) if len(self.log.live()) > 1 else stored
+        return rows.where("NOT deleted").select(*self.columns)
+
+    def _key_range(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), N_KEY_RANGES).alias("key_range")
+
     def _due_for_folding(self, commits: list[Commit]) -> list[Commit]:
         if len(commits) < MAX_LIVE_COMMITS:
             return []
@@ -65,12 +77,13 @@ class KeyedTable:
         return commits if outweighed else changes
 
     def _commit(self, rows: DataFrame, step: int, replacing: list[Commit]) -> None:
+        arranged = rows.hint("rebalance", "key_range").sortWithinPartitions("key_range")
         with self.log.writing(step, replacing) as folder:
-            rows.write.parquet(folder)
+            arranged.write.parquet(folder)
 
     def _stamped(self, rows: DataFrame, step: int) -> DataFrame:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
-        stamped = rows.select(*self.columns, deleted, F.lit(step).alias("step"))
+        stamped = rows.select(*self.columns, deleted, F.lit(step).alias("step"), self._key_range())
         return stamped.to(StructType.fromDDL(self._stored_schema))
 
     def _stored(self, commits: list[Commit]) -> DataFrame:

@@ -6,26 +6,19 @@ which are valid empty tiles.
 """
 
 import hashlib
-import sys
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.operators.codec import ROAD_TILE, TileFormat, measure_batch
-from tiletotals.operators.payloads import join_by_handle
+from tiletotals.operators.codec import Conversion
 from tiletotals.sources.storage import Folder
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FILES_IN_MEMORY = 256
 # A small read is mostly waiting, so each task has several under way.
 CONCURRENT_READS = 16
@@ -60,37 +53,43 @@ def write_payload_files(payloads: DataFrame, store: str) -> int:
                 system.move(draft, path)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
+    system, root = fs.FileSystem.from_uri(address)
+    system.create_dir(root)
     present = payloads.where("payload IS NOT NULL").select("payload_ref", "payload")
     return present.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
 
 
-def measure_files(tiles: DataFrame, store: str, tile_format: TileFormat = ROAD_TILE) -> DataFrame:
-    """Add `n_bytes`, `n_segments` and `length_m` to tiles, opening each listed file once.
-
-    A file is read and summed in the same task, so its bytes never enter the JVM.
-    """
-    address = Folder(tiles.sparkSession, store).arrow_address()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(address)
-        tile_class = tile_format.message_class()
-        for batch in batches:
-            for start in range(0, batch.num_rows, FILES_IN_MEMORY):
-                handles = batch["payload_ref"].slice(start, FILES_IN_MEMORY)
-                paths = [f"{root}/{file_name(handle)}" for handle in handles.to_pylist()]
-                with ThreadPoolExecutor(CONCURRENT_READS) as pool:
-                    payloads = pa.array(pool.map(partial(_read, system), paths), pa.large_binary())
-                yield pa.record_batch(
-                    [handles, pc.binary_length(payloads), *measure_batch(tile_class, payloads)],
-                    names=["payload_ref", "n_bytes", "n_segments", "length_m"],
-                )
-
-    # Handles are tiny beside the reads that they cause, so their size must not set the task count.
-    n_tasks = tiles.sparkSession.sparkContext.defaultParallelism
-    handles = tiles.select("payload_ref").distinct().repartition(n_tasks)
-    schema = "payload_ref string, n_bytes bigint, n_segments bigint, length_m double"
-    sums = handles.mapInArrow(measure, schema)
-    return join_by_handle(tiles, sums)
+class PayloadFiles:
+    """An existing store. Raises `FileNotFoundError` if there is none, without listing it."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self._address = Folder(spark, store).arrow_address()
+        system, root = fs.FileSystem.from_uri(self._address)
+        if system.get_file_info(root).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"there is no payload store at {store}")
+
+    def attach(self, handles: DataFrame, conversion: Conversion) -> DataFrame:
+        """Add the converted payload to rows of which few share a handle. An absent file is null.
+
+        A file is read and converted in the same task, so its bytes never enter the JVM.
+        """
+        address, schema = self._address, conversion.schema_after(handles.schema)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(address)
+            convert = conversion.start()
+            with ThreadPoolExecutor(CONCURRENT_READS) as pool:
+                for batch in batches:
+                    for start in range(0, batch.num_rows, FILES_IN_MEMORY):
+                        some = batch.slice(start, FILES_IN_MEMORY)
+                        names = map(file_name, some["payload_ref"].to_pylist())
+                        files = pool.map(partial(_read, system), [f"{root}/{n}" for n in names])
+                        added = convert(pa.array(files, pa.binary()))
+                        yield pa.record_batch(some.columns + added, schema.names)
+
+        # Handles are tiny beside the reads that they cause, so their size must not set the task count.
+        n_tasks = handles.sparkSession.sparkContext.defaultParallelism
+        return handles.repartition(n_tasks).mapInArrow(read, schema)
 
 
 def _read(system: fs.FileSystem, path: str) -> bytes | None:

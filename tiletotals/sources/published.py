@@ -50,6 +50,6 @@ def read_published(spark: SparkSession, output: str) -> DataFrame:
     if not catalog.commits:
         return nothing
     layers = literal_table(spark, map(astuple, catalog.layers), schemas.SCHEMAS[schemas.LAYERS])
-    texts = catalog.payloads().select("payload_ref", F.col("payload").cast("string").alias("value"))
+    texts = catalog.payloads().rows().selectExpr("payload_ref", "string(payload) AS value")
     listed = catalog.manifest().join(layers, "layer")
     return listed.join(texts, "payload_ref").select(nothing.columns)

@@ -2,12 +2,20 @@
 
 import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 RECORD_FILE = "record.json"
 
 
+def for_arrow(address: str) -> str:
+    """A full Hadoop path, spelt as `pyarrow.fs` expects."""
+    if address.startswith("file:"):
+        return address.removeprefix("file:")
+    return quote(re.sub("^s3a:", "s3:", address), safe=":/@")
+
+
 class Folder:
     """A folder of named records, each of which is written once."""
 
@@ -24,7 +32,7 @@ class Folder:
 
     def arrow_address(self) -> str:
         """The same place, spelt as `pyarrow.fs` expects."""
-        return re.sub("^s3a:", "s3:", self.address().removeprefix("file:"))
+        return for_arrow(self.address())
 
     def holds_file(self, name: str) -> bool:
         """Whether a file, and not a folder, of this name lies here."""

@@ -7,27 +7,26 @@ from tiletotals.functions.nested import sum_nested
 from tiletotals.functions.quadtree import REGION_LEVEL, cell_at
 from tiletotals.functions.totals import sum_or_zero
 from tiletotals.operators.edits import latest_edits
-from tiletotals.operators.joins import prefilter
 from tiletotals.operators.payloads import measure_tiles
 from tiletotals.operators.totals import partition_sum
 from tiletotals.settings import ROAD_LAYER
 from tiletotals.sources.catalog import Catalog
+from tiletotals.sources.commits import claim_store
 from tiletotals.sources.keyed_table import KeyedTable
-from tiletotals.sources.schemas import UPDATES
+from tiletotals.sources.schemas import UPDATE_LENGTHS, UPDATES
 from tiletotals.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
-from tiletotals.workspace import fresh_folder
 
 EDITED_TILES = (
     "partition_id string, update_id bigint, edited_at timestamp, n_segments bigint, length_m double"
 )
 LIVE_TILES = "partition_id string, edited boolean, length_m double"
 # Lengths are added and taken away again, which in doubles would leave a residue that depends on
-# the batches. So they are kept as decimals, except those that are too absurd to fit one.
+# the batches. So they are summed as decimals, in units of 2^(40 * scale) metres. Every real length
+# has scale 0, and with the higher scales any double fits.
 FIXED_POINT = "decimal(38, 12)"
-MAX_FIXED_POINT_M = 1e12
+BITS_PER_SCALE = 40
 LIVE_TOTALS = (
-    "cell string, n_tiles bigint, n_edited bigint, n_bad bigint,"
-    f" fixed_m {FIXED_POINT}, outsize_m double"
+    f"cell string, scale int, n_tiles bigint, n_edited bigint, n_bad bigint, units {FIXED_POINT}"
 )
 DAILY_REPORT = (
     "edit_day date, source_id bigint, n_updates bigint, n_deletes bigint, n_tiles bigint,"
@@ -45,7 +44,7 @@ def stream_tile_length_upserts(
 
     The stream remembers deletions too, so an older edit that comes late never revives a tile.
     """
-    store = store or fresh_folder(spark, "edited-tiles")
+    store = claim_store(spark, store, "edited-tiles", catalog)
     table = KeyedTable(spark, f"{store}/tiles", EDITED_TILES, ["partition_id"])
     run_stream(_winning_edits(spark, catalog, pace), store, table.merge, pace, "update")
     return table.read()
@@ -63,9 +62,9 @@ def stream_live_road_length(
     The version is measured once, on the first run. After that a batch takes the tiles it touches
     out of the totals and puts their new state in. The `n_bad` unreadable tiles add nothing.
     """
-    store = store or fresh_folder(spark, "live-totals")
+    store = claim_store(spark, store, "live-totals", catalog, layer=layer)
     tiles = KeyedTable(spark, f"{store}/tiles", LIVE_TILES, ["partition_id"])
-    totals = KeyedTable(spark, f"{store}/totals", LIVE_TOTALS, ["cell"])
+    totals = KeyedTable(spark, f"{store}/totals", LIVE_TOTALS, ["cell", "scale"])
     if not totals.log.has_reached(BASE_STEP):
         source = Catalog(spark, catalog)
         base = measure_tiles(source.newest_tiles(layer), source.payloads())
@@ -74,16 +73,17 @@ def stream_live_road_length(
 
     def apply(edits: DataFrame, step: int) -> None:
         changes = edits.withColumn("edited", F.lit(True))
-        likely = tiles.read(lambda stored: prefilter(stored, changes, "partition_id"))
-        gone = _share_of_cell(likely.join(changes, "partition_id", "left_semi"), -1)
+        gone = _share_of_cell(tiles.look_up(changes), -1)
         come = _share_of_cell(changes.where("NOT deleted"), 1)
         # The totals go first, as they need the tiles from before this step.
         totals.replace(_add_up(totals.read().unionByName(gone).unionByName(come)), step)
         tiles.merge(changes, step)
 
     run_stream(_winning_edits(spark, catalog, pace), store, apply, pace, "update")
-    length = F.col("fixed_m").cast("double") + F.col("outsize_m")
-    return totals.read().withColumn("length_m", length).drop("fixed_m", "outsize_m")
+    counts = [F.sum(name).alias(name) for name in ("n_tiles", "n_edited", "n_bad")]
+    parts = f"sort_array(collect_list(double(units) * pow(2, {BITS_PER_SCALE} * scale)))"
+    length = F.expr(f"aggregate({parts}, 0D, (total, part) -> total + part) AS length_m")
+    return totals.read().groupBy("cell").agg(*counts, length)
 
 
 def stream_daily_updates(
@@ -98,12 +98,12 @@ def stream_daily_updates(
     An edit belongs to the day it was made, or received if that is unknown, so a late edit corrects
     an old row. `n_tiles` is an exact distinct count.
     """
-    store = store or fresh_folder(spark, "daily-updates")
+    store = claim_store(spark, store, "daily-updates", catalog, late_after_s=late_after_s)
     group = ["edit_day", "source_id"]
     report = KeyedTable(spark, f"{store}/report", DAILY_REPORT, group)
     edited, received = F.unix_micros("edited_at"), F.unix_micros("received_at")
     day = F.floor(F.unix_seconds(F.coalesce("edited_at", "received_at")) / (24 * 3600))
-    feed = read_stream(spark, catalog, UPDATES, pace).withColumn(
+    feed = read_stream(spark, catalog, UPDATES, pace, UPDATE_LENGTHS).withColumn(
         "edit_day", F.date_from_unix_date(day.cast("int"))
     )
     edits = feed.select(
@@ -129,24 +129,27 @@ def stream_daily_updates(
 
 
 def _winning_edits(spark: SparkSession, catalog: str, pace: Pace) -> DataFrame:
-    feed = read_stream(spark, catalog, UPDATES, pace).drop("source_id", "received_at")
-    return latest_edits(partition_sum(feed))
+    feed = read_stream(spark, catalog, UPDATES, pace, UPDATE_LENGTHS)
+    return latest_edits(partition_sum(feed.drop("source_id", "received_at")))
 
 
 def _share_of_cell(tiles: DataFrame, sign: int) -> DataFrame:
     """What each tile adds to its cell's row of `LIVE_TOTALS`, or takes away with a sign of -1."""
     length = sign * F.col("length_m")
-    fits = F.abs(length) < MAX_FIXED_POINT_M
+    # A tile whose sum overflowed is one unit of a scale that is itself infinite.
+    bits = F.least(F.log2(F.greatest(F.abs(length), F.lit(1.0))), F.lit(1024 + BITS_PER_SCALE))
+    scale = F.floor(bits / BITS_PER_SCALE).cast("int")
+    units = F.nanvl(length / F.pow(2, BITS_PER_SCALE * scale), F.signum(length))
     return tiles.select(
         cell_at(REGION_LEVEL).alias("cell"),
+        scale.alias("scale"),
         F.lit(sign).alias("n_tiles"),
         (sign * F.col("edited").cast("int")).alias("n_edited"),
         (sign * F.isnull("length_m").cast("int")).alias("n_bad"),
-        F.when(fits, length).cast(FIXED_POINT).alias("fixed_m"),
-        F.when(~fits, length).alias("outsize_m"),
+        units.cast(FIXED_POINT).alias("units"),
     )
 
 
 def _add_up(shares: DataFrame) -> DataFrame:
-    sums = [sum_or_zero(name).alias(name) for name in shares.drop("cell").columns]
-    return shares.groupBy("cell").agg(*sums).where("n_tiles > 0")
+    sums = [sum_or_zero(name).alias(name) for name in shares.drop("cell", "scale").columns]
+    return shares.groupBy("cell", "scale").agg(*sums).where("n_tiles > 0")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiletotals.functions.totals import sum_or_zero
+from tiletotals.operators.payloads import measure_selected
 from tiletotals.operators.sampling import fixed_size_sample
-from tiletotals.operators.selective import measure_selected
 from tiletotals.operators.spans import fold_versions, unfold_versions
 from tiletotals.operators.totals import readable_sum
 from tiletotals.settings import ROAD_LAYER, SEED
 from tiletotals.sources.catalog import Catalog
+from tiletotals.sources.commits import claim_store
 from tiletotals.sources.keyed_table import KeyedTable
 from tiletotals.sources.schemas import MANIFEST
 from tiletotals.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
-from tiletotals.workspace import fresh_folder
 
 VERSION_TOTALS = (
     "version bigint, n_tiles bigint, n_bad bigint, readable_m double, last_listed_at timestamp"
@@ -34,7 +34,7 @@ def stream_version_totals(
     A batch decodes only the payloads of its new tiles. `readable_m` leaves out the `n_bad` tiles,
     whose payload was missing or corrupt when their batch ran.
     """
-    store = store or fresh_folder(spark, "version-totals")
+    store = claim_store(spark, store, "version-totals", catalog, layer=layer)
     totals = KeyedTable(spark, f"{store}/totals", VERSION_TOTALS, ["version"])
 
     def add(tiles: DataFrame, step: int) -> None:
@@ -65,7 +65,7 @@ def stream_sampled_estimates(
     The sample is the tiles with the lowest hash, so the order of arrival has no bearing on it. A
     tile is fetched only when it enters. The `n_bad` drawn tiles count as 0.
     """
-    store = store or fresh_folder(spark, "version-samples")
+    store = claim_store(spark, store, "version-samples", catalog, layer=layer, size=size, seed=seed)
     counts = KeyedTable(spark, f"{store}/counts", TILE_COUNTS, ["version"])
     sample = KeyedTable(spark, f"{store}/sample", SAMPLE, ["version", "partition_id"])
 

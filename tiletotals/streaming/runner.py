@@ -43,15 +43,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, catalog: str, table: str, pace: Pace) -> DataFrame:
-    """A plain table of a catalog as a stream of the files that arrive in it."""
+def read_stream(
+    spark: SparkSession, catalog: str, table: str, pace: Pace, schema: str | None = None
+) -> DataFrame:
+    """A plain table of a catalog, or the part in `schema`, as a stream of the files that arrive."""
     path = schemas.table_path(catalog, table)
     name = path.rsplit("/", 1)[-1]
     if Folder(spark, catalog).holds_file(name):
         # The file source takes a folder or a pattern, but not the path of a single file.
         path = f"{catalog}/{{{name}}}"
-    reader = spark.readStream.schema(schemas.SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=pace.files_per_batch)
+    return reader.schema(schema or schemas.SCHEMAS[table]).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiletotals.operators.joins import prefilter, salted_join
+from tiletotals.operators.joins import salted_join
+from tiletotals.sources.commits import claim_store
 from tiletotals.sources.keyed_table import KeyedTable
 from tiletotals.sources.schemas import MANIFEST, PAYLOADS
 from tiletotals.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from tiletotals.workspace import fresh_folder
+from tiletotals.workspace import pin
 
 UPLOADS = "payload_ref string, stored_at timestamp"
 OVERDUE = (
@@ -30,20 +31,21 @@ def stream_overdue_payloads(
     A tile is 'absent' until its upload arrives, and then either 'late' by `delay_s` or cleared.
     Either side may come first by any span. A stream-to-stream join would have to hold every tile
     for ever, all those of a shared handle in one task. This job keeps only the upload times and
-    the overdue tiles.
+    the overdue tiles, and a batch looks up just the handles that it names.
     """
-    store = store or fresh_folder(spark, "overdue-payloads")
+    store = claim_store(spark, store, "overdue-payloads", catalog, late_after_s=late_after_s)
     uploads = KeyedTable(spark, f"{store}/uploads", UPLOADS, ["payload_ref"])
-    overdue = KeyedTable(spark, f"{store}/overdue", OVERDUE, TILE)
+    overdue = KeyedTable(spark, f"{store}/overdue", OVERDUE, ["payload_ref", *TILE])
 
     def match(events: DataFrame, step: int) -> None:
-        uploads.merge(events.where("listed_at IS NULL"), step)
+        uploaded = events.where("listed_at IS NULL")
+        uploads.merge(uploaded, step)
         listed = events.where("listed_at IS NOT NULL").selectExpr(*LISTING, "false AS flagged")
-        waiting = overdue.read().where("reason = 'absent'").selectExpr(*LISTING, "true AS flagged")
-        tiles = listed.unionByName(waiting).groupBy(*LISTING).agg(F.max("flagged").alias("flagged"))
-        known = uploads.read(lambda stored: prefilter(stored, tiles, "payload_ref"))
-        is_news = "IF(flagged, uploaded, NOT deleted)"
-        overdue.merge(_assess(tiles, known, late_after_s).where(is_news), step)
+        relieved = overdue.look_up(uploaded).selectExpr(*LISTING, "true AS flagged")
+        both = listed.unionByName(relieved)
+        tiles = pin(both.groupBy(*LISTING).agg(F.max("flagged").alias("flagged")))
+        assessed = _assess(tiles, uploads.look_up(tiles), late_after_s)
+        overdue.merge(assessed.where("flagged OR NOT deleted"), step)
 
     listings = read_stream(spark, catalog, MANIFEST, pace).where("listed_at IS NOT NULL")
     arrivals = read_stream(spark, catalog, PAYLOADS, pace).where("payload IS NOT NULL")

@@ -7,8 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiletotals.settings import SMALL_INPUT_BYTES
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,16 +56,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def pin_unless_small(rows: DataFrame) -> DataFrame:
-    """Prepare deterministic `rows` for being read several times."""
-    return rows if is_small(rows) else pin(rows)
-
-
-def is_small(*tables: DataFrame) -> bool:
-    """Whether all of these come from so little input that the plainest plan is the fastest."""
-    return all(input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession) for rows in tables)
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that `rows` is computed from, as far as Spark knows it without a job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
