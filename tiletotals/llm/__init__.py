@@ -4,10 +4,3 @@ The operators on documents take a table with `doc_id` and `text`, and ignore its
 unless they say otherwise. They give one row for each input row, also where ids are null or rows
 repeat, and read a null text as empty. The filters built on them return the columns of their input.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

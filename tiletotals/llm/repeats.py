@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tiletotals.llm.rolling import BLOCK_WINDOWS, RollingHash
 from tiletotals.llm.rows import KEY, as_bytes, keyed_texts, map_slices, row_key, text_of
 from tiletotals.llm.suffix_sort import shared_windows
+from tiletotals.operators.batches import whole_groups
 from tiletotals.operators.joins import lookup_join, salted_join
 from tiletotals.workspace import pin
 
@@ -151,7 +152,7 @@ def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
     """`piece`, `start` and `stop` of each run of repeated windows within the distinct pieces."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_buckets(batches):
+        for block in whole_groups(batches, "bucket", PIECES_IN_MEMORY):
             rows, start, stop = _runs_in(block, length)
             yield pa.record_batch({"piece": block["piece"].take(rows), "start": start, "stop": stop})
 
@@ -160,18 +161,6 @@ def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.sortWithinPartitions("bucket").mapInArrow(search, schema)
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        for start in range(0, batch.num_rows, PIECES_IN_MEMORY):
-            block = pa.concat_batches([*held, batch.slice(start, PIECES_IN_MEMORY)])
-            buckets = block["bucket"].to_numpy()
-            if finished := np.searchsorted(buckets, buckets[-1]):
-                yield block[:finished]
-            held = [block[finished:]]
-    yield from held
-
-
 def _runs_in(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pieces, anchors = as_bytes(block["bytes"]), block["anchor"].to_numpy()
     repeated = shared_windows(block["bucket"].to_numpy(), anchors, pieces, length)
