@@ -5,11 +5,11 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-TEXT = "#text"
+ROOT, TEXT = "#page", "#text"
 
-# The HTML elements that start a new block of text. Nodes are told apart by their place in this list.
+# The HTML elements that start a new block of text.
 BLOCK_TAGS = (
-    f"{TEXT} html body main article section div header footer nav aside form dialog menu h1 h2 h3"
+    f"{TEXT} {ROOT} main article section div header footer nav aside form dialog menu h1 h2 h3"
     " h4 h5 h6 p pre blockquote ul ol li dl dt dd table thead tbody tfoot tr td th caption figure"
     " figcaption address details summary fieldset legend hgroup center"
 ).split()
@@ -29,10 +29,10 @@ IMPLIED_ENDS |= dict.fromkeys(CELLS, CELLS)
 
 # Words in class names, ids and roles that usually mark page furniture, and the article.
 FURNITURE_NAMES = re.compile(
-    "comment|repl(?:y|ies)|discuss|disqus|sidebar|widget|menu|navi|navbar|breadcrumb|footer|masthead"
-    "|cookie|consent|gdpr|notice|banner|popup|modal|alert|advert|sponsor|promo|share|social|related"
-    "|recommend|newsletter|subscri|signup|login|pagination|complementary|contentinfo|hidden"
-    "|(?<![a-z])(?:ads?|nav|side|aside|foot|tags|legal)(?![a-z])"
+    "comment|repl(?:y|ies)|discuss|disqus|sidebar|widget|menu|navi|navbar|breadcrumb|footer"
+    "|masthead|cookie|consent|gdpr|notice|banner|popup|modal|alert|advert|sponsor|promo|share"
+    "|social|related|recommend|newsletter|subscri|signup|login|pagination|complementary"
+    "|contentinfo|hidden|(?<![a-z])(?:ads?|nav|side|aside|foot|tags|legal)(?![a-z])"
 )
 CONTENT_NAMES = re.compile("article|content|main|post|story|entry|body|text|prose")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -40,6 +40,8 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 IN_ARTICLE, NAMED_CONTENT, IN_HEADER, IN_FURNITURE, NAMED_FURNITURE, IN_SERIES = 1, 2, 4, 8, 16, 32
 
 N_FEATURES = 17
+# The first features are the node's tag and its parent's.
+N_TAG_FEATURES = 2
 VALUES_PER_FEATURE = 64
 
 
@@ -62,7 +64,7 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.nodes, self.title = [Node(-1, 0, "html")], ""
+        self.nodes, self.title = [Node(-1, 0, ROOT)], ""
         self._open, self._n_open = [0], Counter()
         self._unshown: list[str] = []
         self._link_depth: int | None = None
@@ -114,8 +116,8 @@ class _TreeBuilder(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            linked = min(self._n_linked, len(text))
-            self.nodes.append(Node(self._open[-1], len(self._open), TEXT, "", text, len(text), linked))
+            sizes = len(text), min(self._n_linked, len(text))
+            self.nodes.append(Node(self._open[-1], len(self._open), TEXT, "", text, *sizes))
         self._pieces, self._n_linked = [], 0
 
     def _close(self) -> str:
@@ -142,7 +144,7 @@ def parse(html: str) -> tuple[list[Node], str]:
 
 
 def features(nodes: list[Node], title: str) -> list[tuple[int, ...]]:
-    """For each node, `N_FEATURES` numbers below `VALUES_PER_FEATURE`. None depends on a language."""
+    """For each node, `N_FEATURES` numbers below `VALUES_PER_FEATURE`."""
     headline = _headline(nodes, title)
     to_headline = _bearings(nodes, headline)
     contexts = _contexts(nodes, _ancestry(nodes, headline))
@@ -155,7 +157,7 @@ def features(nodes: list[Node], title: str) -> list[tuple[int, ...]]:
             (
                 TAG_NUMBERS[node.tag],
                 TAG_NUMBERS[parent.tag],
-                2 * min(node.n_chars.bit_length(), 12) + is_text,
+                2 * min(node.n_chars.bit_length(), 9) + is_text,
                 2 * (5 * node.n_linked // (node.n_chars + 1)) + is_text,
                 5 * parent.n_linked // (parent.n_chars + 1),
                 8 * (node.n_chars - node.n_linked) // page_prose,
@@ -171,7 +173,7 @@ def features(nodes: list[Node], title: str) -> list[tuple[int, ...]]:
 
 
 def _contexts(nodes: list[Node], around_headline: set[int]) -> list[int]:
-    """What each node is or lies in. A wrapper of the headline is not furniture, whatever its name."""
+    """What each node is or lies in. What wraps the headline or the whole page is no furniture."""
     alike = Counter((node.parent, node.tag, node.names) for node in nodes if node.n_children > 1)
     contexts = []
     for index, node in enumerate(nodes):
@@ -184,19 +186,19 @@ def _contexts(nodes: list[Node], around_headline: set[int]) -> list[int]:
                 context |= NAMED_FURNITURE * bool(node.names and FURNITURE_NAMES.search(node.names))
                 in_series = node.n_children > 1 and alike[node.parent, node.tag, node.names] > 1
                 context |= IN_SERIES * in_series
-            context |= IN_FURNITURE * (node.tag in FURNITURE_TAGS and index not in around_headline)
+                context |= IN_FURNITURE * (node.tag in FURNITURE_TAGS)
         contexts.append(context)
     return contexts
 
 
 def _names(attributes: dict[str, str | None]) -> str:
-    """An element's class, id and role, without the digits that number the members of a series."""
+    """An element's class, id and role, without serial numbers and names like 'has-sidebar'."""
     if not attributes:
         return ""
     names = [attributes.get(name) or "" for name in ("class", "id", "role")]
     if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or ""):
         names.append("hidden")
-    return re.sub(r"\d+", "", " ".join(names).lower()).strip()
+    return re.sub(r"\d+|\b(?:has|with|no)[-_]\S+", "", " ".join(names).lower()).strip()
 
 
 def _headline(nodes: list[Node], title: str) -> int | None:
@@ -220,7 +222,8 @@ def _most_prose(nodes: list[Node], contexts: list[int]) -> int | None:
         if node.text and not context & (IN_FURNITURE | NAMED_FURNITURE):
             holder = nodes[node.parent]
             is_paragraph = holder.tag == "p" or holder.n_children == 1
-            prose[max(holder.parent, 0) if is_paragraph else node.parent] += node.n_chars - node.n_linked
+            owner = max(holder.parent, 0) if is_paragraph else node.parent
+            prose[owner] += node.n_chars - node.n_linked
     return max(prose, key=prose.get, default=None)
 
 

@@ -1,21 +1,24 @@
 """A conditional random field on trees whose nodes are either content (1) or not (0).
 
-Each node has a potential for the four pairs of its parent's state and its own, which is log-linear
-in the node's features. A root's parent counts as content. Many trees are handled at once, a level
-at a time.
+Each node has a log-linear potential for the four pairs of its parent's state and its own. Where the
+node is content it draws on all its features, and otherwise on the two tags alone, so that furniture
+inside an element hardly counts against it. Roots are content. Many trees are handled at once, a
+level at a time.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from tiletotals.llm.dom import N_FEATURES, VALUES_PER_FEATURE, Node, features
+from tiletotals.llm.dom import N_FEATURES, N_TAG_FEATURES, VALUES_PER_FEATURE, Node, features
 
 N_STEPS = 120
-STEP_SIZE = 0.1
-WEIGHT_PENALTY = 0.3
+STEP_SIZE = 0.15
+WEIGHT_PENALTY = 0.5
+# Keeps the weights of rare features from moving as fast as those of common ones.
+DAMPING = 3.0
 # The decay rates of the Adam optimiser's two running means.
-SLOPE_DECAY, SQUARE_DECAY = 0.8, 0.9
+SLOPE_DECAY, SQUARE_DECAY = 0.9, 0.95
 
 
 class Forest:
@@ -43,7 +46,7 @@ class Forest:
             np.add.at(scores[:, :, 1], self.parents[level], np.diff(message))
         # Downwards: given its parent, a node depends on nothing but its subtree.
         joint = np.exp(scores - np.logaddexp(scores[..., :1], scores[..., 1:]))
-        joint[self.roots, 0] = 0
+        joint[self.roots] = [[0, 0], [0, 1]]
         for level in self.levels:
             joint[level] *= joint[self.parents[level]].sum(axis=1)[:, :, None]
         return joint
@@ -57,6 +60,7 @@ class Forest:
         states = np.array(is_content, int)
         for level in reversed(self.levels):
             np.maximum.at(states, self.parents[level], states[level])
+        states[self.roots] = 1
         above = states[self.parents]
         above[self.roots] = 1
         observed = np.eye(4)[2 * above + states]
@@ -64,9 +68,10 @@ class Forest:
         for step in range(1, N_STEPS + 1):
             surplus = self.edge_marginals(weights).reshape(-1, 4) - observed
             gradient = self._sum_by_feature(surplus) + WEIGHT_PENALTY * weights
+            gradient[N_TAG_FEATURES * VALUES_PER_FEATURE :, :, 0] = 0
             slope += (1 - SLOPE_DECAY) * (gradient - slope)
             square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-            weights -= STEP_SIZE * (1 - step / N_STEPS) * slope / (np.sqrt(square) + 1e-8)
+            weights -= STEP_SIZE * (1 - step / N_STEPS) * slope / (np.sqrt(square) + DAMPING)
         return weights
 
     def _sum_by_feature(self, values: np.ndarray) -> np.ndarray:
