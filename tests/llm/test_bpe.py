@@ -15,7 +15,7 @@ from tiletotals.llm.queries import WORD_TOKENIZER, encoded_documents
 from tiletotals.llm.vocabulary import Vocabulary, tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-FRAGMENTS = [*"ab Z'st1.!\n\t\r\x1c\u00a0\u0085\u2003\u3000\u0301é語😀", "<|endoftext|>", "  ", "the "]
+FRAGMENTS = [*"ab Z'st1.,!\n\t\r\x1c\u00a0\u0085\u2003\u3000\u0301éßİǅ×語😀", "<|endoftext|>", " the"]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -35,7 +35,7 @@ def library_result(tokenizer, text):
 
 @pytest.mark.parametrize("chunk_bytes", [8, 256])
 def test_ids_and_decoded_text_are_the_librarys(spark, path, chunk_bytes):
-    passage, unbroken = prose(400, "passage"), prose(500, "glued").replace(" ", "").replace("\n", "")
+    passage, unbroken = prose(400, "passage"), "".join(prose(500, "glued").replace(".", "").split())
     rows = odd_rows() + [(n, f"{prose(n, n)}{passage} <|endoftext|>{n}") for n in range(6)]
     rows += [(10, unbroken), (11, "é" + unbroken), (12, "a" * 3000), (13, " " * 2000 + "x")]
     tokenizer = Tokenizer.from_file(path)

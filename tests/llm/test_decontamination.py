@@ -21,7 +21,8 @@ def plain_tiles(item, doc, min_match):
         if -lack < min_match:
             break
         tiles.append((p, t, -lack))
-        item, doc = item[:p] + "#" * -lack + item[p - lack :], doc[:t] + "$" * -lack + doc[t - lack :]
+        item = item[:p] + "#" * -lack + item[p - lack :]
+        doc = doc[:t] + "$" * -lack + doc[t - lack :]
     return tiles
 
 

@@ -15,7 +15,7 @@ from tiletotals.llm.tree_model import Forest
 
 PAGES = "page_id bigint, url string, html string"
 LABELLED = "html string, text string"
-SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <script> </script> <![ <!-- --> &# &amp < > x".split()
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <script> </script> <![ <!-- --> &# &amp < > x"
 
 
 def labelled_page(seed):
@@ -56,13 +56,14 @@ def test_blocks_of_untidy_markup():
     nodes, title = parse(
         '<head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><!-- no -->'
         "<p> A <b>bo</i>ld\n\t&amp; caf&eacute; &#8364;<br>next<p>open</div><li>one<li>two</ul>"
-        "<svg><title>icon</title></svg><table><tr><td>1<td>2 &lt;b&gt;</table><button>no</button>end"
+        "<svg><title>icon</title></svg><table><tr><td>1<td>2 &lt;b&gt;</table>"
+        "<button>no</button>end"
     )
     blocks = ["A bold & café €", "next", "open", "one", "two", "1", "2 <b>", "end"]
     assert title == "T" and [node.text for node in nodes if node.text] == blocks
 
 
-@given(st.lists(st.sampled_from(SOUP) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from(SOUP.split()) | st.text(max_size=3)))
 def test_any_text_gives_a_tree(pieces):
     values = np.array(features(*parse("".join(pieces))))
     assert values.shape[1] == N_FEATURES and 0 <= values.min() <= values.max() < VALUES_PER_FEATURE
@@ -88,5 +89,6 @@ def test_odd_pages(spark, weights):
 def test_without_examples_all_visible_text_stays(spark):
     untrained = train_extractor(documents(spark, [], LABELLED))
     rows = [(1, "u", "<nav>a</nav>" + "<div>" * 5000 + "deep &#" + "9" * 5000 + ";")]
-    assert extract_main_text(documents(spark, rows, PAGES), untrained).first().text == "a\ndeep \ufffd"
+    [page] = extract_main_text(documents(spark, rows, PAGES), untrained).collect()
+    assert page.text == "a\ndeep \ufffd"
     assert extract_main_text(documents(spark, [], PAGES), untrained).collect() == []

@@ -20,7 +20,9 @@ def plain_places(text, kinds):
     words = words_of(text)
     phrases = [(words_of(each.text), each.label) for each in TEMPLATES if each.kind in kinds]
     places = range(len(words))
-    return sorted((at, label) for p, label in phrases for at in places if words[at : at + len(p)] == p)
+    return sorted(
+        (at, label) for p, label in phrases for at in places if words[at : at + len(p)] == p
+    )
 
 
 def test_phrases_match_brute_force(spark):

@@ -12,7 +12,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 def write_corpus(spark, folder, rows, items):
     docs = documents(spark, [(*row, None, None, None) for row in rows], DOCUMENTS)
     docs.write.parquet(f"{folder}/documents.parquet")
-    documents(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    documents(
+        spark, items, "item_id bigint, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 

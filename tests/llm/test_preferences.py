@@ -20,7 +20,9 @@ def turns(spark, conversations):
 
 
 def test_common_turns_become_the_prompt(spark):
-    chosen = {1: "uhi aho uwhy a😀 uok abye", 2: "ux ay", 3: "ux ay", 4: "ux ay", 5: "ux", 7: "ux ay"}
+    chosen = {
+        1: "uhi aho uwhy a😀 uok abye", 2: "ux ay", 3: "ux ay", 4: "ux ay", 5: "ux", 7: "ux ay"
+    }
     rejected = {1: "uhi aho uwhy ano uok", 2: "sx ay", 3: "ux ay", 4: "ux", 6: "ax", 7: "ux uy"}
     formatted = format_preferences(turns(spark, chosen), turns(spark, rejected), BRIEF)
     assert not re.search("Python|Arrow", plan_of(formatted))

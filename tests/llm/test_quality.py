@@ -93,4 +93,5 @@ def test_report_has_the_counts_and_agrees_with_unseen_labels(spark, corpus, corp
     assert_same(report.select("doc_id", *COUNTS, "base_failed"), expected)
     labelled = report.where("NOT base_failed").join(read_corpus(spark, corpus, "labels"), "doc_id")
     outcomes = Counter(rows_of(labelled.select("quality", "kept")))
-    assert outcomes[1, True] > 99 * outcomes[1, False] and outcomes[0, False] > 19 * outcomes[0, True]
+    assert outcomes[1, True] > 99 * outcomes[1, False]
+    assert outcomes[0, False] > 19 * outcomes[0, True]

@@ -37,7 +37,9 @@ def brute_force(rows, width=3, distance=2):
     group, names = groups_of(prints, all_close_pairs(set(prints), distance)), {}
     for (name, _), value in zip(rows, prints):
         names.setdefault(group[value], []).extend([] if name is None else [name])
-    return [(n, value, min(names[group[value]], default=None)) for (n, _), value in zip(rows, prints)]
+    return [
+        (n, value, min(names[group[value]], default=None)) for (n, _), value in zip(rows, prints)
+    ]
 
 
 def near_copies():
@@ -49,14 +51,18 @@ def near_copies():
 def test_groups_match_brute_force(spark, width, distance):
     rows = odd_rows() + near_copies() + [(50, "A b"), (51, "a\tB"), (52, "one two three four")]
     found = rows_of(near_duplicate_groups(documents(spark, rows), width, distance))
-    assert_same([(n, value % 2**64, g) for n, value, g in found], brute_force(rows, width, distance))
+    assert_same(
+        [(n, value % 2**64, g) for n, value, g in found], brute_force(rows, width, distance)
+    )
 
 
 @pytest.mark.parametrize("distance, shard_size", [(1, 1000), (2, 1000), (2, 4), (3, 4)])
 def test_index_finds_every_link_in_crowded_shards(spark, as_if_huge, distance, shard_size):
     draw = random.Random(distance)
     centres = [draw.getrandbits(63) for _ in range(3)]
-    flips = [sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 4))) for _ in range(500)]
+    flips = [
+        sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 4))) for _ in range(500)
+    ]
     values = {draw.choice(centres) ^ flip for flip in flips}
     prints = literal_table(spark, [(value,) for value in values], "fingerprint bigint")
     links = rows_of(close_pairs(prints, distance, shard_size))

@@ -58,7 +58,9 @@ def test_many_rules_with_ties_and_colliding_prefixes(spark, as_if_huge, prefix_b
     paths = ["/" + "".join(parts) for n in range(4) for parts in itertools.product("xy/", repeat=n)]
     verdicts = draw.choices(["allow", "block"], k=300)
     rules = [(draw.choice(hosts), draw.choice(paths), verdict) for verdict in verdicts]
-    rows = [(n, f"s://{draw.choice(hosts) if n % 3 else 'a.a'}{draw.choice(paths)}") for n in range(300)]
+    rows = [
+        (n, f"s://{draw.choice(hosts) if n % 3 else 'a.a'}{draw.choice(paths)}") for n in range(300)
+    ]
     pages, listed = documents(spark, rows, PAGES), documents(spark, rules, RULE_SCHEMA)
     judged = judge_urls(pages, listed, "block", prefix_bytes)
     assert_same(judged, [(name, *plain_verdict(url, rules, "block")) for name, url in rows])

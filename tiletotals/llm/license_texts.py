@@ -16,7 +16,7 @@ class Template(NamedTuple):
     text: str
 
 
-# The names and short forms of common licenses, and the standard notices that their stewards publish.
+# The names and short forms of common licenses, and their standard notices.
 TEMPLATES = (
     Template("mit", NAME, "MIT License"),
     Template("apache", NAME, "Apache License"),

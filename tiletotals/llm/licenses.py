@@ -43,7 +43,8 @@ def scan_licenses(
     Matches may overlap. A null or empty text has no words, and an empty template matches nothing.
     """
     fields = "template int, label string, kind string, text string"
-    table = literal_table(docs.sparkSession, [(n, *each) for n, each in enumerate(templates)], fields)
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    table = literal_table(docs.sparkSession, numbered, fields)
     longest = F.when(F.col("kind") == NOTICE, NOTICE_WINDOW).otherwise(PHRASE_WINDOW)
     worded = table.select("template", "label", "kind", _words()).withColumns(
         {"n_words": F.size("words"), "own_width": F.least(longest, F.size("words"))}
@@ -79,11 +80,9 @@ def scan_licenses(
         .agg(F.sort_array(F.collect_set(match)).alias("matches"))
     )
     n_words = F.size(split_words(text_of(), SEPARATORS)).cast("bigint").alias("n_words")
-    return (
-        docs.select(*row_key(), "doc_id", n_words)
-        .join(matches, KEY, "left")
-        .select("doc_id", "n_words", F.coalesce("matches", F.array().cast(MATCHES)).alias("matches"))
-    )
+    counted = docs.select(*row_key(), "doc_id", n_words)
+    listed = F.coalesce("matches", F.array().cast(MATCHES)).alias("matches")
+    return counted.join(matches, KEY, "left").select("doc_id", "n_words", listed)
 
 
 def _words() -> Column:

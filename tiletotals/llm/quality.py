@@ -61,7 +61,7 @@ def drop_low_quality(
     quantile: float = OUTLIER_QUANTILE,
     min_stratum_texts: int = MIN_STRATUM_TEXTS,
 ) -> DataFrame:
-    """The documents that `judge_quality` keeps. Rows equal in id and text go if one of them does."""
+    """The documents that `judge_quality` keeps. Rows equal in id and text go if any does."""
     judged = _judge(docs, min_words, max_repeated_percent, quantile, min_stratum_texts)
     return without(docs, judged.where("NOT kept"))
 
@@ -73,7 +73,7 @@ def _judge(
         raise ValueError("min_words must be positive, and the quantile between 0 and 1")
     gaussian = RobustGaussian(list(FEATURES.values()))
     failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeated} * n_words"
-    vector = [f"IF(base_failed, NULL, {term}) AS {x}" for term, x in zip(FEATURES, gaussian.columns)]
+    vector = [f"IF(base_failed, NULL, {term}) AS x{axis}" for axis, term in enumerate(FEATURES)]
     texts = docs.select(*row_key(), "doc_id", *_strata(), text_of())
     kept = [*KEY, "doc_id", "by_source", "by_lang", "by_corpus", *COUNTS]
     measured = pin(_measure(texts).selectExpr(*kept, f"{failed} AS base_failed", *vector))

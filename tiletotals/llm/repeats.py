@@ -154,7 +154,8 @@ def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "bucket", PIECES_IN_MEMORY):
             rows, start, stop = _runs_in(block, length)
-            yield pa.record_batch({"piece": block["piece"].take(rows), "start": start, "stop": stop})
+            piece = block["piece"].take(rows)
+            yield pa.record_batch({"piece": piece, "start": start, "stop": stop})
 
     dealt = pieces.select("piece", "bucket", "anchor", "bytes", "copies").repartition("bucket")
     schema = "piece binary, start bigint, stop bigint"

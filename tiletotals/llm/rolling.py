@@ -10,7 +10,7 @@ BLOCK_WINDOWS = 2**16
 
 
 class RollingHash:
-    """Polynomial hashes modulo 2**64 of windows of a fixed width. The high bits are the good ones."""
+    """Polynomial hashes modulo 2**64 of windows of a fixed width. The high bits mix best."""
 
     def __init__(self, width: int, max_bytes: int):
         self.width = width

@@ -54,7 +54,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row of each group: that with the smallest id, null last, ties decided by the text."""
+    """Keep one row per group: the smallest id, null last, and on a tie the lowest text hash."""
     grouped = _groups(docs, shingle_words, max_distance, SHARD_FINGERPRINTS)
     stays = F.expr(" AND ".join(f"{name} = first.{name}" for name in KEY)).alias("stays")
     # Most documents are alone in their group, so only the others are listed.
@@ -158,7 +158,8 @@ def _scan_count(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, i
     for member in range(1, len(members)):
         tally = np.bincount(np.concatenate([index[term] for term in terms[member]]))[:member]
         candidates = np.flatnonzero(tally >= 8 - max_distance)
-        close = candidates[np.bitwise_count(unsigned[candidates] ^ unsigned[member]) <= max_distance]
+        distances = np.bitwise_count(unsigned[candidates] ^ unsigned[member])
+        close = candidates[distances <= max_distance]
         for label, partner in dict(zip(group[close].tolist(), close.tolist())).items():
             group[group == label] = member
             yield members[partner], members[member]

@@ -70,7 +70,8 @@ def _expand(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .where(F.col("depth") <= n_labels)
         .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
         .where("length <= length(path)")
-        .selectExpr(*KEY, "substring_index(host, '.', -depth) AS host", "left(path, length) AS path")
+        .withColumn("host", F.expr("substring_index(host, '.', -depth)"))
+        .selectExpr(*KEY, "host", "left(path, length) AS path")
     )
 
 
