@@ -16,7 +16,8 @@ class Execution(NamedTuple):
 def executions(spark: SparkSession) -> Iterator[list[Execution]]:
     """Yields a list that is filled when the block ends."""
     context, as_list = spark.sparkContext, spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    store, stages = spark._jsparkSession.sharedState().statusStore(), context._jsc.sc().statusStore()
+    store = spark._jsparkSession.sharedState().statusStore()
+    stages = context._jsc.sc().statusStore()
 
     def newest_id() -> int:
         spark.sql("SELECT 1").collect()

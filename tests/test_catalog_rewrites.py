@@ -81,7 +81,9 @@ def test_with_few_versions_only_unlisted_payloads_expire(spark, odd):
 def test_tiles_resolve_to_the_same_bytes_after_merging(spark, huge_odd, output):
     merge_identical_payloads(spark, huge_odd.folder, output)
     assert contents(spark, output) == contents(spark, huge_odd.folder)
-    stored = [row[1] for row in rows_of(Catalog(spark, output).payloads().rows()) if row[1] is not None]
+    stored = [
+        row[1] for row in rows_of(Catalog(spark, output).payloads().rows()) if row[1] is not None
+    ]
     assert sorted(stored) == sorted(set(huge_odd.payloads.values()) - {None})
 
 

@@ -32,7 +32,7 @@ def test_failed_total_is_an_error(run, caplog, output, options, status):
     assert run("exact", *options) == 1
     assert run("estimate", "--rate", "30", *options) == 1
     assert run("publish", "--output", output, *options) == 1
-    assert caplog.text.count(f"status '{status}'") == 2 and "nothing was published" in caplog.text
+    assert caplog.text.count(f"status '{status}'") == 3 and "nothing was published" in caplog.text
 
 
 def test_estimate_logs_its_seed_report_and_output_catalog(run, caplog):
@@ -99,7 +99,9 @@ def run_on_files(spark, tmp_path, output):
     common += " --message Net --list-field pipes --length-field metres"
 
     def command(name, *options):
-        own = {"exact": [], "publish": ["--output", output]}.get(name, ["--rate", "1e4", "--seed", "1"])
+        own = {
+            "exact": [], "publish": ["--output", output]
+        }.get(name, ["--rate", "1e4", "--seed", "1"])
         return main([name, *common.split(), *own, *options], spark)
 
     return command

@@ -107,7 +107,9 @@ def test_model_decodes_only_the_oldest_version(spark, odd, decoded):
 def test_crowded_percentiles_take_further_passes_but_one_decoding(spark, tmp_path, decoded):
     tiles = {str(n): tile_of(100 + n * 1e-6, 100 + n * 1e-10) for n in range(200)}
     catalog = road_catalog(tmp_path / "input", tiles)
-    [row] = segment_length_quantiles(spark, catalog.folder, percentiles=[75], rank_error=0).collect()
+    [row] = segment_length_quantiles(
+        spark, catalog.folder, percentiles=[75], rank_error=0
+    ).collect()
     assert row.length_m == 100 + 99 * 1e-6 and decoded() == Counter(tiles.values())
 
 
@@ -125,7 +127,9 @@ def test_rows_come_from_any_file_row_group_and_chunk(spark, tmp_path, monkeypatc
     pq.write_table(table[800:].select([1, 0]), folder / "narrow.parquet")
     expected = rows[:800:3] + rows[:5] + [(*row[:2], None, None) for row in rows[890:]]
     expected += [("nowhere", None, None, None), (None, None, None, None)]
-    small = {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    small = {
+        "spark.sql.files.maxPartitionBytes": 4000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7
+    }
     with settings(spark, small):
         handles = [row[0] for row in expected]
         fetched = fetch(spark, folder.parent, handles, "source_id", "stored_at")

@@ -48,7 +48,9 @@ def test_listing_jobs_read_no_payload(spark, sample_map, job):
 def test_feed_is_read_with_one_nested_field(spark, odd, job):
     with executions(spark) as seen:
         job(spark, odd.folder).collect()
-    read = re.findall(r"ReadSchema: .*segment:array<struct<(.*?)>", "".join(each.plan for each in seen))
+    read = re.findall(
+        r"ReadSchema: .*segment:array<struct<(.*?)>", "".join(each.plan for each in seen)
+    )
     assert set(read) == {"length:double"}
 
 

@@ -178,7 +178,9 @@ def test_store_of_other_settings_is_refused(spark, four_tiles, odd, output):
     stream_sampled_estimates(spark, four_tiles.folder, output)
     for name, value in {"catalog": odd.folder, "layer": "other", "seed": 1, "size": 2}.items():
         with pytest.raises(WrongStore, match=f"another {name}"):
-            stream_sampled_estimates(spark, store=output, **{"catalog": four_tiles.folder, name: value})
+            stream_sampled_estimates(
+                spark, store=output, **{"catalog": four_tiles.folder, name: value}
+            )
     with pytest.raises(WrongStore, match="another job"):
         stream_version_totals(spark, four_tiles.folder, output)
 

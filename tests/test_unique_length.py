@@ -126,7 +126,9 @@ def test_highways_with_repeated_rows_and_unusable_shapes(spark, tmp_path):
     one, other = (road((1.0, 2.0), 30, 500, aside=aside).shape for aside in (0, 15))
     shapes = [one, (*other, 7), None, [], [5, 5], [5, 5, None, 9], [5, 5, 0, 0]]
     lengths = [math.nan, -1.0, 20.0, math.inf, None, 3.0, 99.0]
-    rows = [(n, length, None, None, shape) for n, (length, shape) in enumerate(zip(lengths, shapes))]
+    rows = [
+        (n, length, None, None, shape) for n, (length, shape) in enumerate(zip(lengths, shapes))
+    ]
     catalog = write_catalog(tmp_path, highway_segments=rows * 2)
     [row] = highway_centre_line_length(spark, catalog.folder).collect()
     assert tuple(row) == pytest.approx((7, 1023, 0, 500, 523), abs=1)

@@ -32,7 +32,9 @@ def catalog(tmp_path_factory):
         ],
         tile_payloads=[("a", b"x"), ("b", b"")],
         catalog_versions=[(3, at(3)), (4, at(4)), (5, at(5)), (6, at(6)), (7, None)],
-        tile_updates=[*[(1, "t", False, lengths)] * 2, (2, "t", False, None), (3, "t", True, lengths)],
+        tile_updates=[
+            *[(1, "t", False, lengths)] * 2, (2, "t", False, None), (3, "t", True, lengths)
+        ],
     ).folder
 
 

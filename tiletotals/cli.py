@@ -110,8 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     estimate.set_defaults(seed=secrets.randbits(63))
     add("exact", exact_road_length, _exact)
     add("publish", publish_road_length_km, _publish, "output")
-    tables = {estimate_from_files: _estimate_from_files} | {job: partial(_table, job) for job in JOBS}
-    for job, run in tables.items():
+    tables = {job: partial(_table, job) for job in JOBS}
+    for job, run in {estimate_from_files: _estimate_from_files, **tables}.items():
         command = add(job.__name__.replace("_", "-"), job, run, *KEPT_OUTPUTS)
         command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser

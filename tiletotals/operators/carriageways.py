@@ -127,7 +127,7 @@ class _Bundles:
         self.is_single = block["road"].is_valid().to_numpy(zero_copy_only=False)
 
     def neighbours(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each bundle at home, paired with those in the 27 grid boxes around it, itself included."""
+        """Each bundle at home, paired with itself and all others in the 27 boxes around it."""
         side = int(CELL_M / reach) + 8
         strides = side ** np.arange(3)
         box = self.cell * side**3 + (self.middle // reach).astype(np.int64) @ strides % side**3
@@ -145,7 +145,7 @@ class _Bundles:
             yield np.repeat(self.at_home[some], counts[some].sum(axis=1)), partners
 
     def surplus(self, a: np.ndarray, b: np.ndarray) -> float:
-        """What the bundles `a` give up, found by sweeping along each over its partners' overlaps."""
+        """What the bundles `a` give up, by a sweep along each over its partners' overlaps."""
         a, b, start, stop = self._overlaps(a, b)
         same_road = self.is_single[a] & self.is_single[b] & (self.road[a] == self.road[b])
         own = np.where(same_road, self.depth[b], np.minimum(self.depth[b], a == b))

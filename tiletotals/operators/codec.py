@@ -101,7 +101,8 @@ ROAD_TILE = _road_tile_format()
 def measuring(tile_format: TileFormat = ROAD_TILE, facts: Sequence[str] = ()) -> Conversion:
     """Payloads to some `BYTE_FACTS`, `n_segments` and `length_m`. Only numbers leave Python."""
     tile_format.message_class()
-    added = pa.schema(dict.fromkeys([*facts, "n_segments"], pa.int64()) | {"length_m": pa.float64()})
+    whole_numbers = dict.fromkeys([*facts, "n_segments"], pa.int64())
+    added = pa.schema(whole_numbers | {"length_m": pa.float64()})
 
     def start() -> Callable[[pa.Array], list[pa.Array]]:
         tile_class, length_of = tile_format.message_class(), attrgetter(tile_format.length_field)
@@ -180,7 +181,7 @@ def convert_column(rows: DataFrame, conversion: Conversion, column: str = "paylo
 
 
 def _tell(fact: Callable[[bytes], int], payloads: pa.Array) -> list[int | None]:
-    return [None if each is None else fact(each) for each in payloads.to_numpy(zero_copy_only=False)]
+    return [None if each is None else fact(each) for each in payloads.to_pylist()]
 
 
 def _message_class(files: Iterable[descriptor_pb2.FileDescriptorProto], name: str) -> type:
@@ -225,7 +226,8 @@ class _ColumnReader:
         self.names |= {"shape" if name == SHAPE_SIZE else name for name in element.names}
         file = descriptor_pb2.FileDescriptorProto(name="columns.proto", syntax="proto3")
         bodies = file.message_type.add(name="Bodies").field
-        bodies.add(name="segment", number=segments.number, type="TYPE_BYTES", label="LABEL_REPEATED")
+        number = segments.number
+        bodies.add(name="segment", number=number, type="TYPE_BYTES", label="LABEL_REPEATED")
         columns = file.message_type.add(name="Columns").field
         for name in self.names:
             field = stored[name]

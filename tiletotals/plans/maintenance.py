@@ -212,5 +212,6 @@ def export_payload_files(spark: SparkSession, catalog: str, store: str) -> DataF
 
 def _without(payloads: PayloadTable, dropped: DataFrame) -> DataFrame:
     """The stored rows whose handle is not in `dropped`. Only handles are shuffled to find them."""
-    kept = payloads.rows().select("payload_ref").join(dropped, "payload_ref", "left_anti")
-    return payloads.attach(kept, UNCHANGED, "source_id", "stored_at").select(payloads.rows().columns)
+    stored = payloads.rows()
+    kept = stored.select("payload_ref").join(dropped, "payload_ref", "left_anti")
+    return payloads.attach(kept, UNCHANGED, "source_id", "stored_at").select(stored.columns)

@@ -52,8 +52,8 @@ def total_and_publish(
     check_base_version(spark, output, base_version)
     total = exact_road_length(spark, catalog, layer, version, tile_format, store).first()
     if total.status == "ok":
-        origin = [Catalog(spark, catalog).address, layer]
-        publish_total(spark, total.total_m, output, base_version, input=origin, input_version=version)
+        notes = {"input": [Catalog(spark, catalog).address, layer], "input_version": version}
+        publish_total(spark, total.total_m, output, base_version, **notes)
     return total, read_published(spark, output).where(F.col("version") == base_version + 1)
 
 
@@ -79,16 +79,19 @@ def backfill_published_totals(
     published = {commit.notes["input_version"]: commit.number for commit in commits}
     newest = commits[-1].number if commits else EMPTY_CATALOG
 
-    statuses = dict.fromkeys(published, "published")
+    statuses, late = dict.fromkeys(published, "published"), []
     lacking = [version for version in source.committed_versions if version not in published]
     for version, status, metres in sorted(_version_totals(source, layer, lacking).collect()):
         statuses[version] = status
-        if status == "published" and version >= max(published, default=version):
-            newest = publish_total(spark, metres, output, newest, input=origin, input_version=version)
+        if status == "published" and version < max(published, default=version):
+            late.append(version)
+        elif status == "published":
+            notes = {"input": origin, "input_version": version}
+            newest = publish_total(spark, metres, output, newest, **notes)
             published[version] = newest
-    if late := [v for v, status in statuses.items() if status == "published" and v not in published]:
+    if late:
         raise CommitConflict(
-            f"input versions {late} cannot follow {max(published)} in {output}; backfill a new output"
+            f"input versions {late} cannot follow {max(published)} in {output}; use a new output"
         )
 
     outcomes = literal_table(

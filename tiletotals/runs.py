@@ -17,7 +17,9 @@ from tiletotals.sources.commits import CommitLog
 from tiletotals.sources.literal import literal_table
 from tiletotals.workspace import fresh_folder
 
-OUTCOMES = "version bigint, job string, n_draws bigint, status string, total_m double, report string"
+OUTCOMES = (
+    "version bigint, job string, n_draws bigint, status string, total_m double, report string"
+)
 
 log = logging.getLogger("tiletotals")
 

@@ -29,7 +29,9 @@ class WrongStore(ValueError):
     """The output holds the results of another job, input or setting."""
 
 
-def claim_store(spark: SparkSession, store: str | None, job: str, catalog: str, **settings: Any) -> str:
+def claim_store(
+    spark: SparkSession, store: str | None, job: str, catalog: str, **settings: Any
+) -> str:
     """The folder in which a job keeps its state: `store`, or else a new one in the shared folder.
 
     The first run records what the state is about. A run about anything else raises `WrongStore`,

@@ -87,7 +87,7 @@ class PayloadFiles:
                         added = convert(pa.array(files, pa.binary()))
                         yield pa.record_batch(some.columns + added, schema.names)
 
-        # Handles are tiny beside the reads that they cause, so their size must not set the task count.
+        # Handles are tiny beside the reads they cause, so their size must not set the task count.
         n_tasks = handles.sparkSession.sparkContext.defaultParallelism
         return handles.repartition(n_tasks).mapInArrow(read, schema)
 

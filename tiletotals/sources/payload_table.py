@@ -36,7 +36,8 @@ class PayloadTable:
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]):
         reader = spark.read.schema(schemas.SCHEMAS[schemas.PAYLOADS])
-        self._parts = [reader.parquet(schemas.table_path(each, schemas.PAYLOADS)) for each in folders]
+        paths = [schemas.table_path(each, schemas.PAYLOADS) for each in folders]
+        self._parts = [reader.parquet(path) for path in paths]
         self._addresses = [Folder(spark, each).arrow_address() for each in folders]
 
     def rows(self) -> DataFrame:
@@ -70,11 +71,12 @@ class PayloadTable:
                 yield pa.record_batch(own + [each.take(found_at) for each in added], schema.names)
 
         size, n_cores = input_bytes(stored), handles.sparkSession.sparkContext.defaultParallelism
-        # Handles are tiny beside the reads that they cause, so their size must not set the task count.
+        # Handles are tiny beside the reads they cause, so their size must not set the task count.
         n_tasks = max(min(size // MIN_TASK_BYTES, 4 * n_cores), size // MAX_TASK_BYTES, 1)
-        located = handles.join(self.places(), "payload_ref", "left").select(*handles.columns, *PLACE)
+        located = handles.join(self.places(), "payload_ref", "left")
         dealt = located.repartition(n_tasks, "_file", F.coalesce("_part", F.hash("payload_ref")))
-        return dealt.sortWithinPartitions("_file", "_row").mapInArrow(read, schema)
+        ordered = dealt.sortWithinPartitions("_file", "_row")
+        return ordered.select(*handles.columns, *PLACE).mapInArrow(read, schema)
 
 
 class _Cursor:

@@ -28,7 +28,9 @@ SCHEMAS = {
     VERSIONS: "version bigint, committed_at timestamp",
     RUN_REQUESTS: "run_id bigint, layer string, version bigint, sample_fraction double",
     AREAS: "area_id bigint, area_name string, south double, west double, north double, east double",
-    HIGHWAYS: "segment_id bigint, length double, start_node bigint, end_node bigint, shape array<int>",
+    HIGHWAYS: (
+        "segment_id bigint, length double, start_node bigint, end_node bigint, shape array<int>"
+    ),
 }
 
 # The feed as totals read it. Counting a list's elements would otherwise read all of their fields.

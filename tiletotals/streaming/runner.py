@@ -52,8 +52,9 @@ def read_stream(
     if Folder(spark, catalog).holds_file(name):
         # The file source takes a folder or a pattern, but not the path of a single file.
         path = f"{catalog}/{{{name}}}"
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=pace.files_per_batch)
-    return reader.schema(schema or schemas.SCHEMAS[table]).parquet(path)
+    reader = spark.readStream.schema(schema or schemas.SCHEMAS[table])
+    options = {"maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": pace.files_per_batch}
+    return reader.options(**options).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:

@@ -47,7 +47,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle space of a query when it ends, not at a later garbage collection."""
+    """Have Spark free a query's shuffle space when it ends, not at a later garbage collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
