@@ -52,7 +52,10 @@ def test_edited_notices_are_found_across_diagonals(spark, as_if_huge):
         notice[: size // 2] + lead + notice[size // 2 :],
     ]
     scanned = scan_licenses(documents(spark, [(n, " ".join(t)) for n, t in enumerate(texts)]))
-    found = {r.doc_id: [(m.label, m.start, m.stop, m.score) for m in r.matches] for r in scanned.collect()}
+    found = {
+        row.doc_id: [(m.label, m.start, m.stop, m.score) for m in row.matches]
+        for row in scanned.collect()
+    }
     assert found == {
         0: [("bsd", 30, 30 + size, 1.0)],
         1: [("bsd", 30, 31 + size, pytest.approx(1 - 2 / size))],

@@ -26,7 +26,7 @@ def test_common_turns_become_the_prompt(spark):
     rejected = {1: "uhi aho uwhy ano uok", 2: "sx ay", 3: "ux ay", 4: "ux", 6: "ax", 7: "ux uy"}
     formatted = format_preferences(turns(spark, chosen), turns(spark, rejected), BRIEF)
     assert not re.search("Python|Arrow", plan_of(formatted))
-    found = {row.conv_id: row[1:] for row in formatted.collect()}
+    found = {row.conv_id: row[2:] for row in formatted.collect()}
     assert found.pop(1) == (
         *("ok", 3, "[u]hi$ [a]ho$ [u]why$ ", "[a]😀$ [u]ok$ [a]bye$ ", "[a]no$ [u]ok$ "),
         *("000110000000000011110", "00011100000000"),
@@ -46,7 +46,7 @@ def test_nulls_ties_and_repeated_rows(spark):
     chosen = documents(spark, shared * 2 + [(1, None, "a", "yes")], TURNS)
     rejected = documents(spark, shared + [(1, 9, "a", None)], TURNS)
     assert format_preferences(chosen, rejected, BRIEF).collect() == [
-        (1, "ok", 3, "[unknown]$ [u]a$ [u]b$ ", "[a]yes$ ", "[a]$ ", "00011110", "00010")
+        (1, 0, "ok", 3, "[unknown]$ [u]a$ [u]b$ ", "[a]yes$ ", "[a]$ ", "00011110", "00010")
     ]
 
 
@@ -55,11 +55,23 @@ def test_long_conversation_and_imitated_markers(spark):
     shared = [(1, n, "user", str(n)) for n in range(5000)]
     ending = [(1, 5000, "assistant", answer), (1, 5001, "user", forged)]
     rejected = documents(spark, shared + [(1, 5000, "assistant", "no")], TURNS)
-    [pair] = format_preferences(documents(spark, shared + ending, TURNS), rejected).collect()
-    assert pair.prompt == "".join(f"<|im_start|>user\n{n}<|im_end|>\n" for n in range(5000))
+    parts = format_preferences(documents(spark, shared + ending, TURNS), rejected).collect()
+    first, pair = sorted(parts)
+    assert first[:4] == (1, 0, "ok", 4096) and first.chosen == first.rejected == ""
+    assert first.prompt + pair.prompt == "".join(
+        f"<|im_start|>user\n{n}<|im_end|>\n" for n in range(5000)
+    )
     marked = zip(pair.chosen, pair.chosen_mask, strict=True)
     assert "".join(character for character, bit in marked if bit == "1") == f"{answer}<|im_end|>"
 
 
+def test_parts_after_the_fork_stay_in_the_completions(spark, as_if_huge):
+    chosen, rejected = (turns(spark, {1: f"ux a{word} " + "uy az " * 20}) for word in "12")
+    [whole] = format_preferences(chosen, rejected, BRIEF).collect()
+    parts = sorted(format_preferences(chosen, rejected, BRIEF, part_turns=3).collect())
+    assert len(parts) == 14 and whole.prompt == "[u]x$ "
+    assert tuple(map("".join, zip(*(part[4:] for part in parts)))) == whole[4:]
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, {}), turns(spark, {})).collect() == []

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiletotals.llm.rows import text_of
+from tiletotals.operators.joins import salted_join
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
+PART = ["conv_id", "part"]
+PART_TURNS = 4096
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class ChatTemplate:
         """A '1' for each character of `render` that the trained role says, else a '0'."""
 
         def one(turn: Column) -> Column:
-            trained = F.when(self.is_trained(turn), "1").otherwise("0")
+            trained = F.when(turn["role"] == self.trained_role, "1").otherwise("0")
             return F.concat(
                 F.repeat(F.lit("0"), F.length(self._header(turn))),
                 F.repeat(trained, F.length(self._body(turn))),
@@ -42,10 +45,6 @@ class ChatTemplate:
 
         return F.array_join(F.transform(turns, one), "")
 
-    def is_trained(self, turn: Column) -> Column:
-        """Whether a turn counts towards the loss."""
-        return turn["role"] == self.trained_role
-
     def _header(self, turn: Column) -> Column:
         return F.concat(F.lit(self.before_role), turn["role"], F.lit(self.after_role))
 
@@ -57,51 +56,83 @@ CHATML = ChatTemplate()
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = CHATML
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = CHATML,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Split pairs of conversations into their common beginning and two masked completions.
 
-    Both tables have a row per turn, with `conv_id`, `turn`, `role` and `text`. Gives a row per
-    `conv_id`: `n_prompt_turns`, the number of leading turns that agree in role and text; `prompt`,
-    those turns rendered; `chosen` and `rejected`, the rest of each side; and `chosen_mask` and
-    `rejected_mask`. Masks come from the turns, so a text that imitates a marker cannot move them.
+    Both tables have a row per turn, with `conv_id`, `turn`, `role` and `text`. The beginning ends
+    at the first turn number at which the two sides differ. Gives, per `conv_id`: `prompt`, the
+    `n_prompt_turns` common turns rendered; `chosen` and `rejected`, the rest of each side; and
+    `chosen_mask` and `rejected_mask`. Masks come from the turns, so a text that imitates a marker
+    cannot move them. `status` is 'ok', or says why the pair teaches nothing: 'unpaired' (a side has
+    no turns), 'identical', or 'no_answer' (a completion has no trained turn).
 
-    `status` is 'ok', or says why the pair teaches nothing: 'unpaired' (a side has no turns),
-    'identical', or 'no_answer' (a completion has no trained turn).
+    A pair is one row, with `part` 0, unless its turn numbers reach `part_turns`. It then has a row
+    for each such range, whose texts are to be read in order of `part`. So no task ever holds the
+    whole of an endless conversation.
 
-    Turns are ordered by `turn`, null last, and then by role and text. Repeated rows count once. A
-    null role is 'unknown', a null text is empty, and a turn without `conv_id` belongs to no pair.
-    A pair is one row of the result, so it has to fit in one; pairs that begin alike never meet.
+    Rows with the same number are ordered by role and text, and those without one end part 0.
+    Repeated rows count once. A null role is 'unknown', a null text is empty, and a turn without
+    `conv_id` belongs to no pair.
     """
-    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
-    lists = [F.collect_set(F.when(F.col("side") == side, F.col("said"))) for side in SIDES]
-    pairs = turns.groupBy("conv_id").agg(
-        *[F.sort_array(each)["message"].alias(side) for side, each in zip(SIDES, lists)]
-    )
-    agreements = F.array_append(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
-    n_common = F.col("n_prompt_turns")
-    rests = {side: F.slice(side, n_common + 1, F.size(side)) for side in SIDES}
-    answered = [F.exists(rest, template.is_trained) for rest in rests.values()]
-    status = (
-        F.when(F.least(*map(F.size, SIDES)) == 0, "unpaired")
-        .when(F.greatest(*map(F.size, SIDES)) == n_common, "identical")
-        .when(answered[0] & answered[1], "ok")
-        .otherwise("no_answer")
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    turns = _turns(chosen, "chosen", part_turns).union(_turns(rejected, "rejected", part_turns))
+    said = F.struct("place", "role", "text")
+    lists = [F.collect_set(F.when(F.col("side") == side, said)) for side in SIDES]
+    parts = turns.groupBy(*PART).agg(
+        *[F.sort_array(each).alias(side) for side, each in zip(SIDES, lists)]
     )
-    first_difference = F.array_position(agreements, False).cast("int")
-    return pairs.withColumn("n_prompt_turns", first_difference - 1).select(
+
+    def is_common(turn: Column) -> Column:
+        return F.isnull("fork") | (turn["place"] < F.col("fork"))
+
+    common = F.filter("chosen", is_common)
+    rests = {side: F.filter(side, lambda turn: ~is_common(turn)) for side in SIDES}
+    # The join has the keys of the grouping, so the texts are shuffled once.
+    return parts.join(_forks(turns, template), PART).select(
         "conv_id",
-        status.alias("status"),
-        n_common,
-        template.render(F.slice("chosen", 1, n_common)).alias("prompt"),
+        "part",
+        "status",
+        F.size(common).alias("n_prompt_turns"),
+        template.render(common).alias("prompt"),
         *[template.render(rest).alias(side) for side, rest in rests.items()],
         *[template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()],
     )
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role")
-    message = F.struct(role, text_of()).alias("message")
-    said = F.struct(F.isnull("turn").alias("unnumbered"), "turn", message).alias("said")
-    named = conversations.where("conv_id IS NOT NULL")
-    return named.select("conv_id", F.lit(side).alias("side"), said)
+def _turns(conversations: DataFrame, side: str, part_turns: int) -> DataFrame:
+    part = F.expr(f"greatest(turn, 0) div {part_turns}").alias("part")
+    return conversations.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        part,
+        F.struct(part, F.isnull("turn").alias("unnumbered"), "turn").alias("place"),
+        F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
+        text_of(),
+        F.lit(side).alias("side"),
+    )
+
+
+def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part, its pair's `status` and `fork`, the first place where the sides differ."""
+    place, side = F.col("place"), F.col("side")
+    messages = turns.groupBy("conv_id", "place", "role", F.unhex(F.sha2("text", 256))).agg(
+        *[F.bool_or(side == name).alias(name) for name in SIDES]
+    )
+    is_answer = F.col("role") == template.trained_role
+    pairs = messages.groupBy("conv_id").agg(
+        F.min(F.when(F.col("chosen") != F.col("rejected"), place)).alias("fork"),
+        (F.bool_or("chosen") & F.bool_or("rejected")).alias("paired"),
+        *[F.max(F.when(F.col(name) & is_answer, place)).alias(f"{name}_answer") for name in SIDES],
+    )
+    status = (
+        F.when(~F.col("paired"), "unpaired")
+        .when(F.isnull("fork"), "identical")
+        .when(F.expr("chosen_answer >= fork AND rejected_answer >= fork"), "ok")
+        .otherwise("no_answer")
+    )
+    judged = pairs.select("conv_id", "fork", status.alias("status"))
+    return salted_join(turns.select(*PART).distinct(), judged, ["conv_id"], PART)
