@@ -28,6 +28,7 @@ def executions(spark: SparkSession) -> Iterator[list[Execution]]:
     yield seen
     for number in range(before + 1, newest_id()):
         execution = store.execution(number).get()
-        ran = [stages.lastStageAttempt(stage) for stage in as_list(execution.stages().toSeq())]
-        shuffled = sum(stage.shuffleWriteRecords() for stage in ran)
+        # Spark soon forgets the stages that it skipped.
+        ran = filter(context.statusTracker().getStageInfo, as_list(execution.stages().toSeq()))
+        shuffled = sum(stages.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
         seen.append(Execution(execution.physicalPlanDescription(), shuffled))

@@ -1,6 +1,7 @@
 """A catalog in memory, for writing test input and for working out results by brute force."""
 
 import math
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -117,8 +118,9 @@ class Tables:
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:
-            for table in COLUMNS:
-                connection.register(table, self.arrow(table))
+            for path in Path(self.folder).glob("*.parquet"):
+                if re.search(rf"\b{path.stem}\b", statement):
+                    connection.register(path.stem, self.arrow(path.stem))
             return pa.table(connection.sql(statement))
 
     @cached_property

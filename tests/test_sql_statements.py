@@ -10,7 +10,8 @@ from tiletotals.jobs import JOBS
 from tiletotals.sql import sql_of
 
 JOB_NAMED = {job.__name__: job for job in JOBS}
-STATED = sorted(path.stem for path in Path(tiletotals.__file__).parent.rglob("*.sql"))
+FOLDERS = [Path(tiletotals.__file__).parent / name / "sql" for name in ("plans", "streaming")]
+STATED = sorted(path.stem for folder in FOLDERS for path in folder.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -196,7 +196,8 @@ def test_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, monkeypatch
         listed = [(ROADS, 0, name, name, None, None, at(0)) for name in names.values()]
         add_rows(tmp_path, "tile_manifest", listed)
         add_rows(tmp_path, "tile_payloads", [(f"unlisted {n}", b"") for n in names])
-        add_rows(tmp_path, "tile_updates", [(*each, False, [], 1, at(0), at(0)) for each in names.items()])
+        edits = [(n, name, False, [], 1, at(0), at(0)) for n, name in names.items()]
+        add_rows(tmp_path, "tile_updates", edits)
     costs, listings, list_names = [], [], Folder.names
 
     def watched_run(stream, store, on_batch, *more):
