@@ -47,7 +47,9 @@ def test_messages_give_the_exact_marginals():
     weights = np.random.default_rng(0).normal(0, 0.3, (N_FEATURES * VALUES_PER_FEATURE, 2, 2))
     scores = np.split(weights[forest.active].sum(axis=1)[forest.kind_of], forest.starts[1:-1])
     for (nodes, _), own, found in zip(pages, scores, forest.content_marginals(weights)):
-        states = np.array([(*each, 1) for each in itertools.product([0, 1], repeat=len(nodes))])
+        # The root is content, and so is the extra last column that stands for its parent.
+        below_root = itertools.product([0, 1], repeat=len(nodes) - 1)
+        states = np.array([(1, *each, 1) for each in below_root])
         total = sum(own[n, states[:, node.parent], states[:, n]] for n, node in enumerate(nodes))
         assert found == pytest.approx(np.average(states[:, :-1], axis=0, weights=np.exp(total)))
 
