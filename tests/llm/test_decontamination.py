@@ -65,6 +65,12 @@ def test_reordered_and_partial_copies(spark):
     )
 
 
+def test_long_quotation_counts_however_long_the_item_is(spark):
+    docs = documents(spark, [(1, words(40, 53)), (2, f"{words(40, 52)} and {words(70, 82)}")])
+    found = find_contamination(docs, documents(spark, [(9, words(0, 100))], ITEMS))
+    assert_same(found.select("doc_id", "item_id", "coverage"), [(1, 9, 0.13), (2, None, 0.0)])
+
+
 def test_filter_works_without_a_broadcast_and_with_a_hot_item(spark, as_if_huge):
     clean = [(n, prose(30, n)) for n in range(40)] + [(None, None)]
     docs = documents(spark, clean + [(n, f"{prose(9, n)} {words(0, 12)}") for n in range(20)])

@@ -16,6 +16,8 @@ from tiletotals.workspace import pin
 
 MIN_MATCH_WORDS = 5
 MIN_COVERAGE = 0.5
+# A run of this many words is no chance, however small a part of a long item it is.
+TELLTALE_WORDS = 13
 
 TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
@@ -25,17 +27,19 @@ def find_contamination(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH_WORDS,
     min_coverage: float = MIN_COVERAGE,
+    telltale: int = TELLTALE_WORDS,
 ) -> DataFrame:
     """Judge each document against a benchmark of `item_id` and `text`.
 
     Words are runs of letters and digits, in lower case. A document is `contaminated` if tiles of
-    at least `min_match` words cover `min_coverage` of an item's words. Gives `doc_id`, that
-    verdict, the number of such items, and the `item_id`, `coverage` and `tiles` of the best covered
-    one, the smallest id on a tie. A clean document has coverage 0 and nulls. Repeated items count
-    once, and an item that is null or shorter than a tile matches nothing.
+    at least `min_match` words cover `min_coverage` of an item's words, or if one tile has
+    `telltale` words. Gives `doc_id`, that verdict, the number of such items, and the `item_id`,
+    `coverage` and `tiles` of the best covered one, the smallest id on a tie. A clean document has
+    coverage 0 and nulls. Repeated items count once, and an item that is null or shorter than a tile
+    matches nothing.
     """
     best = F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "tiles")
-    leaks = _leaks(docs, benchmark, min_match, min_coverage).groupBy(*KEY)
+    leaks = _leaks(docs, benchmark, min_match, min_coverage, telltale).groupBy(*KEY)
     found = leaks.agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
     return (
         docs.select(*row_key(), "doc_id")
@@ -56,13 +60,16 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH_WORDS,
     min_coverage: float = MIN_COVERAGE,
+    telltale: int = TELLTALE_WORDS,
 ) -> DataFrame:
     """The documents that `find_contamination` finds clean."""
-    return without(docs, _leaks(docs, benchmark, min_match, min_coverage))
+    return without(docs, _leaks(docs, benchmark, min_match, min_coverage, telltale))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """`KEY`, `item_id`, `tiles` and `coverage` of each pair that reaches the threshold."""
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, telltale: int
+) -> DataFrame:
+    """`KEY`, `item_id`, `tiles` and `coverage` of each pair that reaches a threshold."""
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     item = F.xxhash64("item_id", "text").alias("item")
@@ -70,17 +77,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage:
     sized = items.select("item", F.size("words").alias("n_words"), "words")
     seeds = pin(word_windows(sized, [min_match], 0).select("hash", "item", "n_words").distinct())
     windows = word_windows(docs.select(*row_key(), _words()), [min_match], min_match)
+    most_tiled = F.size("hits") * min_match
     pairs = (
         lookup_join(windows, seeds, ["hash"], [*KEY, "position"])
         .groupBy(*KEY, "item", "n_words")
         .agg(F.collect_set(F.struct("position", "shown")).alias("hits"))
-        .where(F.size("hits") * min_match / F.col("n_words") >= min_coverage)
+        .where((most_tiled / F.col("n_words") >= min_coverage) | (most_tiled >= telltale))
     )
     spelt = items.select("item", "item_id", F.concat_ws(" ", "words").alias("item_text"))
     candidates = lookup_join(pin(pairs), spelt, ["item"], KEY)
     added = f"tiles {TILES}, coverage double"
     tiled = map_slices(candidates, "item_text", [*KEY, "item_id"], added, lambda: _tile_pairs)
-    return tiled.where(F.col("coverage") >= min_coverage)
+    longest = F.array_max("tiles.length")
+    return tiled.where((F.col("coverage") >= min_coverage) | (longest >= telltale))
 
 
 def _words() -> Column:
