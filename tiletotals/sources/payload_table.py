@@ -5,7 +5,6 @@ each. They are then dealt out by the part of the file that they lie in, and the
 reads and converts just those rows. Files and row groups without a wanted row are not read.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -14,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
