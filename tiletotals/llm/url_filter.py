@@ -61,7 +61,7 @@ def judge_urls(
 def _expand(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL's suffixes and prefixes, in the sizes that occur among the rules.
 
-    The driver sees only those sizes, of which there are no more than the longest rule is long.
+    Only those sizes are collected, and there are no more of them than the longest rule is long.
     """
     n_labels = F.size(F.split("host", r"\."))
     depths, lengths = rules.agg(F.collect_set(n_labels), F.collect_set(F.length("path"))).first()
