@@ -59,6 +59,8 @@ def map_slices(
             for part in _slices(batch, bulk):
                 made = [pa.array(data, kind) for data, kind in zip(convert(part), fields.types)]
                 yield pa.record_batch([part[name] for name in keep] + made, names=schema.names)
+            # Workers are reused, and Arrow would hold on to the most that any task ever needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -1,6 +1,8 @@
-"""A tokenizer file of the `tokenizers` library, applied to many texts at a time."""
+"""Tokenizers applied to many texts at a time, with each distinct word encoded once."""
 
 import os
+import re
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_REMEMBERED = 750_000
+WORDS_REMEMBERED = 400_000
+
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 # Made up to show whether a tokenizer treats a word differently because of its neighbours.
-PROBE = "It's  a probe,\n\n of 12 Wörds: \t(é)!\r\nend   ."
+PROBE = f"It's  a probe,\n\n of 12 Wörds: \t(é)!\r\nend   . a.b {LATIN_LETTERS[:120]} x"
 
 
 def tokenizer_file(name: str) -> str:
@@ -19,35 +23,36 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_type(n_ids: int) -> np.dtype:
+    """The smallest usual type that holds the ids of a vocabulary."""
+    return np.dtype("<u2" if n_ids <= 2**16 else "<u4")
+
+
 def word_starts(text: bytes) -> np.ndarray:
-    """The places where plain white space follows a character that surely is no white space."""
+    """Where a blank follows what is surely no white space, or a comma or stop follows a to z."""
     data = np.frombuffer(b"\0\0\0" + text, np.uint8)
-    here, third = data[3:], data[:-3]
+    here, last, third = data[3:], data[2:-1], data[:-3]
     blank = (here == 0x20) | (here == 0x0A) | (here == 0x09) | (here == 0x0D)
     # All white space beyond ASCII has one of these lead bytes in UTF-8.
     after_wide_space = (data[1:-2] == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    return np.flatnonzero(blank & (data[2:-1] > 0x20) & ~after_wide_space)
+    stop = ((here == ord(",")) | (here == ord("."))) & (last >= ord("a")) & (last <= ord("z"))
+    return np.flatnonzero((blank & (last > 0x20) & ~after_wide_space) | stop)
 
 
-class Vocabulary:
-    """Encodes UTF-8 texts to packed ids, asking the tokenizer only once about each word.
+class WordCache:
+    """Encodes UTF-8 texts to packed ids, asking `ids_of` only about the words that are new to it.
 
-    That is exact for tokenizers that split at white space before they merge, such as word-level
-    and byte-level BPE. Others are refused.
+    That is exact for tokenizers that split into words before they merge, such as word-level and
+    byte-level BPE.
     """
 
-    def __init__(self, definition: str):
-        # Spark has a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        n_ids = max(self.tokenizer.get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if n_ids <= 2**16 else "<u4")
-        self._tokens = pa.array(map(self.tokenizer.id_to_token, range(n_ids)), pa.string())
+    def __init__(self, dtype: np.dtype):
+        self.dtype = dtype
         self._known: dict[str, bytes] = {}
-        if self.encode([PROBE.encode()]) != self._ask([PROBE]):
-            raise ValueError("this tokenizer does not encode words independently of each other")
+
+    def ids_of(self, word: str) -> list[int]:
+        """The ids of one word, with any white space before it."""
+        raise NotImplementedError
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each text, as the bytes of an array of `dtype`."""
@@ -64,6 +69,43 @@ class Vocabulary:
         packed = ids.to_pybytes()
         return [packed[start:stop] for start, stop in zip(ends, ends[1:])]
 
+    def _look_up(self, words: Sequence[str]) -> list[bytes]:
+        known, ids_of, code = self._known, self.ids_of, self.dtype.char
+        found = list(map(known.get, words))
+        for place, ids in enumerate(found):
+            if ids is None:
+                found[place] = array(code, ids_of(words[place])).tobytes()
+                # Frequent words come early, so little is lost once the cache is full.
+                if len(known) < WORDS_REMEMBERED:
+                    known[words[place]] = found[place]
+        return found
+
+
+class Vocabulary(WordCache):
+    """A tokenizer file of the `tokenizers` library. One that looks across words is refused."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        n_ids = self.tokenizer.get_vocab_size()
+        super().__init__(id_type(n_ids))
+        self._tokens = pa.array(map(self.tokenizer.id_to_token, range(n_ids)), pa.string())
+        self._merge, self._spelling = self.tokenizer.model.tokenize, self._learn_spelling()
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([PROBE, *added])
+        expected = self.tokenizer.encode(probe, add_special_tokens=False).ids
+        if self.unpack(self.encode([probe.encode()])).to_pylist() != [expected]:
+            raise ValueError("this tokenizer does not encode words independently of each other")
+
+    def ids_of(self, word: str) -> list[int]:
+        """A word of plain letters goes straight to the merges, which is several times faster."""
+        if self._is_plain(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def unpack(self, packed: Sequence[bytes]) -> pa.ListArray:
         """Packed ids as lists of integers."""
         offsets = np.cumsum([0, *map(len, packed)]) // self.dtype.itemsize
@@ -73,21 +115,25 @@ class Vocabulary:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of known ids, special tokens included."""
         if self.tokenizer.decoder is not None:
-            return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False))
+            lists = (each.as_py() for each in ids)
+            return pa.array(self.tokenizer.decode(one, skip_special_tokens=False) for one in lists)
         # A tokenizer without a decoder joins its tokens with spaces.
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(ids.flatten()))
         return pc.binary_join(tokens, " ")
 
-    def _look_up(self, words: Sequence[str]) -> list[bytes]:
-        if len(self._known) > WORDS_REMEMBERED:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        # The library's result objects are large, so few of them are held at a time.
-        for start in range(0, len(new), 4096):
-            self._known.update(zip(some := new[start : start + 4096], self._ask(some)))
-        return list(map(self._known.__getitem__, words))
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, self.dtype).tobytes() for each in encodings]
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the steps before the merges make of a leading space, and of letters in a word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def split(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer is not None else text
+            if splitter is None:
+                return [text]
+            return [part for part, _ in splitter.pre_tokenize_str(text)]
+
+        if split("a") != ["a"] or len(split(" a")) != 1:
+            return {}
+        within = {ord(letter): split(f"a{letter}a") for letter in LATIN_LETTERS}
+        letters = {code: parts[0][1:-1] for code, parts in within.items() if len(parts) == 1}
+        return {ord(" "): split(" a")[0][:-1]} | letters
