@@ -9,7 +9,6 @@ import base64
 import hashlib
 import itertools
 import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -26,7 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiletotals.llm.feistel import FeistelPermutation
-from tiletotals.llm.rows import KEY, Converter, keyed_texts, map_slices
+from tiletotals.llm.rows import KEY, as_bytes, keyed_texts, map_slices
+from tiletotals.llm.vocabulary import WordCache, id_type
 from tiletotals.settings import SEED
 from tiletotals.sources.storage import RECORD_FILE, Folder
 from tiletotals.workspace import pin, releasing_shuffles
@@ -35,15 +35,15 @@ SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 N_WAVES = 4
 
-# Documents are numbered within 2**16 blocks, whose totals are all that the driver sees.
+# Documents are numbered within 2**16 blocks, and only their totals are collected.
 BLOCK_BITS = 16
 
 # The split pattern that goes with byte-level BPE rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The tokenizer's regular expressions overflow on endless runs, so it is given a stretch at a time.
-# A stretch ends at a word's end, which changes no id, unless there is none in 16,000 characters.
-STRETCH = re.compile(r".{1,16000}(?:\Z|(?<=\S)(?=[ \n]))|.{1,16000}", re.DOTALL)
+# The tokenizer's regular expressions overflow on endless runs, so a longer word is encoded in
+# parts. It still decodes to the same text.
+MAX_WORD_CHARS = 16_000
 
 LAYOUT = "layout"
 INDEX = "slot bigint, sequence bigint, shard bigint, n_tokens int, doc_ids array<{}>, sha256 string"
@@ -62,7 +62,7 @@ class Layout:
     @property
     def dtype(self) -> np.dtype:
         """The type of a stored id."""
-        return _id_type(self.end_of_text)
+        return id_type(self.end_of_text + 1)
 
     @property
     def stride(self) -> int:
@@ -136,34 +136,39 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _id_type(end_of_text: int) -> np.dtype:
-    return np.dtype("<u2" if end_of_text < 2**16 else "<u4")
-
-
 def _parse_ranks(ranks: bytes) -> dict[bytes, int]:
     words = ranks.split()
     return dict(zip(map(base64.b64decode, words[::2]), map(int, words[1::2])))
 
 
-def _tokenize(docs: DataFrame, ranks: bytes, end_of_text: int) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def start() -> Converter:
-        merges = _parse_ranks(shipped.value)
-        coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+class _RankVocabulary(WordCache):
+    def __init__(self, ranks: bytes, end_of_text: int):
+        super().__init__(id_type(end_of_text + 1))
+        self._ending = np.array([end_of_text], self.dtype).tobytes()
+        self._merge = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_parse_ranks(ranks), special_tokens={}
+        ).encode_ordinary
 
-        def ids_of(text: str) -> np.ndarray:
-            parts = [coder.encode_to_numpy(each) for each in STRETCH.findall(text)]
-            return np.concatenate([*parts, [end_of_text]]).astype(_id_type(end_of_text))
+    def ids_of(self, word: str) -> list[int]:
+        if len(word) <= MAX_WORD_CHARS:
+            return self._merge(word)
+        parts = (word[at : at + MAX_WORD_CHARS] for at in range(0, len(word), MAX_WORD_CHARS))
+        return list(itertools.chain.from_iterable(map(self._merge, parts)))
 
-        def convert(batch: pa.RecordBatch) -> list[list]:
-            encoded = list(map(ids_of, batch["text"].to_pylist()))
-            return [[ids.tobytes() for ids in encoded], list(map(len, encoded))]
+    def encode_documents(self, batch: pa.RecordBatch) -> list[list]:
+        encoded = [ids + self._ending for ids in self.encode(as_bytes(batch["text"]))]
+        return [encoded, [len(ids) // self.dtype.itemsize for ids in encoded]]
 
-        return convert
 
-    added = "ids binary, n_tokens bigint"
-    return map_slices(keyed_texts(docs), "text", [*KEY, "doc_id"], added, start)
+def _tokenize(docs: DataFrame, ranks: bytes, end_of_text: int) -> DataFrame:
+    shipped = docs.sparkSession.sparkContext.broadcast(ranks)
+    return map_slices(
+        keyed_texts(docs),
+        "text",
+        [*KEY, "doc_id"],
+        "ids binary, n_tokens bigint",
+        lambda: _RankVocabulary(shipped.value, end_of_text).encode_documents,
+    )
 
 
 def _lay_end_to_end(encoded: DataFrame, key: int) -> tuple[DataFrame, int]:
@@ -184,7 +189,8 @@ def _write_wave(
     laid_out: DataFrame, layout: Layout, shards: range, folder: Folder, schema: str
 ) -> DataFrame:
     """The index rows of some shards. Computing them writes those shards, a range per partition."""
-    permutation, address = FeistelPermutation(layout.n_sequences, layout.key), folder.arrow_address()
+    permutation = FeistelPermutation(layout.n_sequences, layout.key)
+    address, index_schema = folder.arrow_address(), to_arrow_schema(StructType.fromDDL(schema))
 
     def slots(sequences: pa.Array) -> pa.Array:
         return pa.array(permutation.slots(sequences.to_numpy()))
@@ -201,16 +207,16 @@ def _write_wave(
             system.move(draft, f"{root}/{shard_name(shard)}")
             yield pa.RecordBatch.from_pylist(index, index_schema)
 
-    index_schema = to_arrow_schema(StructType.fromDDL(schema))
     length, width = layout.sequence_tokens, layout.dtype.itemsize
     spanned = f"sequence(start div {length}, (start + n_tokens - 1) div {length})"
+    fragment = F.expr(f"substring(ids, int(skipped * {width} + 1), int(room * {width}))")
     n_tasks = min(len(shards), int(laid_out.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     task = F.expr(f"int((shard - {shards.start}) * {n_tasks} div {max(len(shards), 1)})")
     return (
         laid_out.selectExpr("*", f"explode({spanned}) AS sequence")
         .selectExpr("*", f"greatest(sequence * {length} - start, 0) AS skipped")
         .selectExpr("*", f"(sequence + 1) * {length} - start - skipped AS room")
-        .withColumn("ids", F.expr(f"substring(ids, int(skipped * {width} + 1), int(room * {width}))"))
+        .withColumn("ids", fragment)
         .withColumn("slot", F.arrow_udf(slots, "bigint").asNondeterministic()("sequence"))
         .withColumn("shard", F.expr(f"slot div {layout.shard_sequences}"))
         .where(F.col("shard").between(shards.start, shards.stop - 1))
