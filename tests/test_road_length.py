@@ -14,7 +14,11 @@ from tests.support.wire import encode, tile_of
 from tiletotals.operators.totals import estimate_total
 from tiletotals.plans.pending import estimate_pending_length, pending_report, pending_tile_sums
 from tiletotals.plans.requests import run_requested_totals
-from tiletotals.plans.road_length import estimate_with_evidence, exact_road_length
+from tiletotals.plans.road_length import (
+    estimate_road_length,
+    estimate_with_evidence,
+    exact_road_length,
+)
 
 
 def status_of(lengths):
@@ -63,6 +67,13 @@ def test_estimate_follows_from_its_draws(spark, tables, version, rate):
         assert row.estimate_m is None and row.report is None
 
 
+@pytest.mark.parametrize("version", [3, 4])
+def test_evidence_does_not_change_the_estimate_of_a_dirty_listing(spark, odd, version):
+    plain = estimate_road_length(spark, odd.folder, version=version, rate=2.5).first()
+    shown = estimate_with_evidence(spark, odd.folder, version=version, rate=2.5)
+    assert_rows(shown.selectExpr("size(drawn)", "status", "estimate_m", "report"), [tuple(plain)])
+
+
 def test_default_estimate_draws_one_tile_in_a_thousand(spark, large_map):
     [row] = estimate_with_evidence(spark, large_map.folder).collect()
     lengths = large_map.lengths()

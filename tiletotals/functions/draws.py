@@ -42,7 +42,11 @@ def poisson_quantile(chance: str, mean: str) -> Column:
     )
 
 
-def drawn_ids(key: str = "partition_id") -> Column:
-    """Aggregate: the key of every draw of a sample, ascending. It is as long as the sample."""
+def drawn_ids(key: str = "partition_id", distinct_rows: bool = False) -> Column:
+    """Aggregate: the key of every draw of a sample, ascending. It is as long as the sample.
+
+    With `distinct_rows`, a row that stands in the sample several times counts once.
+    """
+    collect = F.collect_set if distinct_rows else F.collect_list
     repeats = F.array_repeat(key, F.col("draws").cast("int"))
-    return F.sort_array(F.flatten(F.collect_list(repeats))).alias("drawn")
+    return F.sort_array(F.flatten(collect(repeats))).alias("drawn")

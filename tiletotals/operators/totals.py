@@ -72,18 +72,23 @@ def estimate_total(
     One row: `n_draws`, `status`, `sample_sum_m`, `estimate_m` and `report`. An empty sample is a
     failed run, unless `empty_is_zero`; only that variant is exactly unbiased.
     """
+    sums = global_sum(measure(sample_partitions(tiles, rate, seed, chance=chance)))
+    return sums.select("n_draws", *estimate_columns(rate, empty_is_zero))
+
+
+def estimate_columns(rate: float, empty_is_zero: bool = False) -> list[Column]:
+    """`status`, `sample_sum_m`, `estimate_m` and `report`, from a row of `global_sum`."""
     status = run_status(F.col("n_draws"), F.col("n_bad"))
     if empty_is_zero:
         status = F.when(status == "empty", "ok").otherwise(status)
     sample_sum = F.when(status == "ok", F.coalesce("sample_sum_m", F.lit(0.0)))
     estimate = scale_estimate(sample_sum, rate)
-    return global_sum(measure(sample_partitions(tiles, rate, seed, chance=chance))).select(
-        "n_draws",
+    return [
         status.alias("status"),
         sample_sum.alias("sample_sum_m"),
         estimate.alias("estimate_m"),
         format_total(estimate).alias("report"),
-    )
+    ]
 
 
 def exact_total(tiles: DataFrame, measure: Measure) -> DataFrame:

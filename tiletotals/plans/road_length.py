@@ -14,7 +14,7 @@ from tiletotals.functions.totals import scale_estimate
 from tiletotals.operators.codec import ROAD_TILE, TileFormat
 from tiletotals.operators.payloads import count_handles, measure_handles, measure_selected
 from tiletotals.operators.sampling import check_rate, sample_partitions
-from tiletotals.operators.totals import estimate_total, exact_total, global_sum
+from tiletotals.operators.totals import estimate_columns, estimate_total, exact_total, global_sum
 from tiletotals.settings import ROAD_LAYER, SAMPLE_RATE, SEED, VERSION
 from tiletotals.sources.catalog import Catalog
 from tiletotals.workspace import pin
@@ -59,13 +59,21 @@ def estimate_with_evidence(
 
     The count takes a shuffle of the whole listing, and the ids have to fit in the one row.
     """
-    estimate = estimate_road_length(spark, catalog, layer, version, rate, seed, tile_format, store)
-    tiles = Catalog(spark, catalog).tiles(layer, version)
-    counted = tiles.selectExpr("count(*) AS n_tiles")
-    drawn = sample_partitions(tiles, rate, seed).agg(drawn_ids())
-    # As parts of a union, the three single rows are worked out side by side.
-    parts = counted.unionByName(drawn, True).unionByName(estimate.drop("n_draws"), True)
-    return parts.agg(*[F.first(name, ignorenulls=True).alias(name) for name in parts.columns])
+    check_rate(rate)
+    source = Catalog(spark, catalog, store)
+    sample = sample_partitions(source.manifest(layer, version), rate, seed)
+    listed = sample.groupBy("payload_ref").agg(drawn_ids(distinct_rows=True))
+    handles = listed.withColumn("draws", F.size("drawn"))
+    measured = measure_handles(handles, source.payloads(), tile_format=tile_format)
+    # The count joins the sum as a row without draws, so it is worked out beside the fetch.
+    no_draws = ["count(*) AS n_tiles", "0 AS draws", "0D AS length_m"]
+    counted = source.tiles(layer, version).selectExpr(*no_draws)
+    sums = global_sum(
+        measured.unionByName(counted, allowMissingColumns=True),
+        F.max("n_tiles").alias("n_tiles"),
+        F.sort_array(F.flatten(F.collect_list("drawn"))).alias("drawn"),
+    )
+    return sums.select("n_tiles", "drawn", *estimate_columns(rate)).drop("sample_sum_m")
 
 
 def exact_road_length(
