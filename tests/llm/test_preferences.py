@@ -4,7 +4,7 @@ import re
 
 from tests.llm.texts import documents
 from tests.support.compare import plan_of
-from tiletotals.llm.preferences import ChatTemplate, format_preferences
+from tiletotals.llm.preferences import ChatTemplate, format_pairs, format_preferences, gather_turns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 BRIEF = ChatTemplate("[", "]", "$", " ", "a")
@@ -73,5 +73,25 @@ def test_parts_after_the_fork_stay_in_the_completions(spark, as_if_huge):
     assert tuple(map("".join, zip(*(part[4:] for part in parts)))) == whole[4:]
 
 
+def test_fork_in_a_later_part_and_at_its_edge(spark):
+    shared = "ua ab uc ad ue "
+    chosen = turns(spark, {1: shared + "ayes uf ag", 2: shared + "af ayes", 3: shared + "af"})
+    rejected = turns(spark, {1: shared + "ano uf ag", 2: shared + "af ano", 3: shared + "af ug"})
+    parts = sorted(format_preferences(chosen, rejected, BRIEF, part_turns=3).collect())
+    assert [part.n_prompt_turns for part in parts] == [3, 2, 0, 3, 3, 0, 3, 3, 0]
+    assert [part.status for part in parts] == ["ok"] * 6 + ["no_answer"] * 3
+
+
+def test_gathered_turns_are_formatted_like_rows(spark):
+    conversations = turns(spark, {1: "ux ay uz aw", 2: "ux ay"})
+    pairs = gather_turns(conversations).selectExpr(
+        "*", "turns AS chosen", "filter(turns, each -> each.turn <> 2) AS rejected", "0 AS status"
+    )
+    expected = format_preferences(conversations, conversations.where("turn <> 2"), BRIEF)
+    found = sorted(format_pairs(pairs, BRIEF).collect())
+    assert found == sorted(expected.collect())
+    assert [pair[2:4] for pair in found] == [("ok", 2), ("identical", 2)]
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, {}), turns(spark, {})).collect() == []

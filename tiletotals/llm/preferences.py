@@ -1,6 +1,7 @@
 """Formatting pairs of conversations for preference training. No Python runs on the executors."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
 PART = ["conv_id", "part"]
 PART_TURNS = 4096
+# The number given to a turn without one, which puts it after the others of its part.
+UNNUMBERED = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -63,70 +66,96 @@ def format_preferences(
 ) -> DataFrame:
     """Split pairs of conversations into their common beginning and two masked completions.
 
-    Both tables have a row per turn, with `conv_id`, `turn`, `role` and `text`. The beginning ends
-    at the first turn number at which the two sides differ. Gives, per `conv_id`: `prompt`, the
-    `n_prompt_turns` common turns rendered; `chosen` and `rejected`, the rest of each side; and
-    `chosen_mask` and `rejected_mask`. Masks come from the turns, so a text that imitates a marker
-    cannot move them. `status` is 'ok', or says why the pair teaches nothing: 'unpaired' (a side has
-    no turns), 'identical', or 'no_answer' (a completion has no trained turn).
+    Both tables have a row per turn, as `gather_turns` takes them. The result is that of
+    `format_pairs`. Each side is shuffled once.
+    """
+    return format_pairs(_gather({"chosen": chosen, "rejected": rejected}, part_turns), template)
+
 
-    A pair is one row, with `part` 0, unless its turn numbers reach `part_turns`. It then has a row
-    for each such range, whose texts are to be read in order of `part`. So no task ever holds the
-    whole of an endless conversation.
+def gather_turns(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Turn rows of `conv_id`, `turn`, `role` and `text` into `conv_id`, `part` and its `turns`.
+
+    A conversation is one row, with `part` 0, unless its turn numbers reach `part_turns`. It then
+    has a row for each such range, so no task ever holds the whole of an endless conversation.
 
     Rows with the same number are ordered by role and text, and those without one end part 0.
     Repeated rows count once. A null role is 'unknown', a null text is empty, and a turn without
-    `conv_id` belongs to no pair.
+    `conv_id` belongs to no conversation. Other columns are ignored.
     """
-    if part_turns < 1:
-        raise ValueError("part_turns must be positive")
-    turns = _turns(chosen, "chosen", part_turns).union(_turns(rejected, "rejected", part_turns))
-    said = F.struct("place", "role", "text")
-    lists = [F.collect_set(F.when(F.col("side") == side, said)) for side in SIDES]
-    parts = turns.groupBy(*PART).agg(
-        *[F.sort_array(each).alias(side) for side, each in zip(SIDES, lists)]
-    )
+    return _gather({"turns": conversations}, part_turns)
 
-    def is_common(turn: Column) -> Column:
-        return F.isnull("fork") | (turn["place"] < F.col("fork"))
 
-    common = F.filter("chosen", is_common)
-    rests = {side: F.filter(side, lambda turn: ~is_common(turn)) for side in SIDES}
-    # The join has the keys of the grouping, so the texts are shuffled once.
-    return parts.join(_forks(turns, template), PART).select(
-        "conv_id",
-        "part",
+def format_pairs(pairs: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Format pairs that have a row per `conv_id` and `part`, with gathered turns for each side.
+
+    The prompt is the longest common prefix of the lists `chosen` and `rejected`, read across the
+    parts. Each row gets its share of it: `prompt`, the `n_prompt_turns` common turns rendered;
+    `chosen` and `rejected`, the rest of each side; and `chosen_mask` and `rejected_mask`. Masks
+    come from the turns, so a text that imitates a marker cannot move them. `status` is 'ok', or
+    says why the pair teaches nothing: 'unpaired' (a side has no turns), 'identical', or 'no_answer'
+    (a completion has no trained turn). An empty table stays empty.
+    """
+    compared = pairs.select(*PART, *SIDES, _common_turns().alias("n_common"))
+    n_prompt = F.when(F.col("part") > F.col("fork_part"), 0).otherwise(F.col("n_common"))
+    # The join has the keys by which turns are gathered, so their texts stay where they are.
+    split = compared.join(_forks(compared, template), PART).withColumn("n_prompt_turns", n_prompt)
+    rests = {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in SIDES}
+    return split.select(
+        *PART,
         "status",
-        F.size(common).alias("n_prompt_turns"),
-        template.render(common).alias("prompt"),
+        "n_prompt_turns",
+        template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
         *[template.render(rest).alias(side) for side, rest in rests.items()],
         *[template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()],
     )
 
 
-def _turns(conversations: DataFrame, side: str, part_turns: int) -> DataFrame:
-    part = F.expr(f"greatest(turn, 0) div {part_turns}").alias("part")
-    return conversations.where("conv_id IS NOT NULL").select(
+def _gather(tables: dict[str, DataFrame], part_turns: int) -> DataFrame:
+    """For each part, the ordered turns of each table, in a column of that table's name."""
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    part = F.expr(f"coalesce(greatest(turn, 0) div {part_turns}, 0)").alias("part")
+    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role")
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(UNNUMBERED)).alias("turn")
+    said = F.struct(number, role, text_of()).alias("said")
+    sides = [
+        table.where("conv_id IS NOT NULL").select("conv_id", part, said, F.lit(name).alias("side"))
+        for name, table in tables.items()
+    ]
+    lists = [
+        F.sort_array(F.collect_set(F.when(F.col("side") == name, F.col("said")))).alias(name)
+        for name in tables
+    ]
+    return reduce(DataFrame.union, sides).groupBy(*PART).agg(*lists)
+
+
+def _common_turns() -> Column:
+    """The length of the longest common prefix of a row's two lists."""
+    same = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+
+def _forks(compared: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part, its pair's `status` and `fork_part`, the first in which the sides differ."""
+
+    def place(index: Column) -> Column:
+        return F.struct("part", index.alias("index"))
+
+    def last_answer(side: str) -> Column:
+        answers = F.transform(side, lambda turn, n: F.when(turn.role == template.trained_role, n))
+        return F.when(F.isnotnull(F.array_max(answers)), place(F.array_max(answers)))
+
+    differs = F.col("n_common") < F.greatest(*map(F.size, SIDES))
+    facts = compared.select(
         "conv_id",
-        part,
-        F.struct(part, F.isnull("turn").alias("unnumbered"), "turn").alias("place"),
-        F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
-        text_of(),
-        F.lit(side).alias("side"),
-    )
-
-
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, its pair's `status` and `fork`, the first place where the sides differ."""
-    place, side = F.col("place"), F.col("side")
-    messages = turns.groupBy("conv_id", "place", "role", F.unhex(F.sha2("text", 256))).agg(
-        *[F.bool_or(side == name).alias(name) for name in SIDES]
+        F.when(differs, place(F.col("n_common"))).alias("fork"),
+        *[(F.size(side) > 0).alias(f"has_{side}") for side in SIDES],
+        *[last_answer(side).alias(f"{side}_answer") for side in SIDES],
     )
-    is_answer = F.col("role") == template.trained_role
-    pairs = messages.groupBy("conv_id").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), place)).alias("fork"),
-        (F.bool_or("chosen") & F.bool_or("rejected")).alias("paired"),
-        *[F.max(F.when(F.col(name) & is_answer, place)).alias(f"{name}_answer") for name in SIDES],
+    pairs = facts.groupBy("conv_id").agg(
+        F.min("fork").alias("fork"),
+        (F.bool_or("has_chosen") & F.bool_or("has_rejected")).alias("paired"),
+        *[F.max(f"{side}_answer").alias(f"{side}_answer") for side in SIDES],
     )
     status = (
         F.when(~F.col("paired"), "unpaired")
@@ -134,5 +163,5 @@ def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         .when(F.expr("chosen_answer >= fork AND rejected_answer >= fork"), "ok")
         .otherwise("no_answer")
     )
-    judged = pairs.select("conv_id", "fork", status.alias("status"))
-    return salted_join(turns.select(*PART).distinct(), judged, ["conv_id"], PART)
+    judged = pairs.select("conv_id", F.col("fork.part").alias("fork_part"), status.alias("status"))
+    return salted_join(compared.select(*PART), judged, ["conv_id"], PART)
