@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 from hypothesis import given
@@ -6,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import assert_same, documents, odd_rows, prose
 from tests.support.compare import rows_of
+from tiletotals.llm import decontamination
 from tiletotals.llm.decontamination import drop_contaminated, find_contamination
 from tiletotals.llm.queries import contaminated_documents, read_corpus
 from tiletotals.llm.tiling import greedy_tiles
@@ -79,6 +81,45 @@ def test_filter_works_without_a_broadcast_and_with_a_hot_item(spark, as_if_huge)
     assert_same(kept.select("doc_id", "text"), clean)
 
 
+def test_stock_phrase_pairs_nothing_but_counts_towards_coverage(spark, monkeypatch):
+    stock, joined, join = words(0, 8), [], decontamination._shared_seeds
+    items = [(n, f"{stock} {words(100 * n, 100 * n + 12)}") for n in range(1, 41)]
+    rows = [(n, f"{prose(9, n)} {stock}") for n in range(50)]
+    rows.append((50, f"{words(703, 708)} and {stock}"))
+
+    def recording(hits, seeds):
+        joined.append(join(hits, seeds))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_shared_seeds", recording)
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    leaks = found.where("contaminated").select("doc_id", "n_items", "item_id", "coverage")
+    assert_same(leaks, [(50, 1, 7, 0.65)])
+    assert joined[0].count() == 5
+
+
+def test_items_that_share_phrases_are_judged_as_by_tiling_every_pair(spark):
+    draw = random.Random(3)
+    phrases = [words(20 * n, 20 * n + draw.randint(2, 14)) for n in range(25)]
+
+    def mixed(most):
+        weights = [1 / rank for rank in range(1, 26)]
+        return " ".join(draw.choices(phrases, weights, k=draw.randint(1, most)))
+
+    items, rows = [(n, mixed(7)) for n in range(30)], [(n, mixed(4)) for n in range(150)]
+    expected = []
+    for name, text in rows:
+        coverages = []
+        for item in (item.split() for _, item in items):
+            lengths = [tile.length for tile in greedy_tiles(item, text.split(), 5)]
+            if 2 * sum(lengths) >= len(item) or max(lengths, default=0) >= 13:
+                coverages.append(sum(lengths) / len(item))
+        expected.append((name, len(coverages), max(coverages, default=0.0)))
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert_same(found.select("doc_id", "n_items", "coverage"), expected)
+    assert len({n_items for _, n_items, _ in expected}) > 3
+
+
 def test_empty_tables(spark):
     rows = [(1, words(0, 9))]
     assert find_contamination(documents(spark, []), documents(spark, rows, ITEMS)).collect() == []

@@ -2,10 +2,14 @@
 
 The windows of every document are joined to those of the items. Every word of a tile lies in such
 a shared window, so pairs are tiled from the seeds alone and no document has to be shuffled.
+
+Many items have stock phrases in common, and so do many documents. Such a seed would pair them all,
+so it starts a pair only where it could decide the verdict. Otherwise it is looked up afterwards,
+for the pairs that rarer seeds have started. No leak is lost that way.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiletotals.llm.rows import KEY, map_slices, row_key, text_of, without
@@ -75,11 +79,10 @@ def _leaks(
     item = F.xxhash64("item_id", "text").alias("item")
     items = pin(benchmark.select("item_id", "text").distinct().select(item, "item_id", _words()))
     sized = items.select("item", F.size("words").alias("n_words"), "words")
-    seeds = pin(word_windows(sized, [min_match], 0).select("hash", "item", "n_words").distinct())
-    windows = word_windows(docs.select(*row_key(), _words()), [min_match], min_match)
+    seeds = _seeds(sized, min_match, min_coverage)
     most_tiled = F.size("hits") * min_match
     pairs = (
-        lookup_join(windows, seeds, ["hash"], [*KEY, "position"])
+        _shared_seeds(_hits(docs, seeds, min_match, telltale), seeds)
         .groupBy(*KEY, "item", "n_words")
         .agg(F.collect_set(F.struct("position", "shown")).alias("hits"))
         .where((most_tiled / F.col("n_words") >= min_coverage) | (most_tiled >= telltale))
@@ -92,6 +95,51 @@ def _leaks(
     return tiled.where((F.col("coverage") >= min_coverage) | (longest >= telltale))
 
 
+def _seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The `hash` of each distinct window of an `item`, and whether it is a `stock` phrase.
+
+    An item's stock phrases are its most widely shared windows, as far as all of them together
+    cover too few of its words to reach `min_coverage`.
+    """
+    windows = pin(word_windows(items, [min_match], 0).select("hash", "item", "n_words", "position"))
+    uses = pin(windows.groupBy("hash").agg(F.count("*").alias("n_uses")))
+    counted = lookup_join(windows, uses, ["hash"], ["item", "position"])
+    covered = F.explode(F.sequence("position", F.col("position") + (min_match - 1)))
+    needed = F.greatest(F.floor(F.col("n_words") * min_coverage).cast("int"), F.lit(1))
+    descending = F.sort_array(F.collect_list("n_uses"), asc=False)
+    limits = (
+        counted.withColumn("word", covered)
+        .groupBy("item", "n_words", "word")
+        .agg(F.max("n_uses").alias("n_uses"))
+        .groupBy("item", "n_words")
+        .agg(F.element_at(descending, needed).alias("most_uses"))
+    )
+    ranked = counted.join(limits, ["item", "n_words"])
+    marked = ranked.selectExpr("hash", "item", "n_words", "n_uses > most_uses AS stock")
+    return pin(marked.distinct())
+
+
+def _hits(docs: DataFrame, seeds: DataFrame, min_match: int, telltale: int) -> DataFrame:
+    """The windows of documents that any item has. A `long` one may begin a telltale tile."""
+    windows = word_windows(docs.select(*row_key(), _words()), [min_match], min_match)
+    known = lookup_join(windows, seeds.select("hash").distinct(), ["hash"], [*KEY, "position"])
+    n_following = max(telltale - min_match, 0)
+    last = F.lead("position", n_following).over(Window.partitionBy(*KEY).orderBy("position"))
+    is_long = (last - F.col("position")).eqNullSafe(n_following)
+    return pin(known.drop("width").distinct().withColumn("long", is_long))
+
+
+def _shared_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """All the hits on an `item`, for each document that could give it away."""
+    place, columns = [*KEY, "position"], [*KEY, "item", "n_words", "position", "shown"]
+    # A long hit meets every seed, and a short one only those that are no stock phrase.
+    probes = seeds.selectExpr("*", "explode(IF(stock, array(true), array(true, false))) AS long")
+    starting = lookup_join(hits, probes, ["hash", "long"], place)
+    started = pin(starting.select(*KEY, "item").distinct())
+    wanted = lookup_join(started, seeds.where("stock"), ["item"], KEY)
+    return starting.select(columns).union(wanted.join(hits, [*KEY, "hash"]).select(columns))
+
+
 def _words() -> Column:
     return split_words(F.lower(text_of()), r"[^\p{L}\p{M}\p{N}]")
 
