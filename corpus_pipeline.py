@@ -8,6 +8,8 @@ in the second; an empty table stays empty.
 """
 
 import argparse
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from tiletotals.llm.repeats import remove_repeats
 from tiletotals.llm.simhash import drop_near_duplicates
 from tiletotals.llm.vocabulary import tokenizer_file
 from tiletotals.session import build_session
-from tiletotals.workspace import fresh_folder, releasing_shuffles
+from tiletotals.sources.commits import claim_store
+from tiletotals.sources.storage import Folder
+from tiletotals.workspace import releasing_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +67,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's `documents`, and return the result of the last.
 
     Each stage is written as Parquet under its name, in `output` or else in the shared folder, and
-    read back for the next. An existing output is refused.
+    read back for the next. A run on the output of a stopped one carries on after the last finished
+    stage, so the corpus must not change in between. The output of another corpus is refused.
     """
-    output = output or fresh_folder(spark, "corpus")
+    output = claim_store(spark, output, "corpus", sf_dir, stages=[name for name, _ in STAGES])
+    finished = Folder(spark, f"{output}/finished")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        with releasing_shuffles(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if not finished.names(name):
+            # What a stopped attempt has left is neither read nor removed.
+            earlier = Folder(spark, output).names(f"{name}*")
+            attempt = f"{name}-{uuid.uuid4().hex}" if earlier else name
+            with releasing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}", compression="zstd")
+            finished.create(name, json.dumps(attempt))
+        docs = spark.read.parquet(f"{output}/{json.loads(finished.read(name))}")
     return docs
 
 
@@ -78,7 +89,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for each stage's result; give it again to resume")
     options = parser.parse_args()
     run(build_session("corpus-pipeline"), options.corpus, options.output)
 
