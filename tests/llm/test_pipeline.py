@@ -1,3 +1,4 @@
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -5,6 +6,7 @@ from tests.llm.texts import assert_same, documents, odd_rows, prose
 from tests.support.compare import rows_of
 from tiletotals.llm.queries import WORD_TOKENIZER
 from tiletotals.llm.vocabulary import tokenizer_file
+from tiletotals.sources.commits import WrongStore
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -49,6 +51,32 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, output):
     assert_same(encoded.select("doc_id", "ids"), [(n, tokenizer.encode(t).ids) for n, t in final])
 
 
+def test_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch):
+    write_corpus(spark, tmp_path, [(n, "text") for n in range(4)], [])
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if len(calls) == 2:
+            docs.write.parquet(f"{output}/second")
+            raise InterruptedError("stopped with files left behind")
+        return docs.where("doc_id < 3")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, str(tmp_path), output)
+        assert_same(kept.select("doc_id"), [(1,), (2,)])
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(WrongStore):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), output)
+
+
 def test_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
