@@ -112,3 +112,13 @@ def test_report_matches_brute_force(spark, corpus, corpus_rows):
         for name, size, spans, kept in brute_force(corpus_rows, 400)
     ]
     assert_same(repeated_passages(spark, corpus), expected)
+
+
+def test_spans_of_few_words_are_spared_unless_they_are_long(spark):
+    passages = {1: prose(51, "goes"), 2: prose(50, "stays")}
+    passages[3] = "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    assert all(200 < len(passages[n].encode()) < 400 for n in (1, 2))
+    rows = [(n, f"{edge}{text}{edge}") for n, text in passages.items() for edge in "!?"]
+    kept = remove_repeats(documents(spark, rows + [(4, None)]), length=200, min_words=51)
+    expected = [(n, text if n == 2 else text[0] * 2) for n, text in rows]
+    assert_same(kept.select("doc_id", "text"), expected + [(4, None)])

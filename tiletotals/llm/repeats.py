@@ -52,9 +52,14 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = MIN_REPEAT_BYTES, min_words: int = 0
+) -> DataFrame:
     """The documents without the passages that `find_repeats` cuts out.
 
+    A span of fewer than `min_words` words stays, so that a short `length` spares stock sentences.
+    One of `MIN_REPEAT_BYTES` or more always goes, as not every script has blanks between words.
+
     A character that is cut through goes as a whole, and so does a document that loses all its
     text. Other columns, and texts without repeats, null ones included, stay as they are.
     """
@@ -63,7 +68,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     cut = marked.withColumn("text", text_of("doc.text")).select(
         "doc",
         F.isnull("spans").alias("untouched"),
-        _remainder(whole_characters=True).cast("string").alias("rest"),
+        _remainder(whole_characters=True, min_words=min_words).cast("string").alias("rest"),
     )
     text = F.when(F.col("untouched"), F.col("doc.text")).otherwise(F.col("rest"))
     left = cut.where("untouched OR rest <> ''")
@@ -245,10 +250,14 @@ def _merge_spans(ascending: pa.Array) -> pa.Array:
     return pa.array(merged, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})))
 
 
-def _remainder(whole_characters: bool) -> Column:
-    """The bytes of `text` outside its `spans`."""
+def _remainder(whole_characters: bool, min_words: int = 0) -> Column:
+    """The bytes of `text` outside those of its `spans` that are long enough to go."""
+
+    def goes(passage: bytes) -> bool:
+        return len(passage) >= MIN_REPEAT_BYTES or len(passage.split()) >= min_words
 
     def cut(text: bytes, spans: list[dict] | None) -> bytes:
+        spans = [span for span in spans or [] if goes(text[span["start"] : span["stop"]])]
         if not spans:
             return text
         edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
