@@ -38,8 +38,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that still occur twice, and bring `n_chars` up to date."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut out repeated passages of over 50 words or of 400 bytes, and bring `n_chars` up to date.
+
+    The search is for 200 bytes, which 51 words fill if they average three letters or more.
+    """
+    cut = remove_repeats(docs, length=200, min_words=51)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
