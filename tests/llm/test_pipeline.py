@@ -28,6 +28,8 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, output):
     copies = [(102, clean[3][1]), (103, clean[3][1].replace("\n", "\n\n"))]
     own = {104: prose(200, "first") + "!", 105: prose(200, "second") + "?"}
     quoting = [(name, text + passage) for name, text in own.items()]
+    brief = {107: prose(200, "third") + "!", 108: prose(200, "fourth") + "?"}
+    quoting += [(name, text + prose(51, "brief passage")) for name, text in brief.items()]
     leak = [(106, f"{prose(80, 'leak')} {item}")]
     usable = [row for row in odd_rows() if len((row[1] or "").split()) >= 50]
     rows = clean + junk + copies + quoting + leak + odd_rows()
@@ -35,7 +37,7 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path, output):
 
     encoded = corpus_pipeline.run(spark, str(tmp_path), output)
 
-    final = [*clean, *set(usable), *own.items()]
+    final = [*clean, *set(usable), *own.items(), *brief.items()]
     expected = [
         clean + usable + copies + quoting + leak,
         clean + list(set(usable)) + quoting + leak,
