@@ -43,6 +43,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all the shuffles of a plan write when it is run."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(each)) for each in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -4,9 +4,10 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support.compare import assert_rows, close_to
+from tests.support.compare import assert_rows, close_to, settings, shuffled_rows
 from tests.support.tables import grouped, length_of, road_catalog, write_catalog
 from tests.support.wire import Segment, encode
+from tiletotals.operators import carriageways
 from tiletotals.plans.unique_length import (
     centre_line_length,
     highway_centre_line_length,
@@ -132,3 +133,42 @@ def test_highways_with_repeated_rows_and_unusable_shapes(spark, tmp_path):
     catalog = write_catalog(tmp_path, highway_segments=rows * 2)
     [row] = highway_centre_line_length(spark, catalog.folder).collect()
     assert tuple(row) == pytest.approx((7, 1023, 0, 500, 523), abs=1)
+
+
+def test_legs_are_not_shuffled_piece_by_piece(spark):
+    n_legs, metres = 400, 6000 * METRES_PER_UNIT
+    legs = spark.range(n_legs).selectExpr(
+        "id AS road",
+        "id div 2 * 10000 AS latitude",
+        "id div 2 * 10000 + id % 2 * 150 AS longitude",
+        "6000L AS north",
+        "0L AS east",
+        f"{metres}D AS metres",
+    )
+    surplus = carriageways.parallel_surplus(legs, 30.0, 20.0)
+    assert n_legs <= shuffled_rows(surplus) < 3 * n_legs
+    assert surplus.first().parallel_m == pytest.approx(n_legs / 2 * metres, rel=0.001)
+
+
+@pytest.mark.parametrize("max_gap_m", [30.0, 200.0])
+def test_borders_and_crowding_of_regions_change_nothing(spark, tmp_path, monkeypatch, max_gap_m):
+    draw, rows = random.Random(1), []
+    for _ in range(150):
+        start = (-33 + 0.08 * draw.random(), 179.96 + 0.08 * draw.random())
+        bearing, metres = 360 * draw.random(), 3000 * draw.random()
+        for aside in (0, 2, 0.9 * max_gap_m):
+            drawn = road(start, bearing, metres, aside, 50 * draw.random(), draw.randint(1, 4))
+            rows.append((len(rows), metres, 1, 2, drawn.shape))
+    folder = write_catalog(tmp_path, highway_segments=rows).folder
+
+    def measured(region_m, pieces_per_task):
+        monkeypatch.setattr(carriageways, "REGION_M", region_m)
+        monkeypatch.setattr(carriageways, "PIECES_PER_TASK", pieces_per_task)
+        return highway_centre_line_length(spark, folder, max_gap_m)
+
+    [in_one_region] = measured(2**24, 10**6).collect()
+    assert in_one_region.parallel_m > 0.5 * in_one_region.carriageway_m
+    assert_rows(measured(2 * carriageways.CELL_M, 10**6), [in_one_region])
+    with settings(spark, {"spark.sql.requireAllClusterKeysForDistribution": True}):
+        assert_rows(measured(2 * carriageways.CELL_M, 10**6), [in_one_region])
+    assert_rows(measured(2 * carriageways.CELL_M, 1500), [in_one_region])

@@ -5,6 +5,10 @@ special. Pieces in one small cube and with much the same heading are merged into
 puts a fixed bound on the rows of any place, however many roads are drawn through it. Nearby
 bundles are then projected onto each other. Where m roads run together, each keeps 1/m of that
 stretch. Roads that merely cross or meet are not affected, and no road is matched with itself.
+
+Pieces and bundles take many times the space of their legs. So it is the legs that are shuffled, by
+region, and one task cuts, merges and compares them. Only a region with too much road for one task
+has its pieces merged by many, and its bundles dealt out cell by cell.
 """
 
 import itertools
@@ -25,10 +29,16 @@ BUNDLE_M = 8
 BUNDLE_DEGREES = 5
 # A task gets whole cubes of this size, each with the bundles just beyond its faces.
 CELL_M = 2048
+REGION_M = 4 * CELL_M
+# A long leg goes to the regions along it in sections of so many pieces.
+SECTION_PIECES = 16
+# No piece is this far from the middle of its bundle along any axis.
+BUNDLE_SPREAD_M = 6 * BUNDLE_M
 MAX_GAP_M = 200
 # Less than this is the rounding of coordinates where two roads meet end to end.
 MIN_OVERLAP_M = 0.25
 
+PIECES_PER_TASK = 250_000
 BUNDLES_IN_MEMORY = 10_000
 PAIRS_IN_MEMORY = 500_000
 
@@ -39,7 +49,7 @@ def parallel_surplus(legs: DataFrame, max_gap_m: float, max_angle_degrees: float
     """One row with `parallel_m`: the length to take off so that side-by-side roads count once.
 
     `legs` are distinct arcs, with `latitude`, `longitude`, `north` and `east` in shape units, their
-    positive length in `metres`, and the number of their `road`.
+    positive length in `metres`, and the number of their `road`. They are read more than once.
     """
     if not (0 <= max_angle_degrees <= 30 and 0 <= max_gap_m <= MAX_GAP_M):
         raise ValueError(f"carriageways can be 0 to 30 degrees and 0 to {MAX_GAP_M} metres apart")
@@ -51,43 +61,85 @@ def parallel_surplus(legs: DataFrame, max_gap_m: float, max_angle_degrees: float
             surpluses = [bundles.surplus(*pairs) for pairs in bundles.neighbours(reach)]
             yield pa.record_batch({"surplus_m": [math.fsum(surpluses)]})
 
-    placed = _bundles(_pieces(legs))
-    for a in AXES:
-        ends = [f"floor(({a} {sign} {reach}D) / {CELL_M})" for sign in "-+"]
-        placed = placed.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS cell_{a}")
-    at_home = " AND ".join(f"cell_{a} = floor({a} / {CELL_M})" for a in AXES)
-    cells = placed.selectExpr(
-        "*", "(cell_x << 40) + (cell_y << 20) + cell_z AS cell", f"{at_home} AS at_home"
-    ).drop("cell_x", "cell_y", "cell_z")
-    found = cells.repartition("cell").sortWithinPartitions("cell")
-    return found.mapInArrow(compare, "surplus_m double").agg(
-        sum_or_zero("surplus_m").alias("parallel_m")
+    sections = _sections(legs, reach + BUNDLE_SPREAD_M)
+    n_tasks, crowded = _workload(sections)
+    is_crowded = F.col("region").isin(crowded)
+    gathered = sections.where(~is_crowded).repartition(n_tasks, "region")
+    # Cells have to stay whole. Spark leaves out this second shuffle, as the rows have not moved.
+    cells = _cells(_bundles(_pieces(gathered)).repartition(n_tasks, "region"), reach)
+    if crowded:
+        merged = _bundles(_pieces(sections.where(is_crowded)))
+        cells = cells.unionByName(_cells(merged, reach).repartition("cell"))
+    found = cells.sortWithinPartitions("cell").mapInArrow(compare, "surplus_m double")
+    return found.agg(sum_or_zero("surplus_m").alias("parallel_m"))
+
+
+def _sections(legs: DataFrame, margin: float) -> DataFrame:
+    """The pieces `first` to `last` of a leg's `n`, once for each `region` within `margin`."""
+    # Between opposite points there is no one shortest way.
+    arcs = _arcs(legs.where(F.col("metres") < math.pi * EARTH_RADIUS_M - 1))
+    placed = (
+        arcs.selectExpr("*", f"ceil(metres / {PIECE_M}) AS n")
+        .selectExpr("*", f"explode(sequence(1, n, {SECTION_PIECES})) AS first")
+        .selectExpr("*", f"least(first + {SECTION_PIECES - 1}, n) AS last")
+        .selectExpr("*", *_middle("first", "first_"), *_middle("last", "last_"))
     )
+    for a in AXES:
+        low = f"floor((least(first_{a}, last_{a}) - {margin}D) / {REGION_M})"
+        high = f"floor((greatest(first_{a}, last_{a}) + {margin}D) / {REGION_M})"
+        placed = placed.selectExpr("*", f"explode(sequence({low}, {high})) AS region_{a}")
+    region = f"{_cube_number('region_x', 'region_y', 'region_z')} AS region"
+    leg = ["road", "latitude", "longitude", "north", "east", "metres"]
+    return placed.selectExpr(region, *leg, "n", "first", "last")
 
 
-def _pieces(legs: DataFrame) -> DataFrame:
-    """Equal parts of each leg: the middle `x`, `y`, `z`, the direction `t*` and its `bearing`."""
+def _workload(sections: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks it takes to merge the pieces in memory, and the regions too full for one.
+
+    There are never more such regions than tasks.
+    """
+    sizes = sections.groupBy("region").agg(F.expr("sum(last - first + 1) AS n_pieces"))
+    too_full = F.when(F.col("n_pieces") > PIECES_PER_TASK, F.col("region"))
+    n_pieces, crowded = sizes.agg(sum_or_zero("n_pieces"), F.collect_list(too_full)).first()
+    n_cores = sections.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_pieces / PIECES_PER_TASK), n_cores), crowded
+
+
+def _arcs(legs: DataFrame) -> DataFrame:
+    """Add each leg's `arc` in radians, and the unit vectors `from_*` and `to_*` of its ends."""
 
     def unit_vector(latitude: str, longitude: str, name: str) -> list[str]:
         up, around = (f"({angle}) * {RADIANS_PER_UNIT}D" for angle in (latitude, longitude))
         terms = [f"cos({up}) * cos({around})", f"cos({up}) * sin({around})", f"sin({up})"]
         return [f"{term} AS {name}{a}" for term, a in zip(terms, AXES)]
 
-    # Between opposite points there is no one shortest way.
-    arcs = legs.where(F.col("metres") < math.pi * EARTH_RADIUS_M - 1).selectExpr(
-        "road",
+    return legs.selectExpr(
+        "*",
         f"metres / {EARTH_RADIUS_M}D AS arc",
-        f"ceil(metres / {PIECE_M}) AS n",
         *unit_vector("latitude", "longitude", "from_"),
         *unit_vector("latitude + north", "longitude + east", "to_"),
     )
-    return arcs.selectExpr("*", "explode(sequence(1, n)) AS k").selectExpr(
+
+
+def _middle(k: str, name: str = "") -> list[str]:
+    """The coordinates of the middle of piece `k` of an arc's `n`, counted from 1."""
+    gone, scale = f"({k} - 0.5D) / n * arc", f"({EARTH_RADIUS_M}D / sin(arc))"
+    return [
+        f"(sin(arc - {gone}) * from_{a} + sin({gone}) * to_{a}) * {scale} AS {name}{a}"
+        for a in AXES
+    ]
+
+
+def _pieces(sections: DataFrame) -> DataFrame:
+    """Equal parts of each leg: the middle `x`, `y`, `z`, the direction `t*` and its `bearing`."""
+    numbered = _arcs(sections).selectExpr("*", "explode(sequence(first, last)) AS k")
+    return numbered.selectExpr(
+        "region",
         "road",
         f"arc / n * {EARTH_RADIUS_M}D AS metres",
         "(k - 0.5D) / n * arc AS gone",
         "arc - gone AS ahead",
-        f"{EARTH_RADIUS_M}D / sin(arc) AS scale",
-        *[f"(sin(ahead) * from_{a} + sin(gone) * to_{a}) * scale AS {a}" for a in AXES],
+        *_middle("k"),
         *[f"(cos(gone) * to_{a} - cos(ahead) * from_{a}) / sin(arc) AS t{a}" for a in AXES],
         f"pmod(degrees(atan2(x * ty - y * tx, tz * {EARTH_RADIUS_M}D)), 360) AS bearing",
     )
@@ -98,7 +150,8 @@ def _bundles(pieces: DataFrame) -> DataFrame:
     along = " + ".join(f"pmod({a}, {BUNDLE_M}) * t{a}" for a in AXES)
     turned = pieces.selectExpr("*", "IF(bearing < 180, 1, -1) AS way", f"way * ({along}) AS along")
     cube = [F.floor(F.col(a) / BUNDLE_M) for a in AXES]
-    merged = turned.groupBy(*cube, F.floor(F.col("bearing") % 180 / BUNDLE_DEGREES)).agg(
+    heading = F.floor(F.col("bearing") % 180 / BUNDLE_DEGREES)
+    merged = turned.groupBy("region", *cube, heading).agg(
         *[F.avg(a).alias(f"mean_{a}") for a in [*AXES, "along"]],
         *[F.expr(f"avg(way * t{a}) AS t{a}") for a in AXES],
         F.expr("max(along + metres / 2) AS front"),
@@ -107,7 +160,31 @@ def _bundles(pieces: DataFrame) -> DataFrame:
         F.sum("metres").alias("metres"),
     )
     middle = [f"mean_{a} + ((front + back) / 2 - mean_along) * t{a} AS {a}" for a in AXES]
-    return merged.selectExpr(*middle, "tx", "ty", "tz", "front - back AS extent", "metres", "road")
+    return merged.selectExpr(
+        "region", *middle, "tx", "ty", "tz", "front - back AS extent", "metres", "road"
+    )
+
+
+def _cells(bundles: DataFrame, reach: float) -> DataFrame:
+    """Each bundle once for every `cell` of its region within `reach`, and whether it is `at_home`.
+
+    Bundles at the rim of a region's margin may lack pieces, but they reach none of its cells.
+    """
+    for a in AXES:
+        ends = [f"floor(({a} {sign} {reach}D) / {CELL_M})" for sign in "-+"]
+        bundles = bundles.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS cell_{a}")
+    cell = [f"cell_{a}" for a in AXES]
+    region = _cube_number(*[f"floor({each} / {REGION_M // CELL_M})" for each in cell])
+    at_home = " AND ".join(f"cell_{a} = floor({a} / {CELL_M})" for a in AXES)
+    return (
+        bundles.where(f"region = {region}")
+        .selectExpr("*", f"{_cube_number(*cell)} AS cell", f"{at_home} AS at_home")
+        .drop("region", *cell)
+    )
+
+
+def _cube_number(x: str, y: str, z: str) -> str:
+    return f"({x} << 40) + ({y} << 20) + {z}"
 
 
 class _Bundles:
