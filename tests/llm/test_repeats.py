@@ -1,6 +1,8 @@
 import hashlib
 import os
 import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -29,6 +31,19 @@ def brute_force(rows, length):
         yield name, len(text), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def brute_force_word_spans(rows, n_words):
+    texts = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for _, text in rows]
+    windows = [[hash(t[at : at + n_words]) for at in range(len(t) - n_words + 1)] for t in texts]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(texts, windows):
+        repeated = np.zeros(len(words), bool)
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                repeated[at : at + n_words] = True
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+        yield [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])]
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.tuples(st.integers(0, 2), st.text("ab\0", max_size=12)), min_size=1, max_size=30),
@@ -107,13 +122,48 @@ def test_empty_table(spark):
 
 
 def test_report_matches_brute_force(spark, corpus, corpus_rows):
+    repeated = [
+        sum(span["stop"] - span["start"] for span in spans)
+        for spans in brute_force_word_spans(corpus_rows, 51)
+    ]
     expected = [
         (name, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for name, size, spans, kept in brute_force(corpus_rows, 400)
+        + (n_words, bool(spans or n_words))
+        for (name, size, spans, kept), n_words in zip(brute_force(corpus_rows, 400), repeated)
     ]
     assert_same(repeated_passages(spark, corpus), expected)
 
 
+def test_report_shows_passages_of_over_50_words_that_are_too_short_to_cut(spark, output):
+    letters, fifty = list(string.ascii_letters[:51]), prose(50, "stays")
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    cases = [
+        (1, " ".join(letters), 0, 51, True),
+        (2, "\n\t".join(["before", *letters, "after"]), 0, 51, True),
+        (3, f"one {fifty} two", 0, 0, False),
+        (4, f"none {fifty} twofold", 0, 0, False),
+        (5, f"!{unspaced}", 420, 0, True),
+        (6, f"?{unspaced}", 420, 0, True),
+        (7, prose(900, "clean"), 0, 0, False),
+        (8, None, 0, 0, False),
+    ]
+    documents(spark, [case[:2] for case in cases]).write.parquet(f"{output}/documents.parquet")
+    report = repeated_passages(spark, output)
+    found = report.select("doc_id", "n_removed", "n_repeated_words", "has_repeat")
+    assert_same(found, [(name, *marks) for name, _, *marks in cases])
+
+
+def test_word_spans_of_odd_periodic_and_crowded_texts(spark):
+    common, fifty = prose(60, "common"), prose(50, "one short")
+    rows = odd_rows() + [(1, "a " * 51), (2, "b " * 52), (3, "c d e " * 9000), (4, "f" * 500)]
+    rows += [(5, " ".join(prose(25_000, "long").split()[8170:8221]))]
+    rows += [(n, f"{n} {common} and {n} {common}") for n in range(10, 30)]
+    rows += [(n, f"{n} {fifty} -{n}") for n in range(100, 200)]
+    found = find_repeats(documents(spark, rows), bucket_pieces=16, n_words=51)
+    pairs = zip(brute_force(rows, 400), brute_force_word_spans(rows, 51))
+    assert_same(found, [(*row, word_spans) for row, word_spans in pairs])
+
+
 def test_spans_of_few_words_are_spared_unless_they_are_long(spark):
     passages = {1: prose(51, "goes"), 2: prose(50, "stays")}
     passages[3] = "".join(map(chr, range(0x4E00, 0x4E00 + 140)))

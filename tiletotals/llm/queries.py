@@ -14,7 +14,7 @@ from tiletotals.llm.decontamination import find_contamination
 from tiletotals.llm.license_texts import NAME
 from tiletotals.llm.licenses import scan_licenses
 from tiletotals.llm.quality import judge_quality
-from tiletotals.llm.repeats import find_repeats
+from tiletotals.llm.repeats import MIN_REPEAT_WORDS, find_repeats
 from tiletotals.llm.shards import write_shards
 from tiletotals.llm.simhash import near_duplicate_groups
 from tiletotals.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -64,13 +64,22 @@ def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
-    """How much of each document is repeated somewhere, with a digest of the rest."""
-    return find_repeats(read_corpus(spark, corpus)).select(
+    """How much of each document is repeated somewhere, with a digest of the rest.
+
+    Repeats of 400 bytes are removed. `n_repeated_words` counts the words in repeated passages of
+    over 50 words, removed or not, and `has_repeat` says whether there is a repeat of either kind.
+    """
+    n_repeated_words = F.aggregate(
+        "word_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start
+    )
+    return find_repeats(read_corpus(spark, corpus), n_words=MIN_REPEAT_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_repeated_words.alias("n_repeated_words"),
+        (F.size("spans") + F.size("word_spans") > 0).alias("has_repeat"),
     )
 
 

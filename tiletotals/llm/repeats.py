@@ -4,12 +4,15 @@ A window is `length` consecutive bytes of a text. Its anchor is the quarter of i
 rolling hash, so equal windows have equal anchors. Consecutive windows with one anchor form a
 piece, and pieces with equal anchors form a bucket. Only the suffixes at anchors are sorted, bucket
 by bucket, in `suffix_sort`. Hashes decide where a piece goes; bytes decide what is removed.
+
+Passages of a number of words are found by the same search, over a 64-bit hash of each word.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from tiletotals.operators.joins import lookup_join, salted_join
 from tiletotals.workspace import pin
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
+WORD_HASH_BYTES = 8
 
 # A bucket with more distinct pieces than this is split, by lengthening its anchor, until none is.
 BUCKET_PIECES = 1024
@@ -35,21 +40,32 @@ PIECES = (
 
 
 def find_repeats(
-    docs: DataFrame, length: int = MIN_REPEAT_BYTES, bucket_pieces: int = BUCKET_PIECES
+    docs: DataFrame,
+    length: int = MIN_REPEAT_BYTES,
+    bucket_pieces: int = BUCKET_PIECES,
+    n_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte of UTF-8 text that lies in a string of `length` bytes found elsewhere too.
 
     Gives `doc_id`, `n_bytes`, the maximal removed `spans` (from `start` up to `stop`) and the
     `kept` bytes. All occurrences go, also overlapping ones in one text, and a repeated row is an
     occurrence like any other. A text that is null or shorter than `length` loses nothing.
+
+    With `n_words`, it also gives `word_spans`: the maximal runs of words, counted from 0, that lie
+    in `n_words` consecutive words found elsewhere too, whatever ASCII white space parts them. They
+    may be far shorter than `length` bytes, and are reported but not cut.
     """
     marked = keyed_texts(docs).join(_spans(docs, length, bucket_pieces), KEY, "left")
-    return marked.select(
+    columns = [
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
         _remainder(whole_characters=False).alias("kept"),
-    )
+    ]
+    if n_words is not None:
+        marked = marked.join(_word_spans(docs, n_words, bucket_pieces), KEY, "left")
+        columns.append(F.coalesce("word_spans", F.array().cast(SPANS)).alias("word_spans"))
+    return marked.select(columns)
 
 
 def remove_repeats(
@@ -77,11 +93,31 @@ def remove_repeats(
 
 def _spans(docs: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
     """`KEY` and the merged `spans` of each text that has any."""
+    texts = keyed_texts(docs).drop("doc_id").where(F.octet_length("text") >= length)
+    return _covered(_repeated_windows(texts, _Cutter, length, bucket_pieces), length)
+
+
+def _word_spans(docs: DataFrame, n_words: int, bucket_pieces: int) -> DataFrame:
+    """`KEY` and the merged `word_spans` of each text that has any."""
+    texts = keyed_texts(docs).drop("doc_id").where(F.octet_length("text") >= 2 * n_words - 1)
+    runs = _repeated_windows(texts, _WordCutter, n_words, bucket_pieces)
+    # Only windows that begin with a whole hash count, as parts of unlike hashes can be equal.
+    rounded_up = {
+        edge: F.expr(f"({edge} + {WORD_HASH_BYTES - 1}) div {WORD_HASH_BYTES}")
+        for edge in ("start", "stop")
+    }
+    at_words = runs.withColumns(rounded_up).where("start < stop")
+    return _covered(at_words, n_words).withColumnRenamed("spans", "word_spans")
+
+
+def _repeated_windows(
+    texts: DataFrame, cutter: type["_Cutter"], length: int, bucket_pieces: int
+) -> DataFrame:
+    """`KEY` and the ranges of bytes, in each encoded text, where repeated windows begin."""
     if length < 1 or bucket_pieces < 1:
         raise ValueError("length and bucket_pieces must be positive")
-    texts = keyed_texts(docs).drop("doc_id").where(F.octet_length("text") >= length)
     anchors = map_slices(
-        texts, "text", KEY, "buckets array<bigint>", lambda: _Cutter(length).list_buckets
+        texts, "text", KEY, "buckets array<bigint>", lambda: cutter(length).list_buckets
     )
     # Most anchors occur once. Counting finds them without a join, and their bytes are never sorted.
     lone = (
@@ -93,9 +129,13 @@ def _spans(docs: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
         .agg(F.collect_list("bucket").alias("lone"))
     )
     noted = texts.join(lone, KEY, "left")
-    cut = map_slices(noted, "text", KEY, f"pieces {PIECES}", lambda: _Cutter(length).list_pieces)
-    slack = length - _anchor_bytes(length)
-    runs = _repeated_runs(cut.select(*KEY, F.inline("pieces")), KEY, length, slack, bucket_pieces)
+    cut = map_slices(noted, "text", KEY, f"pieces {PIECES}", lambda: cutter(length).list_pieces)
+    n_bytes, slack = length * cutter.unit, (length - _anchor_width(length)) * cutter.unit
+    return _repeated_runs(cut.select(*KEY, F.inline("pieces")), KEY, n_bytes, slack, bucket_pieces)
+
+
+def _covered(runs: DataFrame, length: int) -> DataFrame:
+    """`KEY` and the merged `spans` that are covered by windows of `length` beginning in `runs`."""
     covered = F.struct("start", (F.col("stop") + (length - 1)).alias("stop"))
     found = runs.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("spans"))
     return pin(found.withColumn("spans", F.arrow_udf(_merge_spans, SPANS)("spans")))
@@ -178,63 +218,104 @@ def _runs_in(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray
     return rows[::2], places[1::2], places[::2]
 
 
-def _anchor_bytes(length: int) -> int:
+def _anchor_width(length: int) -> int:
     return max(length // 4, 1)
 
 
 class _Cutter:
-    """Cuts texts into pieces, such that every window is in exactly one."""
+    """Cuts texts into pieces, such that every window is in exactly one.
+
+    A text is encoded as symbols of `unit` bytes each, and a window has `length` of them.
+    """
+
+    unit = 1
 
     def __init__(self, length: int):
         self.length = length
-        self.hash = RollingHash(_anchor_bytes(length), BLOCK_WINDOWS + length)
+        self.hash = RollingHash(_anchor_width(length), BLOCK_WINDOWS + length)
         self.places = np.arange(BLOCK_WINDOWS + length, dtype=np.uint64)
         self.place_mask = np.uint64(2 ** len(self.places).bit_length() - 1)
 
-    def list_buckets(self, batch: pa.RecordBatch) -> list[list]:
-        """The buckets of each text's pieces, each at most twice."""
-        listed = []
-        for text in as_bytes(batch["text"]):
-            buckets = np.concatenate([bucket for *_, bucket in self._blocks(text)])
-            distinct, counts = np.unique(buckets, return_counts=True)
-            listed.append(np.concatenate([distinct, distinct[counts > 1]]))
-        return [listed]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return list(as_bytes(texts))
+
+    def list_buckets(self, batch: pa.RecordBatch) -> list[pa.Array]:
+        """The buckets of each text's pieces, each at most twice for a block."""
+        listed = [np.empty((2, 0), np.int64)]
+        for rows, buckets, *_ in map(self._cut, self._blocks(self.encode(batch["text"]))):
+            pairs = np.stack([rows, buckets])[:, np.lexsort([buckets, rows])]
+            surplus = np.flatnonzero((pairs[:, 2:] == pairs[:, :-2]).all(axis=0)) + 2
+            listed.append(np.delete(pairs, surplus, axis=1))
+        rows, buckets = np.concatenate(listed, axis=1)
+        offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+        return [pa.ListArray.from_arrays(offsets, buckets)]
 
     def list_pieces(self, batch: pa.RecordBatch) -> list[list]:
-        """Each text's pieces, except for those in its `lone` buckets."""
-        lone = [[] if each is None else each for each in batch["lone"].to_numpy(False)]
-        return [list(map(self._pieces, as_bytes(batch["text"]), lone))]
-
-    def _pieces(self, text: bytes, lone: np.ndarray) -> list[dict]:
-        """Periodic text gives the same piece again and again; those are folded into the first."""
-        pieces, skipped, reached = [], set(map(int, lone)), None
-        for block in self._blocks(text):
-            for start, stop, anchor, bucket in zip(*(column.tolist() for column in block)):
-                if bucket in skipped:
+        """Each text's pieces, except for those in `lone` buckets.
+
+        Periodic text gives the same piece again and again; those are folded into the first.
+        """
+        texts, lone = self.encode(batch["text"]), set(batch["lone"].flatten().to_numpy().tolist())
+        listed, reached = [[] for _ in texts], None
+        overhang = (self.length - 1) * self.unit
+        for block in map(self._cut, self._blocks(texts)):
+            for row, bucket, start, stop, anchor in zip(*(column.tolist() for column in block)):
+                if bucket in lone:
                     continue
-                content = text[start : stop + self.length - 1]
-                if start == reached and content == pieces[-1]["bytes"]:
+                pieces, content = listed[row], texts[row][start : stop + overhang]
+                if (row, start) == reached and content == pieces[-1]["bytes"]:
                     pieces[-1]["copies"] += 1
                     pieces[-1]["folded"] += stop - start
                 else:
                     place = {"offset": start, "bucket": bucket, "anchor": anchor - start}
                     pieces.append(place | {"folded": 0, "copies": 1, "bytes": content})
-                reached = stop
-        return pieces
+                reached = row, stop
+        return [listed]
 
-    def _blocks(self, text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per piece: its first window, the one after its last, its anchor and its bucket."""
+    def _blocks(self, texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
+        """Short texts packed together and long ones in parts: each with its row and first byte."""
+        stride, overhang = BLOCK_WINDOWS * self.unit, (self.length - 1) * self.unit
+        block, size = [], 0
+        for row, text in enumerate(texts):
+            for base in range(0, len(text) - overhang, stride):
+                part = text[base : base + stride + overhang]
+                if size + len(part) > stride + overhang:
+                    yield block
+                    block, size = [], 0
+                block.append((row, base, part))
+                size += len(part)
+        if block:
+            yield block
+
+    def _cut(self, block: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
+        """Per piece: its row and bucket, and in bytes its range of windows and its anchor."""
+        rows, bases, parts = zip(*block)
+        hashes = self.hash.over(np.frombuffer(b"".join(parts), f"<u{self.unit}"))
         choices = self.length - self.hash.width + 1
-        for base in range(0, len(text) - self.length + 1, BLOCK_WINDOWS):
-            hashes = self.hash.windows(text[base : base + BLOCK_WINDOWS + self.length - 1])
-            # With the place in the low bits, a minimum also tells where it is, leftmost first.
-            best, width = hashes & ~self.place_mask | self.places[: len(hashes)], 1
-            while step := min(width, choices - width):
-                best, width = np.minimum(best[:-step], best[step:]), width + step
-            edges = np.concatenate([[0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]])
-            anchors = (best[edges[:-1]] & self.place_mask).astype(np.int64)
-            buckets = hashes[anchors].view(np.int64)
-            yield base + edges[:-1], base + edges[1:], base + anchors, buckets
+        # With the place in the low bits, a minimum also tells where it is, leftmost first.
+        best, width = hashes & ~self.place_mask | self.places[: len(hashes)], 1
+        while step := min(width, choices - width):
+            best, width = np.minimum(best[:-step], best[step:]), width + step
+        edges = np.concatenate([[0], np.flatnonzero(best[1:] != best[:-1]) + 1, [len(best)]])
+        anchors = (best[edges[:-1]] & self.place_mask).astype(np.int64)
+        # A piece keeps the windows that lie wholly in the part that holds its anchor.
+        bounds = np.cumsum([0, *map(len, parts)]) // self.unit
+        part = np.searchsorted(bounds, anchors, "right") - 1
+        starts = np.maximum(edges[:-1], bounds[part])
+        stops = np.minimum(edges[1:], bounds[part + 1] - self.length + 1)
+        places = (np.stack([starts, stops, anchors]) - bounds[part]) * self.unit
+        places += np.take(bases, part)
+        columns = np.take(rows, part), hashes[anchors].view(np.int64), *places
+        return tuple(column[starts < stops] for column in columns)
+
+
+class _WordCutter(_Cutter):
+    """A cutter whose symbols are the hashes of a text's words."""
+
+    unit = WORD_HASH_BYTES
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return [b"".join(map(xxhash.xxh3_64_digest, text.split())) for text in as_bytes(texts)]
 
 
 def _merge_spans(ascending: pa.Array) -> pa.Array:

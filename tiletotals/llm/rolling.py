@@ -19,7 +19,11 @@ class RollingHash:
 
     def windows(self, data: bytes) -> np.ndarray:
         """The hash of each window of up to `max_bytes` of data. Equal windows hash alike."""
-        prefixes = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(np.frombuffer(data, np.uint8) * self._powers[: len(data)], out=prefixes[1:])
+        return self.over(np.frombuffer(data, np.uint8))
+
+    def over(self, symbols: np.ndarray) -> np.ndarray:
+        """Like `windows`, with unsigned integers of any size in place of the bytes."""
+        prefixes = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(symbols * self._powers[: len(symbols)], out=prefixes[1:])
         sums = prefixes[self.width :] - prefixes[: -self.width]
         return sums * self._shifts[: len(sums)]

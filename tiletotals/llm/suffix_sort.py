@@ -79,10 +79,13 @@ def shared_windows(
     ahead = sort_suffixes(buckets, [piece[at : at + length] for piece, at in zip(pieces, anchors)])
     behind = sort_suffixes(buckets, [piece[:at][::-1] for piece, at in zip(pieces, anchors)])
     shared = np.zeros((len(pieces), anchors.max() + 1), bool)
-    for lead in range(shared.shape[1]):
+    # The classes change only at a lead where a common prefix becomes long enough or too short.
+    leads = np.union1d(length - ahead[1], behind[1] + 1)
+    leads = leads[leads < shared.shape[1]]
+    for lead, following in itertools.pairwise([*leads, shared.shape[1]]):
         kinds = _classes(*ahead, length - lead) * len(pieces) + _classes(*behind, lead)
         _, kind_of, counts = np.unique(kinds, return_inverse=True, return_counts=True)
-        shared[:, lead] = counts[kind_of] > 1
+        shared[:, lead:following] = (counts[kind_of] > 1)[:, None]
     return shared
 
 
